@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from roomledger.desk.checks import judge, look_up, missing, outcome, reject_repeats
 from roomledger.desk.posting import Posting, Rule, post
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import ROOM
 
 
 def _check_branches(posting: Posting, requests: DataFrame) -> DataFrame:
     checked = judge(requests.select("*", "place.*"), incomplete=missing("branch_name") | missing("phone"))
-    return posting.keep(reject_repeats(checked, posting.db["branches"], ["branch_name"], "name_taken"))
+    return reject_repeats(checked, posting.db["branches"], ["branch_name"], "name_taken")
 
 
 def _record_branches(posting: Posting, requests: DataFrame) -> None:
@@ -26,7 +26,7 @@ def branch_intake(spark: SparkSession, source: Source, target: Folder | None = N
 
     Rejects: `incomplete` (no name or phone), `name_taken` (a branch has exactly that name).
     """
-    decided = post(spark, source, target, BRANCHES)
+    decided = post(Database.open(spark, source), target, BRANCHES)
     return outcome(decided, "branch_number", "branch_name", "province", "postal_code", "phone")
 
 
@@ -53,4 +53,5 @@ def room_intake(spark: SparkSession, source: Source, target: Folder | None = Non
 
     Rejects: `unknown_branch`, `bad_room` (no number or a negative one), `room_exists`.
     """
-    return outcome(post(spark, source, target, ROOMS), *ROOM, "room_size", "room_floor")
+    decided = post(Database.open(spark, source), target, ROOMS)
+    return outcome(decided, *ROOM, "room_size", "room_floor")

@@ -16,7 +16,7 @@ from roomledger.desk.inventory import RETURNING_SUPPLY
 from roomledger.desk.posting import Posting, Rule, open_posting, post
 from roomledger.operators.frames import stack
 from roomledger.operators.merge import latest, update_children, update_rows
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.schemas import CHILD_LISTS
 
 
@@ -158,7 +158,7 @@ def guest_update_merge(spark: SparkSession, source: Source, target: Folder | Non
 
     Returns every guest as merged, with the number of requests for them. Rejects: `unknown_record`.
     """
-    with open_posting(spark, source, target) as posting:
+    with open_posting(Database.open(spark, source), target) as posting:
         decided = posting.apply(GUEST_DETAILS)
     return (
         posting.published["guests"]
@@ -173,7 +173,7 @@ def record_update_merge(spark: SparkSession, source: Source, target: Folder | No
     Returns each field that was set, with its old and new value as text. Rejects: `unknown_record`.
     """
     return (
-        accepted(post(spark, source, target, TRANSFERS, *RECORD_DETAILS))
+        accepted(post(Database.open(spark, source), target, TRANSFERS, *RECORD_DETAILS))
         .select("kind", "record_key", "request_number", F.inline("changes"))
         .where(~missing("new_value"))
         .groupBy("kind", "record_key", "field", "old_value")

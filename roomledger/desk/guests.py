@@ -10,7 +10,7 @@ from roomledger.functions.labels import full_name
 from roomledger.functions.times import day_of
 from roomledger.operators.frames import stack
 from roomledger.operators.merge import gather
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import ROOM
 
 
@@ -31,7 +31,8 @@ def guest_intake(spark: SparkSession, source: Source, target: Folder | None = No
     Rejects: `no_phone`.
     """
     details = [full_name("person"), "person.birth_date", "person.nationality", "phone"]
-    return outcome(post(spark, source, target, GUESTS), "guest_num", *details)
+    decided = post(Database.open(spark, source), target, GUESTS)
+    return outcome(decided, "guest_num", *details)
 
 
 def _check_papers(posting: Posting, requests: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def _check_papers(posting: Posting, requests: DataFrame) -> DataFrame:
         unknown_guest=missing("_guest"),
         no_number=missing("passport_number"),
     ).drop("visa_number")
-    passports = posting.keep(reject_repeats(passports, stored, ["passport_number"], "exists"))
+    passports = posting.scratch.keep(reject_repeats(passports, stored, ["passport_number"], "exists"))
 
     held = stack([stored, accepted(passports).withColumnRenamed("request_number", "since")])
     visas = look_up(papers.where(~is_passport), "_held", held, ["passport_number"], ["guest_num"])
@@ -85,7 +86,8 @@ def travel_paper_intake(spark: SparkSession, source: Source, target: Folder | No
     Rejects: `unknown_guest` or `unknown_passport`, `no_number`, `exists` (any guest holds that passport,
     or that passport holds that visa).
     """
-    decided, holder = post(spark, source, target, PAPERS), F.col("holder_num").alias("guest_num")
+    decided = post(Database.open(spark, source), target, PAPERS)
+    holder = F.col("holder_num").alias("guest_num")
     return outcome(decided, holder, "passport_number", "visa_number", "valid_until")
 
 
@@ -99,7 +101,7 @@ def _check_reservations(posting: Posting, requests: DataFrame) -> DataFrame:
     bookings = look_up(bookings, "_room", posting.records("rooms"), ROOM)
     bookings = look_up(bookings, "_guest", posting.records("guests"), ["guest_num"])
     stranger = ~missing("guest_num") & missing("_guest")
-    return posting.keep(judge(bookings, unknown_room=missing("_room"), unknown_guest=stranger))
+    return judge(bookings, unknown_room=missing("_room"), unknown_guest=stranger)
 
 
 def _record_reservations(posting: Posting, requests: DataFrame) -> None:
@@ -130,5 +132,5 @@ def reservation_intake(spark: SparkSession, source: Source, target: Folder | Non
 
     Rejects: `unknown_room`, `unknown_guest`.
     """
-    decided = post(spark, source, target, RESERVATIONS)
+    decided = post(Database.open(spark, source), target, RESERVATIONS)
     return outcome(decided, "reservation_number", *ROOM, "guest_num", "created_time", "check_in", "check_out")

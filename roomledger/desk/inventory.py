@@ -11,7 +11,7 @@ from roomledger.functions.labels import ACCOUNTANT
 from roomledger.operators.frames import stack
 from roomledger.operators.running import by_number, running
 from roomledger.reports.supplies import returning_stock_on_hand
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import PURCHASED, WITHDRAWN
 
 RETURNING_SUPPLY = "R"
@@ -33,7 +33,7 @@ def _check_withdrawals(posting: Posting, requests: DataFrame) -> DataFrame:
     opening = returning_stock_on_hand(posting.db.spark, posting.db).select(
         "branch_number", F.col("returning_supply_number").alias("catalog_number"), "on_hand"
     )
-    ledger, shelf = stack([posting.keep(checked), opening]), ["branch_number", "catalog_number"]
+    ledger, shelf = stack([posting.scratch.keep(checked), opening]), ["branch_number", "catalog_number"]
     change = F.coalesce("on_hand", F.when(missing("reject"), -F.col("quantity").cast("long")))
     recorders = lists.distinct_values(lists.extended(F.array("employee_num"), F.col("helper_nums")))
     return (
@@ -70,7 +70,7 @@ def supply_withdrawal_posting(spark: SparkSession, source: Source, target: Folde
     Rejects: `unknown_employee`, `no_accountant`, `unknown_supply` (not a returning one).
     """
     return outcome(
-        post(spark, source, target, WITHDRAWALS),
+        post(Database.open(spark, source), target, WITHDRAWALS),
         "entry_number",
         "branch_number",
         "accountant_num",
@@ -98,7 +98,7 @@ def _check_receipts(posting: Posting, requests: DataFrame) -> DataFrame:
         F.sort_array("_line.buyer_nums").alias("recorder_nums"),
     )
     resupplies = F.col("_line.purchase_type").eqNullSafe(RESUPPLY_PURCHASE)
-    return posting.keep(judge(receipts, unknown_line=missing("_line"), not_resupply=~resupplies))
+    return judge(receipts, unknown_line=missing("_line"), not_resupply=~resupplies)
 
 
 def _record_receipts(posting: Posting, requests: DataFrame) -> None:
@@ -123,4 +123,5 @@ def purchase_receiving(spark: SparkSession, source: Source, target: Folder | Non
     """
     entry = ["entry_number", "branch_number", "supply_number", "quantity", "accountant_num"]
     recorders = lists.joined("recorder_nums").alias("recorders")
-    return outcome(post(spark, source, target, RECEIPTS), *entry, recorders)
+    decided = post(Database.open(spark, source), target, RECEIPTS)
+    return outcome(decided, *entry, recorders)

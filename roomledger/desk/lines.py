@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roomledger import tariffs
 from roomledger.desk.checks import judge, look_up, missing, outcome
 from roomledger.desk.posting import Posting, Rule, post
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import highest_line
 
 
@@ -38,7 +38,7 @@ def _check_lines(posting: Posting, requests: DataFrame) -> DataFrame:
     last_line = highest_line().alias("last_line")
     lines = look_up(requests, "_bill", posting.records("bills"), ["bill_number"], [last_line])
     lines = lines.select("*", "_bill.last_line", line_as_requested())
-    return posting.keep(judge(lines, unknown_bill=missing("_bill")))
+    return judge(lines, unknown_bill=missing("_bill"))
 
 
 BILL_LINES = Rule(
@@ -55,4 +55,5 @@ def bill_line_posting(spark: SparkSession, source: Source, target: Folder | None
 
     Rejects: `unknown_bill`.
     """
-    return outcome(post(spark, source, target, BILL_LINES), "bill_number", "line_number", "line.*")
+    decided = post(Database.open(spark, source), target, BILL_LINES)
+    return outcome(decided, "bill_number", "line_number", "line.*")

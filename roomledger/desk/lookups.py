@@ -6,40 +6,37 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.desk.checks import AFTER_LOG, look_up
+from roomledger.desk.checks import AFTER_LOG, BEFORE_LOG, look_up
 from roomledger.desk.posting import Posting
 from roomledger.functions.labels import has_role
+from roomledger.functions.times import day_of
 from roomledger.operators.frames import lookup_table, stack
 from roomledger.operators.history import share_eras
-from roomledger.operators.intervals import best_covering, earliest_covering
+from roomledger.operators.intervals import earliest_covering, highest_covering
 from roomledger.operators.running import Fold, as_of, by_number, running
 from roomledger.sources.views import highest_line, stays
 
+# Adds `match` to probes, from the records that have the same keys.
+Search = Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame]
 
-def _search_known(
-    posting: Posting,
-    probes: DataFrame,
-    table: str,
-    key: str,
-    spans_of: Callable[[DataFrame], DataFrame],
-    search: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame],
-    pick: Fold,
-) -> DataFrame:
-    """Add `match` from an interval search over the table's stored rows and those of earlier requests."""
-    span = [key, "low", "high", "value"]
-    stored, added = spans_of(posting.db[table]).select(span), posting.added(table)
-    if added is None:
-        return search(probes, stored, [key])
-    asking, made = share_eras(
-        probes.select(key, "point", "request_number"),
-        spans_of(added).select(*span, F.col("since").alias("request_number")),
-        [key],
-        "request_number",
-        posting.keep,
-    )
-    found = search(asking, stack([stored.withColumn("era", F.lit(0)), made]), [key, "era"])
-    best = found.groupBy("request_number").agg(pick("match").alias("match"))
-    return probes.join(best, "request_number", "left")
+
+def _among_earlier(posting: Posting, search: Search, pick: Fold) -> Search:
+    """Restrict a search to the records that each request could see; `pick` tells the better of two matches."""
+
+    def restricted(probes: DataFrame, records: DataFrame, keys: Sequence[str]) -> DataFrame:
+        is_stored = F.col("since") == BEFORE_LOG
+        asking, made = share_eras(
+            probes.select(*keys, "point", "request_number"),
+            records.where(~is_stored).withColumnRenamed("since", "request_number"),
+            keys,
+            "request_number",
+            posting.scratch.write,
+        )
+        found = search(asking, stack([records.where(is_stored).withColumn("era", F.lit(0)), made]), [*keys, "era"])
+        best = found.dropna(subset="match").groupBy("request_number").agg(pick("match").alias("match"))
+        return probes.join(best, "request_number", "left")
+
+    return restricted
 
 
 def with_open_bill(posting: Posting, requests: DataFrame, time: Column) -> DataFrame:
@@ -47,73 +44,69 @@ def with_open_bill(posting: Posting, requests: DataFrame, time: Column) -> DataF
 
     Of several, the earliest period wins, then the lowest bill. The request's own time stands in for null.
     """
-
-    def spans_of(bills: DataFrame) -> DataFrame:
-        value = F.struct("bill_number", highest_line().alias("last_line"))
-        return bills.withColumns({"low": F.col("period_start"), "high": F.col("period_end"), "value": value})
-
-    probes = requests.withColumn("point", F.coalesce(time, "requested_at"))
-    search = partial(earliest_covering, value="value")
-    found = _search_known(posting, probes, "bills", "rental_number", spans_of, search, F.min)
-    return found.select(*requests.columns, "match.value.*")
+    periods = posting.records("bills").select(
+        "rental_number",
+        "since",
+        F.col("period_start").alias("low"),
+        F.col("period_end").alias("high"),
+        F.struct("bill_number", highest_line().alias("last_line")).alias("bill"),
+    )
+    search = partial(earliest_covering, value="bill")
+    if posting.has_added("bills"):
+        search = _among_earlier(posting, search, F.min)
+    probes = posting.scratch.keep(requests).withColumn("point", F.coalesce(time, "requested_at"))
+    return search(probes, periods, ["rental_number"]).select(*requests.columns, "match.bill.*")
 
 
 def with_current_rental(posting: Posting, requests: DataFrame, time: Column) -> DataFrame:
     """Add `rental_number`: the highest rental of `guest_num` whose dates enclose the time's date."""
-
-    def day_number(moment: Column) -> Column:
-        return F.unix_date(moment.cast("date"))
-
-    def spans_of(rentals: DataFrame) -> DataFrame:
-        low, high = day_number(F.col("start_time")), day_number(F.col("end_time"))
-        return stays(rentals).withColumns({"low": low, "high": high, "value": F.col("rental_number")})
-
-    probes = requests.withColumn("point", day_number(F.coalesce(time, "requested_at")))
-    search = partial(best_covering, value="value", pick=F.max)
-    found = _search_known(posting, probes, "rentals", "guest_num", spans_of, search, F.max)
+    days = [day_of("start_time").alias("low"), day_of("end_time").alias("high")]
+    rentals = stays(posting.records("rentals")).select("guest_num", "since", *days, "rental_number")
+    search = partial(highest_covering, value="rental_number")
+    if posting.has_added("rentals"):
+        search = _among_earlier(posting, search, F.max)
+    probes = requests.withColumn("point", F.coalesce(time, "requested_at").cast("date"))
+    found = search(probes, rentals, ["guest_num"])
     return found.select(*requests.columns, F.col("match").alias("rental_number"))
 
 
-def _transfers(posting: Posting) -> DataFrame | None:
-    moves = posting.accepted("set_employee")
-    if moves is None:
-        return None
-    return moves.select("employee_num", "branch_number", F.col("request_number").alias("since"))
+def _assignments(posting: Posting, employees: DataFrame) -> DataFrame:
+    """The branch that each of these employees started in, and every one that they were moved to."""
+    hired = employees.select("employee_num", "branch_number", "since")
+    transfers = posting.accepted("set_employee")
+    if transfers is None:
+        return hired
+    moved = transfers.dropna(subset="branch_number").join(hired, "employee_num", "left_semi")
+    return hired.union(moved.select("employee_num", "branch_number", "request_number"))
 
 
 def with_employee(posting: Posting, requests: DataFrame, column: str) -> DataFrame:
     """Add `_employee`, a struct with the `branch_number` of the employee in `column`; null if unknown."""
-    employees, transfers = posting.records("employees"), _transfers(posting)
-    if transfers is None:
+    employees = posting.records("employees")
+    if posting.accepted("set_employee") is None:
         return look_up(requests, "_employee", employees, {"employee_num": column}, ["branch_number"])
-    assignments = stack([employees, transfers]).select(
+    assignments = _assignments(posting, employees).select(
         F.col("employee_num").alias(column),
         F.col("since").alias("request_number"),
         F.struct("since", "branch_number").alias("_employee"),
     )
-    return as_of(requests, assignments, [column], by_number("request_number"), "_employee")
+    return as_of(posting.scratch.keep(requests), assignments, [column], by_number("request_number"), "_employee")
 
 
 def with_role_holder(posting: Posting, requests: DataFrame, role: str, name: str) -> DataFrame:
     """Add column `name`: the lowest-numbered employee with a role in the request's `branch_number`."""
-    branch, transfers = ["branch_number"], _transfers(posting)
-    holders = posting.records("employees").where(has_role(role)).select("employee_num", *branch, "since")
-    if transfers is None and posting.added("employees") is None:
+    branch, holders = ["branch_number"], posting.records("employees").where(has_role(role))
+    if posting.accepted("set_employee") is None and not posting.has_added("employees"):
         return requests.join(lookup_table(holders, branch, F.min("employee_num").alias(name)), branch, "left")
 
-    # Staff come and go during the log. The answer changes only where a tenure starts or ends, so it is
-    # worked out at those points, and each request takes the latest one before it.
-    if transfers is not None:
-        holders = stack([holders, transfers.join(holders, "employee_num", "left_semi")])
-    next_move = {"_until": (F.min, F.col("since"))}
-    tenures = posting.keep(
-        running(holders, ["employee_num"], by_number("since", descending=True), next_move).withColumns(
-            {"low": F.col("since"), "high": F.coalesce("_until", F.lit(AFTER_LOG)) - 1}
-        )
-    )
-    turns = tenures.select(*branch, F.explode(F.array("low", F.col("high") + 1)).alias("point")).distinct()
-    terms = best_covering(turns, tenures, branch, "employee_num", F.min).select(
-        *branch, F.col("point").alias("request_number"), F.struct("point", "match").alias("_term")
+    # Staff come and go during the log: of those who joined before a request, take the lowest who left after.
+    latest_first, next_move = by_number("since", descending=True), {"point": (F.min, F.col("since"))}
+    tenures = (
+        running(_assignments(posting, holders), ["employee_num"], latest_first, next_move)
+        .fillna({"point": AFTER_LOG})
+        .withColumnRenamed("employee_num", "match")
     )
-    found = as_of(requests, posting.keep(terms), branch, by_number("request_number"), "_term")
-    return found.select(*requests.columns, F.col("_term.match").alias(name))
+    lowest_remaining = partial(as_of, order=by_number("point", descending=True), value="match", pick=F.min)
+    probes = posting.scratch.keep(requests).withColumn("point", F.col("request_number"))
+    found = _among_earlier(posting, lowest_remaining, F.min)(probes, posting.scratch.write(tenures), branch)
+    return found.select(*requests.columns, F.col("match").alias(name))

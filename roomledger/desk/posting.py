@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -22,7 +22,7 @@ from roomledger.operators.frames import stack
 from roomledger.operators.merge import append_children
 from roomledger.operators.running import by_number, running
 from roomledger.session import concurrently
-from roomledger.sources.database import Database, Folder, Source, StoredTable
+from roomledger.sources.database import Database, Folder, StoredTable
 from roomledger.sources.files import Scratch
 from roomledger.sources.release import Release
 from roomledger.sources.schemas import CHILD_LISTS, JOB_TABLES
@@ -54,8 +54,8 @@ class Rule:
 
     `check` gets the requests with their `arguments`, leaves those as they are, and adds `reject` and
     whatever it looked up. Each accepted request is then given the numbers in `draws`: any of `SERIALS`, or
-    "line_number", the next line of its `bill_number` after `last_line`. As numbering reads its input twice,
-    a check that joins goes through `posting.keep`. `record` turns the accepted requests into changes.
+    "line_number", the next line of its `bill_number` after `last_line`. `record` turns the accepted requests
+    into changes.
 
     A `cumulative` rule records the requests of earlier runs again, from the journal, so that one which
     arrives late can't undo a higher-numbered one.
@@ -78,9 +78,8 @@ class Posting:
     def __init__(self, db: Database, release: Release, scratch: Scratch):
         self.db = db
         self.release = release
-        self.keep = scratch.keep
+        self.scratch = scratch
         self.published: Database | None = None
-        self._checked: dict[Rule, DataFrame] = {}
         self._accepted: dict[str, DataFrame] = {}
         self._added: dict[str, list[DataFrame]] = defaultdict(list)
         self._edits: dict[str, list[Callable[[DataFrame], DataFrame]]] = defaultdict(list)
@@ -105,8 +104,16 @@ class Posting:
 
     def preview(self, *rules: Rule) -> DataFrame:
         """The rules' pending requests, checked and numbered, without recording anything."""
-        checked = stack(concurrently(self.db.spark, self._check, rules))
-        return _number_lines(_number_serials(self.db, checked, rules), rules)
+        checked = stack(concurrently(self.db.spark, self.check, rules))
+        if not any(rule.draws for rule in rules):
+            return checked
+        return _number_lines(_number_serials(self.db, self.scratch.keep(checked), rules), rules)
+
+    def check(self, rule: Rule) -> DataFrame:
+        requests = self.db["desk_requests"].where(rule.applies()).select(*HEADER, *rule.arguments).distinct()
+        if JOURNAL in self.db:
+            requests = requests.join(self.db[JOURNAL].where(rule.applies()), "request_number", "left_anti")
+        return rule.check(self, requests)
 
     def applied_kinds(self) -> list[str]:
         return list(self._accepted)
@@ -119,9 +126,8 @@ class Posting:
         """A table or child list, stored and added rows together, each with its `since`."""
         return stack([self._stored(name).withColumn("since", F.lit(BEFORE_LOG)), *self._added.get(name, [])])
 
-    def added(self, name: str) -> DataFrame | None:
-        """The rows that this run added to a table or child list; None if no rule did."""
-        return stack(self._added[name]) if name in self._added else None
+    def has_added(self, name: str) -> bool:
+        return name in self._added
 
     def add(self, name: str, requests: DataFrame, **values: Column | str) -> None:
         """Add one row per request to a table or child list.
@@ -145,16 +151,6 @@ class Posting:
     def _stored(self, name: str) -> DataFrame:
         return self.db.children(name) if name in CHILD_LISTS else self.db[name]
 
-    def _check(self, rule: Rule) -> DataFrame:
-        if rule not in self._checked:
-            log = self.db["desk_requests"].where(rule.applies())
-            requests = log.select(*HEADER, *rule.arguments).distinct()
-            if JOURNAL in self.db:
-                handled = self.db[JOURNAL].where(rule.applies())
-                requests = requests.join(handled, "request_number", "left_anti")
-            self._checked[rule] = rule.check(self, requests)
-        return self._checked[rule]
-
     def _write(self, table: str) -> None:
         new = [rows.drop("since") for rows in self._added.get(table, [])]
         lists = [name for name, (parent, _) in CHILD_LISTS.items() if parent == table and name in self._added]
@@ -163,7 +159,7 @@ class Posting:
             return
         rows = stack([self.db[table], *new])
         for name in lists:
-            children = self.added(name)
+            children = stack(self._added[name])
             key, *fields, since = children.columns
             rows = append_children(rows, children, key, name, F.struct(*fields), since)
         for change in self._edits.get(table, []):
@@ -205,16 +201,15 @@ def journal(db: Database, schema: str) -> DataFrame:
 
 
 @contextmanager
-def open_posting(spark: SparkSession, source: Source, target: Folder | None) -> Iterator[Posting]:
+def open_posting(db: Database, target: Folder | None) -> Iterator[Posting]:
     """A posting that is published when the block ends without an error."""
-    db = Database.open(spark, source)
-    with Scratch(spark) as scratch:
-        posting = Posting(db, Release(spark, target, db), scratch)
+    with Scratch(db.spark) as scratch:
+        posting = Posting(db, Release(db.spark, target, db), scratch)
         yield posting
         posting.publish()
 
 
-def post(spark: SparkSession, source: Source, target: Folder | None, *rules: Rule) -> DataFrame:
-    """Apply rules to a source's pending requests, publish the result and return the decisions."""
-    with open_posting(spark, source, target) as posting:
+def post(db: Database, target: Folder | None, *rules: Rule) -> DataFrame:
+    """Apply rules to a database's pending requests, publish the result and return the decisions."""
+    with open_posting(db, target) as posting:
         return posting.apply(*rules)

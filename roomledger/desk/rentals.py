@@ -14,7 +14,7 @@ from roomledger.functions.labels import MANAGER
 from roomledger.functions.money import MONEY
 from roomledger.functions.times import duration
 from roomledger.operators.frames import stack
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import ROOM, party
 
 PERIOD = ["period_start", "period_end", "fee"]
@@ -58,13 +58,12 @@ def _check_rentals(posting: Posting, requests: DataFrame, first_period_months: i
         "period_end": F.when(monthly, monthly_end).otherwise(F.col("end_time")),
         "fee": F.when(monthly, tariffs.MONTHLY_FEE).otherwise(daily_fee).cast(MONEY),
     }
-    checked = judge(
+    return judge(
         rentals.withColumns(first_period),
         unknown_guest=missing("_guest") | (~missing("guest2_num") & missing("_companion")),
         unknown_room=missing("_room"),
         bad_terms=start.isNull() | terms.isNull() | ~terms.isin(tariffs.DAILY, tariffs.MONTHLY),
     )
-    return posting.keep(checked)
 
 
 def _record_rentals(posting: Posting, requests: DataFrame) -> None:
@@ -96,7 +95,7 @@ def rental_opening(
 
     Rejects: `unknown_guest` (either one), `unknown_room`, `bad_terms` (no start, or neither type).
     """
-    decided = post(spark, source, target, rental_rule(first_period_months))
+    decided = post(Database.open(spark, source), target, rental_rule(first_period_months))
     guest_count = F.size(party()).alias("guest_count")
     return outcome(decided, "rental_number", "bill_number", guest_count, *PERIOD, "manager_num")
 
@@ -115,7 +114,7 @@ def _check_periods(posting: Posting, requests: DataFrame, opened: DataFrame | No
         F.col("amount").alias("fee"),
     )
     periods = with_role_holder(posting, periods, MANAGER, "manager_num")
-    return posting.keep(judge(periods, unknown_rental=missing("_rental"), no_start=missing("event_time")))
+    return judge(periods, unknown_rental=missing("_rental"), no_start=missing("event_time"))
 
 
 PERIODS = Rule(
@@ -132,7 +131,7 @@ def monthly_period_billing(spark: SparkSession, source: Source, target: Folder |
 
     Rejects: `unknown_rental`, `no_start`.
     """
-    decided = post(spark, source, target, PERIODS)
+    decided = post(Database.open(spark, source), target, PERIODS)
     return outcome(decided, "bill_number", "rental_number", *PERIOD, "guest_num", "manager_num")
 
 
@@ -142,6 +141,8 @@ def rentals_with_periods(posting: Posting, first_period_months: int) -> tuple[Ru
     The two share the bill numbers, so the rentals can't be applied first; their numbers are previewed.
     """
     rentals = rental_rule(first_period_months)
-    numbered = accepted(posting.preview(rentals))
-    opened = posting.keep(numbered.select("request_number", "rental_number", "guest_num", "branch_number"))
-    return rentals, replace(PERIODS, check=partial(_check_periods, opened=opened))
+    previewed = posting.scratch.write(posting.preview(rentals))
+    return (
+        replace(rentals, check=lambda *_: previewed),
+        replace(PERIODS, check=partial(_check_periods, opened=accepted(previewed))),
+    )

@@ -10,7 +10,7 @@ from roomledger.desk.posting import Posting, Rule, post
 from roomledger.functions.labels import CLEANER, has_role, label
 from roomledger.functions.times import duration
 from roomledger.operators.merge import append_children
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import catalog
 
 SERVICE_HOURS = 1
@@ -29,9 +29,8 @@ def _as_services(requests: DataFrame) -> DataFrame:
 
 def _check_requested(posting: Posting, requests: DataFrame) -> DataFrame:
     start = F.col("event_time")
-    staying = posting.keep(with_current_rental(posting, requests, start))
-    billed = with_open_bill(posting, staying, start)
-    checked = posting.keep(judge(billed, no_rental=missing("rental_number"), no_bill=missing("bill_number")))
+    billed = with_open_bill(posting, with_current_rental(posting, requests, start), start)
+    checked = judge(billed, no_rental=missing("rental_number"), no_bill=missing("bill_number"))
     return _as_services(checked).select("*", line_as_requested())
 
 
@@ -57,7 +56,7 @@ def service_request_billing(spark: SparkSession, source: Source, target: Folder
 
     Rejects: `no_rental` (the guest wasn't staying that day), `no_bill`.
     """
-    decided = post(spark, source, target, REQUESTED_SERVICES)
+    decided = post(Database.open(spark, source), target, REQUESTED_SERVICES)
     return outcome(decided, "service_number", "rental_number", *LINE, "end_time", "amount")
 
 
@@ -65,8 +64,7 @@ def _check_routine(posting: Posting, requests: DataFrame) -> DataFrame:
     cleaners = posting.records("employees").where(has_role(CLEANER))
     services = look_up(requests, "_rental", posting.records("rentals"), ["rental_number"])
     services = look_up(services, "_cleaner", cleaners, {"employee_num": "cleaner_num"})
-    checked = judge(services, unknown_rental=missing("_rental"), not_cleaner=missing("_cleaner"))
-    return _as_services(posting.keep(checked))
+    return judge(_as_services(services), unknown_rental=missing("_rental"), not_cleaner=missing("_cleaner"))
 
 
 def _record_routine(posting: Posting, requests: DataFrame) -> None:
@@ -88,7 +86,8 @@ def routine_service_intake(spark: SparkSession, source: Source, target: Folder |
     Rejects: `unknown_rental`, `not_cleaner`.
     """
     details = ["rental_number", "cleaner_num", "service_type", "start_time", "end_time"]
-    return outcome(post(spark, source, target, ROUTINE_SERVICES), "service_number", *details)
+    decided = post(Database.open(spark, source), target, ROUTINE_SERVICES)
+    return outcome(decided, "service_number", *details)
 
 
 def _with_action_number(posting: Posting, requests: DataFrame) -> DataFrame:
@@ -119,7 +118,7 @@ def _check_actions(posting: Posting, requests: DataFrame) -> DataFrame:
         unknown_service=~F.col("_service.origin").eqNullSafe(label("kind", ACTION_ORIGINS)),
     )
     logged = services.select("service_number", F.explode("action_numbers").alias("action_number"))
-    return reject_repeats(posting.keep(checked), logged, logged.columns, "already_logged")
+    return reject_repeats(posting.scratch.keep(checked), logged, logged.columns, "already_logged")
 
 
 def _record_actions(posting: Posting, requests: DataFrame) -> None:
@@ -146,4 +145,5 @@ def service_action_logging(spark: SparkSession, source: Source, target: Folder |
     Rejects: `unknown_action`, `unknown_service` (none of the origin that the kind needs), `already_logged`.
     """
     name = F.col("entry_name").alias("action_name")
-    return outcome(post(spark, source, target, ACTIONS), "service_number", "action_number", name, *LINE)
+    decided = post(Database.open(spark, source), target, ACTIONS)
+    return outcome(decided, "service_number", "action_number", name, *LINE)

@@ -8,7 +8,7 @@ from roomledger.desk.posting import Posting, Rule, post
 from roomledger.functions import lists
 from roomledger.functions.labels import POSITIONS, full_name, job_position
 from roomledger.operators.running import by_number, running
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 
 SHIFT = ["employee_num", "working_day", "start_hour", "start_minute", "length_hours"]
 
@@ -17,7 +17,7 @@ def _check_employees(posting: Posting, requests: DataFrame) -> DataFrame:
     roles = F.when(F.col("type_code").isin(*POSITIONS), F.array("type_code")).otherwise(F.array())
     hires = requests.withColumns({"job_roles": roles, "daily_wage": F.col("quantity")})
     hires = look_up(hires, "_branch", posting.records("branches"), ["branch_number"])
-    return posting.keep(judge(hires, unknown_branch=missing("_branch"), no_phone=missing("phone")))
+    return judge(hires, unknown_branch=missing("_branch"), no_phone=missing("phone"))
 
 
 def _record_employees(posting: Posting, requests: DataFrame) -> None:
@@ -39,7 +39,8 @@ def employee_intake(spark: SparkSession, source: Source, target: Folder | None =
     Rejects: `unknown_branch`, `no_phone`.
     """
     details = [full_name("person"), job_position(), "daily_wage", "phone"]
-    return outcome(post(spark, source, target, EMPLOYEES), "employee_num", "branch_number", *details)
+    decided = post(Database.open(spark, source), target, EMPLOYEES)
+    return outcome(decided, "employee_num", "branch_number", *details)
 
 
 def _check_shifts(posting: Posting, requests: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def _check_shifts(posting: Posting, requests: DataFrame) -> DataFrame:
         unknown_employee=missing("_employee"),
         no_shift=missing("working_day"),
     )
-    checked = posting.keep(reject_repeats(checked, posting.db.children("shifts"), SHIFT, "shift_exists"))
+    checked = posting.scratch.keep(reject_repeats(checked, posting.db.children("shifts"), SHIFT, "shift_exists"))
     earlier = {"shift_count": (F.sum, missing("reject").cast("int"))}
     return running(checked, ["employee_num"], by_number("request_number"), earlier).withColumn(
         "shift_count", F.col("stored_shifts") + F.zeroifnull("shift_count") + 1
@@ -69,4 +70,5 @@ def shift_intake(spark: SparkSession, source: Source, target: Folder | None = No
 
     Rejects: `unknown_employee`, `no_shift` (no working day), `shift_exists` (equal in all four fields).
     """
-    return outcome(post(spark, source, target, SHIFTS), *SHIFT, "shift_count")
+    decided = post(Database.open(spark, source), target, SHIFTS)
+    return outcome(decided, *SHIFT, "shift_count")

@@ -9,7 +9,7 @@ from roomledger.desk.lines import bill_line, record_lines
 from roomledger.desk.lookups import with_open_bill
 from roomledger.desk.posting import Posting, Rule, post
 from roomledger.functions import lists
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import ROOM
 
 NOT_STARTED = "Not Started"
@@ -21,14 +21,13 @@ def _check_inspections(posting: Posting, requests: DataFrame) -> DataFrame:
     visits = look_up(requests, "_rental", posting.records("rentals"), ["rental_number"], ROOM).select(
         "*", "_rental.branch_number", "_rental.room_number", F.col("requested_at").alias("inspection_time")
     )
-    checked = judge(
+    return judge(
         visits,
         no_rental=missing("rental_number"),
         no_employee=missing("employee_num"),
         no_description=missing("description"),
         unknown_rental=missing("_rental"),
     )
-    return posting.keep(checked)
 
 
 def _record_inspections(posting: Posting, requests: DataFrame) -> None:
@@ -49,7 +48,7 @@ def inspection_intake(spark: SparkSession, source: Source, target: Folder | None
 
     Rejects: `no_rental`, `no_employee`, `no_description`, `unknown_rental`.
     """
-    decided = post(spark, source, target, INSPECTIONS)
+    decided = post(Database.open(spark, source), target, INSPECTIONS)
     return outcome(decided, "inspection_number", "inspection_time", "rental_number", "employee_num", *ROOM)
 
 
@@ -83,7 +82,8 @@ def maintenance_task_intake(spark: SparkSession, source: Source, target: Folder
     """
     task = ["maintenance_number", "status", "created_time", "requestor_num", "category"]
     objects = lists.joined(lists.distinct_values("object_numbers")).alias("objects")
-    return outcome(post(spark, source, target, TASKS), *task, objects)
+    decided = post(Database.open(spark, source), target, TASKS)
+    return outcome(decided, *task, objects)
 
 
 def _check_damages(posting: Posting, requests: DataFrame) -> DataFrame:
@@ -97,13 +97,12 @@ def _check_damages(posting: Posting, requests: DataFrame) -> DataFrame:
     damages = _as_tasks(look_up(damages, "_model", models, ["catalog_number"], ["category"]))
     damaged = F.concat("_model.category", F.lit(" objId: "), F.col("object_number").cast("string"))
     name = F.concat(F.lit(f"{tariffs.DAMAGE_ITEM} for "), damaged)
-    checked = judge(
+    return judge(
         damages.withColumn("line", F.when(charged, bill_line(name, F.col("amount"), F.lit(tariffs.PENDING)))),
         unknown_inspection=missing("_inspection"),
         no_object=missing("object_number"),
         no_bill=charged & missing("bill_number"),
     )
-    return posting.keep(checked)
 
 
 def _record_damages(posting: Posting, requests: DataFrame) -> None:
@@ -131,4 +130,5 @@ def damage_charging(spark: SparkSession, source: Source, target: Folder | None =
     Rejects: `unknown_inspection`, `no_object`, `no_bill` (only if there is a fee).
     """
     line = ["bill_number", "line_number", "line.item_name", "line.amount"]
-    return outcome(post(spark, source, target, DAMAGES), "damage_number", "maintenance_number", *line)
+    decided = post(Database.open(spark, source), target, DAMAGES)
+    return outcome(decided, "damage_number", "maintenance_number", *line)

@@ -11,7 +11,7 @@ from roomledger.desk.posting import Posting, Rule, post
 from roomledger.functions.money import MONEY
 from roomledger.operators.frames import stack
 from roomledger.operators.running import by_time, running
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import ROOM
 
 # A reading as its successor needs it; the first two fields give the order of a room's readings.
@@ -25,7 +25,7 @@ def check_readings(posting: Posting, requests: DataFrame) -> DataFrame:
         incomplete=missing("branch_number") | missing("room_number") | missing("event_time"),
         no_bill=missing("bill_number"),
     )
-    return posting.keep(readings).select("*", "meter.*", F.col("event_time").alias("recorded_time"))
+    return posting.scratch.keep(readings).select("*", "meter.*", F.col("event_time").alias("recorded_time"))
 
 
 def price_readings(readings: DataFrame, counts: Column) -> DataFrame:
@@ -81,5 +81,6 @@ def utility_billing(spark: SparkSession, source: Source, target: Folder | None =
 
     Rejects: `incomplete` (no branch, room or time of reading), `no_bill`.
     """
-    decided, fees = post(spark, source, target, METER_READINGS), ["electricity_fee", "water_fee", "amount"]
+    decided = post(Database.open(spark, source), target, METER_READINGS)
+    fees = ["electricity_fee", "water_fee", "amount"]
     return outcome(decided, "bill_number", "line_number", "line.item_name", *fees)

@@ -39,9 +39,9 @@ def share_eras(
     probe_eras = counted.where(F.col("_records") == 0).select(
         *probes.columns, eras(seen, lambda bits: _round_down(seen, bits)).alias("era")
     )
+    made = counted.where(F.col("_records") == 1)
     record_eras = (
-        counted.where(F.col("_records") == 1)
-        .join(lookup_table(records, keys, F.count("*").alias("_size")), list(keys))
+        made.join(lookup_table(made, keys, F.count("*").alias("_size")), list(keys))
         .withColumn("era", eras(size, lambda bits: -_round_down(-(seen + 1), bits)))
         .where(F.col("era") <= size)
         .select(*records.columns, "era")

@@ -4,14 +4,19 @@ Probes have a `point` column and spans have `low` and `high`; both ends belong t
 null end, or whose ends are reversed, holds nothing.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.functions.times import epoch_seconds
 from roomledger.operators.frames import lookup_table
-from roomledger.operators.running import Fold, as_of, by_time
+from roomledger.operators.running import as_of, by_time, running
+
+Scale = Callable[[Column], Column]
+
+# Cells of neighbouring grids differ in width by 2 ** GRID_STEP.
+GRID_STEP = 4
 
 
 def cell_of(number: Column, level: Column) -> Column:
@@ -23,80 +28,64 @@ def bit_length(number: Column) -> Column:
     return F.length(F.bin(number))
 
 
+def _proper(spans: DataFrame) -> DataFrame:
+    return spans.where(F.col("low") <= F.col("high"))
+
+
 def earliest_covering(probes: DataFrame, spans: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add `match`: `low` and `value` of the earliest-starting time span that holds the probe's point.
 
     Ties take the least value. Walking backwards in time, the earliest start among the spans that end at
     or after the point is a running minimum; if even that one starts too late, no span holds the point.
     """
-    ends = spans.where(F.col("low") <= F.col("high")).select(
-        *keys, F.col("high").alias("point"), F.struct("low", value).alias("match")
-    )
+    ends = _proper(spans).select(*keys, F.col("high").alias("point"), F.struct("low", value).alias("match"))
     found = as_of(probes, ends, keys, by_time("point", descending=True), "match", F.min)
     return found.withColumn("match", F.when(F.col("match.low") <= F.col("point"), F.col("match")))
 
 
-def best_covering(probes: DataFrame, spans: DataFrame, keys: Sequence[str], value: str, pick: Fold) -> DataFrame:
-    """Add `match`: the `pick` of `value` over the spans of whole numbers that hold the probe's point.
+def _nearby(probes: DataFrame, spans: DataFrame, keys: Sequence[str], scale: Scale) -> DataFrame:
+    """Join probes to the spans that may hold their point, each pair once.
 
-    Each span is tiled by aligned cells whose widths are powers of two, at most two of each width. Spans
-    are reduced to one value per cell before the shuffle, and a point looks up its one cell of each width.
+    A span is filed under the one or two cells it touches in a grid about as coarse as it is long, and a
+    point looks into its own cell of every grid in use. So a span meets only the points near it, however
+    many its key has, and a hot key is spread over its cells. `scale` turns a position into a whole number.
     """
-    low, high = F.col("low").cast("long"), F.col("high").cast("long")
-    spans = spans.where(low <= high).withColumn("_top", bit_length(high - low + 1) - 1)
-
-    level = F.col("_level")
-    first, beyond = cell_of(low - 1, level) + 1, cell_of(high + 1, level)
-    # A cell inside the span is needed only if its sibling is not, else their parent covers both.
-    unpaired = F.array(F.when(first % 2 != 0, first), F.when(beyond % 2 != 0, beyond - 1))
-    tiles = (
-        spans.withColumn("_level", F.explode(F.sequence(F.lit(0), "_top")))
-        .where(first < beyond)
-        .withColumn("_cell", F.explode(unpaired))
-        .where(F.col("_cell").isNotNull())
-    )
-    cell = [*keys, "_level", "_cell"]
-    best_in_cell = lookup_table(tiles, cell, pick(value).alias("match"))
-
-    cells_of_points = (
-        probes.select(*keys, "point")
-        .distinct()
-        .withColumn("_top", spans.select(F.max("_top")).scalar())
-        .withColumn("_level", F.explode(F.sequence(F.lit(0), "_top")))
-        .withColumn("_cell", cell_of(F.col("point").cast("long"), level))
+    low, high, level = scale(F.col("low")), scale(F.col("high")), F.col("_level")
+    graded = spans.withColumn("_level", (F.ceil(bit_length(high - low) / GRID_STEP) * GRID_STEP).cast("int"))
+    filed = graded.withColumn("_cell", F.explode(F.sequence(cell_of(low, level), cell_of(high, level))))
+    return (
+        probes.withColumn("_levels", graded.select(F.collect_set("_level")).scalar())
+        .withColumn("_level", F.explode("_levels"))
+        .withColumn("_cell", cell_of(scale(F.col("point")), level))
+        .join(filed, [*keys, "_level", "_cell"])
     )
+
+
+def highest_covering(probes: DataFrame, spans: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add `match`: the highest `value` among the spans of dates that hold the probe's date.
+
+    Each key and date is looked up once, so a span is matched at most once for each of its days.
+    """
     place = [*keys, "point"]
-    best = lookup_table(cells_of_points.join(best_in_cell, cell), place, pick("match").alias("match"))
-    return probes.join(best, place, "left")
+    pairs = _nearby(probes.select(place).distinct(), _proper(spans), keys, F.unix_date)
+    holding = pairs.where(F.col("point").between(F.col("low"), F.col("high")))
+    return probes.join(lookup_table(holding, place, F.max(value).alias("match")), place, "left")
 
 
 def overlapping_pairs(spans: DataFrame, keys: Sequence[str], identity: str) -> DataFrame:
     """Each pair of time spans of one key that meet, once, as structs `earlier` and `later` by start.
 
-    Two spans meet exactly if the later one starts inside the earlier one. A span is filed under the one
-    or two cells it touches in a grid about as coarse as it is long, and each start looks into its own cell
-    of every grid in use. So spans are compared only with what begins near them, however many a key has.
+    Two spans meet exactly if the later one starts inside the earlier one. A running maximum of the ends
+    tells which spans start inside any, and only those go looking for their partners.
     """
-    low, high = epoch_seconds(F.col("low")), epoch_seconds(F.col("high"))
-    level = F.col("_level")
-    # Every third power of two: fewer grids to look into, for cells at most eight times too wide.
-    graded = spans.where(F.col("low") <= F.col("high")).withColumn(
-        "_level", (F.ceil(bit_length(high - low) / 3) * 3).cast("int")
-    )
-    span = F.struct("low", identity, "high")
-    filed = graded.select(
-        *keys,
-        "_level",
-        F.explode(F.sequence(cell_of(low, level), cell_of(high, level))).alias("_cell"),
-        span.alias("earlier"),
-    )
-    starts = (
-        graded.withColumn("_levels", graded.select(F.collect_set("_level")).scalar())
-        .withColumn("_level", F.explode("_levels"))
-        .select(*keys, "_level", cell_of(low, level).alias("_cell"), span.alias("later"))
+    spans, span = _proper(spans), F.struct("low", identity, "high")
+    intruders = (
+        running(spans, keys, by_time("low", identity), {"_reach": (F.max, F.col("high"))})
+        .where(F.col("low") <= F.col("_reach"))
+        .select(*keys, F.col("low").alias("point"), span.alias("later"))
     )
     return (
-        filed.join(starts, [*keys, "_level", "_cell"])
-        .where((F.col("earlier") < F.col("later")) & (F.col("later.low") <= F.col("earlier.high")))
-        .select(*keys, "earlier", "later")
+        _nearby(intruders, spans, keys, epoch_seconds)
+        .where((span < F.col("later")) & (F.col("point") <= F.col("high")))
+        .select(*keys, span.alias("earlier"), "later")
     )

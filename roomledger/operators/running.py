@@ -1,9 +1,9 @@
-"""Running aggregates and as-of lookups that never sort a whole key in one task.
+"""Running aggregates and as-of lookups that never sort a hot key in one task.
 
 A window over `partitionBy(key).orderBy(...)` hands all rows of a key to one task, and all rows of the
-table if there is no key. Here the order is cut into blocks. Each block is aggregated on the map side, a
-window over these block totals gives what every block starts from, and the rows themselves are only ever
-sorted within a block. Blocks are a function of the row's values, so a retried task gives the same result.
+table if there is no key. Here the order of a hot key is cut into blocks. Each block is aggregated on the map
+side, a window over these totals gives what every block starts from, and the rows themselves are only sorted
+within their block. Blocks are a function of the row's values, so a retried task gives the same result.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.times import epoch_seconds
 from roomledger.operators.frames import stack
+from roomledger.operators.sizing import hot_keys
 
 Fold = Callable[[Column | str], Column]
 
@@ -50,18 +51,23 @@ def running(
     """Add, for each `name: (fold, value)`, the fold of the values of the key's earlier rows.
 
     A fold is `F.sum`, `F.min` or `F.max`. The row's own value is left out, so a key's first row gets null.
-    `rows` is read twice; write it out first if it is expensive.
+    `rows` may be read more than once; write it out first if it is expensive.
     """
-    values = rows.withColumns({"_block": order.block} | {name: value for name, (_, value) in folds.items()})
-    totals = values.groupBy(*keys, "_block").agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
 
     def fold_earlier(frame: DataFrame, partition: Sequence[str], *sort: Column | str) -> DataFrame:
         earlier = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
         return frame.withColumns({name: fold(name).over(earlier) for name, (fold, _) in folds.items()})
 
+    values = rows.withColumns({name: value for name, (_, value) in folds.items()})
+    in_order, is_hot = [order.direction(order.column), *order.ties], hot_keys(rows, keys)
+    if is_hot is None:
+        return fold_earlier(values, keys, *in_order)
+
+    block = [*keys, "_block"]
+    values = values.withColumns({"_block": F.when(is_hot, order.block), "_is_row": F.lit(True)})
+    totals = values.where(is_hot).groupBy(block).agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
     openings = fold_earlier(totals, keys, order.direction("_block")).withColumn("_is_row", F.lit(False))
-    blocks = stack([values.withColumn("_is_row", F.lit(True)), openings])
-    folded = fold_earlier(blocks, [*keys, "_block"], "_is_row", order.direction(order.column), *order.ties)
+    folded = fold_earlier(stack([values, openings]), block, "_is_row", *in_order)
     return folded.where("_is_row").drop("_is_row", "_block")
 
 

@@ -11,7 +11,7 @@ from roomledger.desk.upkeep import DAMAGES
 from roomledger.desk.utilities import METER_READINGS
 from roomledger.functions.money import total
 from roomledger.reports.payments import bill_totals
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 
 CHARGES = (BILL_LINES, METER_READINGS, REQUESTED_SERVICES, DAMAGES)
 
@@ -22,7 +22,7 @@ def billing_run(spark: SparkSession, source: Source, target: Folder | None = Non
     A bill's new lines are numbered in request order, whatever their kind, and the bills are rewritten once.
     Returns each bill that gained lines, with what was added and its net total as published.
     """
-    with open_posting(spark, source, target) as posting:
+    with open_posting(Database.open(spark, source), target) as posting:
         decided = posting.apply(*CHARGES)
     return (
         decided.where(~missing("line_number"))

@@ -1,4 +1,4 @@
-"""Loading a CSV dump into typed Parquet tables."""
+"""Loading CSV files into typed Parquet tables. A load replaces the one before it in the same target."""
 
 from collections.abc import Mapping
 
@@ -9,37 +9,59 @@ from pyspark.sql.types import StructType
 from roomledger.quality.profile import profile_columns
 from roomledger.session import concurrently
 from roomledger.sources.csv_dump import MISFIT, dump_layout, read_csv
+from roomledger.sources.csv_export import EXPORT_TABLES, nested_tables
 from roomledger.sources.database import Database, Folder, StoredTable
+from roomledger.sources.files import Location
 from roomledger.sources.release import Release
 
 MISFITS = "misfit_records"
 MISFITS_SCHEMA = f"misfit_table string, {MISFIT} string"
 
 
-def load_tables(
-    spark: SparkSession, files: Mapping[str, tuple[str, StructType]], target: Folder | None
-) -> Database:
-    """Publish one table per `name: (path, schema)` of CSV files, replacing an earlier load.
+def _load(release: Release, files: Mapping[str, tuple[list[str], StructType]]) -> Database:
+    """Write one table per `name: (paths, schema)`; records that don't fit go to `misfit_records`.
 
-    Records that don't fit their schema go to `misfit_records`. Each file is parsed once: both kinds of
-    record are written in one pass, to separate folders.
+    Each file is parsed once: both kinds of record are written in one pass, to separate folders.
     """
-    release = Release(spark, target)
 
     def load(name: str) -> None:
-        path, schema = files[name]
-        fits = F.col(MISFIT).isNull()
-        verdict = {"misfit_table": F.when(~fits, name), "fits": fits}
-        folders = release.write_partitions(name, read_csv(spark, path, schema).withColumns(verdict), "fits")
+        (paths, schema), folders = files[name], {}
+        if paths:
+            fits, records = F.col(MISFIT).isNull(), read_csv(release.spark, paths, schema)
+            marked = records.withColumns({"misfit_table": F.when(~fits, name), "fits": fits})
+            folders = release.write_partitions(name, marked, "fits")
         release.attach(name, StoredTable(schema.toDDL(), folders.get("true", [])))
         release.attach(MISFITS, StoredTable(MISFITS_SCHEMA, folders.get("false", [])))
 
-    concurrently(spark, load, files)
-    return release.publish()
+    concurrently(release.spark, load, files)
+    return Database(release.spark, release.tables)
 
 
 def load_dump(spark: SparkSession, source: Folder, target: Folder | None = None) -> DataFrame:
-    """Load a dump as `write_dump` makes it; return `profile_columns` of the loaded tables, to compare."""
-    files = {name: (f"{source}/{name}", schema) for name, schema in dump_layout().items()}
-    loaded = load_tables(spark, files, target)
+    """Load a dump as `write_dump` makes it, and return the loaded tables' column figures.
+
+    An empty text loads as null; every other value comes back as it was dumped.
+    """
+    release, layout = Release(spark, target), dump_layout()
+    _load(release, {name: ([f"{source}/{name}"], schema) for name, schema in layout.items()})
+    loaded = release.publish()
+    return profile_columns({name: loaded[name] for name in layout})
+
+
+def load_export(spark: SparkSession, source: Folder, target: Folder | None = None) -> DataFrame:
+    """Load the operational database's export, and return the loaded tables' column figures.
+
+    A table without a file is empty. `branches` and `employees` are built too, so staff reports can run.
+    """
+    release, names = Release(spark, target), Location(spark, source).names()
+
+    def paths_of(table: str) -> list[str]:
+        return [f"{source}/{name}" for name in names if name.rpartition("_")[2] == f"{table}.csv"]
+
+    files = {table: (paths_of(table), StructType.fromDDL(schema)) for table, schema in EXPORT_TABLES.items()}
+    if not any(paths for paths, _ in files.values()):
+        raise FileNotFoundError(f"{source} holds no exported table")
+    for name, rows in nested_tables(_load(release, files)).items():
+        release.replace(name, rows)
+    loaded = release.publish()
     return profile_columns({name: loaded[name] for name in files})

@@ -50,9 +50,9 @@ def standing_reports(db: Database, as_of: datetime) -> dict[str, Callable[[], Da
     return dated | {report.__name__: partial(report, db.spark, db) for report in UNDATED_REPORTS}
 
 
-def create_views(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF) -> None:
+def create_views(db: Database, *, as_of: datetime = AS_OF) -> None:
     """Make every standing report available to `spark.sql` under its name."""
-    for name, report in standing_reports(Database.open(spark, source), as_of).items():
+    for name, report in standing_reports(db, as_of).items():
         report().createOrReplaceTempView(name)
 
 

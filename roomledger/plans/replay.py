@@ -25,7 +25,7 @@ from roomledger.desk.upkeep import INSPECTIONS, TASKS
 from roomledger.operators.frames import stack
 from roomledger.plans.billing import CHARGES
 from roomledger.session import concurrently
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 
 
 class _AllKindsBut(Rule):
@@ -70,7 +70,7 @@ def desk_request_replay(
     other numbered record that it made, and the bill and line that it made or charged.
     """
     summaries = []
-    with open_posting(spark, source, target) as posting:
+    with open_posting(Database.open(spark, source), target) as posting:
 
         def side_by_side(*groups: Sequence[Rule]) -> None:
             decided = concurrently(spark, lambda rules: posting.apply(*rules), groups)

@@ -16,8 +16,15 @@ from roomledger.sources.views import stays
 STATUSES = {"I": "Ignored", "H": "High Priority", "L": "Low Priority", "R": "Reviewed"}
 
 
-def feedback_rows(spark: SparkSession, source: Source) -> DataFrame:
-    """All feedback with a readable status, in no particular order."""
+def guest_feedback(
+    spark: SparkSession,
+    source: Source,
+    *,
+    guest: int | None = None,
+    start: datetime | None = None,
+    end: datetime | None = None,
+) -> DataFrame:
+    """Feedback with a readable status, newest first."""
     return (
         Database.open(spark, source)
         .children("feedback")
@@ -31,20 +38,6 @@ def feedback_rows(spark: SparkSession, source: Source) -> DataFrame:
             "description",
             "employee_num",
         )
-    )
-
-
-def guest_feedback(
-    spark: SparkSession,
-    source: Source,
-    *,
-    guest: int | None = None,
-    start: datetime | None = None,
-    end: datetime | None = None,
-) -> DataFrame:
-    """Feedback with a readable status, newest first."""
-    return (
-        feedback_rows(spark, source)
         .where(equals("guest_num", guest) & within("created_time", start, end))
         .orderBy(F.desc("created_time"), "feedback_number")
     )

@@ -50,11 +50,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.options(emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
     """Read columns by position. A record that doesn't fit the schema has its text in `misfit_record`."""
     reader = spark.read.options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
     with_misfits = StructType(list(schema)).add(MISFIT, "string")
-    return reader.csv(path, with_misfits, multiLine=True, mode="PERMISSIVE", columnNameOfCorruptRecord=MISFIT)
+    return reader.csv(paths, with_misfits, multiLine=True, columnNameOfCorruptRecord=MISFIT)
 
 
 def write_dump(spark: SparkSession, source: Source, target: Folder) -> None:

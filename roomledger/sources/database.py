@@ -7,6 +7,7 @@ from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roomledger.sources.files import Location
 from roomledger.sources.schemas import CHILD_LISTS, INPUT_TABLES, JOB_TABLES
@@ -27,7 +28,7 @@ class StoredTable:
     def read(self, spark: SparkSession) -> DataFrame:
         if not self.paths:
             # The limit lets Catalyst see that there are no rows, and drop joins and unions with them.
-            return spark.createDataFrame([], self.schema).limit(0)
+            return spark.range(0).to(StructType.fromDDL(self.schema).toNullable()).limit(0)
         return spark.read.schema(self.schema).parquet(*self.paths)
 
 

@@ -6,6 +6,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomledger.operators.sizing import is_small
+
 
 class Location:
     """A path on a Hadoop file system."""
@@ -92,6 +94,10 @@ class Scratch:
         self._folder._fs.delete(self._folder._path, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
+        """Prepare a frame for being read more than once: `write` it, unless it is cheap to compute again."""
+        return rows if is_small(rows) else self.write(rows)
+
+    def write(self, rows: DataFrame) -> DataFrame:
         path = f"{self._folder}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
         return self._folder.spark.read.schema(rows.schema).parquet(path)

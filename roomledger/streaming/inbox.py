@@ -29,7 +29,7 @@ def start_batches(
 
     def run(batch: DataFrame, _: int) -> None:
         with Scratch(stream.sparkSession) as scratch:
-            rows = scratch.keep(batch)
+            rows = scratch.write(batch)
             if not rows.isEmpty():
                 handle(rows)
 
@@ -48,7 +48,7 @@ def start_posting(
     spark = requests.sparkSession
 
     def handle(batch: DataFrame) -> None:
-        post(spark, replace(Database.published(spark, target), frames={"desk_requests": batch}), target, rule)
+        post(replace(Database.published(spark, target), frames={"desk_requests": batch}), target, rule)
 
     if not Database.published(spark, target).version:
         Release(spark, target, Database.open(spark, source)).publish()

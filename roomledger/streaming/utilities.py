@@ -27,11 +27,12 @@ def _neighbours(charges: DataFrame, new: DataFrame) -> DataFrame:
 def _record_charges(posting: Posting, readings: DataFrame) -> None:
     charges = posting.db[CHARGES]
     known = _neighbours(charges, readings).withColumnRenamed("previous_request", "_was_after")
-    timeline = posting.keep(stack([readings.to(charges.schema).withColumn("_is_new", F.lit(True)), known]))
+    timeline = posting.scratch.keep(stack([readings.to(charges.schema).withColumn("_is_new", F.lit(True)), known]))
     displaced = ~F.col("previous_request").eqNullSafe(F.col("_was_after"))
-    changed = price_readings(timeline, F.lit(True)).where(F.col("_is_new") | displaced)
+    priced = price_readings(timeline, counts=F.lit(True))
+    changed = priced.where(F.col("_is_new") | displaced).select(charges.columns)
     month = F.trunc(F.col("recorded_time").cast("date"), "month")
-    posting.release.upsert(CHARGES, posting.keep(changed.select(charges.columns)), ["request_number"], month)
+    posting.release.upsert(CHARGES, posting.scratch.write(changed), ["request_number"], month)
     posting.add("meter_records", readings)
 
 

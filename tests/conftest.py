@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from roomledger import build_session
+from roomledger.operators import sizing
 from tests.odd_database import OddDatabase
 from tests.support import write_database
 
@@ -39,3 +40,13 @@ def odd(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_database(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture
+def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
+    """Take the paths meant for big data: nothing is broadcast or counts as small, and ten rows are hot."""
+    monkeypatch.setattr(sizing, "SAMPLE_FRACTION", 1.0)
+    monkeypatch.setattr(sizing, "HOT_KEY_ROWS", 10)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
