@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomledger.desk.checks import BEFORE_LOG, accepted, missing
+from roomledger.functions.lists import elements
 from roomledger.operators.frames import stack
 from roomledger.operators.merge import append_children
 from roomledger.operators.running import by_number, running
@@ -43,7 +44,7 @@ SERIALS: dict[str, Callable[[Database], DataFrame]] = {
     "service_number": lambda db: db["room_services"],
     "entry_number": lambda db: db["inventory_entries"],
     "inspection_number": lambda db: db["inspections"],
-    "damage_number": lambda db: db.children("damages"),
+    "damage_number": lambda db: db["inspections"].select(elements("damages", "damage_number")),
     "maintenance_number": lambda db: stack([tasks(db["inspections"]), db["maintenance_tasks"]]),
 }
 
@@ -80,6 +81,7 @@ class Posting:
         self.release = release
         self.scratch = scratch
         self.published: Database | None = None
+        self.applied_kinds: list[str] = []
         self._accepted: dict[str, DataFrame] = {}
         self._added: dict[str, list[DataFrame]] = defaultdict(list)
         self._edits: dict[str, list[Callable[[DataFrame], DataFrame]]] = defaultdict(list)
@@ -89,15 +91,18 @@ class Posting:
 
         Rules that draw the same number must be applied in one call, and then share one numbering.
         """
+        self.applied_kinds.extend(kind for rule in rules for kind in rule.kinds)
         written = self.release.write(JOURNAL, self.preview(*rules))
-        self.release.attach(JOURNAL, StoredTable(JOB_TABLES[JOURNAL], written.paths))
         decided = written.read(self.db.spark)
+        if JOURNAL in self.db and decided.isEmpty():
+            return decided
+        self.release.attach(JOURNAL, StoredTable(JOB_TABLES[JOURNAL], written.paths))
         for rule in rules:
             own = decided.where(rule.applies())
             rejected = own.where(~missing("reject")).select(*HEADER, "reject", *rule.arguments)
             self.add("rejected_requests", rejected)
             self._accepted.update(dict.fromkeys(rule.kinds, accepted(own)))
-            if rule.cumulative:
+            if rule.cumulative and JOURNAL in self.db:
                 own = own.union(journal(self.db, written.schema).where(rule.applies()))
             rule.record(self, accepted(own))
         return decided
@@ -115,9 +120,6 @@ class Posting:
             requests = requests.join(self.db[JOURNAL].where(rule.applies()), "request_number", "left_anti")
         return rule.check(self, requests)
 
-    def applied_kinds(self) -> list[str]:
-        return list(self._accepted)
-
     def accepted(self, kind: str) -> DataFrame | None:
         """The requests that this run accepted under a kind's rule; None if it wasn't applied."""
         return self._accepted.get(kind)

@@ -8,6 +8,11 @@ def length(items: Column | str) -> Column:
     return F.coalesce(F.array_size(items), F.lit(0))
 
 
+def elements(items: str, *fields: str) -> Column:
+    """One row per element of a list of structs. Unlike `inline`, it reads only these fields from Parquet."""
+    return F.inline(F.arrays_zip(*(F.col(f"{items}.{field}").alias(field) for field in fields)))
+
+
 def joined(items: Column | str, separator: str = ";") -> Column:
     """The elements in ascending order as one text; null if there are none."""
     return F.when(length(items) > 0, F.array_join(F.sort_array(items).cast("array<string>"), separator))

@@ -36,7 +36,7 @@ class _AllKindsBut(Rule):
 def _unknown_kinds(posting: Posting) -> Rule:
     """Rejects the requests of all kinds not applied so far, so that none is silently passed over."""
     return _AllKindsBut(
-        kinds=posting.applied_kinds(),
+        kinds=list(posting.applied_kinds),
         arguments=[name for name in posting.db["desk_requests"].columns if name not in HEADER],
         check=lambda _, requests: judge(requests, unknown_kind=F.lit(True)),
         record=lambda *_: None,

@@ -58,7 +58,7 @@ def data_quality_checks(spark: SparkSession, source: Source) -> DataFrame:
         tally("withdrawn", withdrawn, "supply_number", F.col("quantity")),
         tally("bill_transactions", db["bills"].join(years, "transaction_number"), "year"),
         tally("room_mismatch", moved.where(F.col("branch_number").isNotNull()), "branch_number"),
-        tally("task_categories", tasks(db["inspections"]), "category"),
+        tally("task_categories", tasks(db["inspections"], "category"), "category"),
     ]
     return stack(check.toDF("check_name", "item", "figure") for check in checks)
 

@@ -4,6 +4,8 @@ Each `repair_*` function returns the whole table, repaired, followed by columns
 the row. The query beside it shows the effect of that repair alone; `plans.repair` applies them all.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,13 +74,19 @@ def phone_limit_repair(spark: SparkSession, source: Source, target: Folder | Non
     return stack(owners)
 
 
-def _task_repairs(inspections: DataFrame, task: Column) -> dict[str, Column]:
+def _requestor_field(inspections: DataFrame) -> list[str]:
+    """Tasks have a requestor only if they have been repaired before."""
+    task = inspections.schema["damages"].dataType.elementType["maintenance"].dataType
+    return [name for name in task.names if name == "requestor_num"]
+
+
+def _task_repairs(inspections: DataFrame, field: Callable[[str], Column]) -> dict[str, Column]:
     """A task's right category and its requestor: the one on record, else its lowest employee."""
-    meant = (F.when(task.category.isin(wrong), right) for right, wrong in MISLABELLED.items())
-    on_record = [task.requestor_num] if "requestor_num" in tasks(inspections).columns else []
+    meant = (F.when(field("category").isin(wrong), right) for right, wrong in MISLABELLED.items())
+    on_record = map(field, _requestor_field(inspections))
     return {
-        "category": F.coalesce(*meant, task.category),
-        "requestor_num": F.coalesce(*on_record, F.array_min(task.employee_nums)),
+        "category": F.coalesce(*meant, field("category")),
+        "requestor_num": F.coalesce(*on_record, F.array_min(field("employee_nums"))),
     }
 
 
@@ -86,8 +94,8 @@ def repair_tasks(inspections: DataFrame) -> DataFrame:
     """Correct the category of every maintenance task, and give it the field `requestor_num`."""
 
     def repaired(damage: Column) -> Column:
-        for field, value in _task_repairs(inspections, damage.maintenance).items():
-            damage = damage.withField(f"maintenance.{field}", value)
+        for name, value in _task_repairs(inspections, damage.maintenance.getField).items():
+            damage = damage.withField(f"maintenance.{name}", value)
         return damage
 
     return inspections.withColumn("damages", F.transform("damages", repaired))
@@ -95,23 +103,19 @@ def repair_tasks(inspections: DataFrame) -> DataFrame:
 
 def task_changes(inspections: DataFrame) -> DataFrame:
     """Each task's requestor and category after `repair_tasks`, and whether either needs attention."""
-    new = _task_repairs(inspections, F.col("task"))
-    return (
-        tasks(inspections)
-        .select(F.struct("*").alias("task"))
-        .select(
-            "task.maintenance_number",
-            new["requestor_num"].alias("requestor_num"),
-            new["requestor_num"].isNull().alias("lacks_requestor"),
-            new["category"].alias("category"),
-            (~new["category"].eqNullSafe(F.col("task.category"))).alias("relabelled"),
-        )
+    new = _task_repairs(inspections, F.col)
+    return tasks(inspections, "category", "employee_nums", *_requestor_field(inspections)).select(
+        "maintenance_number",
+        new["requestor_num"].alias("requestor_num"),
+        new["requestor_num"].isNull().alias("lacks_requestor"),
+        new["category"].alias("category"),
+        (~new["category"].eqNullSafe(F.col("category"))).alias("relabelled"),
     )
 
 
 def tasks_without_requestor(repaired_inspections: DataFrame) -> DataFrame:
-    unclaimed = tasks(repaired_inspections).where(F.col("requestor_num").isNull())
-    return unclaimed.select("maintenance_number", "inspection_number", "status", "category")
+    repaired = tasks(repaired_inspections, "status", "category", "requestor_num")
+    return repaired.where(F.col("requestor_num").isNull()).drop("requestor_num")
 
 
 def maintenance_repair(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roomledger.functions.filters import equals, within
 from roomledger.functions.labels import label
+from roomledger.functions.lists import elements
 from roomledger.operators.frames import stack
 from roomledger.operators.running import as_of, by_time
 from roomledger.sources.database import Database, Source
@@ -46,10 +47,8 @@ def guest_feedback(
 def feedback_with_branch(spark: SparkSession, source: Source) -> DataFrame:
     """Each feedback with the rental and branch its author had last moved into; null if there is none."""
     db = Database.open(spark, source)
-    feedback = db["guests"].select(
-        "guest_num",
-        F.inline(F.arrays_zip("feedback.feedback_number", "feedback.created_time", "feedback.status")),
-    )
+    said = elements("feedback", "feedback_number", "created_time", "status")
+    feedback = db["guests"].select("guest_num", said)
     arrivals = stays(db["rentals"]).select(
         "guest_num",
         F.col("start_time").alias("created_time"),

@@ -11,7 +11,7 @@ from roomledger.functions import lists
 from roomledger.functions.filters import among, equals, overlaps, within
 from roomledger.functions.labels import full_name, room_code
 from roomledger.functions.times import age, month_boundaries, shift_months
-from roomledger.operators.frames import number_list
+from roomledger.operators.frames import number_list, with_every
 from roomledger.sources.database import Database, Source
 from roomledger.sources.views import party, periods, stays
 
@@ -216,15 +216,21 @@ def unique_visitor_estimate(spark: SparkSession, source: Source, *, sketch_bits:
     One HyperLogLog sketch is built per branch and year, and the wider totals merge those sketches instead
     of reading the rentals again. The default size has a standard error of about 0.8 %.
     """
-    return (
+    scope = ["branch_number", "year"]
+    sketches = (
         Database.open(spark, source)["rentals"]
-        .select("branch_number", F.year("start_time").alias("year"), F.posexplode(party()).alias("seat", "guest"))
-        .groupBy("branch_number", "year")
+        .select("*", F.year("start_time").alias("year"), F.posexplode(party()).alias("seat", "guest"))
+        .groupBy(scope)
         .agg(
             F.count_if(F.col("seat") == 0).alias("rental_count"),
             F.hll_sketch_agg("guest", sketch_bits).alias("sketch"),
         )
-        .cube("branch_number", "year")
+    )
+    for column in scope:
+        sketches = sketches.withColumn(column, F.explode(F.array(column, F.lit(None))))
+    return (
+        with_every(sketches, "rental_count", [0])
+        .groupBy(scope)
         .agg(
             F.sum("rental_count").alias("rental_count"),
             F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("visitors"),

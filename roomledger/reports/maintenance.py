@@ -49,7 +49,7 @@ def slow_maintenance(
     finished = (status == "Finished") & (finish <= now)
     running = (finish > now) | (finish.isNull() & (status == "In Progress"))
     return (
-        tasks(db["inspections"])
+        tasks(db["inspections"], "status", "category", "start_time", "finish_time")
         .withColumn("elapsed_hours", elapsed_hours(F.col("start_time"), F.least(finish, now)))
         .where((F.col("start_time") <= now) & (finished | running) & (F.col("elapsed_hours") > limit_hours))
         .join(db["rentals"].select("rental_number", "branch_number"), "rental_number", "left")
@@ -91,7 +91,7 @@ def engaged_operatives(spark: SparkSession, source: Source) -> DataFrame:
     """The outside workers who took on any maintenance task, with how many and when they last started."""
     db = Database.open(spark, source)
     engagements = (
-        tasks(db["inspections"])
+        tasks(db["inspections"], "operative_nums", "start_time")
         .select(F.explode("operative_nums").alias("operative_num"), "start_time")
         .groupBy("operative_num")
         .agg(F.count("*").alias("task_count"), F.max("start_time").alias("last_start"))

@@ -65,9 +65,15 @@ def payment_by_demographic(spark: SparkSession, source: Source, *, as_of: dateti
         db["bills"]
         .where(lists.length("bill_lines.amount") > 0)
         .select("guest_num", list_total("bill_lines.amount").alias("billed"))
+        .groupBy("guest_num")
+        .agg(F.sum("billed").alias("billed"), F.count("billed").alias("bills"))
         .join(guests, "guest_num")
         .groupBy("nationality", "birth_date")
-        .agg(age(as_of).alias("age"), mean("billed").alias("avg_bill"), total("billed").alias("total_billed"))
+        .agg(
+            age(as_of).alias("age"),
+            F.try_divide(F.sum("billed").cast("double"), F.sum("bills")).alias("avg_bill"),
+            total("billed").alias("total_billed"),
+        )
         .join(genders, "nationality")
     )
 
@@ -80,7 +86,7 @@ def monthly_payment_by_nationality(spark: SparkSession, source: Source) -> DataF
     db = Database.open(spark, source)
     return (
         db["bills"]
-        .select("bill_number", "guest_num", F.inline(F.arrays_zip("bill_lines.line_time", "bill_lines.amount")))
+        .select("bill_number", "guest_num", lists.elements("bill_lines", "line_time", "amount"))
         .groupBy("bill_number", "guest_num", "line_time")
         .agg(F.sum("amount").alias("payment"))
         .join(db["guests"], "guest_num")
@@ -184,11 +190,10 @@ def payment_by_charge_type(spark: SparkSession, source: Source) -> DataFrame:
         .when(item.startswith(tariffs.DAMAGE_ITEM), "damage")
         .otherwise("other")
     )
-    served = db["room_services"].select(*line).distinct().withColumn("served_type", F.lit("service"))
-    fields = F.arrays_zip("bill_lines.line_number", "bill_lines.item_name", "bill_lines.amount")
+    served = db["room_services"].select(*line).dropna().distinct().withColumn("served_type", F.lit("service"))
     return (
         db["bills"]
-        .select("bill_number", F.inline(fields))
+        .select("bill_number", lists.elements("bill_lines", "line_number", "item_name", "amount"))
         .select(*line, "amount", named_type.alias("named_type"))
         .join(served, line, "left")
         .groupBy(F.coalesce("served_type", "named_type").alias("charge_type"))

@@ -1,7 +1,4 @@
-"""Stock, its use and its purchase.
-
-Inventory entries are the largest table, so these reports aggregate them before joining anything.
-"""
+"""Stock, its use and its purchase. Entries, the largest table, are aggregated before they meet the catalog."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -15,6 +12,7 @@ from roomledger.functions.filters import among, equals, on_days
 from roomledger.functions.money import TOTAL, list_total, total
 from roomledger.functions.times import sunday_before, week_number
 from roomledger.operators.frames import top_per_group
+from roomledger.operators.sizing import is_small
 from roomledger.sources import views
 from roomledger.sources.database import Database, Source
 from roomledger.sources.views import PURCHASED, RETURNED, WITHDRAWN, quantity_of
@@ -26,14 +24,15 @@ def supply_summary(spark: SparkSession, source: Source, *, branch: int | None =
     Entries count by `supply_number` only. A supply appears once it was purchased, returned and withdrawn.
     """
     db = Database.open(spark, source)
-    entries = db["inventory_entries"]
+    entries, supplies = db["inventory_entries"], views.supplies(db)
     seen = [F.bool_or(F.col("entry_type") == kind) for kind in (PURCHASED, RETURNED, WITHDRAWN)]
     on_hand = quantity_of(PURCHASED) + quantity_of(RETURNED) - quantity_of(WITHDRAWN)
+    # No larger than the catalog, which Spark's estimate for an aggregate of the entries can't tell.
     chain = (
         entries.groupBy("supply_number")
         .agg(on_hand.alias("chain_on_hand"), F.least(*seen).alias("has_all_types"))
         .where("has_all_types")
-        .join(views.supplies(db), "supply_number")
+        .join(supplies, "supply_number")
     )
     moved = (
         entries.where(equals("branch_number", branch))
@@ -42,7 +41,7 @@ def supply_summary(spark: SparkSession, source: Source, *, branch: int | None =
     )
     catalog_columns = ["supply_name", "supply_type", "unit_price", "category", "return_minutes"]
     return (
-        moved.join(chain, "supply_number")
+        moved.join(F.broadcast(chain) if is_small(supplies) else chain, "supply_number")
         .join(db["branches"].select("branch_number"), "branch_number")
         .select(*moved.columns, "chain_on_hand", *catalog_columns)
     )

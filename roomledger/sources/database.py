@@ -53,22 +53,18 @@ class Database:
             return source
         if isinstance(source, Mapping):
             return cls(spark, frames=dict(source))
-        db = cls.published(spark, source)
-        if not db.version:
-            for name, schema in INPUT_TABLES.items():
-                db.stored[name] = StoredTable(" ".join(schema.split()), [f"{db.folder}/{name}.parquet"])
-        return db
-
-    @classmethod
-    def published(cls, spark: SparkSession, folder: Folder) -> "Database":
-        """The latest release in a folder; version 0, without tables, if there is none."""
-        root = Location(spark, folder)
-        manifests = [name for name in (root / MANIFESTS).names() if name.endswith(".json")]
-        if not manifests:
-            return cls(spark, folder=str(root))
-        manifest = (root / f"{MANIFESTS}/{manifests[-1]}").read_json()
-        stored = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
-        return cls(spark, stored, folder=str(root), version=manifest["version"])
+        root = Location(spark, source)
+        names = root.names()
+        if MANIFESTS in names and (latest := (root / f"{MANIFESTS}/*.json").last_match()):
+            manifest = latest.read_json()
+            stored = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
+            return cls(spark, stored, folder=str(root), version=manifest["version"])
+        stored = {
+            name: StoredTable(" ".join(schema.split()), [f"{root}/{name}.parquet"])
+            for name, schema in INPUT_TABLES.items()
+            if f"{name}.parquet" in names
+        }
+        return cls(spark, stored, folder=str(root))
 
     def __contains__(self, name: str) -> bool:
         return name in self.stored or name in self.frames
@@ -76,6 +72,8 @@ class Database:
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.frames:
             return self.frames[name]
+        if name not in self.stored and name not in JOB_TABLES:
+            raise KeyError(f"{self.folder or 'the database'} has no table {name}")
         if name not in self._opened:
             table = self.stored.get(name) or StoredTable(JOB_TABLES[name])
             self._opened[name] = table.read(self.spark)

@@ -33,6 +33,11 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def last_match(self) -> "Location | None":
+        """Taking this path as a glob, the match that sorts last. The others aren't fetched from the JVM."""
+        matches = self._fs.globStatus(self._path)
+        return Location(self.spark, matches[-1].getPath()) if matches else None
+
     def stamp(self) -> str:
         """A text that changes when the file or folder is rewritten."""
         if not self.exists():
@@ -77,7 +82,7 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
-class Scratch:
+class Scratch(Location):
     """Intermediate results of one run, as Parquet in a folder of its own under the shared folder.
 
     Written results outlive lost executors, cut the lineage and give later joins true sizes to plan with.
@@ -85,19 +90,19 @@ class Scratch:
     """
 
     def __init__(self, spark: SparkSession):
-        self._folder = Location(spark, fresh_folder(spark, "scratch"))
+        super().__init__(spark, fresh_folder(spark, "scratch"))
 
     def __enter__(self) -> "Scratch":
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._folder._fs.delete(self._folder._path, True)
+        self._fs.delete(self._path, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Prepare a frame for being read more than once: `write` it, unless it is cheap to compute again."""
         return rows if is_small(rows) else self.write(rows)
 
     def write(self, rows: DataFrame) -> DataFrame:
-        path = f"{self._folder}/{uuid.uuid4().hex}"
+        path = f"{self}/{uuid.uuid4().hex}"
         rows.write.parquet(path)
-        return self._folder.spark.read.schema(rows.schema).parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)

@@ -28,7 +28,7 @@ class Release:
         self.spark = spark
         self.folder = Location(spark, target or fresh_folder(spark, "release"))
         in_place = base.folder == str(self.folder)
-        self.version = 1 + (base if in_place else Database.published(spark, str(self.folder))).version
+        self.version = 1 + (base if in_place else Database.open(spark, str(self.folder))).version
         self.tables = dict(base.stored)
         self._lock = threading.Lock()
         for name in base.frames.keys() - base.stored.keys():

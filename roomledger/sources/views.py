@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomledger.functions.lists import elements
 from roomledger.sources.database import Database
 
 PURCHASED, RETURNED, WITHDRAWN = "P", "R", "W"
@@ -35,13 +36,10 @@ def transactions(db: Database, kind: str) -> DataFrame:
     return db["money_transactions"].where(F.col("kind") == kind)
 
 
-def tasks(inspections: DataFrame) -> DataFrame:
-    """One row per maintenance task, with the inspection and rental whose damage led to it."""
-    return (
-        inspections.select("inspection_number", "rental_number", F.explode("damages.maintenance").alias("task"))
-        .where(F.col("task.maintenance_number").isNotNull())
-        .select("inspection_number", "rental_number", "task.*")
-    )
+def tasks(inspections: DataFrame, *fields: str) -> DataFrame:
+    """Each maintenance task's number and the given fields, with the inspection and rental that led to it."""
+    task = elements("damages.maintenance", "maintenance_number", *fields)
+    return inspections.select("inspection_number", "rental_number", task).dropna(subset="maintenance_number")
 
 
 def catalog(db: Database, kind: str) -> DataFrame:

@@ -48,9 +48,9 @@ def start_posting(
     spark = requests.sparkSession
 
     def handle(batch: DataFrame) -> None:
-        post(replace(Database.published(spark, target), frames={"desk_requests": batch}), target, rule)
+        post(replace(Database.open(spark, target), frames={"desk_requests": batch}), target, rule)
 
-    if not Database.published(spark, target).version:
+    if not Database.open(spark, target).version:
         Release(spark, target, Database.open(spark, source)).publish()
     wanted = requests.where(rule.applies()).select(*HEADER, *rule.arguments)
     return start_batches(wanted, name, target, handle, every)

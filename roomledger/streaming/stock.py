@@ -37,7 +37,7 @@ def start_stock_balances(entries: DataFrame, target: Folder, *, every: str | Non
     spark = entries.sparkSession
 
     def handle(changed: DataFrame) -> None:
-        db = Database.published(spark, target)
+        db = Database.open(spark, target)
         release = Release(spark, target, db)
         release.replace(BALANCES, upsert(db[BALANCES], changed, SHELF))
         release.publish()

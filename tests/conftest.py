@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
+    # On a few hundred rows, optimising machine code takes longer than it saves.
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
     # A zone with daylight saving, to catch anything that treats wall-clock times as instants.
     "spark.sql.session.timeZone": "America/New_York",
 }

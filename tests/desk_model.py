@@ -285,7 +285,8 @@ class Desk:
         need(q.employee_num is not None, "no_employee")
         need(q.description is not None, "no_description")
         need(rental := self._get("rentals", q.rental_number), "unknown_rental")
-        visit = vars(q) | rental | {"inspection_time": q.requested_at}
+        room = {name: rental[name] for name in ("branch_number", "room_number")}
+        visit = vars(q) | room | {"inspection_time": q.requested_at}
         return self._insert("inspections", "inspection_number", visit)
 
     def maintenance(self, q):

@@ -3,7 +3,10 @@
 import inspect
 import math
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -84,3 +87,27 @@ def assert_matches_sql(frame: DataFrame, sql: str, folder: str) -> int:
     assert columns[0] == columns[1], columns
     assert_same_records(actual.to_pylist(), expected.to_pylist())
     return actual.num_rows
+
+
+def request(number: int, kind: str, **arguments: object) -> dict:
+    return {"request_number": number, "requested_at": datetime(2019, 6, 1), "kind": kind} | arguments
+
+
+class Stop(Exception):
+    """Stands for a run that is cut off."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, when: Callable[..., bool] = lambda *_: True, after: bool = False):
+    """Make calls of a method for which `when` holds raise `Stop`, before or after they have done their work."""
+    original = getattr(owner, method)
+
+    def interrupted(*arguments: object) -> object:
+        if not when(*arguments):
+            return original(*arguments)
+        if after:
+            original(*arguments)
+        raise Stop
+
+    with patch.object(owner, method, interrupted):
+        yield

@@ -73,9 +73,8 @@ def assert_replay_as_modelled(spark, source, target) -> Desk:
 def test_replay_equals_one_request_after_another(spark, odd, tmp_path):
     model = assert_replay_as_modelled(spark, odd, tmp_path)
     stored_bills = len(read_database(odd)["bills"])
-    charged_to_new_bills = {
-        outcome["kind"] for outcome in model.outcomes if outcome["line_number"] and outcome["bill_number"] > stored_bills
-    }
+    charges = [outcome for outcome in model.outcomes if outcome["line_number"]]
+    charged_to_new_bills = {charge["kind"] for charge in charges if charge["bill_number"] > stored_bills}
     assert charged_to_new_bills == set(JOB_KINDS["billing_run"].split())
 
 
