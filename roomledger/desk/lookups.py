@@ -14,6 +14,7 @@ from roomledger.operators.frames import lookup_table, stack
 from roomledger.operators.history import share_eras
 from roomledger.operators.intervals import earliest_covering, highest_covering
 from roomledger.operators.running import Fold, as_of, by_number, running
+from roomledger.operators.sizing import narrowed
 from roomledger.sources.views import highest_line, stays
 
 # Adds `match` to probes, from the records that have the same keys.
@@ -55,7 +56,8 @@ def with_open_bill(posting: Posting, requests: DataFrame, time: Column) -> DataF
     if posting.has_added("bills"):
         search = _among_earlier(posting, search, F.min)
     probes = posting.scratch.keep(requests).withColumn("point", F.coalesce(time, "requested_at"))
-    return search(probes, periods, ["rental_number"]).select(*requests.columns, "match.bill.*")
+    found = search(probes, narrowed(periods, probes.select("rental_number")), ["rental_number"])
+    return found.select(*requests.columns, "match.bill.*")
 
 
 def with_current_rental(posting: Posting, requests: DataFrame, time: Column) -> DataFrame:
@@ -66,7 +68,7 @@ def with_current_rental(posting: Posting, requests: DataFrame, time: Column) ->
     if posting.has_added("rentals"):
         search = _among_earlier(posting, search, F.max)
     probes = requests.withColumn("point", F.coalesce(time, "requested_at").cast("date"))
-    found = search(probes, rentals, ["guest_num"])
+    found = search(probes, narrowed(rentals, probes.select("guest_num")), ["guest_num"])
     return found.select(*requests.columns, F.col("match").alias("rental_number"))
 
 

@@ -22,6 +22,7 @@ from roomledger.functions.lists import elements
 from roomledger.operators.frames import stack
 from roomledger.operators.merge import append_children
 from roomledger.operators.running import by_number, running
+from roomledger.operators.sizing import narrowed
 from roomledger.session import concurrently
 from roomledger.sources.database import Database, Folder, StoredTable
 from roomledger.sources.files import Scratch
@@ -81,7 +82,6 @@ class Posting:
         self.release = release
         self.scratch = scratch
         self.published: Database | None = None
-        self.applied_kinds: list[str] = []
         self._accepted: dict[str, DataFrame] = {}
         self._added: dict[str, list[DataFrame]] = defaultdict(list)
         self._edits: dict[str, list[Callable[[DataFrame], DataFrame]]] = defaultdict(list)
@@ -91,16 +91,14 @@ class Posting:
 
         Rules that draw the same number must be applied in one call, and then share one numbering.
         """
-        self.applied_kinds.extend(kind for rule in rules for kind in rule.kinds)
         written = self.release.write(JOURNAL, self.preview(*rules))
         decided = written.read(self.db.spark)
         if JOURNAL in self.db and decided.isEmpty():
             return decided
         self.release.attach(JOURNAL, StoredTable(JOB_TABLES[JOURNAL], written.paths))
+        self.add("rejected_requests", _as_submitted(decided.where(~missing("reject")), rules))
         for rule in rules:
             own = decided.where(rule.applies())
-            rejected = own.where(~missing("reject")).select(*HEADER, "reject", *rule.arguments)
-            self.add("rejected_requests", rejected)
             self._accepted.update(dict.fromkeys(rule.kinds, accepted(own)))
             if rule.cumulative and JOURNAL in self.db:
                 own = own.union(journal(self.db, written.schema).where(rule.applies()))
@@ -117,7 +115,8 @@ class Posting:
     def check(self, rule: Rule) -> DataFrame:
         requests = self.db["desk_requests"].where(rule.applies()).select(*HEADER, *rule.arguments).distinct()
         if JOURNAL in self.db:
-            requests = requests.join(self.db[JOURNAL].where(rule.applies()), "request_number", "left_anti")
+            handled = narrowed(self.db[JOURNAL].where(rule.applies()), requests.select("request_number"))
+            requests = self.scratch.keep(requests.join(handled, "request_number", "left_anti"))
         return rule.check(self, requests)
 
     def accepted(self, kind: str) -> DataFrame | None:
@@ -169,6 +168,18 @@ class Posting:
         self.release.replace(table, rows)
 
 
+def _as_submitted(decided: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Requests with their verdict and only their own arguments: one rule's argument is another's result."""
+    if len(rules) == 1:
+        return decided.select(*HEADER, "reject", *rules[0].arguments)
+    kinds = defaultdict(list)
+    for rule in rules:
+        for argument in rule.arguments:
+            kinds[argument] += rule.kinds
+    own = [F.when(F.col("kind").isin(given), F.col(argument)).alias(argument) for argument, given in kinds.items()]
+    return decided.select(*HEADER, "reject", *own)
+
+
 def _draws(number: str, rules: Sequence[Rule]) -> Column:
     kinds = [kind for rule in rules if number in rule.draws for kind in rule.kinds]
     return missing("reject") & F.col("kind").isin(kinds)

@@ -14,8 +14,9 @@ from roomledger.functions.labels import MANAGER
 from roomledger.functions.money import MONEY
 from roomledger.functions.times import duration
 from roomledger.operators.frames import stack
+from roomledger.operators.sizing import narrowed
 from roomledger.sources.database import Database, Folder, Source
-from roomledger.sources.views import ROOM, party
+from roomledger.sources.views import ROOM, party, stays
 
 PERIOD = ["period_start", "period_end", "fee"]
 RENTAL_TERMS = ["event_time", "end_time", "type_code", "quantity"]
@@ -41,13 +42,21 @@ def _record_rent_bills(posting: Posting, requests: DataFrame) -> None:
     )
 
 
-def _check_rentals(posting: Posting, requests: DataFrame, first_period_months: int) -> DataFrame:
-    guests = posting.records("guests")
-    rentals = with_role_holder(posting, requests, MANAGER, "manager_num")
+def _judge_rentals(posting: Posting, requests: DataFrame) -> DataFrame:
+    guests = narrowed(posting.records("guests"), stays(requests).select("guest_num"))
+    rentals = look_up(requests, "_room", posting.records("rooms"), ROOM)
     rentals = look_up(rentals, "_guest", guests, ["guest_num"])
     rentals = look_up(rentals, "_companion", guests, {"guest_num": "guest2_num"})
-    rentals = look_up(rentals, "_room", posting.records("rooms"), ROOM)
+    known_type = F.col("type_code").isin(tariffs.DAILY, tariffs.MONTHLY)
+    return judge(
+        rentals,
+        unknown_guest=missing("_guest") | (~missing("guest2_num") & missing("_companion")),
+        unknown_room=missing("_room"),
+        bad_terms=missing("event_time") | missing("type_code") | ~known_type,
+    )
+
 
+def _with_first_period(posting: Posting, rentals: DataFrame, first_period_months: int) -> DataFrame:
     terms, start = F.col("type_code"), F.col("event_time")
     monthly = terms == tariffs.MONTHLY
     monthly_end = start + F.make_ym_interval(months=F.lit(first_period_months))
@@ -58,12 +67,7 @@ def _check_rentals(posting: Posting, requests: DataFrame, first_period_months: i
         "period_end": F.when(monthly, monthly_end).otherwise(F.col("end_time")),
         "fee": F.when(monthly, tariffs.MONTHLY_FEE).otherwise(daily_fee).cast(MONEY),
     }
-    return judge(
-        rentals.withColumns(first_period),
-        unknown_guest=missing("_guest") | (~missing("guest2_num") & missing("_companion")),
-        unknown_room=missing("_room"),
-        bad_terms=start.isNull() | terms.isNull() | ~terms.isin(tariffs.DAILY, tariffs.MONTHLY),
-    )
+    return with_role_holder(posting, rentals, MANAGER, "manager_num").withColumns(first_period)
 
 
 def _record_rentals(posting: Posting, requests: DataFrame) -> None:
@@ -72,10 +76,13 @@ def _record_rentals(posting: Posting, requests: DataFrame) -> None:
 
 
 def rental_rule(first_period_months: int = tariffs.FIRST_PERIOD_MONTHS) -> Rule:
+    def check(posting: Posting, requests: DataFrame) -> DataFrame:
+        return _with_first_period(posting, _judge_rentals(posting, requests), first_period_months)
+
     return Rule(
         kinds=["rental"],
         arguments=[*ROOM, "guest_num", "guest2_num", "reservation_number", *RENTAL_TERMS],
-        check=partial(_check_rentals, first_period_months=first_period_months),
+        check=check,
         record=_record_rentals,
         draws=["rental_number", "bill_number"],
     )
@@ -141,8 +148,8 @@ def rentals_with_periods(posting: Posting, first_period_months: int) -> tuple[Ru
     The two share the bill numbers, so the rentals can't be applied first; their numbers are previewed.
     """
     rentals = rental_rule(first_period_months)
-    previewed = posting.scratch.write(posting.preview(rentals))
+    previewed = posting.scratch.write(posting.preview(replace(rentals, check=_judge_rentals)))
     return (
-        replace(rentals, check=lambda *_: previewed),
+        replace(rentals, check=lambda *_: _with_first_period(posting, previewed, first_period_months)),
         replace(PERIODS, check=partial(_check_periods, opened=accepted(previewed))),
     )

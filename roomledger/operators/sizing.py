@@ -22,6 +22,17 @@ def is_small(rows: DataFrame) -> bool:
     return budget >= 0
 
 
+def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those rows of the table that match a row of `wanted`.
+
+    Spark can't broadcast the outer side of a join, so looking up a few keys would shuffle a whole large
+    table. In that case the other rows are dropped as the table is scanned.
+    """
+    if is_small(table) or not is_small(wanted):
+        return table
+    return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
+
+
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the rows whose key is too frequent to leave to one task; None if there are none.
 

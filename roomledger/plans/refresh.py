@@ -5,11 +5,10 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from roomledger.defaults import AS_OF
-from roomledger.operators.frames import stack, with_every
 from roomledger.plans.resume import Progress
+from roomledger.quality.profile import row_counts
 from roomledger.reports import (
     feedback,
     guests,
@@ -66,10 +65,6 @@ def report_refresh(
     db = Database.open(spark, source)
     release = Release(spark, target, db)
     progress, reports = Progress(release, db, as_of=as_of), standing_reports(db, as_of)
-
-    def store(name: str) -> DataFrame:
-        return progress.table(name, reports[name]).select(F.lit(name).alias("report"), F.lit(1).alias("row"))
-
-    rows = stack(concurrently(spark, store, reports))
+    written = concurrently(spark, lambda name: progress.table(name, reports[name]), reports)
     release.publish()
-    return with_every(rows, "report", reports).groupBy("report").agg(F.count("row").alias("row_count"))
+    return row_counts(dict(zip(reports, written)), "report")

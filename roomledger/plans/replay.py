@@ -33,10 +33,10 @@ class _AllKindsBut(Rule):
         return ~super().applies()
 
 
-def _unknown_kinds(posting: Posting) -> Rule:
-    """Rejects the requests of all kinds not applied so far, so that none is silently passed over."""
+def _unknown_kinds(posting: Posting, known: Sequence[Rule]) -> Rule:
+    """Rejects the requests that no rule is for, so that none is silently passed over."""
     return _AllKindsBut(
-        kinds=list(posting.applied_kinds),
+        kinds=[kind for rule in known for kind in rule.kinds],
         arguments=[name for name in posting.db["desk_requests"].columns if name not in HEADER],
         check=lambda _, requests: judge(requests, unknown_kind=F.lit(True)),
         record=lambda *_: None,
@@ -69,19 +69,18 @@ def desk_request_replay(
     Returns one row per request: its kind, `reject`, the `record_number` of the branch, guest, rental or
     other numbered record that it made, and the bill and line that it made or charged.
     """
-    summaries = []
+    summaries, applied = [], []
     with open_posting(Database.open(spark, source), target) as posting:
 
         def side_by_side(*groups: Sequence[Rule]) -> None:
-            decided = concurrently(spark, lambda rules: posting.apply(*rules), groups)
-            summaries.extend(map(_summary, decided, groups))
+            summaries.extend(concurrently(spark, lambda rules: _summary(posting.apply(*rules), rules), groups))
+            applied.extend(rule for rules in groups for rule in rules)
 
         side_by_side([BRANCHES], [GUESTS])
-        side_by_side([ROOMS], [EMPLOYEES], [PAPERS], [GUEST_DETAILS])
-        side_by_side([SHIFTS], [TRANSFERS], [RESERVATIONS])
-        side_by_side(rentals_with_periods(posting, first_period_months), [WITHDRAWALS, RECEIPTS])
+        side_by_side([ROOMS], [EMPLOYEES], [GUEST_DETAILS])
+        side_by_side([TRANSFERS], [RESERVATIONS])
+        side_by_side(rentals_with_periods(posting, first_period_months), [SHIFTS], [PAPERS])
         side_by_side([INSPECTIONS])
-        side_by_side([*CHARGES, ROUTINE_SERVICES, TASKS])
-        side_by_side([ACTIONS], RECORD_DETAILS)
-        side_by_side([_unknown_kinds(posting)])
+        side_by_side([*CHARGES, ROUTINE_SERVICES, TASKS], [WITHDRAWALS, RECEIPTS])
+        side_by_side([ACTIONS], RECORD_DETAILS, [_unknown_kinds(posting, [*applied, ACTIONS, *RECORD_DETAILS])])
     return stack(summaries)

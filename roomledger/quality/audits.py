@@ -8,7 +8,8 @@ from roomledger.functions.labels import ACCOUNTANT, has_role
 from roomledger.operators.frames import stack, with_every
 from roomledger.quality.repairs import PHONE_LIMIT, PHONE_OWNERS, repair_inspection_rooms
 from roomledger.sources.database import Database, Source
-from roomledger.sources.views import WITHDRAWN, tasks
+from roomledger.sources.schemas import REQUIRED_COLUMNS, STORED_TABLES
+from roomledger.sources.views import ROOM, WITHDRAWN, tasks
 
 # The table that each kind of key refers to.
 PARENTS = {
@@ -47,7 +48,9 @@ def data_quality_checks(spark: SparkSession, source: Source) -> DataFrame:
     phones, entries = lists.length("phones"), db["inventory_entries"]
     withdrawn = entries.where(F.col("entry_type") == WITHDRAWN)
     years = db["money_transactions"].select("transaction_number", F.year("transaction_time").alias("year"))
-    moved = repair_inspection_rooms(db["inspections"], db["rentals"]).where("changed")
+    paid = db["bills"].groupBy("transaction_number").count().join(years, "transaction_number")
+    inspected = db["inspections"].groupBy("rental_number", *ROOM).count()
+    moved = repair_inspection_rooms(inspected, db["rentals"]).where("changed").dropna(subset="branch_number")
     checks = [
         *(
             tally(f"{owner}_phones", db[table].where(phones > PHONE_LIMIT), f"{owner}_num", phones)
@@ -56,8 +59,8 @@ def data_quality_checks(spark: SparkSession, source: Source) -> DataFrame:
         tally("accountants", db["employees"].where(has_role(ACCOUNTANT)), "branch_number"),
         tally("entry_types", entries, "entry_type"),
         tally("withdrawn", withdrawn, "supply_number", F.col("quantity")),
-        tally("bill_transactions", db["bills"].join(years, "transaction_number"), "year"),
-        tally("room_mismatch", moved.where(F.col("branch_number").isNotNull()), "branch_number"),
+        tally("bill_transactions", paid, "year", F.col("count")),
+        tally("room_mismatch", moved, "branch_number", F.col("count")),
         tally("task_categories", tasks(db["inspections"], "category"), "category"),
     ]
     return stack(check.toDF("check_name", "item", "figure") for check in checks)
@@ -103,3 +106,22 @@ def reference_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
         )
         .drop("link_id")
     )
+
+
+def key_constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
+    """Per stored table, the rows that repeat a key or lack a required value; all jobs assume there are none."""
+    db = Database.open(spark, source)
+
+    def keyed(name: str) -> DataFrame:
+        key = db[name].columns[0]
+        gaps = [F.when(F.col(column).isNull(), 1) for column in (key, *REQUIRED_COLUMNS.get(name, ()))]
+        counts = db[name].groupBy(key).agg(F.count("*").alias("rows"), F.count(F.coalesce(*gaps)).alias("gaps"))
+        repeats = F.when(F.col(key).isNotNull(), F.col("rows") - 1)
+        return counts.select(F.lit(name).alias("table_name"), "rows", repeats.alias("repeats"), "gaps")
+
+    figures = {"rows": "row_count", "repeats": "repeated_keys", "gaps": "incomplete_rows"}
+    return (
+        with_every(stack(map(keyed, STORED_TABLES)), "table_name", STORED_TABLES)
+        .groupBy("table_name")
+        .agg(*(F.zeroifnull(F.sum(column)).alias(name) for column, name in figures.items()))
+    )

@@ -1,4 +1,4 @@
-"""Column-by-column figures of flat tables, to tell whether a copy lost anything."""
+"""Figures of whole tables, to tell whether a copy lost anything."""
 
 from collections.abc import Mapping
 
@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 from roomledger.operators.frames import stack, with_every
 
 
+def row_counts(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """Each table's name, in column `label`, and its `row_count`."""
+    rows = stack(table.select(F.lit(name).alias(label), F.lit(1).alias("row")) for name, table in tables.items())
+    return with_every(rows, label, tables).groupBy(label).agg(F.count("row").alias("row_count"))
+
+
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per table and column: its rows, nulls, exact distinct values and, for text, total characters.
 

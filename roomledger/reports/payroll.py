@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roomledger.defaults import AS_OF
 from roomledger.functions.filters import equals, on_days
 from roomledger.functions.labels import MANAGER, full_name, has_role
-from roomledger.functions.money import mean, total
+from roomledger.functions.money import total
 from roomledger.functions.times import day_of, week_number, week_start
 from roomledger.operators.frames import top_per_group
 from roomledger.sources.database import Database, Source
@@ -65,21 +65,31 @@ def payroll_totals(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _pay_per_employee(db: Database, first_day: date, last_day: date) -> DataFrame:
+    paid = (
+        transactions(db, "wage")
+        .where(F.col("amount").isNotNull() & on_days("transaction_time", first_day, last_day))
+        .groupBy("employee_num")
+        .agg(F.count("*").alias("payment_count"), total("amount").alias("total_paid"))
+    )
+    return db["employees"].select("employee_num", full_name(), "branch_number").join(paid, "employee_num")
+
+
 def period_payroll(
     spark: SparkSession, source: Source, *, first_day: date = YEAR_START, last_day: date = YEAR_END
 ) -> DataFrame:
     """What each branch paid in wages during a period: in all, per payment and per employee paid."""
+    paid = F.col("total_paid").cast("double")
     return (
-        employee_payroll(spark, source, first_day=first_day, last_day=last_day)
-        .where(F.col("amount").isNotNull())
+        _pay_per_employee(Database.open(spark, source), first_day, last_day)
         .groupBy("branch_number")
         .agg(
-            F.count_distinct("employee_num").alias("employee_count"),
-            F.count("*").alias("payment_count"),
-            total("amount").alias("total_paid"),
-            mean("amount").alias("avg_payment"),
+            F.count("*").alias("employee_count"),
+            F.sum("payment_count").alias("payment_count"),
+            total("total_paid").alias("total_paid"),
         )
-        .withColumn("avg_per_employee", F.col("total_paid").cast("double") / F.col("employee_count"))
+        .withColumn("avg_payment", paid / F.col("payment_count"))
+        .withColumn("avg_per_employee", paid / F.col("employee_count"))
     )
 
 
@@ -93,15 +103,8 @@ def employees_by_payroll_range(
     at_most: Decimal = Decimal(30000),
 ) -> DataFrame:
     """Employees whose total pay during a period lies within a range."""
-    db = Database.open(spark, source)
-    paid = (
-        transactions(db, "wage")
-        .where(F.col("amount").isNotNull() & on_days("transaction_time", first_day, last_day))
-        .groupBy("employee_num")
-        .agg(F.count("*").alias("payment_count"), total("amount").alias("total_paid"))
-        .where(F.col("total_paid").between(at_least, at_most))
-    )
-    return db["employees"].select("employee_num", full_name(), "branch_number").join(paid, "employee_num")
+    paid = _pay_per_employee(Database.open(spark, source), first_day, last_day)
+    return paid.where(F.col("total_paid").between(at_least, at_most))
 
 
 def top_wage_by_branch(spark: SparkSession, source: Source, *, branch: int | None = None) -> DataFrame:

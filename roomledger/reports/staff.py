@@ -14,7 +14,9 @@ from roomledger.operators.frames import lookup_table
 from roomledger.sources.database import Database, Source
 
 
-def employee_details(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF) -> DataFrame:
+def employee_details(
+    spark: SparkSession, source: Source, *, as_of: datetime = AS_OF, employee: int | None = None
+) -> DataFrame:
     """Every employee with branch, position, wage and average shift length in whole hours."""
     db = Database.open(spark, source)
     hours = F.array_compact("shifts.length_hours")
@@ -22,6 +24,7 @@ def employee_details(spark: SparkSession, source: Source, *, as_of: datetime = A
     branches = db["branches"].select("branch_number", F.col("branch_number").alias("known_branch"), "branch_name")
     return (
         db["employees"]
+        .where(equals("employee_num", employee))
         .withColumn("avg_shift_hours", F.try_divide(hours_worked, lists.length(hours)).cast("int"))
         .join(branches, "branch_number", "left")
         .select(
@@ -93,6 +96,24 @@ def branch_headcount(spark: SparkSession, source: Source, *, province: str | Non
     )
 
 
+def branch_signatories(spark: SparkSession, source: Source, *, branch: int | None = None) -> DataFrame:
+    """Every branch with the manager who signs its bills and the accountant who signs its withdrawals.
+
+    Each is the lowest-numbered employee in that role. A branch without an accountant can't withdraw supplies.
+    """
+    db = Database.open(spark, source)
+    lowest = (
+        F.min(F.when(has_role(role), F.col("employee_num"))).alias(f"{role.lower()}_num")
+        for role in (MANAGER, ACCOUNTANT)
+    )
+    return (
+        db["branches"]
+        .where(equals("branch_number", branch))
+        .select("branch_number", "branch_name")
+        .join(db["employees"].groupBy("branch_number").agg(*lowest), "branch_number", "left")
+    )
+
+
 def branch_contacts(spark: SparkSession, source: Source) -> DataFrame:
     """Each branch's address and lowest phone number beside each of its managers, in order of address."""
     db = Database.open(spark, source)

@@ -64,6 +64,17 @@ STORED_TABLES = {
                 operative_nums: array<bigint>>>>""",
 }
 
+# Columns that are never null, besides each table's first one, which is its key.
+REQUIRED_COLUMNS = {
+    "catalog_entries": ["kind"],
+    "reservations": ["branch_number"],
+    "rentals": ["start_time", "branch_number", "room_number", "guest_num"],
+    "bills": ["created_time", "rental_number"],
+    "money_transactions": ["kind"],
+    "inventory_entries": ["entry_time", "entry_type"],
+    "inspections": ["inspection_time", "description", "employee_num", "rental_number"],
+}
+
 DESK_REQUESTS = """
     request_number bigint, requested_at timestamp_ntz, kind string, branch_number bigint, room_number int,
     guest_num bigint, guest2_num bigint, employee_num bigint, cleaner_num bigint, reservation_number bigint,

@@ -20,7 +20,7 @@ def _neighbours(charges: DataFrame, new: DataFrame) -> DataFrame:
     """Of each room that was read: the charges from its earliest new reading on, and the reading before."""
     earliest = lookup_table(new, ROOM, F.min("recorded_time").alias("_earliest"))
     history, is_before = charges.join(earliest, ROOM), F.col("recorded_time") < F.col("_earliest")
-    before = history.where(is_before).groupBy(*ROOM).agg(F.max(F.struct(*READING)).alias("reading"))
+    before = lookup_table(history.where(is_before), ROOM, F.max(F.struct(*READING)).alias("reading"))
     return stack([history.where(~is_before).drop("_earliest"), before.select(*ROOM, "reading.*")])
 
 

@@ -363,6 +363,13 @@ class OddDatabase(random.Random):
 
         # Request numbers are spread widely, so that they fall in many blocks of a running aggregate.
         requests = [self.request(number) for number in self.sample(range(-200_000, 1_000_000), 2500)]
+        # Too long a chain to come up by chance: fees for damages on a bill that the log itself made.
+        late = {"requested_at": datetime(2030, 1, 2), "amount": Decimal(80)}
+        period = {"kind": "next_period", "rental_number": 2, "event_time": datetime(2030, 1, 1)}
+        requests.append(late | period | {"request_number": 1_000_020})
+        for number in range(1, SIZES["inspection"] + 1):
+            damage = {"kind": "damage", "inspection_number": number, "object_numbers": [9]}
+            requests.append(late | damage | {"request_number": 999_999 + 2 * number})
         return {
             "catalog_entries": table(self.catalog_entry, SIZES["catalog"]),
             "branches": table(self.branch, SIZES["branch"]),

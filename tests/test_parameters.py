@@ -31,6 +31,8 @@ YEAR_2019 = datetime(2019, 1, 1), datetime(2019, 12, 31)
         ("employee_payroll", {"branch": 1, "year": 2019}, "branch_number = 1 AND year = 2019"),
         ("employee_payroll", {"week": 5}, "week = 5"),
         ("employee_payroll", {"last_day": date(2017, 12, 31)}, "year <= 2017"),
+        ("employee_details", {"employee": 41}, "employee_num = 41"),
+        ("branch_signatories", {"branch": 8}, "branch_number = 8"),
         ("top_wage_by_branch", {"branch": 1}, "branch_number = 1"),
         ("supply_summary", {"branch": 2}, "branch_number = 2"),
         ("weekly_supply_usage", {"year": 2019, "week": 15}, "year = 2019 AND week = 15"),

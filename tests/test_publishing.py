@@ -13,6 +13,7 @@ from roomledger.desk.guests import guest_intake
 from roomledger.desk.lines import bill_line_posting
 from roomledger.desk.upkeep import damage_charging, maintenance_task_intake
 from roomledger.desk.utilities import utility_billing
+from roomledger.plans.layout import table_clustering
 from roomledger.quality.repairs import maintenance_repair
 from roomledger.sources.files import Location, Scratch, shared_folder
 from roomledger.sources.release import Release, export_tables
@@ -75,11 +76,13 @@ def test_a_later_run_goes_on_from_the_readings_and_numbers_of_the_last(spark, tm
     assert rows(Database.open(spark, folder)["utility_cost_records"]) == [(1, 1), (2, 2)]
 
 
-def test_a_late_correction_does_not_undo_a_newer_one(spark, tmp_path):
+@pytest.mark.parametrize("meanwhile", [[], [guest_intake, table_clustering]])
+def test_a_late_correction_does_not_undo_a_newer_one(spark, tmp_path, meanwhile):
     newer = request(9, "set_guest", guest_num=1, person={"email": "new"})
     older = request(3, "set_guest", guest_num=1, person={"email": "old", "profession": "cook"})
-    folder = write_database(tmp_path, {"guests": [{"guest_num": 1}], "desk_requests": [newer]})
-    guest_update_merge(spark, folder, folder)
+    folder = write_database(tmp_path, {"guests": [{"guest_num": 1}], "desk_requests": [newer, request(1, "guest")]})
+    for job in (guest_update_merge, *meanwhile):
+        job(spark, folder, folder)
     extend_log(folder, [newer, older])
     assert rows(guest_update_merge(spark, folder, folder), "email", "profession") == [("new", "cook")]
 

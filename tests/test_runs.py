@@ -1,20 +1,24 @@
-"""The repair run and the report refresh: what they publish, and how they resume."""
+"""The repair run, the report refresh and the clustering: what they publish, and how they resume."""
 
 from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
 from roomledger import Database
 from roomledger.cli import commands
+from roomledger.plans.layout import SORT_ORDERS, table_clustering
 from roomledger.plans.refresh import create_views, report_refresh
 from roomledger.plans.repair import database_repair_run
 from roomledger.plans.resume import Progress
 from roomledger.quality import repairs
+from roomledger.quality.audits import key_constraint_audit
 from roomledger.sources.release import Release
 from roomledger.sources.views import tasks
 from tests.support import (
     Stop,
     assert_matches_sql,
+    assert_same_records,
     read_database,
     rows,
     sql_file,
@@ -132,3 +136,19 @@ def test_standing_reports_can_be_queried_as_views(spark, sample):
     as_of = datetime(2018, 1, 1)
     create_views(Database.open(spark, sample), as_of=as_of)
     assert rows(spark.sql("SELECT * FROM room_status")) == rows(commands()["room_status"](spark, sample, as_of=as_of))
+
+
+def test_clustering_sorts_every_table_and_changes_no_row(spark, odd, tmp_path):
+    counts, before = dict(rows(table_clustering(spark, odd, tmp_path))), read_database(odd)
+    assert counts == {name: len(before[name]) for name in before.keys() & SORT_ORDERS.keys()}
+    for name in counts:
+        written = pq.read_table(sorted((tmp_path / name).glob("*/*.parquet")))
+        order = [(column, "ascending") for column in SORT_ORDERS[name]]
+        assert written == written.sort_by(order, null_placement="at_start")
+        assert_same_records(written.to_pylist(), before[name])
+
+
+def test_the_key_audit_finds_repeats_and_gaps(spark, tmp_path):
+    entries = [{"catalog_number": number, "kind": "supply"} for number in (1, 1, 1, None, None)]
+    source = write_database(tmp_path, {"catalog_entries": [*entries, {"catalog_number": 2}]})
+    assert ("catalog_entries", 6, 2, 3) in rows(key_constraint_audit(spark, source))
