@@ -25,7 +25,9 @@ def check_readings(posting: Posting, requests: DataFrame) -> DataFrame:
         incomplete=missing("branch_number") | missing("room_number") | missing("event_time"),
         no_bill=missing("bill_number"),
     )
-    return posting.scratch.keep(readings).select("*", "meter.*", F.col("event_time").alias("recorded_time"))
+    # Only rejected readings lack a time. Giving them one keeps them from piling up in one block of the order.
+    recorded = F.coalesce("event_time", "requested_at").alias("recorded_time")
+    return posting.scratch.keep(readings).select("*", "meter.*", recorded)
 
 
 def price_readings(readings: DataFrame, counts: Column) -> DataFrame:

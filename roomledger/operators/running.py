@@ -17,6 +17,7 @@ from roomledger.operators.frames import stack
 from roomledger.operators.sizing import hot_keys
 
 Fold = Callable[[Column | str], Column]
+Folds = Mapping[str, tuple[Fold, Column]]
 
 NUMBER_BLOCK_BITS = 16
 SECOND_BLOCK_BITS = 12
@@ -31,8 +32,8 @@ class Order:
     descending: bool = False
     ties: tuple[str, ...] = ()
 
-    def direction(self, column: str) -> Column:
-        return F.desc_nulls_first(column) if self.descending else F.asc_nulls_first(column)
+    def sort_key(self) -> Column:
+        return F.desc_nulls_first(self.column) if self.descending else F.asc_nulls_first(self.column)
 
 
 def by_number(column: str, descending: bool = False) -> Order:
@@ -45,30 +46,41 @@ def by_time(column: str, *ties: str, descending: bool = False) -> Order:
     return Order(column, F.shiftright(epoch_seconds(F.col(column)), SECOND_BLOCK_BITS), descending, ties)
 
 
-def running(
-    rows: DataFrame, keys: Sequence[str], order: Order, folds: Mapping[str, tuple[Fold, Column]]
-) -> DataFrame:
+def running(rows: DataFrame, keys: Sequence[str], order: Order, folds: Folds) -> DataFrame:
     """Add, for each `name: (fold, value)`, the fold of the values of the key's earlier rows.
 
     A fold is `F.sum`, `F.min` or `F.max`. The row's own value is left out, so a key's first row gets null.
     `rows` may be read more than once; write it out first if it is expensive.
     """
+    values = rows.withColumns({name: value for name, (_, value) in folds.items()})
+    is_hot = hot_keys(rows, keys) if keys else F.lit(True)
+    return _fold_earlier(values, keys, order, {name: fold for name, (fold, _) in folds.items()}, is_hot)
 
-    def fold_earlier(frame: DataFrame, partition: Sequence[str], *sort: Column | str) -> DataFrame:
-        earlier = Window.partitionBy(*partition).orderBy(*sort).rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns({name: fold(name).over(earlier) for name, (fold, _) in folds.items()})
 
-    values = rows.withColumns({name: value for name, (_, value) in folds.items()})
-    in_order, is_hot = [order.direction(order.column), *order.ties], hot_keys(rows, keys)
+def _fold_earlier(
+    rows: DataFrame, keys: Sequence[str], order: Order, folds: Mapping[str, Fold], is_hot: Column | None
+) -> DataFrame:
+    def within(frame: DataFrame, group: Sequence[str], *first: str) -> DataFrame:
+        ordered = Window.partitionBy(*group).orderBy(*first, order.sort_key(), *order.ties)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
+        return frame.withColumns({name: fold(name).over(earlier) for name, fold in folds.items()})
+
     if is_hot is None:
-        return fold_earlier(values, keys, *in_order)
-
-    block = [*keys, "_block"]
-    values = values.withColumns({"_block": F.when(is_hot, order.block), "_is_row": F.lit(True)})
-    totals = values.where(is_hot).groupBy(block).agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-    openings = fold_earlier(totals, keys, order.direction("_block")).withColumn("_is_row", F.lit(False))
-    folded = fold_earlier(stack([values, openings]), block, "_is_row", *in_order)
-    return folded.where("_is_row").drop("_is_row", "_block")
+        return within(rows, keys)
+    totals = (
+        rows.where(is_hot)
+        .groupBy(*keys, order.block.alias("_position"))
+        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
+    )
+    # The totals pose the same problem again, and are split in turn if a key has too many blocks.
+    openings = _fold_earlier(totals, keys, by_number("_position", order.descending), folds, hot_keys(totals, keys))
+    blocks = stack(
+        [
+            rows.withColumns({"_block": F.when(is_hot, order.block), "_is_row": F.lit(True)}),
+            openings.withColumnRenamed("_position", "_block").withColumn("_is_row", F.lit(False)),
+        ]
+    )
+    return within(blocks, [*keys, "_block"], "_is_row").where("_is_row").drop("_is_row", "_block")
 
 
 def as_of(

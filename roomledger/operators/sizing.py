@@ -36,13 +36,11 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A predicate for the rows whose key is too frequent to leave to one task; None if there are none.
 
-    Keys are counted in a sample. If very many are hot, or there is no key, all rows are treated as hot.
+    Keys are counted in a sample. If very many are hot, all rows are treated as hot.
     """
     if is_small(rows):
         return None
-    if not keys:
-        return F.lit(True)
-    key = F.xxhash64(*keys)
+    key = F.xxhash64(*keys) if keys else F.lit(0)
     sampled = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
     hot = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).take(LISTED_HOT_KEYS + 1)
     if len(hot) > LISTED_HOT_KEYS:

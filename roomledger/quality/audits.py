@@ -11,25 +11,14 @@ from roomledger.sources.database import Database, Source
 from roomledger.sources.schemas import REQUIRED_COLUMNS, STORED_TABLES
 from roomledger.sources.views import ROOM, WITHDRAWN, tasks
 
-# The table that each kind of key refers to.
-PARENTS = {
-    "guest_num": "guests",
-    "rental_number": "rentals",
-    "transaction_number": "money_transactions",
-    "service_number": "room_services",
-    "branch_number": "branches",
-    "employee_num": "employees",
-}
-
-# The references that are audited, by the table that holds them.
+# Each table whose key others refer to, and the tables that have a column of that name.
 REFERENCES = {
-    "rentals": ["guest_num"],
-    "bills": ["guest_num", "rental_number", "transaction_number"],
-    "room_services": ["rental_number"],
-    "inspections": ["rental_number"],
-    "inventory_entries": ["service_number", "branch_number"],
-    "employees": ["branch_number"],
-    "desk_requests": ["guest_num", "rental_number", "employee_num"],
+    "guests": ["rentals", "bills", "desk_requests"],
+    "rentals": ["bills", "room_services", "inspections", "desk_requests"],
+    "money_transactions": ["bills"],
+    "room_services": ["inventory_entries"],
+    "branches": ["inventory_entries", "employees"],
+    "employees": ["desk_requests"],
 }
 
 
@@ -69,43 +58,38 @@ def data_quality_checks(spark: SparkSession, source: Source) -> DataFrame:
 def reference_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Null and dangling values of each reference between tables, which Parquet doesn't enforce.
 
-    Each table is read once for all its references. Values are counted before they meet the parents' keys,
-    so a value that a third of the rows share is looked up once.
+    A key's mentions, its own table's included, are counted in one aggregation. That takes no join, and a
+    value that a third of the rows share is reduced before the shuffle.
     """
     db = Database.open(spark, source)
-    links = [f"{table}.{column}" for table, columns in REFERENCES.items() for column in columns]
-
-    def key_of(column: str) -> list[Column]:
-        return [F.lit(list(PARENTS).index(column)).alias("parent_id"), F.col(column).alias("value")]
-
-    def references(table: str) -> DataFrame:
-        rows, columns = db[table], REFERENCES[table]
-        if table == "desk_requests":
-            rows = rows.select("request_number", *columns).distinct()
-        values = [
-            F.struct(F.lit(links.index(f"{table}.{column}")).alias("link_id"), *key_of(column))
-            for column in columns
-        ]
-        return rows.select(F.inline(F.array(*values)))
-
-    def rows_where(condition: Column) -> Column:
-        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
-
-    keys = stack(db[table].select(*key_of(key), F.lit(True).alias("found")) for key, table in PARENTS.items())
-    used = stack(map(references, REFERENCES)).groupBy("link_id", "parent_id", "value").count()
-    dangling = F.col("value").isNotNull() & F.col("found").isNull()
-    return (
-        with_every(used.join(keys, ["parent_id", "value"], "left"), "link_id", range(len(links)))
-        .groupBy("link_id")
-        .agg(
-            F.get(F.lit(links), "link_id").alias("link"),
-            F.zeroifnull(F.sum("count")).alias("child_rows"),
-            rows_where(F.col("value").isNull()).alias("null_rows"),
-            rows_where(dangling).alias("dangling_rows"),
-            F.count_if(dangling).alias("dangling_values"),
+    requests = db["desk_requests"].select("request_number", "guest_num", "rental_number", "employee_num").distinct()
+
+    def audit(parent: str, children: list[str]) -> DataFrame:
+        key, tables = db[parent].columns[0], [parent, *children]
+
+        def figures(child: str) -> Column:
+            rows = F.col(child)
+            dangling = F.col(key).isNotNull() & (F.col(parent) == 0) & (rows > 0)
+            return F.struct(
+                F.lit(f"{child}.{key}").alias("link"),
+                F.zeroifnull(F.sum(rows)).alias("child_rows"),
+                F.zeroifnull(F.sum(F.when(F.col(key).isNull(), rows))).alias("null_rows"),
+                F.zeroifnull(F.sum(F.when(dangling, rows))).alias("dangling_rows"),
+                F.count_if(dangling).alias("dangling_values"),
+            )
+
+        mentions = stack(
+            (requests if table == "desk_requests" else db[table]).select(key, F.lit(place).alias("place"))
+            for place, table in enumerate(tables)
         )
-        .drop("link_id")
-    )
+        return (
+            mentions.groupBy(key)
+            .agg(*(F.count_if(F.col("place") == place).alias(table) for place, table in enumerate(tables)))
+            .agg(F.array(*map(figures, children)).alias("links"))
+            .select(F.inline("links"))
+        )
+
+    return stack(audit(parent, children) for parent, children in REFERENCES.items())
 
 
 def key_constraint_audit(spark: SparkSession, source: Source) -> DataFrame:

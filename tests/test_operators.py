@@ -63,6 +63,12 @@ def test_running_folds_all_earlier_rows(spark, dice, keys, descending):
     assert rows(folded, "n", "total", "least") == expected
 
 
+def test_running_numbers_rows_that_are_spread_over_all_64_bits(spark, dice):
+    numbers = sorted({dice.getrandbits(dice.choice([20, 40, 63])) * dice.choice([-1, 1]) for _ in range(200)})
+    counted = running(frame(spark, zip(numbers), "n long"), [], by_number("n"), {"before": (F.sum, F.lit(1))})
+    assert rows(counted) == [(number, place or None) for place, number in enumerate(numbers)]
+
+
 def test_only_frequent_keys_are_hot(spark, monkeypatch):
     data = spark.range(100).select(F.when(F.col("id") >= 40, F.col("id") % 20).alias("key"))
     assert rows(data.where(sizing.hot_keys(data, ["key"])).distinct()) == [(None,)]
