@@ -8,31 +8,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roomledger.desk.posting import Posting
 from roomledger.desk.utilities import METER_READINGS, READING, check_readings, price_readings
+from roomledger.functions.times import day_of
 from roomledger.operators.frames import lookup_table, stack
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import ROOM
 from roomledger.streaming.inbox import start_posting
 
 CHARGES = "utility_charges"
 
 
-def _neighbours(charges: DataFrame, new: DataFrame) -> DataFrame:
-    """Of each room that was read: the charges from its earliest new reading on, and the reading before."""
+def _neighbours(db: Database, new: DataFrame) -> DataFrame:
+    """Of each room that was read: the readings from its earliest new one on, and the last one before that.
+
+    The later ones come with their charge, unless a batch run billed them before the stream took over.
+    """
     earliest = lookup_table(new, ROOM, F.min("recorded_time").alias("_earliest"))
-    history, is_before = charges.join(earliest, ROOM), F.col("recorded_time") < F.col("_earliest")
-    before = lookup_table(history.where(is_before), ROOM, F.max(F.struct(*READING)).alias("reading"))
-    return stack([history.where(~is_before).drop("_earliest"), before.select(*ROOM, "reading.*")])
+    is_before = F.col("recorded_time") < F.col("_earliest")
+    records = db["meter_records"].select(*ROOM, *READING).join(earliest, ROOM)
+    before = lookup_table(records.where(is_before), ROOM, F.max(F.struct(*READING)).alias("reading"))
+    charged = db[CHARGES].join(earliest, ROOM).where(~is_before)
+    billed = records.where(~is_before).join(charged, "request_number", "left_anti")
+    return stack([charged, billed, before.select(*ROOM, "reading.*")])
 
 
 def _record_charges(posting: Posting, readings: DataFrame) -> None:
-    charges = posting.db[CHARGES]
-    known = _neighbours(charges, readings).withColumnRenamed("previous_request", "_was_after")
-    timeline = posting.scratch.keep(stack([readings.to(charges.schema).withColumn("_is_new", F.lit(True)), known]))
-    displaced = ~F.col("previous_request").eqNullSafe(F.col("_was_after"))
-    priced = price_readings(timeline, counts=F.lit(True))
-    changed = priced.where(F.col("_is_new") | displaced).select(charges.columns)
-    month = F.trunc(F.col("recorded_time").cast("date"), "month")
-    posting.release.upsert(CHARGES, posting.scratch.write(changed), ["request_number"], month)
+    schema = posting.db[CHARGES].schema
+    new = readings.to(schema).withColumn("_is_new", F.lit(True))
+    known = _neighbours(posting.db, readings).withColumnRenamed("previous_request", "_was_after")
+    priced = price_readings(posting.scratch.keep(stack([new, known])), counts=F.lit(True))
+    displaced = F.col("bill_number").isNotNull() & ~F.col("previous_request").eqNullSafe(F.col("_was_after"))
+    changed = posting.scratch.write(priced.where(F.col("_is_new") | displaced).select(schema.names))
+    posting.release.upsert(CHARGES, changed, ["request_number"], F.trunc(day_of("recorded_time"), "month"))
     posting.add("meter_records", readings)
 
 

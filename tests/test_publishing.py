@@ -18,6 +18,8 @@ from roomledger.quality.repairs import maintenance_repair
 from roomledger.sources.files import Location, Scratch, shared_folder
 from roomledger.sources.release import Release, export_tables
 from roomledger.sources.views import tasks
+from roomledger.streaming.inbox import read_inbox
+from roomledger.streaming.utilities import start_utility_billing
 from tests.support import Stop, request, rows, stopping_at, write_database, write_rows
 
 BILL = {
@@ -35,6 +37,13 @@ def line_numbers(spark, folder):
     return [number for (number,) in rows(Database.open(spark, folder).children("bill_lines"), "line_number")]
 
 
+def reading(number, units):
+    rates = {"electricity_rate": Decimal(2), "water_rate": Decimal(1)}
+    meter = {"electricity_units": units, "water_units": 0} | rates
+    room = {"branch_number": 1, "room_number": 101, "rental_number": 1}
+    return request(number, "meter_reading", event_time=datetime(2019, 5, number), meter=meter, **room)
+
+
 def extend_log(folder, requests):
     write_rows(Path(folder) / "desk_requests.parquet", "desk_requests", requests)
 
@@ -63,12 +72,6 @@ def test_a_rerun_from_the_same_source_replaces_the_first_and_leaves_the_source(s
 
 
 def test_a_later_run_goes_on_from_the_readings_and_numbers_of_the_last(spark, tmp_path):
-    def reading(number, units):
-        rates = {"electricity_rate": Decimal(2), "water_rate": Decimal(1)}
-        meter = {"electricity_units": units, "water_units": 0} | rates
-        room = {"branch_number": 1, "room_number": 101, "rental_number": 1}
-        return request(number, "meter_reading", event_time=datetime(2019, 5, number), meter=meter, **room)
-
     folder = write_database(tmp_path, {"bills": [BILL], "desk_requests": [reading(1, 100)]})
     utility_billing(spark, folder, folder)
     extend_log(folder, [reading(1, 100), reading(2, 130)])
@@ -76,6 +79,15 @@ def test_a_later_run_goes_on_from_the_readings_and_numbers_of_the_last(spark, tm
     assert rows(Database.open(spark, folder)["utility_cost_records"]) == [(1, 1), (2, 2)]
 
 
+def test_a_stream_goes_on_from_the_readings_of_a_batch_run(spark, tmp_path):
+    folder = write_database(tmp_path / "db", {"bills": [BILL], "desk_requests": [reading(1, 100), reading(3, 130)]})
+    utility_billing(spark, folder, folder)
+    extend_log(tmp_path / "inbox", [reading(2, 110), reading(3, 130), reading(4, 131)])
+    start_utility_billing(read_inbox(spark, tmp_path / "inbox", "desk_requests"), folder, folder).awaitTermination()
+    charges = Database.open(spark, folder)["utility_charges"]
+    assert rows(charges, "request_number", "record_number", "amount") == [(2, 3, 20), (4, 4, 2)]
+
+
 @pytest.mark.parametrize("meanwhile", [[], [guest_intake, table_clustering]])
 def test_a_late_correction_does_not_undo_a_newer_one(spark, tmp_path, meanwhile):
     newer = request(9, "set_guest", guest_num=1, person={"email": "new"})
