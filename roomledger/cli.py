@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 import typing
 from collections.abc import Callable, Sequence
@@ -51,9 +52,10 @@ def _option_type(annotation: object) -> dict:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="roomledger", description=__doc__)
     choices = parser.add_subparsers(dest="command", required=True, metavar="command")
-    for name, function in (commands() | {name: start for name, (start, _) in STREAMS.items()}).items():
+    for name, function in sorted((commands() | {name: start for name, (start, _) in STREAMS.items()}).items()):
         text, parameters = inspect.getdoc(function), inspect.signature(function).parameters
         command = choices.add_parser(name, help=text.splitlines()[0].replace("%", "%%"), description=text)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(function=function)
         if name in STREAMS:
             command.add_argument("inbox", help="folder in which Parquet files arrive")
@@ -89,4 +91,6 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("roomledger").setLevel(logging.INFO)
     run(build_session(), arguments)

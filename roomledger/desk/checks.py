@@ -9,7 +9,7 @@ from roomledger.operators.frames import stack
 from roomledger.operators.sizing import narrowed
 
 # A record's `since` is the number of the request that made it. These two lie outside every log.
-BEFORE_LOG, AFTER_LOG = -(2**61), 2**61
+BEFORE_LOG, AFTER_LOG = -(2**63), 2**63 - 1
 
 
 def missing(column: str) -> Column:

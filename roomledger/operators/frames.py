@@ -53,25 +53,18 @@ def rank_by_count(rows: DataFrame, count: str, name: str) -> DataFrame:
     return rows.join(ranks, count, "left")
 
 
-def number_list(owners: DataFrame, rows: DataFrame, key: str, number: str) -> DataFrame:
-    """Add to each owner that has rows its distinct `numbers` as "1;5;7", `number_count` and `row_count`.
+def list_pieces(rows: DataFrame, key: str, number: str, *aggregates: Column) -> DataFrame:
+    """The first step towards each key's distinct numbers as "1;5;7"; group by the key again for `whole_list`.
 
-    Runs of neighbouring numbers are deduplicated, sorted and turned into text in separate groups. Only
-    finished pieces of text are brought together, and only for the owners that are asked for.
+    Runs of neighbouring numbers are deduplicated, sorted and turned into text in groups of bounded size, so
+    only finished pieces of text have to be brought together. Each piece has its `number_count` and `aggregates`.
     """
-    run = F.shiftright(number, LIST_RUN_BITS).alias("_run")
-    pieces = (
-        rows.groupBy(key, run)
-        .agg(F.collect_set(number).alias("_numbers"), F.count("*").alias("_rows"))
-        .select(key, "_run", "_rows", F.size("_numbers").alias("_size"), joined("_numbers").alias("_text"))
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("_run", "_text")))["_text"]
-    return (
-        pieces.join(owners, key)
-        .groupBy(*owners.columns)
-        .agg(
-            F.array_join(in_order, ";").alias("numbers"),
-            F.sum("_size").alias("number_count"),
-            F.sum("_rows").alias("row_count"),
-        )
+    numbers = F.collect_set(number)
+    return rows.groupBy(key, F.shiftright(number, LIST_RUN_BITS).alias("_run")).agg(
+        joined(numbers).alias("_text"), F.size(numbers).alias("number_count"), *aggregates
     )
+
+
+def whole_list() -> Column:
+    """Aggregate: the `list_pieces` joined in order."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct("_run", "_text")))["_text"], ";")

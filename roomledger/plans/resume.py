@@ -2,6 +2,7 @@
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from roomledger.sources.database import Database, StoredTable
 from roomledger.sources.files import Location
 from roomledger.sources.release import Release
 
+log = logging.getLogger(__name__)
+
 
 class Progress:
     """Remembers which tables of a release have been written, so that a second attempt can skip them.
@@ -20,7 +23,8 @@ class Progress:
 
     def __init__(self, release: Release, db: Database, **parameters: object):
         self._release = release
-        paths = sorted(path for table in db.stored.values() for path in table.paths)
+        # The request log grows all the time, and no resumable run reads it.
+        paths = sorted(path for name, table in db.stored.items() if name != "desk_requests" for path in table.paths)
         files = [Location(db.spark, path).stamp() for path in paths]
         unrecognisable = [release.new_path(name) for name in db.frames]
         attempt = json.dumps([files, unrecognisable, parameters], default=str, sort_keys=True)
@@ -31,6 +35,7 @@ class Progress:
         release = self._release
         marker = release.folder / f"{self._folder}/{name}.json"
         if marker.exists():
+            log.info("keeping %s from an earlier attempt", name)
             release.tables[name] = StoredTable(**marker.read_json())
             return release.tables[name].read(release.spark)
         written = release.replace(name, build())

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomledger.defaults import AS_OF
@@ -11,7 +11,7 @@ from roomledger.functions import lists
 from roomledger.functions.filters import among, equals, overlaps, within
 from roomledger.functions.labels import full_name, room_code
 from roomledger.functions.times import age, month_boundaries, shift_months
-from roomledger.operators.frames import number_list, with_every
+from roomledger.operators.frames import list_pieces, whole_list, with_every
 from roomledger.sources.database import Database, Source
 from roomledger.sources.views import party, periods, stays
 
@@ -96,17 +96,15 @@ def recent_guest_rentals(
     start = start or shift_months(end, -RECENT_MONTHS)
     db = Database.open(spark, source)
     billed = periods(db).groupBy("rental_number").agg(F.max("period_end").alias("last_end"))
-    billed_stays = stays(db["rentals"].join(billed, "rental_number"))
-    departed = (
-        billed_stays.groupBy("guest_num")
-        .agg(F.max("last_end").alias("last_end"))
-        .where(within("last_end", start, end))
+    recent = F.when(overlaps("start_time", "end_time", start, end), F.col("rental_number"))
+    billed_stays = stays(db["rentals"].withColumn("recent", recent).join(billed, "rental_number"))
+    return (
+        list_pieces(billed_stays, "guest_num", "recent", F.max("last_end").alias("last_end"))
+        .withColumn("last_end", F.max("last_end").over(Window.partitionBy("guest_num")))
+        .where(within("last_end", start, end) & (F.col("number_count") > 0))
+        .groupBy("guest_num", F.datediff(F.lit(end.date()), "last_end").alias("days_since"))
+        .agg(whole_list().alias("recent_rentals"), F.sum("number_count").alias("recent_count"))
         .join(db["guests"], "guest_num", "left_semi")
-        .select("guest_num", F.datediff(F.lit(end.date()), "last_end").alias("days_since"))
-    )
-    recent = billed_stays.where(overlaps("start_time", "end_time", start, end))
-    return number_list(departed, recent, "guest_num", "rental_number").select(
-        "guest_num", "days_since", F.col("numbers").alias("recent_rentals"), F.col("row_count").alias("recent_count")
     )
 
 
@@ -118,15 +116,16 @@ def multi_branch_guests(
     db = Database.open(spark, source)
     recent = stays(db["rentals"].where(overlaps("start_time", "end_time", start, end)))
     return (
-        number_list(db["guests"].select("guest_num", full_name()), recent, "guest_num", "branch_number")
-        .select(
-            "guest_num",
-            "full_name",
-            F.col("number_count").alias("branch_count"),
-            F.col("row_count").alias("rental_count"),
-            F.col("numbers").alias("branch_list"),
+        list_pieces(recent, "guest_num", "branch_number", F.count("*").alias("rentals"))
+        .groupBy("guest_num")
+        .agg(
+            F.sum("number_count").alias("branch_count"),
+            F.sum("rentals").alias("rental_count"),
+            whole_list().alias("branch_list"),
         )
         .where(F.col("branch_count") > 1)
+        .join(db["guests"], "guest_num")
+        .select("guest_num", full_name(), "branch_count", "rental_count", "branch_list")
         .orderBy(F.desc("branch_count"), "guest_num")
     )
 

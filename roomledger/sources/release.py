@@ -5,6 +5,7 @@ the folders of every table. Nothing is overwritten, so a run that stops leaves t
 and a table that a job doesn't change, or only appends to, is listed again rather than copied.
 """
 
+import logging
 import threading
 import uuid
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from roomledger.session import concurrently
 from roomledger.sources.database import MANIFESTS, Database, Folder, Source, StoredTable
 from roomledger.sources.files import Location, fresh_folder
 
+log = logging.getLogger(__name__)
+
 
 class Release:
     """The next version of a target folder, starting from the tables of `base`.
@@ -83,6 +86,7 @@ class Release:
         tables = {name: vars(table) for name, table in sorted(self.tables.items())}
         manifest = self.folder / f"{MANIFESTS}/{self.version:010d}.json"
         manifest.create_json({"version": self.version, "tables": tables})
+        log.info("published release %d of %s", self.version, self.folder)
         return Database(self.spark, self.tables, folder=str(self.folder), version=self.version)
 
 

@@ -12,6 +12,7 @@ from tests.support import write_database
 SETTINGS = {
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
+    "spark.stage.maxConsecutiveAttempts": "50",
     "spark.ui.showConsoleProgress": "false",
     # On a few hundred rows, optimising machine code takes longer than it saves.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomledger.operators import sampling, sizing
-from roomledger.operators.frames import number_list, rank_by_count
+from roomledger.operators.frames import list_pieces, rank_by_count, whole_list
 from roomledger.operators.history import share_eras
 from roomledger.operators.intervals import earliest_covering, highest_covering, overlapping_pairs
 from roomledger.operators.running import as_of, by_number, running
@@ -153,10 +153,13 @@ def test_rank_by_count_shares_ranks(spark):
 
 
 def test_number_list_is_ordered_across_runs(spark):
-    numbers = [10**12, 70_000, -1, 9, 10, 9]
+    numbers = [10**12, 70_000, -1, 9, None, 10, 9]
     listed = frame(spark, [(1, number) for number in numbers] + [(3, 1)], "key int, number long")
-    owners = frame(spark, [(1,), (2,)], "key int")
-    assert rows(number_list(owners, listed, "key", "number")) == [(1, "-1;9;10;70000;1000000000000", 5, 6)]
+    lists = list_pieces(listed, "key", "number", F.count("*").alias("rows")).groupBy("key")
+    assert rows(lists.agg(whole_list(), F.sum("number_count"), F.sum("rows"))) == [
+        (1, "-1;9;10;70000;1000000000000", 5, 7),
+        (3, "1", 1, 1),
+    ]
 
 
 @pytest.mark.parametrize(

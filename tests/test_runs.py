@@ -20,10 +20,12 @@ from tests.support import (
     assert_matches_sql,
     assert_same_records,
     read_database,
+    request,
     rows,
     sql_file,
     stopping_at,
     write_database,
+    write_rows,
 )
 
 REPAIRED = ["inspections", "guests", "employees", "inventory_entries", "money_transactions", "rentals"]
@@ -128,6 +130,8 @@ def test_progress_is_not_reused_for_other_input_or_parameters(spark, tmp_path):
 
     write_database(tmp_path / "in", {})
     assert [attempt(1, seed=1), attempt(2, seed=1), attempt(3, seed=2)] == [1, 1, 3]
+    write_rows(tmp_path / "in/desk_requests.parquet", "desk_requests", [request(1, "guest")])
+    assert attempt(2, seed=1) == 1
     write_database(tmp_path / "in", {"guests": [{"guest_num": 1}]})
     assert attempt(4, seed=1) == 4
 
