@@ -4,7 +4,7 @@ Per record and field, the non-null value with the highest request number wins, s
 arrival nor merging the same requests again changes the result.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -43,13 +43,18 @@ class Correction:
         records = posting.records(self.records).where(self.only)
         return records.withColumn("row_key", F.col(records.columns[0]))
 
-    def merges(self) -> dict[str, Callable[..., DataFrame]]:
-        """Per table that holds such records, how changes are merged into it."""
+    def merge(self, posting: Posting, changes: DataFrame) -> None:
         *_, own_key = self.key
-        if self.records not in CHILD_LISTS:
-            return {self.records: partial(update_rows, key=own_key)}
-        table, key = CHILD_LISTS[self.records]
-        return {table: partial(_update_list, key=key, child=f"{self.records}.{own_key}")}
+        if self.records in CHILD_LISTS:
+            self._merge_into_list(posting, changes, f"{self.records}.{own_key}")
+        else:
+            update = partial(update_rows, key=own_key, fields=list(self.fields), order="request_number")
+            posting.edit(self.records, changes, update)
+
+    def _merge_into_list(self, posting: Posting, changes: DataFrame, child: str) -> None:
+        table, key = CHILD_LISTS[child.split(".")[0]]
+        update = partial(update_children, key=key, child=child, fields=list(self.fields), order="request_number")
+        posting.edit(table, changes.withColumn(key, F.col("row_key")).dropna(subset=key), update)
 
     def _new_values(self, records: DataFrame) -> dict[str, Column]:
         types = dict(records.dtypes)
@@ -73,10 +78,7 @@ class Correction:
 
     def _record(self, posting: Posting, requests: DataFrame) -> None:
         keys = {field: F.col(column) for field, column in self.key.items()}
-        changes = requests.withColumns(keys | self._new_values(self.candidates(posting)))
-        fields = list(self.fields)
-        for table, merge in self.merges().items():
-            posting.edit(table, partial(merge, changes=changes, fields=fields, order="request_number"))
+        self.merge(posting, requests.withColumns(keys | self._new_values(self.candidates(posting))))
 
 
 class TaskCorrection(Correction):
@@ -87,13 +89,9 @@ class TaskCorrection(Correction):
         nested = posting.records("damages").select(row_key, "since", "maintenance.*")
         return stack([nested, posting.records(self.records)])
 
-    def merges(self) -> dict[str, Callable[..., DataFrame]]:
-        task = "damages.maintenance.maintenance_number"
-        return super().merges() | {"inspections": partial(_update_list, key="inspection_number", child=task)}
-
-
-def _update_list(table: DataFrame, changes: DataFrame, key: str, **how: object) -> DataFrame:
-    return update_children(table, changes.withColumn(key, F.col("row_key")).dropna(subset=key), key, **how)
+    def merge(self, posting: Posting, changes: DataFrame) -> None:
+        super().merge(posting, changes)
+        self._merge_into_list(posting, changes, "damages.maintenance.maintenance_number")
 
 
 GUEST_DETAILS = Correction(

@@ -58,23 +58,21 @@ def _check_papers(posting: Posting, requests: DataFrame) -> DataFrame:
     return stack([passports, reject_repeats(visas, stamped, stamped.columns, "exists")])
 
 
-def _record_papers(posting: Posting, requests: DataFrame) -> None:
-    papers = requests.withColumn("guest_num", F.col("holder_num"))
-    posting.add("passports", papers.where(F.col("kind") == "passport"))
-
-    visa = F.struct("visa_number", "visa_class", "arrival_date", "departure_date").alias("visa")
-    visas = papers.where(F.col("kind") == "visa")
-    new_visas = gather(visas, "guest_num", F.struct("passport_number", visa), "request_number")
-
+def _stamp_passports(guests: DataFrame, visas: DataFrame) -> DataFrame:
     def stamp(passport: Column) -> Column:
         own = F.filter("_more", lambda new: new.passport_number == passport.passport_number).visa
         return passport.withField("visas", lists.extended(passport.visas, F.when(lists.length(own) > 0, own)))
 
-    def stamp_passports(guests: DataFrame) -> DataFrame:
-        passports = F.when(missing("_more"), F.col("passports")).otherwise(F.transform("passports", stamp))
-        return guests.join(new_visas, "guest_num", "left").withColumn("passports", passports).drop("_more")
+    visa = F.struct("visa_number", "visa_class", "arrival_date", "departure_date").alias("visa")
+    by_guest = gather(visas, "guest_num", F.struct("passport_number", visa), "request_number")
+    passports = F.when(missing("_more"), F.col("passports")).otherwise(F.transform("passports", stamp))
+    return guests.join(by_guest, "guest_num", "left").withColumn("passports", passports).drop("_more")
+
 
-    posting.edit("guests", stamp_passports)
+def _record_papers(posting: Posting, requests: DataFrame) -> None:
+    papers = requests.withColumn("guest_num", F.col("holder_num"))
+    posting.add("passports", papers.where(F.col("kind") == "passport"))
+    posting.edit("guests", papers.where(F.col("kind") == "visa"), _stamp_passports)
 
 
 PAPERS = Rule(["passport", "visa"], ["guest_num", "paper"], _check_papers, _record_papers)

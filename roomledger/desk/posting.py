@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +31,8 @@ from roomledger.sources.release import Release
 from roomledger.sources.schemas import CHILD_LISTS, JOB_TABLES
 from roomledger.sources.views import tasks
 
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 JOURNAL = "request_journal"
 HEADER = ("request_number", "requested_at", "kind")
 
@@ -77,14 +80,15 @@ class Rule:
 class Posting:
     """The changes that one run makes to a database, gathered until they are published."""
 
-    def __init__(self, db: Database, release: Release, scratch: Scratch):
+    def __init__(self, db: Database, release: Release, scratch: Scratch, log: DataFrame):
         self.db = db
+        self.log = log
         self.release = release
         self.scratch = scratch
         self.published: Database | None = None
         self._accepted: dict[str, DataFrame] = {}
         self._added: dict[str, list[DataFrame]] = defaultdict(list)
-        self._edits: dict[str, list[Callable[[DataFrame], DataFrame]]] = defaultdict(list)
+        self._edits: dict[str, list[tuple[DataFrame, Merge]]] = defaultdict(list)
 
     def apply(self, *rules: Rule) -> DataFrame:
         """Decide and record the rules' pending requests; return them as journalled.
@@ -113,7 +117,7 @@ class Posting:
         return _number_lines(_number_serials(self.db, self.scratch.keep(checked), rules), rules)
 
     def check(self, rule: Rule) -> DataFrame:
-        requests = self.db["desk_requests"].where(rule.applies()).select(*HEADER, *rule.arguments).distinct()
+        requests = self.log.where(rule.applies()).select(*HEADER, *rule.arguments).distinct()
         if JOURNAL in self.db:
             handled = narrowed(self.db[JOURNAL].where(rule.applies()), requests.select("request_number"))
             requests = self.scratch.keep(requests.join(handled, "request_number", "left_anti"))
@@ -140,9 +144,12 @@ class Posting:
         rows = rows.to(StructType(list(self._stored(name).schema)).add("since", "long"))
         self._added[name].append(rows)
 
-    def edit(self, table: str, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite a table with `change`, after all rows and children have been added to it."""
-        self._edits[table].append(change)
+    def edit(self, table: str, changes: DataFrame, merge: Merge) -> None:
+        """Pass rows through `merge(rows, changes)`, after all rows and children have been added to the table.
+
+        `changes` has the table's key. Only the files that hold one of its keys are rewritten.
+        """
+        self._edits[table].append((changes, merge))
 
     def publish(self) -> None:
         changed = {CHILD_LISTS[name][0] if name in CHILD_LISTS else name for name in self._added}
@@ -152,20 +159,23 @@ class Posting:
     def _stored(self, name: str) -> DataFrame:
         return self.db.children(name) if name in CHILD_LISTS else self.db[name]
 
+    def _nesting(self, name: str) -> tuple[DataFrame, Merge]:
+        children = stack(self._added[name])
+        key, *fields, since = children.columns
+        return children, partial(append_children, key=key, column=name, element=F.struct(*fields), order=since)
+
     def _write(self, table: str) -> None:
-        new = [rows.drop("since") for rows in self._added.get(table, [])]
         lists = [name for name, (parent, _) in CHILD_LISTS.items() if parent == table and name in self._added]
-        if not lists and table not in self._edits:
-            self.release.append(table, stack(new))
-            return
-        rows = stack([self.db[table], *new])
-        for name in lists:
-            children = stack(self._added[name])
-            key, *fields, since = children.columns
-            rows = append_children(rows, children, key, name, F.struct(*fields), since)
-        for change in self._edits.get(table, []):
-            rows = change(rows)
-        self.release.replace(table, rows)
+        edits = [*map(self._nesting, lists), *self._edits.get(table, [])]
+        parts = [rows.drop("since") for rows in self._added.get(table, [])]
+        if edits and table in self.db:
+            key = self.db[table].columns[0]
+            parts.insert(0, self.release.take_out(table, stack(changes.select(key) for changes, _ in edits)))
+        if parts:
+            rows = stack(parts)
+            for changes, merge in edits:
+                rows = merge(rows, changes)
+            self.release.append(table, rows)
 
 
 def _as_submitted(decided: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -214,10 +224,10 @@ def journal(db: Database, schema: str) -> DataFrame:
 
 
 @contextmanager
-def open_posting(db: Database, target: Folder | None) -> Iterator[Posting]:
-    """A posting that is published when the block ends without an error."""
+def open_posting(db: Database, target: Folder | None, log: DataFrame | None = None) -> Iterator[Posting]:
+    """A posting of the database's requests, or of those in `log`, published if the block ends without an error."""
     with Scratch(db.spark) as scratch:
-        posting = Posting(db, Release(db.spark, target, db), scratch)
+        posting = Posting(db, Release(db.spark, target, db), scratch, db["desk_requests"] if log is None else log)
         yield posting
         posting.publish()
 

@@ -1,5 +1,7 @@
 """Room services, requested or routine, and the actions done in them."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -122,11 +124,8 @@ def _check_actions(posting: Posting, requests: DataFrame) -> DataFrame:
 
 
 def _record_actions(posting: Posting, requests: DataFrame) -> None:
-    def log_actions(services: DataFrame) -> DataFrame:
-        done = F.col("action_number")
-        return append_children(services, requests, "service_number", "action_numbers", done, "request_number")
-
-    posting.edit("room_services", log_actions)
+    where = {"key": "service_number", "column": "action_numbers", "order": "request_number"}
+    posting.edit("room_services", requests, partial(append_children, element=F.col("action_number"), **where))
 
 
 ACTIONS = Rule(

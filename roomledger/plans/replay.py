@@ -37,7 +37,7 @@ def _unknown_kinds(posting: Posting, known: Sequence[Rule]) -> Rule:
     """Rejects the requests that no rule is for, so that none is silently passed over."""
     return _AllKindsBut(
         kinds=[kind for rule in known for kind in rule.kinds],
-        arguments=[name for name in posting.db["desk_requests"].columns if name not in HEADER],
+        arguments=[name for name in posting.log.columns if name not in HEADER],
         check=lambda _, requests: judge(requests, unknown_kind=F.lit(True)),
         record=lambda *_: None,
     )

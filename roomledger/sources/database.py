@@ -34,10 +34,7 @@ class StoredTable:
 
 @dataclass
 class Database:
-    """Tables by name: `db["rentals"]`. What later runs publish doesn't change an opened database.
-
-    A table in `frames` takes the place of the stored one of that name.
-    """
+    """Tables by name: `db["rentals"]`. What later runs publish doesn't change an opened database."""
 
     spark: SparkSession
     stored: dict[str, StoredTable] = field(default_factory=dict)

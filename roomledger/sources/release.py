@@ -2,17 +2,20 @@
 
 Rows go to new folders that no reader knows of. Publishing then adds one numbered manifest, which lists
 the folders of every table. Nothing is overwritten, so a run that stops leaves the previous release whole,
-and a table that a job doesn't change, or only appends to, is listed again rather than copied.
+and the files that a job doesn't change are listed again rather than copied.
 """
 
 import logging
 import threading
 import uuid
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomledger.operators.merge import upsert
+from roomledger.operators.sizing import is_small
 from roomledger.session import concurrently
 from roomledger.sources.database import MANIFESTS, Database, Folder, Source, StoredTable
 from roomledger.sources.files import Location, fresh_folder
@@ -34,8 +37,8 @@ class Release:
         self.version = 1 + (base if in_place else Database.open(spark, str(self.folder))).version
         self.tables = dict(base.stored)
         self._lock = threading.Lock()
-        for name in base.frames.keys() - base.stored.keys():
-            self.replace(name, base[name])
+        for name, rows in base.frames.items():
+            self.replace(name, rows)
 
     def new_path(self, name: str) -> str:
         return f"{self.folder}/{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
@@ -67,6 +70,22 @@ class Release:
         self.tables[name] = self.write(name, rows)
         return self.tables[name].read(self.spark)
 
+    def take_out(self, name: str, keys: DataFrame) -> DataFrame:
+        """Drop from a table the files that hold any of the keys, and return their rows, to be appended changed.
+
+        The other files stay as they are. A small table is taken out whole, without looking.
+        """
+        table = self.tables[name]
+        rows, kept = table.read(self.spark), []
+        if table.paths and not is_small(rows):
+            wanted = keys.distinct().withColumn("hits", F.lit(1))
+            placed = rows.select(*keys.columns, "_metadata.file_path").join(wanted, keys.columns, "left")
+            files = placed.groupBy("file_path").agg(F.count("hits")).collect()
+            kept = sorted(unquote(file) for file, hits in files if not hits)
+            rows = StoredTable(table.schema, [unquote(file) for file, hits in files if hits]).read(self.spark)
+        self.tables[name] = StoredTable(table.schema, kept)
+        return rows
+
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition: Column) -> None:
         """Replace or add rows by key, rewriting only the partitions that they fall in.
 

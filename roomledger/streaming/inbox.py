@@ -1,12 +1,11 @@
 """Folders of arriving Parquet files as streams, and the micro-batch loop that all streaming jobs share."""
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from roomledger.desk.posting import HEADER, Rule, post
+from roomledger.desk.posting import HEADER, Rule, open_posting
 from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.files import Scratch
 from roomledger.sources.release import Release
@@ -48,7 +47,8 @@ def start_posting(
     spark = requests.sparkSession
 
     def handle(batch: DataFrame) -> None:
-        post(replace(Database.open(spark, target), frames={"desk_requests": batch}), target, rule)
+        with open_posting(Database.open(spark, target), target, batch) as posting:
+            posting.apply(rule)
 
     if not Database.open(spark, target).version:
         Release(spark, target, Database.open(spark, source)).publish()

@@ -71,6 +71,23 @@ def test_a_rerun_from_the_same_source_replaces_the_first_and_leaves_the_source(s
     assert line_numbers(spark, source) == [4]
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_only_the_files_that_hold_a_changed_row_are_rewritten(spark, tmp_path):
+    folder = tmp_path / "100% a+b ö"
+    for number in (1, 2, 3):
+        write_rows(folder / f"bills.parquet/part {number}.parquet", "bills", [BILL | {"bill_number": number}])
+    for log, untouched, lines in (
+        (LINES, {"part 2.parquet", "part 3.parquet"}, [4, 4, 4, 5]),
+        ([request(3, "bill_line", bill_number=9)], {"part 2.parquet", "part 3.parquet"}, [4, 4, 4, 5]),
+        ([request(n, "bill_line", bill_number=n - 3) for n in (4, 5)], {"part 3.parquet"}, [4, 4, 4, 5, 5, 6]),
+    ):
+        extend_log(folder, log)
+        bill_line_posting(spark, folder, folder)
+        paths = Database.open(spark, folder).stored["bills"].paths
+        assert {Path(path).name for path in paths if "bills.parquet" in path} == untouched
+        assert line_numbers(spark, folder) == lines
+
+
 def test_a_later_run_goes_on_from_the_readings_and_numbers_of_the_last(spark, tmp_path):
     folder = write_database(tmp_path, {"bills": [BILL], "desk_requests": [reading(1, 100)]})
     utility_billing(spark, folder, folder)
