@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roomledger.desk.checks import accepted, judge, look_up, missing
 from roomledger.desk.inventory import RETURNING_SUPPLY
-from roomledger.desk.posting import Posting, Rule, open_posting, post
+from roomledger.desk.posting import JOURNAL, Posting, Rule, journal, open_posting, post
 from roomledger.operators.frames import stack
 from roomledger.operators.merge import latest, update_children, update_rows
 from roomledger.sources.database import Database, Folder, Source
@@ -36,7 +36,7 @@ class Correction:
 
     def rule(self) -> Rule:
         arguments = {column.split(".")[0] for column in (*self.key.values(), *self.fields.values())}
-        return Rule([self.kind], sorted(arguments), self._check, self._record, cumulative=True)
+        return Rule([self.kind], sorted(arguments), self._check, self._record)
 
     def candidates(self, posting: Posting) -> DataFrame:
         """The records that may be changed, with `row_key`, the key of the table row that holds each."""
@@ -77,6 +77,10 @@ class Correction:
         return judge(found, unknown_record=missing("_record"))
 
     def _record(self, posting: Posting, requests: DataFrame) -> None:
+        if JOURNAL in posting.db:
+            # The same records' corrections from earlier runs compete again, so a late one can't undo a newer one.
+            earlier = accepted(journal(posting.db, requests.schema.toDDL())).where(F.col("kind") == self.kind)
+            requests = requests.unionByName(earlier.join(requests, "record_key", "left_semi"))
         keys = {field: F.col(column) for field, column in self.key.items()}
         self.merge(posting, requests.withColumns(keys | self._new_values(self.candidates(posting))))
 

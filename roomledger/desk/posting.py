@@ -19,51 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomledger.desk.checks import BEFORE_LOG, accepted, missing
-from roomledger.functions.lists import elements
+from roomledger.desk.numbering import draw_numbers
 from roomledger.operators.frames import stack
 from roomledger.operators.merge import append_children
-from roomledger.operators.running import by_number, running
 from roomledger.operators.sizing import narrowed
 from roomledger.session import concurrently
 from roomledger.sources.database import Database, Folder, StoredTable
 from roomledger.sources.files import Scratch
 from roomledger.sources.release import Release
 from roomledger.sources.schemas import CHILD_LISTS, JOB_TABLES
-from roomledger.sources.views import tasks
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 JOURNAL = "request_journal"
 HEADER = ("request_number", "requested_at", "kind")
 
-# Chain-wide serial numbers, and where those given out so far are found.
-SERIALS: dict[str, Callable[[Database], DataFrame]] = {
-    "branch_number": lambda db: db["branches"],
-    "employee_num": lambda db: db["employees"],
-    "guest_num": lambda db: db["guests"],
-    "reservation_number": lambda db: db["reservations"],
-    "rental_number": lambda db: db["rentals"],
-    "bill_number": lambda db: db["bills"],
-    "record_number": lambda db: db["meter_records"],
-    "service_number": lambda db: db["room_services"],
-    "entry_number": lambda db: db["inventory_entries"],
-    "inspection_number": lambda db: db["inspections"],
-    "damage_number": lambda db: db["inspections"].select(elements("damages", "damage_number")),
-    "maintenance_number": lambda db: stack([tasks(db["inspections"]), db["maintenance_tasks"]]),
-}
-
 
 @dataclass(frozen=True, eq=False)
 class Rule:
     """How requests of some kinds are handled.
 
     `check` gets the requests with their `arguments`, leaves those as they are, and adds `reject` and
-    whatever it looked up. Each accepted request is then given the numbers in `draws`: any of `SERIALS`, or
-    "line_number", the next line of its `bill_number` after `last_line`. `record` turns the accepted requests
-    into changes.
-
-    A `cumulative` rule records the requests of earlier runs again, from the journal, so that one which
-    arrives late can't undo a higher-numbered one.
+    whatever it looked up. Each accepted request is then given the numbers in `draws` (see `numbering`), and
+    `record` turns the accepted requests into changes.
     """
 
     kinds: Sequence[str]
@@ -71,7 +49,6 @@ class Rule:
     check: Callable[["Posting", DataFrame], DataFrame]
     record: Callable[["Posting", DataFrame], None]
     draws: Sequence[str] = ()
-    cumulative: bool = False
 
     def applies(self) -> Column:
         return F.col("kind").isin(*self.kinds)
@@ -102,19 +79,16 @@ class Posting:
         self.release.attach(JOURNAL, StoredTable(JOB_TABLES[JOURNAL], written.paths))
         self.add("rejected_requests", _as_submitted(decided.where(~missing("reject")), rules))
         for rule in rules:
-            own = decided.where(rule.applies())
-            self._accepted.update(dict.fromkeys(rule.kinds, accepted(own)))
-            if rule.cumulative and JOURNAL in self.db:
-                own = own.union(journal(self.db, written.schema).where(rule.applies()))
-            rule.record(self, accepted(own))
+            own = accepted(decided).where(rule.applies())
+            self._accepted.update(dict.fromkeys(rule.kinds, own))
+            rule.record(self, own)
         return decided
 
     def preview(self, *rules: Rule) -> DataFrame:
         """The rules' pending requests, checked and numbered, without recording anything."""
         checked = stack(concurrently(self.db.spark, self.check, rules))
-        if not any(rule.draws for rule in rules):
-            return checked
-        return _number_lines(_number_serials(self.db, self.scratch.keep(checked), rules), rules)
+        drawn_by = _kinds_by(lambda rule: rule.draws, rules)
+        return draw_numbers(self.db, self.scratch.write(checked), drawn_by) if drawn_by else checked
 
     def check(self, rule: Rule) -> DataFrame:
         requests = self.log.where(rule.applies()).select(*HEADER, *rule.arguments).distinct()
@@ -178,46 +152,23 @@ class Posting:
             self.release.append(table, rows)
 
 
+def _kinds_by(names_of: Callable[[Rule], Sequence[str]], rules: Sequence[Rule]) -> dict[str, list[str]]:
+    kinds = defaultdict(list)
+    for rule in rules:
+        for name in names_of(rule):
+            kinds[name] += rule.kinds
+    return kinds
+
+
 def _as_submitted(decided: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Requests with their verdict and only their own arguments: one rule's argument is another's result."""
     if len(rules) == 1:
         return decided.select(*HEADER, "reject", *rules[0].arguments)
-    kinds = defaultdict(list)
-    for rule in rules:
-        for argument in rule.arguments:
-            kinds[argument] += rule.kinds
-    own = [F.when(F.col("kind").isin(given), F.col(argument)).alias(argument) for argument, given in kinds.items()]
+    given_by = _kinds_by(lambda rule: rule.arguments, rules)
+    own = [F.when(F.col("kind").isin(kinds), F.col(argument)).alias(argument) for argument, kinds in given_by.items()]
     return decided.select(*HEADER, "reject", *own)
 
 
-def _draws(number: str, rules: Sequence[Rule]) -> Column:
-    kinds = [kind for rule in rules if number in rule.draws for kind in rule.kinds]
-    return missing("reject") & F.col("kind").isin(kinds)
-
-
-def _number_serials(db: Database, checked: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    drawn = {serial: _draws(serial, rules) for rule in rules for serial in rule.draws if serial in SERIALS}
-    if not drawn:
-        return checked
-    counts = {f"_earlier_{serial}": (F.sum, draws.cast("int")) for serial, draws in drawn.items()}
-    numbers = {}
-    for serial, draws in drawn.items():
-        largest = SERIALS[serial](db).select(F.zeroifnull(F.max(serial))).scalar()
-        number = F.when(draws, largest + F.zeroifnull(f"_earlier_{serial}") + 1)
-        numbers[serial] = number.otherwise(F.col(serial)) if serial in checked.columns else number
-    return running(checked, [], by_number("request_number"), counts).withColumns(numbers).drop(*counts)
-
-
-def _number_lines(checked: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    if not any("line_number" in rule.draws for rule in rules):
-        return checked
-    draws = _draws("line_number", rules) & ~missing("bill_number")
-    counts = {"line_number": (F.sum, draws.cast("int"))}
-    number = F.zeroifnull("last_line") + F.zeroifnull("line_number") + 1
-    numbered = running(checked, ["bill_number"], by_number("request_number"), counts)
-    return numbered.withColumn("line_number", F.when(draws, number.cast("int")))
-
-
 def journal(db: Database, schema: str) -> DataFrame:
     """The journal under a wider schema: its files also hold each request's arguments and results."""
     return StoredTable(schema, db.stored[JOURNAL].paths if JOURNAL in db.stored else []).read(db.spark)

@@ -30,5 +30,5 @@ def exact_share(rows: DataFrame, key: str, percent: int, seed: int) -> Column:
                 candidates = candidates.where(F.shiftright("lot", shift) == bucket)
                 break
             wanted -= size
-        if wanted <= FINAL_BUCKET_ROWS or shift == 0:
+        if size <= FINAL_BUCKET_ROWS or shift == 0:
             return lot <= candidates.orderBy("lot").limit(wanted).agg(F.max("lot")).first()[0]

@@ -18,7 +18,7 @@ MISFITS = "misfit_records"
 MISFITS_SCHEMA = f"misfit_table string, {MISFIT} string"
 
 
-def _load(release: Release, files: Mapping[str, tuple[list[str], StructType]]) -> Database:
+def _load(release: Release, files: Mapping[str, tuple[list[str], StructType]], check_header: bool) -> Database:
     """Write one table per `name: (paths, schema)`; records that don't fit go to `misfit_records`.
 
     Each file is parsed once: both kinds of record are written in one pass, to separate folders.
@@ -27,7 +27,7 @@ def _load(release: Release, files: Mapping[str, tuple[list[str], StructType]]) -
     def load(name: str) -> None:
         (paths, schema), folders = files[name], {}
         if paths:
-            fits, records = F.col(MISFIT).isNull(), read_csv(release.spark, paths, schema)
+            fits, records = F.col(MISFIT).isNull(), read_csv(release.spark, paths, schema, check_header)
             marked = records.withColumns({"misfit_table": F.when(~fits, name), "fits": fits})
             folders = release.write_partitions(name, marked, "fits")
         release.attach(name, StoredTable(schema.toDDL(), folders.get("true", [])))
@@ -43,7 +43,7 @@ def load_dump(spark: SparkSession, source: Folder, target: Folder | None = None)
     An empty text loads as null; every other value comes back as it was dumped.
     """
     release, layout = Release(spark, target), dump_layout()
-    _load(release, {name: ([f"{source}/{name}"], schema) for name, schema in layout.items()})
+    _load(release, {name: ([f"{source}/{name}"], schema) for name, schema in layout.items()}, check_header=True)
     loaded = release.publish()
     return profile_columns({name: loaded[name] for name in layout})
 
@@ -61,7 +61,7 @@ def load_export(spark: SparkSession, source: Folder, target: Folder | None = Non
     files = {table: (paths_of(table), StructType.fromDDL(schema)) for table, schema in EXPORT_TABLES.items()}
     if not any(paths for paths, _ in files.values()):
         raise FileNotFoundError(f"{source} holds no exported table")
-    for name, rows in nested_tables(_load(release, files)).items():
+    for name, rows in nested_tables(_load(release, files, check_header=False)).items():
         release.replace(name, rows)
     loaded = release.publish()
     return profile_columns({name: loaded[name] for name in files})

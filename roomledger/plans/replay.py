@@ -17,7 +17,8 @@ from roomledger.desk.checks import judge, missing
 from roomledger.desk.corrections import GUEST_DETAILS, RECORD_DETAILS, TRANSFERS
 from roomledger.desk.guests import GUESTS, PAPERS, RESERVATIONS
 from roomledger.desk.inventory import RECEIPTS, WITHDRAWALS
-from roomledger.desk.posting import HEADER, SERIALS, Posting, Rule, open_posting
+from roomledger.desk.numbering import SERIALS
+from roomledger.desk.posting import HEADER, Posting, Rule, open_posting
 from roomledger.desk.rentals import rentals_with_periods
 from roomledger.desk.services import ACTIONS, ROUTINE_SERVICES
 from roomledger.desk.staff import EMPLOYEES, SHIFTS

@@ -50,11 +50,14 @@ def write_csv(rows: DataFrame, path: str) -> None:
     writer.options(emptyValue="", maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
-def read_csv(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
-    """Read columns by position. A record that doesn't fit the schema has its text in `misfit_record`."""
+def read_csv(spark: SparkSession, paths: list[str], schema: StructType, check_header: bool) -> DataFrame:
+    """Read columns by position. A record that doesn't fit the schema has its text in `misfit_record`.
+
+    With `check_header`, a file whose header names other columns than the schema fails the read.
+    """
     reader = spark.read.options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-    with_misfits = StructType(list(schema)).add(MISFIT, "string")
-    return reader.csv(paths, with_misfits, multiLine=True, columnNameOfCorruptRecord=MISFIT)
+    reader = reader.options(multiLine=True, columnNameOfCorruptRecord=MISFIT, enforceSchema=not check_header)
+    return reader.csv(paths, StructType(list(schema)).add(MISFIT, "string"))
 
 
 def write_dump(spark: SparkSession, source: Source, target: Folder) -> None:

@@ -58,6 +58,14 @@ def test_misfits_are_set_aside_and_a_rerun_replaces_the_load(spark, empty, tmp_p
     assert ("rentals", "rental_type", 0, 0, 0, 0) in rows(figures)
 
 
+def test_a_dump_with_other_columns_is_not_published(spark, empty, tmp_path):
+    write_dump(spark, empty, tmp_path / "dump")
+    (tmp_path / "dump/employee_phones/swapped.csv").write_text("phone,employee_num\n01,1\n")
+    with pytest.raises(Exception, match="header does not conform"):
+        load_dump(spark, tmp_path / "dump", tmp_path / "out")
+    assert Database.open(spark, tmp_path / "out").stored == {}
+
+
 def test_staff_reports_run_on_a_loaded_export(spark, tmp_path):
     files = {
         "Branch": "1,North,12,Elm,Upper,Hill,Lakes,00120,north@example.org",
