@@ -17,7 +17,7 @@ from roomledger.desk.posting import JOURNAL, Posting, Rule, journal, open_postin
 from roomledger.operators.frames import stack
 from roomledger.operators.merge import latest, update_children, update_rows
 from roomledger.sources.database import Database, Folder, Source
-from roomledger.sources.schemas import CHILD_LISTS
+from roomledger.sources.schemas import CHILD_LISTS, KEYS
 
 
 @dataclass(frozen=True)
@@ -40,8 +40,8 @@ class Correction:
 
     def candidates(self, posting: Posting) -> DataFrame:
         """The records that may be changed, with `row_key`, the key of the table row that holds each."""
-        records = posting.records(self.records).where(self.only)
-        return records.withColumn("row_key", F.col(records.columns[0]))
+        table = CHILD_LISTS.get(self.records, self.records)
+        return posting.records(self.records).where(self.only).withColumn("row_key", F.col(KEYS[table]))
 
     def merge(self, posting: Posting, changes: DataFrame) -> None:
         *_, own_key = self.key
@@ -52,7 +52,8 @@ class Correction:
             posting.edit(self.records, changes, update)
 
     def _merge_into_list(self, posting: Posting, changes: DataFrame, child: str) -> None:
-        table, key = CHILD_LISTS[child.split(".")[0]]
+        table = CHILD_LISTS[child.split(".")[0]]
+        key = KEYS[table]
         update = partial(update_children, key=key, child=child, fields=list(self.fields), order="request_number")
         posting.edit(table, changes.withColumn(key, F.col("row_key")).dropna(subset=key), update)
 

@@ -27,7 +27,7 @@ from roomledger.session import concurrently
 from roomledger.sources.database import Database, Folder, StoredTable
 from roomledger.sources.files import Scratch
 from roomledger.sources.release import Release
-from roomledger.sources.schemas import CHILD_LISTS, JOB_TABLES
+from roomledger.sources.schemas import CHILD_LISTS, JOB_TABLES, KEYS
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -126,7 +126,7 @@ class Posting:
         self._edits[table].append((changes, merge))
 
     def publish(self) -> None:
-        changed = {CHILD_LISTS[name][0] if name in CHILD_LISTS else name for name in self._added}
+        changed = {CHILD_LISTS.get(name, name) for name in self._added}
         concurrently(self.db.spark, self._write, sorted(changed | self._edits.keys()))
         self.published = self.release.publish()
 
@@ -139,12 +139,12 @@ class Posting:
         return children, partial(append_children, key=key, column=name, element=F.struct(*fields), order=since)
 
     def _write(self, table: str) -> None:
-        lists = [name for name, (parent, _) in CHILD_LISTS.items() if parent == table and name in self._added]
+        lists = [name for name in self._added if CHILD_LISTS.get(name) == table]
         edits = [*map(self._nesting, lists), *self._edits.get(table, [])]
         parts = [rows.drop("since") for rows in self._added.get(table, [])]
         if edits and table in self.db:
-            key = self.db[table].columns[0]
-            parts.insert(0, self.release.take_out(table, stack(changes.select(key) for changes, _ in edits)))
+            changed = stack(changes.select(KEYS[table]) for changes, _ in edits)
+            parts.insert(0, self.release.take_out(table, changed))
         if parts:
             rows = stack(parts)
             for changes, merge in edits:

@@ -8,7 +8,7 @@ from roomledger.functions.labels import ACCOUNTANT, has_role
 from roomledger.operators.frames import stack, with_every
 from roomledger.quality.repairs import PHONE_LIMIT, PHONE_OWNERS, repair_inspection_rooms
 from roomledger.sources.database import Database, Source
-from roomledger.sources.schemas import REQUIRED_COLUMNS, STORED_TABLES
+from roomledger.sources.schemas import KEYS, REQUIRED_COLUMNS, STORED_TABLES
 from roomledger.sources.views import ROOM, WITHDRAWN, tasks
 
 # Each table whose key others refer to, and the tables that have a column of that name.
@@ -65,7 +65,7 @@ def reference_integrity_audit(spark: SparkSession, source: Source) -> DataFrame:
     requests = db["desk_requests"].select("request_number", "guest_num", "rental_number", "employee_num").distinct()
 
     def audit(parent: str, children: list[str]) -> DataFrame:
-        key, tables = db[parent].columns[0], [parent, *children]
+        key, tables = KEYS[parent], [parent, *children]
 
         def figures(child: str) -> Column:
             rows = F.col(child)
@@ -97,7 +97,7 @@ def key_constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
     db = Database.open(spark, source)
 
     def keyed(name: str) -> DataFrame:
-        key = db[name].columns[0]
+        key = KEYS[name]
         gaps = [F.when(F.col(column).isNull(), 1) for column in (key, *REQUIRED_COLUMNS.get(name, ()))]
         counts = db[name].groupBy(key).agg(F.count("*").alias("rows"), F.count(F.coalesce(*gaps)).alias("gaps"))
         repeats = F.when(F.col(key).isNotNull(), F.col("rows") - 1)

@@ -1,6 +1,6 @@
 """Room services and the actions done in them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.functions import lists
@@ -18,17 +18,19 @@ UNDEFINED = "Undefined"
 def _staffed_services(db: Database) -> DataFrame:
     """Services that a cleaner did for a stored rental, with `done`, their catalog actions in order.
 
-    The catalog doesn't grow with the chain, so its actions ride along as the map `action_names`, and the
+    The catalog doesn't grow with the chain, so its actions ride along as the map `action_texts`, and the
     services' lists need not be exploded and grouped again.
     """
-    names = F.map_from_entries(F.collect_list(F.struct("catalog_number", "entry_name")))
+    text = F.concat(F.lit("{"), F.col("catalog_number").cast("string"), F.lit(':"'), "entry_name", F.lit('"}'))
+    texts = F.map_from_entries(F.collect_list(F.struct("catalog_number", text)))
+    known = F.filter("action_numbers", lambda number: F.map_contains_key("action_texts", number))
     cleaners = db["employees"].where(has_role(CLEANER)).select(F.col("employee_num").alias("cleaner_num"))
     return (
         db["room_services"]
         .join(cleaners, "cleaner_num", "left_semi")
         .join(db["rentals"].select("rental_number", *ROOM), "rental_number")
-        .withColumn("action_names", catalog(db, "action").select(names).scalar())
-        .withColumn("done", F.sort_array(F.array_intersect("action_numbers", F.map_keys("action_names"))))
+        .withColumn("action_texts", catalog(db, "action").select(texts).scalar())
+        .withColumn("done", F.sort_array(known))
     )
 
 
@@ -56,14 +58,10 @@ def room_service_detail(
 
 def rental_service_actions(spark: SparkSession, source: Source, *, rental: int | None = None) -> DataFrame:
     """Each rental's room services that did something, with the actions as `{number:"name"}` and the minutes."""
-
-    def described(number: Column) -> Column:
-        return F.concat(F.lit("{"), number.cast("string"), F.lit(':"'), F.col("action_names")[number], F.lit('"}'))
-
     return (
         _staffed_services(Database.open(spark, source))
         .where(F.col("origin").isin(*CATEGORIES) & (lists.length("done") > 0) & equals("rental_number", rental))
-        .withColumn("named", F.array_compact(F.transform("done", described)))
+        .withColumn("named", F.array_compact(F.transform("done", lambda number: F.col("action_texts")[number])))
         .select(
             "service_number",
             "rental_number",

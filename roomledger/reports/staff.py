@@ -69,9 +69,9 @@ def find_employees(
     )
 
 
-def employee_search(spark: SparkSession, source: Source, *, first_name: str = "ka%") -> DataFrame:
-    """Employees by the start of their first name; `find_employees` takes any mix of criteria."""
-    return find_employees(spark, source, first_name=first_name)
+def employee_search(spark: SparkSession, source: Source, *, first_name: str = "ka%", **criteria: object) -> DataFrame:
+    """A saved search: `find_employees`, by default for first names that begin with "ka"."""
+    return find_employees(spark, source, first_name=first_name, **criteria)
 
 
 def branch_headcount(spark: SparkSession, source: Source, *, province: str | None = None) -> DataFrame:

@@ -122,13 +122,12 @@ def rental_supply_usage(spark: SparkSession, source: Source, *, rentals: Sequenc
     the quantity once per guest, and the guests once per way in which entries name the supply.
     """
     db = Database.open(spark, source)
-    naming = F.struct("supply_number", "returning_supply_number")
-    used = (
-        views.movements(db["inventory_entries"].withColumn("naming", naming))
+    namings = views.movements(
+        db["inventory_entries"]
         .where(F.col("entry_type") == WITHDRAWN)
         .join(db["room_services"].select("service_number", "rental_number"), "service_number")
-        .groupBy("rental_number", "supply_number")
-        .agg(F.sum("quantity").alias("quantity_used"), F.count_distinct("naming").alias("namings"))
+        .groupBy("rental_number", "supply_number", "returning_supply_number")
+        .agg(F.sum("quantity").alias("quantity"))
     )
     billed = (
         db["bills"]
@@ -142,6 +141,12 @@ def rental_supply_usage(spark: SparkSession, source: Source, *, rentals: Sequenc
         )
         .where((F.col("periods") > 0) & (F.col("lines") > 0))
     )
+    # A rental has few namings, so one shuffle by rental serves both this aggregation and the join below.
+    used = (
+        namings.repartition("rental_number")
+        .groupBy("rental_number", "supply_number")
+        .agg(F.sum("quantity").alias("quantity_used"), F.count("*").alias("namings"))
+    )
     return (
         db["rentals"]
         .where(among("rental_number", rentals))

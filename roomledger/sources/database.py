@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomledger.sources.files import Location
-from roomledger.sources.schemas import CHILD_LISTS, INPUT_TABLES, JOB_TABLES
+from roomledger.sources.schemas import CHILD_LISTS, INPUT_TABLES, JOB_TABLES, KEYS
 
 MANIFESTS = "_releases"
 
@@ -78,5 +78,5 @@ class Database:
 
     def children(self, name: str, *parent_columns: str) -> DataFrame:
         """One row per element of a child list, such as "rooms", after its parent's key."""
-        table, key = CHILD_LISTS[name]
-        return self[table].select(key, *parent_columns, F.inline(name))
+        table = CHILD_LISTS[name]
+        return self[table].select(KEYS[table], *parent_columns, F.inline(name))

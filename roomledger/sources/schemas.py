@@ -131,13 +131,16 @@ JOB_TABLES = {
         approved_time timestamp_ntz, employee_num bigint, bill_number bigint, line_number int""",
 }
 
-# List columns whose elements are records of their own: the table that holds each, and that table's key.
+# The key of each table whose rows may be changed: its first column.
+KEYS = {name: schema.split()[0] for name, schema in STORED_TABLES.items()} | {"maintenance_tasks": "maintenance_number"}
+
+# List columns whose elements are records of their own, and the table that holds each.
 CHILD_LISTS = {
-    "rooms": ("branches", "branch_number"),
-    "shifts": ("employees", "employee_num"),
-    "passports": ("guests", "guest_num"),
-    "feedback": ("guests", "guest_num"),
-    "bill_lines": ("bills", "bill_number"),
-    "purchase_lines": ("money_transactions", "transaction_number"),
-    "damages": ("inspections", "inspection_number"),
+    "rooms": "branches",
+    "shifts": "employees",
+    "passports": "guests",
+    "feedback": "guests",
+    "bill_lines": "bills",
+    "purchase_lines": "money_transactions",
+    "damages": "inspections",
 }

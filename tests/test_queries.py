@@ -1,10 +1,13 @@
 """Every query that has SQL beside it returns that SQL's columns, types and rows."""
 
+from datetime import datetime, timedelta
+from decimal import Decimal
+
 import pytest
 
 from roomledger import quality, reports
 from roomledger.cli import commands
-from tests.support import assert_matches_sql, sql_file
+from tests.support import assert_matches_sql, read_database, sql_file, write_database
 
 
 def with_sql(*packages):
@@ -37,3 +40,14 @@ def test_on_empty_tables(spark, empty, query):
 )
 def test_with_hot_keys_split(spark, odd, name):
     assert matching_rows(spark, commands()[name], odd) > 0
+
+
+@pytest.mark.parametrize("name", ["monthly_payment_by_nationality", "rental_bill_payments", "bill_totals"])
+def test_a_bill_with_very_many_lines(spark, odd, tmp_path, name):
+    tables = read_database(odd)
+    lines = [
+        {"line_number": n, "amount": Decimal(n), "line_time": datetime(2019, 1, 1) + timedelta(minutes=n % 60_000)}
+        for n in range(100_000)
+    ]
+    tables["bills"][0] |= {"guest_num": 2, "rental_number": 2, "bill_lines": lines}
+    assert matching_rows(spark, commands()[name], write_database(tmp_path, tables)) > 0
