@@ -7,6 +7,7 @@ arrival nor merging the same requests again changes the result.
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,9 @@ class Correction:
     fields: Mapping[str, str]
     only: str = "true"
 
+    # The columns of `candidates` that say where a record is kept.
+    address: ClassVar[tuple[str, ...]] = ("row_key",)
+
     def rule(self) -> Rule:
         arguments = {column.split(".")[0] for column in (*self.key.values(), *self.fields.values())}
         return Rule([self.kind], sorted(arguments), self._check, self._record)
@@ -46,15 +50,15 @@ class Correction:
     def merge(self, posting: Posting, changes: DataFrame) -> None:
         *_, own_key = self.key
         if self.records in CHILD_LISTS:
-            self._merge_into_list(posting, changes, f"{self.records}.{own_key}")
+            self._merge_into_list(posting, changes, self.records, own_key)
         else:
             update = partial(update_rows, key=own_key, fields=list(self.fields), order="request_number")
             posting.edit(self.records, changes, update)
 
-    def _merge_into_list(self, posting: Posting, changes: DataFrame, child: str) -> None:
-        table = CHILD_LISTS[child.split(".")[0]]
-        key = KEYS[table]
-        update = partial(update_children, key=key, child=child, fields=list(self.fields), order="request_number")
+    def _merge_into_list(self, posting: Posting, changes: DataFrame, path: str, child_key: str) -> None:
+        table = CHILD_LISTS[path.split(".")[0]]
+        key, fields = KEYS[table], list(self.fields)
+        update = partial(update_children, keys=[key, child_key], path=path, fields=fields, order="request_number")
         posting.edit(table, changes.withColumn(key, F.col("row_key")).dropna(subset=key), update)
 
     def _new_values(self, records: DataFrame) -> dict[str, Column]:
@@ -72,8 +76,11 @@ class Correction:
             for field, value in self._new_values(records).items()
         ]
         record_key = F.concat_ws("/", *(F.col(column).cast("string") for column in self.key.values()))
-        found = look_up(requests, "_record", records, self.key, ["row_key", *self.fields]).select(
-            "*", "_record.row_key", record_key.alias("record_key"), F.array(*changes).alias("changes")
+        found = look_up(requests, "_record", records, self.key, [*self.address, *self.fields]).select(
+            "*",
+            *(f"_record.{column}" for column in self.address),
+            record_key.alias("record_key"),
+            F.array(*changes).alias("changes"),
         )
         return judge(found, unknown_record=missing("_record"))
 
@@ -89,14 +96,16 @@ class Correction:
 class TaskCorrection(Correction):
     """Maintenance tasks are kept in two places: inside the damage that led to them, or on their own."""
 
+    address = ("row_key", "damage_number")
+
     def candidates(self, posting: Posting) -> DataFrame:
         row_key = F.col("inspection_number").alias("row_key")
-        nested = posting.records("damages").select(row_key, "since", "maintenance.*")
+        nested = posting.records("damages").select(row_key, "damage_number", "since", "maintenance.*")
         return stack([nested, posting.records(self.records)])
 
     def merge(self, posting: Posting, changes: DataFrame) -> None:
         super().merge(posting, changes)
-        self._merge_into_list(posting, changes, "damages.maintenance.maintenance_number")
+        self._merge_into_list(posting, changes, "damages.maintenance", "damage_number")
 
 
 GUEST_DETAILS = Correction(

@@ -9,7 +9,7 @@ from roomledger.functions import lists
 from roomledger.functions.labels import full_name
 from roomledger.functions.times import day_of
 from roomledger.operators.frames import stack
-from roomledger.operators.merge import gather
+from roomledger.operators.merge import gather, patch_children
 from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import ROOM
 
@@ -59,14 +59,12 @@ def _check_papers(posting: Posting, requests: DataFrame) -> DataFrame:
 
 
 def _stamp_passports(guests: DataFrame, visas: DataFrame) -> DataFrame:
-    def stamp(passport: Column) -> Column:
-        own = F.filter("_more", lambda new: new.passport_number == passport.passport_number).visa
-        return passport.withField("visas", lists.extended(passport.visas, F.when(lists.length(own) > 0, own)))
-
-    visa = F.struct("visa_number", "visa_class", "arrival_date", "departure_date").alias("visa")
-    by_guest = gather(visas, "guest_num", F.struct("passport_number", visa), "request_number")
-    passports = F.when(missing("_more"), F.col("passports")).otherwise(F.transform("passports", stamp))
-    return guests.join(by_guest, "guest_num", "left").withColumn("passports", passports).drop("_more")
+    def stamp(passport: Column, more: Column) -> Column:
+        return passport.withField("visas", lists.extended(passport.visas, more))
+
+    visa = F.struct("visa_number", "visa_class", "arrival_date", "departure_date")
+    by_passport = gather(visas, ["guest_num", "passport_number"], visa, "request_number")
+    return patch_children(guests, by_passport, "passports", stamp)
 
 
 def _record_papers(posting: Posting, requests: DataFrame) -> None:

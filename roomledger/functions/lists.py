@@ -1,5 +1,7 @@
 """Helpers for the list columns of the stored tables, where a null list means an empty one."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,5 +25,18 @@ def extended(items: Column, more: Column) -> Column:
     return F.coalesce(F.concat(items, more), items, more)
 
 
+def patched(items: Column, key: str, changes: Column, patch: Callable[[Column, Column], Column]) -> Column:
+    """Apply `patch(element, change)` to the elements whose unique field `key` is in the map `changes`.
+
+    Zipping two maps hashes their keys. Looking each element up instead would scan the map every time.
+    """
+
+    def apply(_: Column, element: Column, change: Column) -> Column:
+        return F.when(change.isNull(), element).otherwise(patch(element, change))
+
+    zipped = F.map_zip_with(F.map_from_arrays(items[key], items), changes, apply)
+    return F.when(changes.isNull(), items).otherwise(F.array_compact(F.map_values(zipped)))
+
+
 def distinct_values(items: Column | str) -> Column:
     return F.array_distinct(F.array_compact(items))

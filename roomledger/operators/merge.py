@@ -3,12 +3,12 @@
 Changes are first reduced to one row per key, so a record that is changed a million times joins once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.functions.lists import extended
+from roomledger.functions.lists import extended, patched
 
 
 def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -36,38 +36,48 @@ def update_rows(
     )
 
 
-def update_children(
-    table: DataFrame, changes: DataFrame, key: str, child: str, fields: Sequence[str], order: str
+def patch_children(
+    table: DataFrame, changes: DataFrame, column: str, patch: Callable[[Column, Column], Column]
 ) -> DataFrame:
-    """`update_rows` for the elements of a list.
+    """Apply `patch(element, change)` to elements of a list.
 
-    `child` is the path of the field that identifies an element, such as "rooms.room_number"; the fields
-    are its siblings. `changes` has the table's key, that field and the new values.
+    `changes` has one row per element and three columns: the table's key, the element's key and the change.
     """
-    column, *nesting, child_key = child.split(".")
-    by_parent = (
-        _latest_values(changes, [key, child_key], fields, order)
-        .groupBy(key)
-        .agg(F.map_from_entries(F.collect_list(F.struct(child_key, "_new"))).alias("_changes"))
+    key, child_key, change = changes.columns
+    by_parent = changes.groupBy(key).agg(
+        F.map_from_entries(F.collect_list(F.struct(child_key, change))).alias("_changes")
     )
+    return (
+        table.join(by_parent, key, "left")
+        .withColumn(column, patched(F.col(column), child_key, F.col("_changes"), patch))
+        .select(table.columns)
+    )
+
+
+def update_children(
+    table: DataFrame, changes: DataFrame, keys: Sequence[str], path: str, fields: Sequence[str], order: str
+) -> DataFrame:
+    """`update_rows` for the elements of a list. `keys` are the table's key and the element's.
+
+    `path` names the list, and may go on to a struct inside its elements, as in "damages.maintenance".
+    """
+    column, *nesting = path.split(".")
 
-    def updated(element: Column) -> Column:
+    def update(element: Column, new: Column) -> Column:
         record = element
         for name in nesting:
             record = record[name]
-        new = F.try_element_at("_changes", record[child_key])
         for field in fields:
             element = element.withField(".".join([*nesting, field]), F.coalesce(new[field], record[field]))
         return element
 
-    merged = F.when(F.col("_changes").isNull(), F.col(column)).otherwise(F.transform(column, updated))
-    return table.join(by_parent, key, "left").withColumn(column, merged).select(table.columns)
+    return patch_children(table, _latest_values(changes, keys, fields, order), column, update)
 
 
-def gather(children: DataFrame, key: str, element: Column, order: str) -> DataFrame:
-    """Per key, the list `_more` of its elements by `order`: no more than its parent row is about to hold."""
+def gather(children: DataFrame, keys: Sequence[str], element: Column, order: str) -> DataFrame:
+    """Per parent, the list `_more` of its elements by `order`: no more than its row is about to hold."""
     in_order = F.sort_array(F.collect_list(F.struct(order, element.alias("element"))))
-    return children.groupBy(key).agg(in_order["element"].alias("_more"))
+    return children.groupBy(*keys).agg(in_order["element"].alias("_more"))
 
 
 def append_children(
@@ -75,7 +85,7 @@ def append_children(
 ) -> DataFrame:
     """Add one `element` per row of `children` to the end of its parent's list."""
     return (
-        table.join(gather(children, key, element, order), key, "left")
+        table.join(gather(children, [key], element, order), key, "left")
         .withColumn(column, extended(F.col(column), F.col("_more")))
         .select(table.columns)
     )

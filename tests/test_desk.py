@@ -13,6 +13,7 @@ from tests.support import (
     assert_same_records,
     read_database,
     records,
+    request,
     sql_file,
     write_database,
 )
@@ -62,6 +63,17 @@ def test_job_on_odd_rows(spark, odd, tmp_path, name):
     assert_published_as_modelled(spark, odd, tmp_path, Desk(read_database(odd), JOB_KINDS[name].split()))
 
 
+def test_a_guest_with_very_many_papers(spark, tmp_path):
+    numbers = [f"P{number}" for number in range(40_000)]
+    passports = [request(n, "passport", guest_num=1, paper={"passport_number": p}) for n, p in enumerate(numbers)]
+    visas = [request(10**6 - n, "visa", paper={"passport_number": p, "visa_number": p}) for n, p in enumerate(numbers)]
+    folder = write_database(tmp_path, {"guests": [{"guest_num": 1}], "desk_requests": passports + visas})
+    commands()["travel_paper_intake"](spark, folder, folder)
+    (guest,) = records(Database.open(spark, folder)["guests"])
+    held = [(passport["passport_number"], passport["visas"][0]["visa_number"]) for passport in guest["passports"]]
+    assert held == list(zip(numbers, numbers))
+
+
 def assert_replay_as_modelled(spark, source, target) -> Desk:
     model = Desk(read_database(source))
     assert_same_records(records(desk_request_replay(spark, source, target)), model.outcomes)
