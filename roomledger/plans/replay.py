@@ -79,8 +79,8 @@ def desk_request_replay(
 
         side_by_side([BRANCHES], [GUESTS])
         side_by_side([ROOMS], [EMPLOYEES], [GUEST_DETAILS])
-        side_by_side([TRANSFERS], [RESERVATIONS])
-        side_by_side(rentals_with_periods(posting, first_period_months), [SHIFTS], [PAPERS])
+        side_by_side([TRANSFERS])
+        side_by_side(rentals_with_periods(posting, first_period_months), [RESERVATIONS], [SHIFTS], [PAPERS])
         side_by_side([INSPECTIONS])
         side_by_side([*CHARGES, ROUTINE_SERVICES, TASKS], [WITHDRAWALS, RECEIPTS])
         side_by_side([ACTIONS], RECORD_DETAILS, [_unknown_kinds(posting, [*applied, ACTIONS, *RECORD_DETAILS])])

@@ -11,7 +11,7 @@ from roomledger.sources.csv_dump import dump_layout, write_dump
 from tests.support import assert_same_records, read_database, records, rows, write_database
 
 AWKWARD = [
-    *("007", " padded ", "NULL", "null", "#no comment", "\t", "\x00", "﻿marked", "😀", "long " * 5000),
+    *("007", " padded ", "NULL", "null", "#no comment", "\t", "\x00", "\ufeffmarked", "😀", "long " * 5000),
     *('"', '""', '"quoted"', 'a,"b', "\\", '\\"', "a\\", "\n", "\r", "a\r\nb", '"\n"', "end\r"),
 ]
 MOMENTS = [datetime(1, 1, 1), datetime(1582, 10, 10), datetime(2019, 3, 10, 2, 30, 0, 1), datetime.max]
