@@ -81,6 +81,9 @@ def utility_billing(spark: SparkSession, source: Source, target: Folder | None =
 
     Also writes `meter_records`, `utility_costs` and the link between them, `utility_cost_records`.
 
+    Lines of earlier runs are final. A reading that turns up after its successor was billed is charged for units
+    that the successor's line already covers; where that happens often, use the stream, which prices both again.
+
     Rejects: `incomplete` (no branch, room or time of reading), `no_bill`.
     """
     decided = post(Database.open(spark, source), target, METER_READINGS)

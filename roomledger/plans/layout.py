@@ -6,8 +6,9 @@ from roomledger.desk.posting import JOURNAL
 from roomledger.plans.resume import Progress
 from roomledger.quality.profile import row_counts
 from roomledger.session import concurrently
-from roomledger.sources.database import Database, Folder, Source
+from roomledger.sources.database import Database, Folder, Source, StoredTable
 from roomledger.sources.release import Release
+from roomledger.sources.schemas import JOB_TABLES
 
 # What reports and jobs filter each table by. Each order ends in a unique key, so even a value that a third
 # of the rows share is cut into ranges.
@@ -41,9 +42,12 @@ def table_clustering(spark: SparkSession, source: Source, target: Folder | None
     def clustered(name: str) -> DataFrame:
         rows, order = db[name], SORT_ORDERS[name]
         if name == JOURNAL:
+            # Its files hold more columns than the table shows, and later runs need them.
             rows = spark.read.parquet(*release.tables[name].paths, mergeSchema=True)
         return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
     written = concurrently(spark, lambda name: progress.table(name, lambda: clustered(name)), names)
+    if JOURNAL in names:
+        release.tables[JOURNAL] = StoredTable(JOB_TABLES[JOURNAL], release.tables[JOURNAL].paths)
     release.publish()
     return row_counts(dict(zip(names, written)), "table_name")

@@ -1 +1 @@
-"""Read-only reports. Each takes a session, a source of tables and keyword parameters, and is lazy."""
+"""Read-only reports. Each takes a session, a source of tables and keyword parameters, and returns a DataFrame."""

@@ -116,6 +116,16 @@ def test_a_late_correction_does_not_undo_a_newer_one(spark, tmp_path, meanwhile)
     assert rows(guest_update_merge(spark, folder, folder), "email", "profession") == [("new", "cook")]
 
 
+def test_clustering_merges_the_journal_into_one_folder_that_reads_the_same(spark, tmp_path):
+    folder = write_database(tmp_path, {"bills": [BILL], "desk_requests": [*LINES, request(3, "guest")]})
+    for job in (bill_line_posting, guest_intake):
+        job(spark, folder, folder)
+    before = rows(Database.open(spark, folder)["request_journal"])
+    table_clustering(spark, folder, folder)
+    after = Database.open(spark, folder)
+    assert rows(after["request_journal"]) == before and len(after.stored["request_journal"].paths) == 1
+
+
 def test_chained_jobs_share_task_numbers_and_keep_an_added_field(spark, tmp_path):
     log = [
         request(1, "maintenance", object_numbers=[7]),
