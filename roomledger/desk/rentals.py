@@ -43,6 +43,7 @@ def _record_rent_bills(posting: Posting, requests: DataFrame) -> None:
 
 
 def _judge_rentals(posting: Posting, requests: DataFrame) -> DataFrame:
+    # Narrowed here, as `look_up` can no longer tell that the requests are few once they have met a large table.
     guests = narrowed(posting.records("guests"), stays(requests).select("guest_num"))
     rentals = look_up(requests, "_room", posting.records("rooms"), ROOM)
     rentals = look_up(rentals, "_guest", guests, ["guest_num"])

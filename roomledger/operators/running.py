@@ -74,6 +74,7 @@ def _fold_earlier(
     )
     # The totals pose the same problem again, and are split in turn if a key has too many blocks.
     openings = _fold_earlier(totals, keys, by_number("_position", order.descending), folds, hot_keys(totals, keys))
+    # What came before a block is folded in as an extra first row, which saves a join. Other keys are one block.
     blocks = stack(
         [
             rows.withColumns({"_block": F.when(is_hot, order.block), "_is_row": F.lit(True)}),

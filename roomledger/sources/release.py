@@ -73,7 +73,7 @@ class Release:
     def take_out(self, name: str, keys: DataFrame) -> DataFrame:
         """Drop from a table the files that hold any of the keys, and return their rows, to be appended changed.
 
-        The other files stay as they are. A small table is taken out whole, without looking.
+        The other files stay as they are; only their names are collected. A small table is taken out whole.
         """
         table = self.tables[name]
         rows, kept = table.read(self.spark), []
