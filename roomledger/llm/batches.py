@@ -108,7 +108,7 @@ def spellings(words: pa.Array) -> tuple[list[str], np.ndarray]:
     """The lower-case letters of each word, in as many pieces as a very long word needs, and the words' bounds."""
     letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}]+", "")
     step = LONGEST_SPELLING
-    pieces = [word[at : at + step] for word in letters.to_pylist() for at in range(0, len(word), step)]
+    pieces = [word[at : at + step] for word in letters.to_numpy(False) for at in range(0, len(word), step)]
     return pieces, bounds_of(-(-pc.utf8_length(letters).to_numpy() // step))
 
 

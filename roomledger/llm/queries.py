@@ -6,12 +6,17 @@ The folder holds `documents`, `labels`, `benchmark` and `pages` as `<table>.parq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.llm.contamination import mark_leaks
 from roomledger.llm.frames import stage
+from roomledger.llm.html_text import extract_text
+from roomledger.llm.language import fit_languages, identify_languages
 from roomledger.llm.packing import pack_documents
 from roomledger.llm.quality import apply_rules, learn_rules, text_statistics
 from roomledger.llm.secrets import find_secrets
+from roomledger.llm.simhash import near_duplicate_groups
 from roomledger.llm.substrings import remove_repeated_passages
 from roomledger.llm.tokenizing import Vocabulary
+from roomledger.llm.toxicity import fit_toxicity, score_toxicity
 
 BASE_SECRET_KINDS = ["assign", "access", "hex"]
 
@@ -20,8 +25,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def _fold(folds: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % folds
+def _in_fold(fold: int, folds: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,6 +61,45 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return apply_rules(statistics, rules).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its toxicity by a model learned from `labels.toxic`, of which a fifth is held out."""
+    docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), _in_fold(0, 5)
+    scored = score_toxicity(docs, fit_toxicity(docs, read_table(spark, folder, "labels").where(~held_out)))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "worst_word")
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its language by a model learned from `documents.lang`, of which a third is held out."""
+    docs, held_out = read_table(spark, folder, "documents"), _in_fold(1, 3)
+    identified = identify_languages(docs.select("doc_id", "text"), fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, whether it holds passages of the benchmark, how many, and of which items."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return mark_leaks(docs, read_table(spark, folder, "benchmark")).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_passages"),
+        F.array_join(F.array_distinct("leaks.item_id").cast("array<string>"), ",").alias("items"),
+        F.array_min("leaks.edits").alias("fewest_edits"),
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every page."""
+    pages = extract_text(read_table(spark, folder, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its fingerprint in hexadecimal and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, folder, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     pieces = pack_documents(read_table(spark, folder, "documents"), Vocabulary.load())
