@@ -2,21 +2,33 @@
 
 import json
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
 from tokenizers import Tokenizer
 
 from roomledger.llm.batches import ArrayFunction, WordMemo, bounds_of, split_words
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
+REMEMBERED_PIECES = 2**17
 
-# A pre-tokenizer that keeps only these matches drops all white space, so no token depends on another word.
+# A vocabulary with these steps drops all white space, so no token depends on another word.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-WORD_SPLITTER = {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True}
+WORD_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+Encode = Callable[[str], list[int]]
 
 
 @dataclass(frozen=True)
@@ -34,8 +46,10 @@ class Vocabulary:
         With `plain_specials`, the name of a special token in a text is encoded as ordinary text.
         """
         definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_text("utf-8")
-        steps = (json.loads(definition)["pre_tokenizer"] or {}).get("pretokenizers", [])
-        return cls(definition, steps[:1] == [WORD_SPLITTER], plain_specials)
+        parsed = json.loads(definition)
+        before, after = parsed["normalizer"] or {}, parsed["pre_tokenizer"] or {}
+        steps = before.get("normalizers", []) + after.get("pretokenizers", [])
+        return cls(definition, steps == WORD_STEPS, plain_specials)
 
     def encoder(self) -> ArrayFunction:
         """A function from texts to their lists of ids, with no special tokens added. Make one per task."""
@@ -44,20 +58,51 @@ class Vocabulary:
         tokenizer.no_truncation()
         tokenizer.no_padding()
 
-        def encode_texts(texts: pa.Array) -> pa.Array:
-            ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts.to_pylist()]
-            flat = np.fromiter(chain.from_iterable(ids), np.uint32)
-            return pa.LargeListArray.from_arrays(bounds_of([len(each) for each in ids]), flat)
+        def encode(text: str) -> list[int]:
+            return tokenizer.encode(text, add_special_tokens=False).ids
 
-        def encode_words(words: pa.Array) -> pa.Array:
-            encoded = tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-            sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(words))
-            return pa.LargeListArray.from_arrays(bounds_of(sizes), np.array(encoded.ids, np.uint32))
+        if not self.by_word:
+            return _for_arrays(encode)
+        memo = WordMemo(_for_arrays(_with_shortcut(tokenizer, encode)))
 
         def encode_by_word(texts: pa.Array) -> pa.Array:
             words, bounds = split_words(texts)
             ids = memo(words)
             return pa.LargeListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
-        memo = WordMemo(encode_words)
-        return encode_by_word if self.by_word else encode_texts
+        return encode_by_word
+
+
+def _for_arrays(encode: Encode) -> ArrayFunction:
+    def encode_all(texts: pa.Array) -> pa.Array:
+        ids = [encode(text or "") for text in texts.to_numpy(zero_copy_only=False)]
+        flat = np.fromiter(chain.from_iterable(ids), np.uint32)
+        return pa.LargeListArray.from_arrays(bounds_of([len(each) for each in ids]), flat)
+
+    return encode_all
+
+
+def _with_shortcut(tokenizer: Tokenizer, encode: Encode) -> Encode:
+    """Hand words of Latin characters straight to the model, which is four times as fast as `encode`.
+
+    These characters are normalised one by one, so the tokenizer is asked only once how it spells each. Apostrophes
+    and whatever may begin a special token depend on their neighbours, and take the long way.
+    """
+    spelling, pattern = {}, regex.compile(WORD_PATTERN)
+    special = {token.content[0] for token in tokenizer.get_added_tokens_decoder().values()}
+    for character in set(map(chr, range(0x21, 0x180))) - special - {"'"}:
+        pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(character))
+        if len(pieces) == 1:
+            spelling[character] = pieces[0][0]
+    plain, table, tokenize = frozenset(spelling), str.maketrans(spelling), tokenizer.model.tokenize
+
+    @lru_cache(REMEMBERED_PIECES)
+    def encode_piece(piece: str) -> tuple[int, ...]:
+        return tuple([token.id for token in tokenize(piece)])
+
+    def encode_word(word: str) -> list[int]:
+        if not plain.issuperset(word):
+            return encode(word)
+        return [token for piece in pattern.findall(word) for token in encode_piece(piece.translate(table))]
+
+    return encode_word

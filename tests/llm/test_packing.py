@@ -14,7 +14,7 @@ from roomledger.llm.packing import assemble_sequences, fill_gaps, pack_documents
 from roomledger.llm.tokenizing import Vocabulary
 from tests.llm.corpus import documents, plan_of, prose
 
-TRICKY = ["It's <|endoftext|>x", "a ́é ΟΔΟΣ İ J̌", "a b\x1cc d\x0be", "12 3.5%!? 日本語 😀", " ", ""]
+TRICKY = ["It'S <|endoftext|>x", "a \u0301e\u0301 ΟΔΟΣ İ J\u030c", "a\xa0b\x1cc\u2003d\x0be", "3.5%! 日本語 😀", " ", ""]
 
 
 @pytest.fixture(scope="module")
@@ -29,8 +29,10 @@ def fill(sequence):
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_encoding_equals_that_of_whole_texts(name):
     path = Path(os.environ["TOKENIZER_DIR"], name)
-    texts = [*TRICKY, " ".join(TRICKY), prose(random.Random(0), 9000, "south")]
-    expected = [Tokenizer.from_file(str(path)).encode(text, add_special_tokens=False).ids for text in texts]
+    state, tokenizer = random.Random(0), Tokenizer.from_file(str(path))
+    noise = "".join(state.choices([*map(chr, range(0x190)), *" " * 90, *"'sS\u0301" * 4], k=40_000))
+    texts = [*TRICKY, " ".join(TRICKY), noise, prose(state, 9000, "south")]
+    expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
     encode = Vocabulary.load(path).encoder()
     assert encode(pa.array(texts)).to_pylist() == expected
     assert encode(pa.array(texts)[3:]).to_pylist() == expected[3:]
