@@ -14,6 +14,7 @@ MEMO_BYTES = 32 * 2**20
 LONGEST_SPELLING = 48
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
+Shape = tuple[int, ...]
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -116,7 +117,7 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def hash_letters(pieces: list[str], shapes: list[tuple[int, ...]], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def hash_letters(pieces: list[str], shapes: list[Shape], bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each shape, the piece and the hash of every choice of characters at those distances in "<piece>".
 
     The shape (0, 1, 2) gives trigrams, and (0, 1, 3) trigrams that skip one character.
@@ -129,7 +130,7 @@ def hash_letters(pieces: list[str], shapes: list[tuple[int, ...]], bits: int) ->
         yield owners[:count][inside], hash_shape(characters, shape, bits)[inside]
 
 
-def hash_shape(characters: np.ndarray, shape: tuple[int, ...], bits: int) -> np.ndarray:
+def hash_shape(characters: np.ndarray, shape: Shape, bits: int) -> np.ndarray:
     """At every position where the shape fits, a hash of the characters at its distances."""
     hashes = np.full(max(len(characters) - shape[-1], 0), len(shape), np.uint32)
     for distance in shape:

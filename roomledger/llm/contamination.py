@@ -89,7 +89,7 @@ def _blocks(benchmark: DataFrame, matching: Matching, block_chars: int) -> Itera
 
 
 def _folding_table() -> np.ndarray:
-    """For each code point its lower case, or a blank if it is no letter, mark or digit. Rare planes stay as they are."""
+    """For each code point its lower case, or a blank if it is no letter, mark or digit. Rare planes are unchanged."""
     table = np.arange(0x110000, dtype=np.uint32)
     common = map(chr, range(0x10000))
     table[:0x10000] = [ord(each.lower()[0] if unicodedata.category(each)[0] in "LMN" else " ") for each in common]

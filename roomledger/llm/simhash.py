@@ -32,7 +32,7 @@ def covering_masks(radius: int) -> list[int]:
     count = 2 ** (radius + 1) - 1
     # Multiplying by a number coprime to the count spreads the bits evenly over the vectors.
     vectors = [bit * 37 % count + 1 for bit in range(64)]
-    masks = [sum((vector & v).bit_count() % 2 << bit for bit, vector in enumerate(vectors)) for v in range(1, count + 1)]
+    masks = [sum((vectors[bit] & v).bit_count() % 2 << bit for bit in range(64)) for v in range(1, count + 1)]
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
@@ -66,7 +66,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row of each of the `near_duplicate_groups`, with its columns unchanged.
 
-    It has the smallest id, null counting last, and then the smallest hash of its text. Of rows equal in both, one stays.
+    It has the smallest id, null counting last, then the smallest hash of its text. Of rows equal in both, one stays.
     """
     _, firsts = _group(docs, shingle_words, radius, tile_size)
     row = spare_name()

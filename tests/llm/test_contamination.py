@@ -56,7 +56,8 @@ def test_partial_edited_and_reformatted_copies_go_and_the_rest_stays(spark):
     state = random.Random(1)
     item, long = prose(state, 60), prose(state, 200_000)
     items = benchmark(spark, [(7, item), (7, item), (8, None), (9, "kari"), (10, "-" * 50), (None, "z" * 30)])
-    leaking = [f"{long} {item}", item[100:260], edited(state, item, 15, "xyz"), item.upper().replace(" ", ",\n "), "z" * 999]
+    leaking = [f"{long} {item}", item[100:260], edited(state, item, 15, "xyz")]
+    leaking += [item.upper().replace(" ", ",\n "), "z" * 999]
     clean = [None, "", long, item[:70], item[70:140], "kari", "-" * 50]
     docs = documents(spark, [(state.choice([1, None]), text) for text in leaking + clean + clean])
     kept = drop_contaminated(docs, items)

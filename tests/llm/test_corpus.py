@@ -47,14 +47,16 @@ def test_held_out_toxicity(spark, sample):
 def test_held_out_languages(spark, sample):
     languages, found = column_by_id(sample, "documents", "lang"), queries.language_predictions(spark, sample).collect()
     assert all(row.held_out == (crc32(b"%d" % row.doc_id) % 3 == 1) for row in found)
-    assert np.mean([row.lang_pred == languages[row.doc_id] and not row.rejected for row in found if row.held_out]) > 0.98
+    right = [row.lang_pred == languages[row.doc_id] and not row.rejected for row in found if row.held_out]
+    assert np.mean(right) > 0.98
 
 
 def test_the_leaks_are_the_documents_that_quote_an_item(spark, sample):
     items = pq.read_table(f"{sample}/benchmark.parquet")["text"].to_pylist()
     texts = column_by_id(sample, "documents", "text")
     quoting = {doc_id for doc_id, text in texts.items() if any(item in text for item in items)}
-    assert {row.doc_id for row in queries.benchmark_leaks(spark, sample).collect() if row.contaminated} == quoting != set()
+    found = queries.benchmark_leaks(spark, sample).collect()
+    assert {row.doc_id for row in found if row.contaminated} == quoting != set()
 
 
 def test_page_texts_hold_no_markup_or_script(spark, sample):

@@ -96,5 +96,6 @@ def test_a_task_packs_in_runs_whatever_order_its_rows_come_in(spark, vocabulary)
 
 def test_repeated_rows_null_ids_and_no_rows(spark, vocabulary):
     pieces = pack_documents(documents(spark, [(1, "a b"), (1, "a b"), (None, "a"), (None, None)]), vocabulary)
-    assert Counter((piece.doc_id, piece.length) for piece in pieces.collect()) == {(1, 3): 2, (None, 2): 1, (None, 1): 1}
+    lengths = Counter((piece.doc_id, piece.length) for piece in pieces.collect())
+    assert lengths == {(1, 3): 2, (None, 2): 1, (None, 1): 1}
     assert pack_documents(documents(spark, []), vocabulary).collect() == []

@@ -61,7 +61,8 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
 
 def test_groups_follow_the_definition_and_one_row_of_each_stays(spark):
     state = random.Random(1)
-    texts = [None, "", " \n", "One", "oNE", "É", "é", "a b c", "a\tb c d", "a b c d e", "a " * 50, prose(state, 150_000)]
+    texts = [None, "", " \n", "One", "oNE", "É", "é", "a b c", "a\tb c d", "a b c d e", "a " * 50]
+    texts.append(prose(state, 150_000))
     for _ in range(6):
         words = prose(state, 300).split()
         for _ in range(12):

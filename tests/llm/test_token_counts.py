@@ -7,7 +7,9 @@ import pytest
 from roomledger.llm.token_counts import count_document_tokens
 
 
-@pytest.mark.parametrize(("id_type", "separator", "block_tokens"), [("<u2", 0x0100, 7), (">u4", 70_000, 1), ("u1", 0, 999)])
+@pytest.mark.parametrize(
+    ("id_type", "separator", "block_tokens"), [("<u2", 0x0100, 7), (">u4", 70_000, 1), ("u1", 0, 999)]
+)
 def test_documents_are_found_wherever_the_blocks_are_cut(spark, tmp_path, id_type, separator, block_tokens):
     state, expected = random.Random(0), []
     files = {
