@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.operators.frames import stack
+from roomledger.operators.frames import optional_key, stack
 from roomledger.operators.sizing import narrowed
 
 # A record's `since` is the number of the request that made it. These two lie outside every log.
@@ -34,7 +34,7 @@ def look_up(
     keys = on if isinstance(on, Mapping) else {key: key for key in on}
     named = requests.select([F.col(column).alias(field) for field, column in keys.items()])
     packed = narrowed(records, named).select(F.struct("since", *keys, *fields).alias(name))
-    same_key = [F.col(f"{name}.{field}") == F.col(column) for field, column in keys.items()]
+    same_key = [optional_key(requests, column, F.col(name)[field], "request_number") for field, column in keys.items()]
     return requests.join(packed, [*same_key, F.col(f"{name}.since") < F.col("request_number")], "left")
 
 

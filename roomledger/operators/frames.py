@@ -33,6 +33,15 @@ def lookup_table(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return grouped.select("_key.*", *grouped.columns[1:])
 
 
+def optional_key(rows: DataFrame, column: str, other: Column, unique: str) -> Column:
+    """The join condition `column == other`, for an outer join in which many of the rows may have no value.
+
+    Those would all be shuffled to one task. Here they are spread by a unique column, and still match nothing.
+    """
+    spread = F.coalesce(column, F.hash(unique).cast(rows.schema[column].dataType))
+    return (spread == other) & F.col(column).isNotNull()
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], count: int) -> DataFrame:
     """The first `count` rows of each group, with their `ranking` from 1.
 

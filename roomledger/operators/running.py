@@ -1,49 +1,52 @@
 """Running aggregates and as-of lookups that never sort a hot key in one task.
 
 A window over `partitionBy(key).orderBy(...)` hands all rows of a key to one task, and all rows of the
-table if there is no key. Here the order of a hot key is cut into blocks. Each block is aggregated on the map
-side, a window over these totals gives what every block starts from, and the rows themselves are only sorted
-within their block. Blocks are a function of the row's values, so a retried task gives the same result.
+table if there is no key. Here the order of a hot key is cut into blocks at sampled rows, so even rows of one
+instant are parted. Each block is aggregated on the map side, a window over these totals gives what every block
+starts from, and the rows themselves are only sorted within their block. The cuts are constants of the plan, so a
+retried task gives the same result.
 """
 
+import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.functions.times import epoch_seconds
+from roomledger.functions.times import instant
 from roomledger.operators.frames import stack
 from roomledger.operators.sizing import hot_keys
 
 Fold = Callable[[Column | str], Column]
 Folds = Mapping[str, tuple[Fold, Column]]
 
-NUMBER_BLOCK_BITS = 16
-SECOND_BLOCK_BITS = 12
-
 
 @dataclass(frozen=True)
 class Order:
-    """A sort order, and a `block` expression that never decreases as `column` grows."""
+    """A sort order by `column`, whose value as a whole number is `number`, and then by whole or boolean `ties`."""
 
     column: str
-    block: Column
+    number: Column
     descending: bool = False
     ties: tuple[str, ...] = ()
 
-    def sort_key(self) -> Column:
-        return F.desc_nulls_first(self.column) if self.descending else F.asc_nulls_first(self.column)
+    def position(self) -> list[Column]:
+        """Numbers that ascend in this order, nulls first."""
+        return [F.bitwise_not(self.number) if self.descending else self.number, *map(_as_long, self.ties)]
+
+
+def _as_long(column: str) -> Column:
+    return F.col(column).cast("long")
 
 
 def by_number(column: str, descending: bool = False) -> Order:
-    """Order by a serial number, 65,536 numbers to a block."""
-    return Order(column, F.shiftright(column, NUMBER_BLOCK_BITS), descending)
+    return Order(column, _as_long(column), descending)
 
 
 def by_time(column: str, *ties: str, descending: bool = False) -> Order:
-    """Order by a timestamp, about an hour to a block."""
-    return Order(column, F.shiftright(epoch_seconds(F.col(column)), SECOND_BLOCK_BITS), descending, ties)
+    return Order(column, F.timestamp_diff("MICROSECOND", instant(date(1970, 1, 1)), column), descending, ties)
 
 
 def running(rows: DataFrame, keys: Sequence[str], order: Order, folds: Folds) -> DataFrame:
@@ -52,36 +55,36 @@ def running(rows: DataFrame, keys: Sequence[str], order: Order, folds: Folds) ->
     A fold is `F.sum`, `F.min` or `F.max`. The row's own value is left out, so a key's first row gets null.
     `rows` may be read more than once; write it out first if it is expensive.
     """
-    values = rows.withColumns({name: value for name, (_, value) in folds.items()})
-    is_hot = hot_keys(rows, keys) if keys else F.lit(True)
-    return _fold_earlier(values, keys, order, {name: fold for name, (fold, _) in folds.items()}, is_hot)
 
-
-def _fold_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Order, folds: Mapping[str, Fold], is_hot: Column | None
-) -> DataFrame:
-    def within(frame: DataFrame, group: Sequence[str], *first: str) -> DataFrame:
-        ordered = Window.partitionBy(*group).orderBy(*first, order.sort_key(), *order.ties)
-        earlier = ordered.rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns({name: fold(name).over(earlier) for name, fold in folds.items()})
-
-    if is_hot is None:
-        return within(rows, keys)
-    totals = (
-        rows.where(is_hot)
-        .groupBy(*keys, order.block.alias("_position"))
-        .agg(*(fold(name).alias(name) for name, fold in folds.items()))
-    )
-    # The totals pose the same problem again, and are split in turn if a key has too many blocks.
-    openings = _fold_earlier(totals, keys, by_number("_position", order.descending), folds, hot_keys(totals, keys))
-    # What came before a block is folded in as an extra first row, which saves a join. Other keys are one block.
-    blocks = stack(
-        [
-            rows.withColumns({"_block": F.when(is_hot, order.block), "_is_row": F.lit(True)}),
-            openings.withColumnRenamed("_position", "_block").withColumn("_is_row", F.lit(False)),
-        ]
-    )
-    return within(blocks, [*keys, "_block"], "_is_row").where("_is_row").drop("_is_row", "_block")
+    def within(frame: DataFrame, group: Sequence[str], *ordering: Column | str) -> DataFrame:
+        earlier = Window.partitionBy(*group).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+        return frame.withColumns({name: fold(name).over(earlier) for name, (fold, _) in folds.items()})
+
+    values, block = {name: value for name, (_, value) in folds.items()}, block_of(rows, keys, order)
+    if block is None:
+        return within(rows.withColumns(values), keys, *order.position())
+    rows = rows.withColumns(values | {"_block": block, "_is_row": F.lit(True)})
+    totals = rows.dropna(subset="_block").groupBy(*keys, "_block")
+    totals = totals.agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+    # What came before a block is folded in as an extra first row, which saves a join.
+    blocks = stack([rows, within(totals, keys, "_block").withColumn("_is_row", F.lit(False))])
+    return within(blocks, [*keys, "_block"], "_is_row", *order.position()).where("_is_row").drop("_is_row", "_block")
+
+
+def block_of(rows: DataFrame, keys: Sequence[str], order: Order) -> Column | None:
+    """A number that never falls along a hot key's order, and is null for other keys. None if no key is hot."""
+    hot = hot_keys(rows, keys)
+    if hot is None:
+        return None
+    place = F.array(hot.key, *order.position(), F.xxhash64(*rows.columns))
+    sampled = rows.where(hot.holds).sample(hot.cut_chance, seed=1).select(place).collect()
+    cuts = F.sort_array(F.from_json(F.lit(json.dumps([cut for (cut,) in sampled])), "array<array<bigint>>"))
+
+    def bisect(passed: Column, step: Column) -> Column:
+        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+
+    steps = F.lit([2**power for power in range(len(sampled).bit_length(), -1, -1)])
+    return F.when(hot.holds, F.aggregate(steps, F.lit(0), bisect))
 
 
 def as_of(

@@ -1,6 +1,7 @@
 """Checks that choose between a simple plan and one for large or skewed input. Both give the same rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS = 50_000
 SAMPLE_FRACTION = 0.001
 LISTED_HOT_KEYS = 1_000
+MOST_CUTS = 20_000
 
 # Planning and starting a scan costs about as much as reading this much.
 BYTES_PER_SCAN = 2**20
@@ -33,16 +35,27 @@ def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
     return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the rows whose key is too frequent to leave to one task; None if there are none.
+class HotKeys(NamedTuple):
+    """A hash of the `key`, whether a row `holds` a hot one, and the share of those rows at which to cut them up."""
+
+    key: Column
+    holds: Column
+    cut_chance: float
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys that are too frequent to leave to one task; None if there are none.
 
     Keys are counted in a sample. If very many are hot, all rows are treated as hot.
     """
     if is_small(rows):
         return None
-    key = F.xxhash64(*keys) if keys else F.lit(0)
+    key = F.xxhash64(F.lit(0), *keys)
     sampled = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
-    hot = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION).take(LISTED_HOT_KEYS + 1)
-    if len(hot) > LISTED_HOT_KEYS:
-        return F.lit(True)
-    return key.isin([row.key for row in hot]) if hot else None
+    hot = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)
+    counts = dict(hot.take(LISTED_HOT_KEYS + 1))
+    if not counts:
+        return None
+    listed = len(counts) <= LISTED_HOT_KEYS
+    hot_rows = sum(counts.values()) / SAMPLE_FRACTION if listed else rows.count()
+    return HotKeys(key, key.isin(list(counts)) if listed else F.lit(True), min(2 / HOT_KEY_ROWS, MOST_CUTS / hot_rows))

@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomledger.operators import sampling, sizing
-from roomledger.operators.frames import list_pieces, rank_by_count, whole_list
+from roomledger.operators.frames import list_pieces, optional_key, rank_by_count, whole_list
 from roomledger.operators.history import share_eras
 from roomledger.operators.intervals import earliest_covering, highest_covering, overlapping_pairs
-from roomledger.operators.running import as_of, by_number, running
+from roomledger.operators.running import as_of, block_of, by_number, by_time, running
 from tests.support import rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -69,12 +69,30 @@ def test_running_numbers_rows_that_are_spread_over_all_64_bits(spark, dice):
     assert rows(counted) == [(number, place or None) for place, number in enumerate(numbers)]
 
 
+@pytest.mark.parametrize("ties", [["id"], []])
+def test_rows_of_one_key_and_instant_are_spread_over_tasks(spark, ties):
+    data = spark.range(300).withColumns({"key": F.lit(0), "time": F.lit("2019-01-01").cast("timestamp_ntz")})
+    order = by_time("time", *ties)
+    blocks = Counter(rows(data.select(block_of(data, ["key"], order))))
+    assert len(blocks) > 20 and max(blocks.values()) < 50
+    counted = rows(running(data, ["key"], order, {"before": (F.sum, F.lit(1))}), *ties, "before")
+    assert [row[-1] for row in counted] == [None, *range(1, 300)]
+
+
+def test_null_keys_of_an_outer_join_are_spread_and_match_nothing(spark):
+    left = spark.range(400).withColumn("key", F.when(F.col("id") == 0, F.hash("id")))
+    right = spark.range(400).select(F.hash("id").alias("other"))
+    joined = left.join(right, optional_key(left, "key", right.other, "id"), "left")
+    assert rows(joined.where("other is not null"), "id") == [(0,)] and joined.count() == 400
+    assert "hashpartitioning(coalesce(key" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_frequent_keys_are_hot(spark, monkeypatch):
     data = spark.range(100).select(F.when(F.col("id") >= 40, F.col("id") % 20).alias("key"))
-    assert rows(data.where(sizing.hot_keys(data, ["key"])).distinct()) == [(None,)]
+    assert rows(data.where(sizing.hot_keys(data, ["key"]).holds).distinct()) == [(None,)]
     assert sizing.hot_keys(data.dropna(), ["key"]) is None
     monkeypatch.setattr(sizing, "LISTED_HOT_KEYS", 0)
-    assert data.where(sizing.hot_keys(data, ["key"])).count() == 100
+    assert data.where(sizing.hot_keys(data, ["key"]).holds).count() == 100
 
 
 def test_as_of_includes_marks_at_the_same_position(spark, dice):
