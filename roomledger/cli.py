@@ -82,7 +82,7 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
         return
     result = function(spark, **given)
     if folder := getattr(arguments, "save", None):
-        release = Release(spark, folder, Database.open(spark, folder))
+        release = Release(spark, folder, Database.open(spark, folder), name)
         result = release.replace(name, result)
         release.publish()
     if result is not None:

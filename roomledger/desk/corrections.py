@@ -4,7 +4,7 @@ Per record and field, the non-null value with the highest request number wins, s
 arrival nor merging the same requests again changes the result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import ClassVar
@@ -14,11 +14,16 @@ from pyspark.sql import functions as F
 
 from roomledger.desk.checks import accepted, judge, look_up, missing
 from roomledger.desk.inventory import RETURNING_SUPPLY
-from roomledger.desk.posting import JOURNAL, Posting, Rule, journal, open_posting, post
+from roomledger.desk.posting import Posting, Rule, journal, post_and_open
 from roomledger.operators.frames import stack
 from roomledger.operators.merge import latest, update_children, update_rows
 from roomledger.sources.database import Database, Folder, Source
-from roomledger.sources.schemas import CHILD_LISTS, KEYS
+from roomledger.sources.schemas import CHILD_LISTS, JOB_TABLES, JOURNAL, KEYS
+
+
+def _merged(db: Database, kinds: Sequence[str], columns: str) -> DataFrame:
+    """The accepted requests of all runs so far."""
+    return accepted(journal(db, f"{JOB_TABLES[JOURNAL]}, {columns}")).where(F.col("kind").isin(*kinds))
 
 
 @dataclass(frozen=True)
@@ -65,6 +70,11 @@ class Correction:
         types = dict(records.dtypes)
         return {field: F.col(column).cast(types[field]) for field, column in self.fields.items()}
 
+    def _merges_so_far(self, db: Database) -> int:
+        if JOURNAL not in db:
+            return 0
+        return _merged(db, [self.kind], "merge_number int").agg(F.zeroifnull(F.max("merge_number"))).first()[0]
+
     def _check(self, posting: Posting, requests: DataFrame) -> DataFrame:
         records = self.candidates(posting)
         changes = [
@@ -81,6 +91,7 @@ class Correction:
             *(f"_record.{column}" for column in self.address),
             record_key.alias("record_key"),
             F.array(*changes).alias("changes"),
+            F.lit(self._merges_so_far(posting.db) + 1).alias("merge_number"),
         )
         return judge(found, unknown_record=missing("_record"))
 
@@ -170,11 +181,11 @@ def guest_update_merge(spark: SparkSession, source: Source, target: Folder | Non
 
     Returns every guest as merged, with the number of requests for them. Rejects: `unknown_record`.
     """
-    with open_posting(Database.open(spark, source), target) as posting:
-        decided = posting.apply(GUEST_DETAILS)
+    _, published = post_and_open(Database.open(spark, source), target, GUEST_DETAILS)
+    requests = _merged(published, GUEST_DETAILS.kinds, "guest_num bigint")
     return (
-        posting.published["guests"]
-        .join(accepted(decided).groupBy("guest_num").count(), "guest_num", "left")
+        published["guests"]
+        .join(requests.groupBy("guest_num").count(), "guest_num", "left")
         .select("guest_num", "profession", "email", F.zeroifnull("count").alias("request_count"))
     )
 
@@ -182,12 +193,17 @@ def guest_update_merge(spark: SparkSession, source: Source, target: Folder | Non
 def record_update_merge(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Merge corrections into wages, reservations, tasks, feedback, rooms, supplies and employees.
 
-    Returns each field that was set, with its old and new value as text. Rejects: `unknown_record`.
+    Returns each field that this or an earlier run set, with its value before the first and its value now, as text.
+
+    Rejects: `unknown_record`.
     """
+    rules = TRANSFERS, *RECORD_DETAILS
+    _, published = post_and_open(Database.open(spark, source), target, *rules)
+    changes = "changes array<struct<field: string, old_value: string, new_value: string>>"
     return (
-        accepted(post(Database.open(spark, source), target, TRANSFERS, *RECORD_DETAILS))
-        .select("kind", "record_key", "request_number", F.inline("changes"))
+        _merged(published, [rule.kinds[0] for rule in rules], f"merge_number int, record_key string, {changes}")
+        .select("kind", "record_key", "request_number", "merge_number", F.inline("changes"))
         .where(~missing("new_value"))
-        .groupBy("kind", "record_key", "field", "old_value")
-        .agg(latest("new_value", "request_number"))
+        .groupBy("kind", "record_key", "field")
+        .agg(F.min_by("old_value", "merge_number").alias("old_value"), latest("new_value", "request_number"))
     )

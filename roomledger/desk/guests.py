@@ -101,16 +101,18 @@ def _check_reservations(posting: Posting, requests: DataFrame) -> DataFrame:
 
 
 def _record_reservations(posting: Posting, requests: DataFrame) -> None:
+    price = F.col("amount").try_cast("int")
     posting.add(
         "reservations",
         requests.select("*", "person.*"),
         contact="phone",
         rental_type="type_code",
-        proposed_price=F.col("amount").try_cast("int"),
+        proposed_price=price,
         proposed_deposit="quantity",
         manager_num="employee_num",
         room_numbers=F.array("room_number"),
     )
+    posting.warn(requests.where(~price.eqNullSafe(F.col("amount"))), "price_altered")
 
 
 BOOKING_TERMS = ["event_time", "end_time", "type_code", "amount", "quantity"]
@@ -126,6 +128,8 @@ RESERVATIONS = Rule(
 def reservation_intake(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Reserve rooms for known guests or, without a guest number, for newcomers. The room may be taken.
 
+    A stored price is an int. One that loses its fraction, or is too large and so null, gets a `posting_warnings` row.
+
     Rejects: `unknown_room`, `unknown_guest`.
     """
     decided = post(Database.open(spark, source), target, RESERVATIONS)

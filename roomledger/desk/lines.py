@@ -32,6 +32,7 @@ def line_as_requested() -> Column:
 def record_lines(posting: Posting, requests: DataFrame) -> None:
     charged = requests.where(~missing("line_number"))
     posting.add("bill_lines", charged.select("request_number", "bill_number", "line_number", "line.*"))
+    posting.add("bill_line_employees", charged)
 
 
 def _check_lines(posting: Posting, requests: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from roomledger.operators.frames import lookup_table, stack
 from roomledger.operators.history import share_eras
 from roomledger.operators.intervals import earliest_covering, highest_covering
 from roomledger.operators.running import Fold, as_of, by_number, running
-from roomledger.operators.sizing import narrowed
+from roomledger.operators.sizing import is_small, narrowed
 from roomledger.sources.views import highest_line, stays
 
 # Adds `match` to probes, from the records that have the same keys.
@@ -40,10 +40,15 @@ def _among_earlier(posting: Posting, search: Search, pick: Fold) -> Search:
     return restricted
 
 
-def with_open_bill(posting: Posting, requests: DataFrame, time: Column) -> DataFrame:
-    """Add `bill_number` and `last_line` of the bill of `rental_number` whose period holds the time.
+def charged_at(requests: DataFrame, time: str) -> DataFrame:
+    """Name the time that `with_open_bill` goes by. The request's own time stands in for null."""
+    return requests.withColumn("_charged_at", F.coalesce(time, "requested_at"))
 
-    Of several, the earliest period wins, then the lowest bill. The request's own time stands in for null.
+
+def with_open_bill(posting: Posting, requests: DataFrame) -> DataFrame:
+    """Add `bill_number` and `last_line` of the bill of `rental_number` whose period holds the time of the charge.
+
+    Of several, the earliest period wins, then the lowest bill.
     """
     periods = posting.records("bills").select(
         "rental_number",
@@ -55,9 +60,11 @@ def with_open_bill(posting: Posting, requests: DataFrame, time: Column) -> DataF
     search = partial(earliest_covering, value="bill")
     if posting.has_added("bills"):
         search = _among_earlier(posting, search, F.min)
-    probes = posting.scratch.keep(requests).withColumn("point", F.coalesce(time, "requested_at"))
-    found = search(probes, narrowed(periods, probes.select("rental_number")), ["rental_number"])
-    return found.select(*requests.columns, "match.bill.*")
+    probes = posting.scratch.keep(requests).withColumn("point", F.col("_charged_at"))
+    if not is_small(periods):
+        charged = lookup_table(probes, ["rental_number"], F.count("*").alias("charges"))
+        periods = posting.scratch.write(periods.join(charged, "rental_number", "left_semi"))
+    return search(probes, periods, ["rental_number"]).select(*requests.columns, "match.bill.*")
 
 
 def with_current_rental(posting: Posting, requests: DataFrame, time: Column) -> DataFrame:

@@ -33,7 +33,7 @@ def draw_numbers(db: Database, checked: DataFrame, kinds: Mapping[str, Sequence[
     """Fill each number's column for the accepted requests of the kinds that draw it.
 
     A number is one of `SERIALS`, or "line_number": the next line of the request's `bill_number` after its
-    `last_line`. Kinds that draw the same number share one sequence.
+    `last_line`. Kinds that draw the same number share one sequence. A request that has its serial already keeps it.
     """
     draws = {number: missing("reject") & F.col("kind").isin(*drawing) for number, drawing in kinds.items()}
     draws_line = draws.pop("line_number", None)
@@ -41,12 +41,20 @@ def draw_numbers(db: Database, checked: DataFrame, kinds: Mapping[str, Sequence[
     return numbered if draws_line is None else _draw_lines(numbered, draws_line & ~missing("bill_number"))
 
 
+def _largest(db: Database, serial: str) -> Column:
+    """The largest stored number. The last one given out is a floor, under which Parquet skips every row."""
+    numbered = SERIALS[serial](db)
+    if serial in db.serials:
+        numbered = numbered.where(F.col(serial) >= db.serials[serial])
+    return numbered.select(F.zeroifnull(F.max(serial))).scalar()
+
+
 def _draw_serials(db: Database, checked: DataFrame, draws: Mapping[str, Column]) -> DataFrame:
+    draws = {serial: drawn & missing(serial) if serial in checked.columns else drawn for serial, drawn in draws.items()}
     counts = {f"_earlier_{serial}": (F.sum, drawn.cast("int")) for serial, drawn in draws.items()}
     numbers = {}
     for serial, drawn in draws.items():
-        largest = SERIALS[serial](db).select(F.zeroifnull(F.max(serial))).scalar()
-        number = F.when(drawn, largest + F.zeroifnull(f"_earlier_{serial}") + 1)
+        number = F.when(drawn, _largest(db, serial) + F.zeroifnull(f"_earlier_{serial}") + 1)
         numbers[serial] = number.otherwise(F.col(serial)) if serial in checked.columns else number
     return running(checked, [], by_number("request_number"), counts).withColumns(numbers).drop(*counts)
 

@@ -9,17 +9,18 @@
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomledger.desk.checks import BEFORE_LOG, accepted, missing
-from roomledger.desk.numbering import draw_numbers
+from roomledger.desk.numbering import SERIALS, draw_numbers
 from roomledger.operators.frames import stack
 from roomledger.operators.merge import append_children
 from roomledger.operators.sizing import narrowed
@@ -27,11 +28,11 @@ from roomledger.session import concurrently
 from roomledger.sources.database import Database, Folder, StoredTable
 from roomledger.sources.files import Scratch
 from roomledger.sources.release import Release
-from roomledger.sources.schemas import CHILD_LISTS, JOB_TABLES, KEYS
+from roomledger.sources.schemas import CHILD_LISTS, JOB_TABLES, JOURNAL, KEYS, UPSERTED
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
+Step = Callable[["Posting", DataFrame], DataFrame]
 
-JOURNAL = "request_journal"
 HEADER = ("request_number", "requested_at", "kind")
 
 
@@ -42,13 +43,18 @@ class Rule:
     `check` gets the requests with their `arguments`, leaves those as they are, and adds `reject` and
     whatever it looked up. Each accepted request is then given the numbers in `draws` (see `numbering`), and
     `record` turns the accepted requests into changes.
+
+    A costly lookup that several rules need is named as their `search`. It runs once, on what all their checks
+    return, and each rule's `settle` then gives the verdict.
     """
 
     kinds: Sequence[str]
     arguments: Sequence[str]
-    check: Callable[["Posting", DataFrame], DataFrame]
+    check: Step
     record: Callable[["Posting", DataFrame], None]
     draws: Sequence[str] = ()
+    search: Step | None = None
+    settle: Step | None = None
 
     def applies(self) -> Column:
         return F.col("kind").isin(*self.kinds)
@@ -57,9 +63,8 @@ class Rule:
 class Posting:
     """The changes that one run makes to a database, gathered until they are published."""
 
-    def __init__(self, db: Database, release: Release, scratch: Scratch, log: DataFrame):
+    def __init__(self, db: Database, release: Release, scratch: Scratch):
         self.db = db
-        self.log = log
         self.release = release
         self.scratch = scratch
         self.published: Database | None = None
@@ -72,11 +77,21 @@ class Posting:
 
         Rules that draw the same number must be applied in one call, and then share one numbering.
         """
-        written = self.release.write(JOURNAL, self.preview(*rules))
-        decided = written.read(self.db.spark)
-        if JOURNAL in self.db and decided.isEmpty():
+        return self.record(self.decide(*rules), *rules)
+
+    def decide(self, *rules: Rule) -> StoredTable:
+        """The first half of `apply`, which does all the checking: write the decisions for the journal."""
+        return self.release.write(JOURNAL, self.preview(*rules))
+
+    def record(self, decisions: StoredTable, *rules: Rule) -> DataFrame:
+        """The second half of `apply`."""
+        decided, drawn_by = decisions.read(self.db.spark), _kinds_by(lambda rule: SERIALS.keys() & rule.draws, rules)
+        last = (F.max(F.when(F.col("kind").isin(kinds), F.col(number))) for number, kinds in drawn_by.items())
+        count, *last = decided.agg(F.count("*"), *last).first()
+        if not count and JOURNAL in self.db:
             return decided
-        self.release.attach(JOURNAL, StoredTable(JOB_TABLES[JOURNAL], written.paths))
+        self.release.serials.update({number: value for number, value in zip(drawn_by, last) if value is not None})
+        self.release.attach(JOURNAL, StoredTable(JOB_TABLES[JOURNAL], decisions.paths))
         self.add("rejected_requests", _as_submitted(decided.where(~missing("reject")), rules))
         for rule in rules:
             own = accepted(decided).where(rule.applies())
@@ -86,17 +101,10 @@ class Posting:
 
     def preview(self, *rules: Rule) -> DataFrame:
         """The rules' pending requests, checked and numbered, without recording anything."""
-        checked = stack(concurrently(self.db.spark, self.check, rules))
+        checked = stack(self._check(rules))
         drawn_by = _kinds_by(lambda rule: rule.draws, rules)
         return draw_numbers(self.db, self.scratch.write(checked), drawn_by) if drawn_by else checked
 
-    def check(self, rule: Rule) -> DataFrame:
-        requests = self.log.where(rule.applies()).select(*HEADER, *rule.arguments).distinct()
-        if JOURNAL in self.db:
-            handled = narrowed(self.db[JOURNAL].where(rule.applies()), requests.select("request_number"))
-            requests = self.scratch.keep(requests.join(handled, "request_number", "left_anti"))
-        return rule.check(self, requests)
-
     def accepted(self, kind: str) -> DataFrame | None:
         """The requests that this run accepted under a kind's rule; None if it wasn't applied."""
         return self._accepted.get(kind)
@@ -118,10 +126,14 @@ class Posting:
         rows = rows.to(StructType(list(self._stored(name).schema)).add("since", "long"))
         self._added[name].append(rows)
 
+    def warn(self, requests: DataFrame, warning: str) -> None:
+        """Note in `posting_warnings` that these requests were accepted, but not stored quite as they were made."""
+        self.add("posting_warnings", requests, warning=F.lit(warning))
+
     def edit(self, table: str, changes: DataFrame, merge: Merge) -> None:
         """Pass rows through `merge(rows, changes)`, after all rows and children have been added to the table.
 
-        `changes` has the table's key. Only the files that hold one of its keys are rewritten.
+        `changes` has the table's key. Only the folders that hold one of its keys are rewritten.
         """
         self._edits[table].append((changes, merge))
 
@@ -138,21 +150,52 @@ class Posting:
         key, *fields, since = children.columns
         return children, partial(append_children, key=key, column=name, element=F.struct(*fields), order=since)
 
+    def _check(self, rules: Sequence[Rule]) -> Iterable[DataFrame]:
+        pending = self.scratch.keep(pending_requests(self.db, *rules))
+
+        def check(rule: Rule) -> DataFrame:
+            return rule.check(self, pending.where(rule.applies()).select(*HEADER, *rule.arguments))
+
+        checked = dict(zip(rules, concurrently(self.db.spark, check, rules)))
+        for search in {rule.search for rule in rules} - {None}:
+            sharing = [rule for rule in rules if rule.search is search]
+            asking = stack(checked[rule] for rule in sharing)
+            found = self.scratch.keep(search(self, asking))
+            for rule in sharing:
+                foreign = set(asking.columns) - set(checked[rule].columns)
+                checked[rule] = rule.settle(self, found.where(rule.applies()).drop(*foreign))
+        return checked.values()
+
     def _write(self, table: str) -> None:
         lists = [name for name in self._added if CHILD_LISTS.get(name) == table]
         edits = [*map(self._nesting, lists), *self._edits.get(table, [])]
-        parts = [rows.drop("since") for rows in self._added.get(table, [])]
-        if edits and table in self.db:
-            changed = stack(changes.select(KEYS[table]) for changes, _ in edits)
-            parts.insert(0, self.release.take_out(table, changed))
-        if parts:
-            rows = stack(parts)
+        added = [rows.drop("since") for rows in self._added.get(table, [])]
+
+        def edited(*stored: DataFrame) -> DataFrame:
+            rows = stack([*stored, *added])
             for changes, merge in edits:
                 rows = merge(rows, changes)
-            self.release.append(table, rows)
+            return rows
+
+        if edits and table in self.db:
+            self.release.rewrite(table, stack(changes.select(KEYS[table]) for changes, _ in edits), edited)
+        elif table in UPSERTED:
+            self.release.upsert(table, edited())
+        elif added:
+            self.release.append(table, edited())
+
 
+def pending_requests(db: Database, *rules: Rule) -> DataFrame:
+    """The rules' requests that the journal lacks, each once, with the arguments of all the rules."""
+    applies = reduce(or_, (rule.applies() for rule in rules))
+    requests = db["desk_requests"].where(applies).select(*HEADER, *_kinds_by(lambda rule: rule.arguments, rules))
+    if JOURNAL in db:
+        handled = narrowed(db[JOURNAL].where(applies), requests.select("request_number"))
+        requests = requests.join(handled, "request_number", "left_anti")
+    return requests.distinct()
 
-def _kinds_by(names_of: Callable[[Rule], Sequence[str]], rules: Sequence[Rule]) -> dict[str, list[str]]:
+
+def _kinds_by(names_of: Callable[[Rule], Iterable[str]], rules: Sequence[Rule]) -> dict[str, list[str]]:
     kinds = defaultdict(list)
     for rule in rules:
         for name in names_of(rule):
@@ -175,15 +218,22 @@ def journal(db: Database, schema: str) -> DataFrame:
 
 
 @contextmanager
-def open_posting(db: Database, target: Folder | None, log: DataFrame | None = None) -> Iterator[Posting]:
-    """A posting of the database's requests, or of those in `log`, published if the block ends without an error."""
+def open_posting(db: Database, release: Release) -> Iterator[Posting]:
+    """A posting of the database's requests, published if the block ends without an error."""
     with Scratch(db.spark) as scratch:
-        posting = Posting(db, Release(db.spark, target, db), scratch, db["desk_requests"] if log is None else log)
+        posting = Posting(db, release, scratch)
         yield posting
         posting.publish()
 
 
+def post_and_open(db: Database, target: Folder | None, *rules: Rule) -> tuple[DataFrame, Database]:
+    """Apply rules to a database's pending requests; return the decisions and the database as published."""
+    kinds = ", ".join(kind for rule in rules for kind in rule.kinds)
+    with open_posting(db, Release(db.spark, target, db, f"requests of kind {kinds}")) as posting:
+        decided = posting.apply(*rules)
+    return decided, posting.published
+
+
 def post(db: Database, target: Folder | None, *rules: Rule) -> DataFrame:
     """Apply rules to a database's pending requests, publish the result and return the decisions."""
-    with open_posting(db, target) as posting:
-        return posting.apply(*rules)
+    return post_and_open(db, target, *rules)[0]

@@ -1,7 +1,8 @@
 """New rentals, and the bills for their first and later periods."""
 
 from dataclasses import replace
-from functools import partial
+from functools import cache
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ RENTAL_TERMS = ["event_time", "end_time", "type_code", "quantity"]
 
 
 def _record_rent_bills(posting: Posting, requests: DataFrame) -> None:
-    """One unpaid bill per period, dated at its start, with the rent as line 1."""
+    """One unpaid bill per period, dated at its start, with the rent as line 1, recorded by the bill's manager."""
     rent = F.struct(
         F.lit(1).alias("line_number"),
         F.lit(tariffs.RENT_ITEM).alias("item_name"),
@@ -40,6 +41,7 @@ def _record_rent_bills(posting: Posting, requests: DataFrame) -> None:
         period_fee="fee",
         bill_lines=F.array(rent),
     )
+    posting.add("bill_line_employees", requests, line_number=F.lit(1), employee_num="manager_num")
 
 
 def _judge_rentals(posting: Posting, requests: DataFrame) -> DataFrame:
@@ -148,9 +150,18 @@ def rentals_with_periods(posting: Posting, first_period_months: int) -> tuple[Ru
 
     The two share the bill numbers, so the rentals can't be applied first; their numbers are previewed.
     """
-    rentals = rental_rule(first_period_months)
-    previewed = posting.scratch.write(posting.preview(replace(rentals, check=_judge_rentals)))
-    return (
-        replace(rentals, check=lambda *_: _with_first_period(posting, previewed, first_period_months)),
-        replace(PERIODS, check=partial(_check_periods, opened=accepted(previewed))),
-    )
+    rentals, lock = rental_rule(first_period_months), Lock()
+
+    @cache
+    def preview() -> DataFrame:
+        return posting.scratch.write(posting.preview(replace(rentals, check=_judge_rentals)))
+
+    def previewed() -> DataFrame:
+        with lock:
+            return preview()
+
+    def check_rentals(*_: object) -> DataFrame:
+        return _with_first_period(posting, previewed().drop(*rentals.draws), first_period_months)
+
+    periods = replace(PERIODS, check=lambda _, requests: _check_periods(posting, requests, accepted(previewed())))
+    return replace(rentals, check=check_rentals), periods

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomledger.desk.checks import judge, look_up, missing, outcome, reject_repeats
 from roomledger.desk.lines import line_as_requested, record_lines
-from roomledger.desk.lookups import with_current_rental, with_open_bill
+from roomledger.desk.lookups import charged_at, with_current_rental, with_open_bill
 from roomledger.desk.posting import Posting, Rule, post
 from roomledger.functions.labels import CLEANER, has_role, label
 from roomledger.functions.times import duration
@@ -29,9 +29,11 @@ def _as_services(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"service_type": F.col("type_code"), "start_time": start, "end_time": end})
 
 
-def _check_requested(posting: Posting, requests: DataFrame) -> DataFrame:
-    start = F.col("event_time")
-    billed = with_open_bill(posting, with_current_rental(posting, requests, start), start)
+def _find_rentals(posting: Posting, requests: DataFrame) -> DataFrame:
+    return charged_at(with_current_rental(posting, requests, F.col("event_time")), "event_time")
+
+
+def _settle_requested(_: Posting, billed: DataFrame) -> DataFrame:
     checked = judge(billed, no_rental=missing("rental_number"), no_bill=missing("bill_number"))
     return _as_services(checked).select("*", line_as_requested())
 
@@ -45,7 +47,9 @@ def _record_requested(posting: Posting, requests: DataFrame) -> None:
 REQUESTED_SERVICES = Rule(
     kinds=["service_request"],
     arguments=["guest_num", *SERVICE_ARGUMENTS, "employee_num", "item_name", "amount", "discount", "status"],
-    check=_check_requested,
+    check=_find_rentals,
+    search=with_open_bill,
+    settle=_settle_requested,
     record=_record_requested,
     draws=["service_number", "line_number"],
 )

@@ -1,13 +1,14 @@
 """Inspections, the damages they find and the maintenance tasks that follow."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger import tariffs
-from roomledger.desk.checks import judge, look_up, missing, outcome
+from roomledger.desk.checks import accepted, judge, look_up, missing, outcome
 from roomledger.desk.lines import bill_line, record_lines
-from roomledger.desk.lookups import with_open_bill
-from roomledger.desk.posting import Posting, Rule, post
+from roomledger.desk.lookups import charged_at, with_open_bill
+from roomledger.desk.numbering import draw_numbers
+from roomledger.desk.posting import Posting, Rule, pending_requests, post
 from roomledger.functions import lists
 from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import ROOM
@@ -62,7 +63,7 @@ def _as_tasks(requests: DataFrame) -> DataFrame:
     )
 
 
-def _check_tasks(_: Posting, requests: DataFrame) -> DataFrame:
+def _judge_tasks(requests: DataFrame) -> DataFrame:
     return judge(_as_tasks(requests), no_object=missing("object_number"))
 
 
@@ -72,7 +73,18 @@ def _record_tasks(posting: Posting, requests: DataFrame) -> None:
     posting.add("maintenance_objects", requests.withColumn("object_number", each_object))
 
 
-TASKS = Rule(["maintenance"], TASK_ARGUMENTS, _check_tasks, _record_tasks, draws=["maintenance_number"])
+TASKS = Rule(
+    kinds=["maintenance"],
+    arguments=TASK_ARGUMENTS,
+    check=lambda _, requests: _judge_tasks(requests),
+    record=_record_tasks,
+    draws=["maintenance_number"],
+)
+
+
+def pending_tasks(db: Database) -> DataFrame:
+    """The tasks that `maintenance_task_intake` would open now, with the numbers that it would give them."""
+    return draw_numbers(db, accepted(_judge_tasks(pending_requests(db, TASKS))), {"maintenance_number": TASKS.kinds})
 
 
 def maintenance_task_intake(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
@@ -86,13 +98,19 @@ def maintenance_task_intake(spark: SparkSession, source: Source, target: Folder
     return outcome(decided, *task, objects)
 
 
-def _check_damages(posting: Posting, requests: DataFrame) -> DataFrame:
+def _is_charged() -> Column:
+    return F.col("amount") > 0
+
+
+def _find_inspections(posting: Posting, requests: DataFrame) -> DataFrame:
     inspections = posting.records("inspections")
     damages = look_up(requests, "_inspection", inspections, ["inspection_number"], ["rental_number"])
-    charged = F.col("amount") > 0
-    damages = damages.withColumn("rental_number", F.when(charged, F.col("_inspection.rental_number")))
-    damages = with_open_bill(posting, damages, F.col("event_time"))
+    rental = F.when(_is_charged(), F.col("_inspection.rental_number"))
+    return charged_at(damages.withColumn("rental_number", rental), "event_time")
+
 
+def _settle_damages(posting: Posting, damages: DataFrame) -> DataFrame:
+    charged = _is_charged()
     models = posting.records("catalog_entries").where(F.col("kind") == "object_model")
     damages = _as_tasks(look_up(damages, "_model", models, ["catalog_number"], ["category"]))
     damaged = F.concat("_model.category", F.lit(" objId: "), F.col("object_number").cast("string"))
@@ -116,7 +134,9 @@ def _record_damages(posting: Posting, requests: DataFrame) -> None:
 DAMAGES = Rule(
     kinds=["damage"],
     arguments=DAMAGE_ARGUMENTS + TASK_ARGUMENTS,
-    check=_check_damages,
+    check=_find_inspections,
+    search=with_open_bill,
+    settle=_settle_damages,
     record=_record_damages,
     draws=["damage_number", "maintenance_number", "line_number"],
 )

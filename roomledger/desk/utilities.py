@@ -1,91 +1,169 @@
-"""Electricity and water charges from meter readings."""
+"""Electricity and water charges from meter readings.
+
+A reading is charged for the units used since the room's previous one. So a reading that comes late takes over some
+units of its successor, which is priced again. Each unit is then billed once, however the log is split over runs.
+"""
+
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger import tariffs
-from roomledger.desk.checks import judge, missing, outcome
+from roomledger.desk.checks import accepted, judge, missing, outcome
 from roomledger.desk.lines import bill_line, record_lines
-from roomledger.desk.lookups import with_open_bill
-from roomledger.desk.posting import Posting, Rule, post
+from roomledger.desk.lookups import charged_at, with_open_bill
+from roomledger.desk.posting import Posting, Rule, journal, post
 from roomledger.functions.money import MONEY
-from roomledger.operators.frames import stack
+from roomledger.functions.times import day_of
+from roomledger.operators.frames import lookup_table, stack
+from roomledger.operators.merge import patch_children
 from roomledger.operators.running import by_time, running
 from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.views import ROOM
 
+CHARGES = "utility_charges"
+UTILITIES = ["electricity", "water"]
+FEES = [f"{utility}_fee" for utility in UTILITIES]
+
 # A reading as its successor needs it; the first two fields give the order of a room's readings.
 READING = ["recorded_time", "request_number", "electricity_units", "water_units"]
 
 
-def check_readings(posting: Posting, requests: DataFrame) -> DataFrame:
-    """Readings with the bill that was open when they were charged, and their verdict."""
-    readings = judge(
-        with_open_bill(posting, requests, F.col("meter.cost_time")),
-        incomplete=missing("branch_number") | missing("room_number") | missing("event_time"),
-        no_bill=missing("bill_number"),
-    )
-    # Only rejected readings lack a time. Giving them one keeps them from piling up in one block of the order.
-    recorded = F.coalesce("event_time", "requested_at").alias("recorded_time")
-    return posting.scratch.keep(readings).select("*", "meter.*", recorded)
+def _exact_fee(utility: str) -> Column:
+    used = F.col(f"{utility}_units").cast("long") - F.col(f"previous.{utility}_units")
+    return used * F.col(f"{utility}_rate")
 
 
-def price_readings(readings: DataFrame, counts: Column) -> DataFrame:
-    """Add `previous_request`, and the fees and `amount` for the units used since that previous reading.
+def _neighbours(db: Database, new: DataFrame) -> DataFrame:
+    """Of each room that was read: the charges from its earliest new reading on, and the last reading before that.
 
-    It is the room's latest earlier reading for which `counts` holds. A first reading costs null, and a
-    replaced meter gives a negative fee.
+    That one is either the room's latest or known to its successor, so no older charge has to be read.
     """
+    earliest = lookup_table(new, ROOM, F.min("recorded_time").alias("_earliest"))
+    is_before = F.col("recorded_time") < F.col("_earliest")
+    first_day = new.agg(F.min("recorded_day").cast("string")).first()[0]
+    later = db[CHARGES].where(F.col("recorded_day") >= F.lit(first_day).cast("date"))
+    later = later.join(earliest, ROOM).where(~is_before)
+    before = stack([later.select(*ROOM, "_earliest", "previous.*"), db["latest_readings"].join(earliest, ROOM)])
+    others = later.join(new.select("request_number"), "request_number", "left_anti")
+    return stack([others, before.where(is_before)])
+
 
-    def fee(utility: str) -> Column:
-        used = F.col(f"{utility}_units").cast("long") - F.col(f"_previous.{utility}_units")
-        return (used * F.col(f"{utility}_rate")).try_cast(MONEY)
+def _priced(posting: Posting, readings: DataFrame) -> DataFrame:
+    """The readings, and the charges that now follow one of them, with their `previous` reading, fees and `amount`.
 
-    previous = {"_previous": (F.max, F.when(counts, F.struct(*READING)))}
+    A first reading costs null, and a replaced meter gives a negative fee. Only the readings have a `kind`.
+    """
+    if CHARGES in posting.db:
+        readings = posting.scratch.keep(stack([readings, _neighbours(posting.db, accepted(readings))]))
+    reading, is_new = F.when(missing("reject"), F.struct(*READING)), ~missing("kind")
+    previous = {"previous": (F.max, reading), "_previous_new": (F.max, F.when(is_new, reading))}
     return (
         running(readings, ROOM, by_time("recorded_time", "request_number"), previous)
-        .withColumn("previous_request", F.col("_previous.request_number"))
-        .withColumns({"electricity_fee": fee("electricity"), "water_fee": fee("water")})
+        .withColumn("previous_request", F.col("previous.request_number"))
+        .withColumns({fee: _exact_fee(utility).try_cast(MONEY) for fee, utility in zip(FEES, UTILITIES)})
         .withColumn("amount", (F.col("electricity_fee") + F.col("water_fee")).try_cast(MONEY))
-        .drop("_previous")
+        .where(is_new | (F.col("previous") == F.col("_previous_new")))
+        .drop("_previous_new", "_earliest")
+    )
+
+
+def _time_readings(_: Posting, requests: DataFrame) -> DataFrame:
+    return charged_at(requests, "meter.cost_time")
+
+
+def _with_streamed(posting: Posting, requests: DataFrame) -> DataFrame:
+    """Add the readings that the stream has recorded since the last run. They keep their record numbers."""
+    readings = requests.withColumn("streamed", F.lit(False))
+    if CHARGES in posting.db:
+        last_billed = posting.db["utility_costs"].agg(F.zeroifnull(F.max("cost_number"))).first()[0]
+        recorded = journal(posting.db, f"{requests.schema.toDDL()}, record_number bigint")
+        waiting = recorded.where(METER_READINGS.applies() & (F.col("record_number") > last_billed))
+        readings = stack([readings, waiting.withColumn("streamed", F.lit(True))])
+    return _time_readings(posting, readings)
+
+
+def _judge_readings(_: Posting, billed: DataFrame) -> DataFrame:
+    readings = judge(
+        billed,
+        incomplete=missing("branch_number") | missing("room_number") | missing("event_time"),
+        no_bill=missing("bill_number"),
     )
+    recorded = F.col("event_time").alias("recorded_time"), day_of("event_time").alias("recorded_day")
+    return readings.select("*", "meter.*", *recorded)
 
 
-def _check_and_price(posting: Posting, requests: DataFrame) -> DataFrame:
-    earlier_runs = posting.db["meter_records"].select(*ROOM, *READING)
-    priced = price_readings(stack([check_readings(posting, requests), earlier_runs]), missing("reject"))
+def _judge_and_price(posting: Posting, billed: DataFrame) -> DataFrame:
     name = F.concat(F.lit(f"{tariffs.UTILITY_ITEM} for Room "), F.col("room_number").cast("string"))
     line = bill_line(name, F.col("amount"), F.lit(tariffs.PENDING))
-    return priced.where(~missing("kind")).select("*", line)
+    return _priced(posting, _judge_readings(posting, billed)).where(~missing("kind")).select("*", line)
+
+
+def _record_charges(posting: Posting, charges: DataFrame) -> None:
+    latest = charges.groupBy(*ROOM).agg(F.max(F.struct(*READING)).alias("reading"))
+    posting.add(CHARGES, charges)
+    posting.add("latest_readings", latest.select(*ROOM, "reading.*"))
+    electricity, water = (_exact_fee(utility).isNotNull() for utility in UTILITIES)
+    lost = electricity & missing("electricity_fee") | water & missing("water_fee")
+    posting.warn(charges.where(lost | electricity & water & missing("amount")), "fee_out_of_range")
+
+
+def _set_amounts(bills: DataFrame, changes: DataFrame) -> DataFrame:
+    changes = changes.select("bill_number", "line_number", F.struct("amount").alias("new"))
+    return patch_children(bills, changes, "bill_lines", lambda line, new: line.withField("amount", new.amount))
 
 
-def _record_readings(posting: Posting, requests: DataFrame) -> None:
-    charged_at = F.coalesce("cost_time", "requested_at")
-    posting.add("meter_records", requests)
-    posting.add("utility_costs", requests, cost_number="record_number", cost_time=charged_at)
-    posting.add("utility_cost_records", requests, cost_number="record_number")
-    record_lines(posting, requests)
+def _set_fees(costs: DataFrame, changes: DataFrame) -> DataFrame:
+    joined = costs.join(changes.select("cost_number", F.struct(*FEES).alias("new")), "cost_number", "left")
+    fees = {fee: F.when(missing("new"), F.col(fee)).otherwise(F.col(f"new.{fee}")) for fee in FEES}
+    return joined.withColumns(fees).select(costs.columns)
+
+
+def _record_billed(posting: Posting, readings: DataFrame) -> None:
+    cost_time = F.coalesce("cost_time", "requested_at")
+    posting.add("meter_records", readings.where(~F.col("streamed")))
+    posting.add("utility_costs", readings, cost_number="record_number", cost_time=cost_time)
+    posting.add("utility_cost_records", readings, cost_number="record_number")
+    record_lines(posting, readings)
+    charges = readings
+    if CHARGES in posting.db:
+        charges = posting.scratch.write(_priced(posting, readings))
+        displaced = charges.where(missing("kind")).withColumnRenamed("record_number", "cost_number")
+        posting.edit("bills", displaced, _set_amounts)
+        posting.edit("utility_costs", displaced, _set_fees)
+    _record_charges(posting, charges)
+
+
+def _record_unbilled(posting: Posting, readings: DataFrame) -> None:
+    posting.add("meter_records", readings)
+    _record_charges(posting, posting.scratch.write(_priced(posting, readings)))
 
 
 METER_READINGS = Rule(
     kinds=["meter_reading"],
     arguments=[*ROOM, "rental_number", "event_time", "meter", "discount", "employee_num"],
-    check=_check_and_price,
-    record=_record_readings,
+    check=_with_streamed,
+    search=with_open_bill,
+    settle=_judge_and_price,
+    record=_record_billed,
     draws=["record_number", "line_number"],
 )
 
+# Records and prices readings but leaves the bills alone. The next run of the full rule puts them there.
+UNBILLED_READINGS = replace(
+    METER_READINGS, check=_time_readings, settle=_judge_readings, record=_record_unbilled, draws=["record_number"]
+)
+
 
 def utility_billing(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Charge each meter reading, at its own rates, to the bill of its rental that was open at the time.
 
-    Also writes `meter_records`, `utility_costs` and the link between them, `utility_cost_records`.
-
-    Lines of earlier runs are final. A reading that turns up after its successor was billed is charged for units
-    that the successor's line already covers; where that happens often, use the stream, which prices both again.
+    That includes the readings that the stream has priced. Where a reading comes before one that was already billed,
+    the line and cost of that one are corrected. Also writes `meter_records`, `utility_costs`, the link between them
+    (`utility_cost_records`) and `utility_charges`. A fee beyond the money type is null, with a `posting_warnings` row.
 
     Rejects: `incomplete` (no branch, room or time of reading), `no_bill`.
     """
     decided = post(Database.open(spark, source), target, METER_READINGS)
-    fees = ["electricity_fee", "water_fee", "amount"]
-    return outcome(decided, "bill_number", "line_number", "line.item_name", *fees)
+    return outcome(decided, "bill_number", "line_number", "line.item_name", *FEES, "amount")

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 MONEY = "decimal(19,4)"
 TOTAL = "decimal(38,4)"
 
+# For a sum that is added to again. Beyond 38 digits, Spark would round the result.
+SUBTOTAL = "decimal(34,4)"
+
 
 def total(amount: Column | str) -> Column:
     """Aggregate: the sum of the non-null amounts, null without any."""

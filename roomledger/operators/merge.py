@@ -11,11 +11,6 @@ from pyspark.sql import functions as F
 from roomledger.functions.lists import extended, patched
 
 
-def upsert(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The table with `rows` in place of those that have the same keys."""
-    return table.join(rows, list(keys), "left_anti").unionByName(rows).select(table.columns)
-
-
 def latest(value: str, order: str) -> Column:
     """Aggregate: the non-null value that comes last by `order`."""
     return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(order))).alias(value)

@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from roomledger.desk.checks import missing
 from roomledger.desk.lines import BILL_LINES
-from roomledger.desk.posting import open_posting
+from roomledger.desk.posting import post_and_open
 from roomledger.desk.services import REQUESTED_SERVICES
 from roomledger.desk.upkeep import DAMAGES
 from roomledger.desk.utilities import METER_READINGS
+from roomledger.functions.labels import full_name
 from roomledger.functions.money import total
+from roomledger.operators.frames import optional_key
 from roomledger.reports.payments import bill_totals
-from roomledger.sources.database import Database, Folder, Source
+from roomledger.sources.database import Database, Folder, Source, lies_in
 
 CHARGES = (BILL_LINES, METER_READINGS, REQUESTED_SERVICES, DAMAGES)
 
@@ -22,8 +24,11 @@ def billing_run(spark: SparkSession, source: Source, target: Folder | None = Non
     A bill's new lines are numbered in request order, whatever their kind, and the bills are rewritten once.
     Returns each bill that gained lines, with what was added and its net total as published.
     """
-    with open_posting(Database.open(spark, source), target) as posting:
-        decided = posting.apply(*CHARGES)
+    db = Database.open(spark, source)
+    decided, published = post_and_open(db, target, *CHARGES)
+    bills, before = published.stored["bills"], db.stored["bills"].paths if "bills" in db.stored else []
+    rewritten = bills.only(path for path in bills.paths if not any(lies_in(path, folder) for folder in before))
+    totals = bill_totals(spark, {"bills": rewritten.read(spark)})
     return (
         decided.where(~missing("line_number"))
         .groupBy("bill_number")
@@ -34,5 +39,26 @@ def billing_run(spark: SparkSession, source: Source, target: Folder | None = Non
             F.zeroifnull(total("line.amount")).alias("added_amount"),
             F.zeroifnull(total("line.discount")).alias("added_discount"),
         )
-        .join(bill_totals(spark, posting.published).select("bill_number", "net_total"), "bill_number")
+        .join(totals.select("bill_number", "net_total"), "bill_number")
+    )
+
+
+def bill_line_recorders(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
+    """Do what `billing_run` does, and return each new line with its request and the employee who recorded it.
+
+    Every job that posts lines publishes these links with them, in `bill_line_employees`.
+    """
+    decided, published = post_and_open(Database.open(spark, source), target, *CHARGES)
+    lines = decided.where(~missing("line_number")).withColumnRenamed("employee_num", "recorder_num")
+    names = published["employees"].select("employee_num", full_name().alias("recorder_name"))
+    return lines.join(names, optional_key(lines, "recorder_num", names.employee_num, "request_number"), "left").select(
+        "bill_number",
+        "line_number",
+        "request_number",
+        "kind",
+        "recorder_num",
+        "recorder_name",
+        F.col("requested_at").alias("recorded_time"),
+        "line.amount",
+        "line.discount",
     )

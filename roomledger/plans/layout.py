@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.desk.posting import JOURNAL
 from roomledger.plans.resume import Progress
 from roomledger.quality.profile import row_counts
 from roomledger.session import concurrently
 from roomledger.sources.database import Database, Folder, Source, StoredTable
 from roomledger.sources.release import Release
-from roomledger.sources.schemas import JOB_TABLES
+from roomledger.sources.schemas import JOB_TABLES, JOURNAL
 
 # What reports and jobs filter each table by. Each order ends in a unique key, so even a value that a third
 # of the rows share is cut into ranges.
@@ -24,30 +23,38 @@ SORT_ORDERS = {
     "inventory_entries": ["entry_type", "branch_number", "entry_time", "entry_number"],
     "inspections": ["rental_number", "inspection_number"],
     "meter_records": ["record_number"],
+    "utility_charges": ["recorded_day", "request_number"],
+    "latest_readings": ["branch_number", "room_number"],
+    "bill_line_employees": ["bill_number", "line_number"],
     "rejected_requests": ["kind", "request_number"],
     JOURNAL: ["kind", "request_number"],
 }
 
+# The time that windows look at, for the tables that get a folder per month.
+MONTHLY = {"rentals": "end_time", "bills": "period_end", "money_transactions": "transaction_time"}
+
 
 def table_clustering(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Publish the tables sorted by their filter columns, and return how many rows each has.
 
-    Parquet's statistics then let a filter skip most of a table, and the many folders that appends and streams
-    leave behind become one per table. The request log stays where it is, as the desk keeps adding to it.
+    Reports over a time window then read only its months, merges rewrite only the months that they touch, and
+    Parquet's statistics let other filters skip most of a table. The many folders that appends leave behind are merged.
+    The request log stays where it is, as the desk keeps adding to it.
     """
     db = Database.open(spark, source)
-    release = Release(spark, target, db)
+    release = Release(spark, target, db, "table_clustering")
     progress, names = Progress(release, db, orders=SORT_ORDERS), [name for name in SORT_ORDERS if name in db]
 
-    def clustered(name: str) -> DataFrame:
-        rows, order = db[name], SORT_ORDERS[name]
-        if name == JOURNAL:
-            # Its files hold more columns than the table shows, and later runs need them.
-            rows = spark.read.parquet(*release.tables[name].paths, mergeSchema=True)
-        return rows.repartitionByRange(*order).sortWithinPartitions(*order)
-
-    written = concurrently(spark, lambda name: progress.table(name, lambda: clustered(name)), names)
-    if JOURNAL in names:
-        release.tables[JOURNAL] = StoredTable(JOB_TABLES[JOURNAL], release.tables[JOURNAL].paths)
-    release.publish()
-    return row_counts(dict(zip(names, written)), "table_name")
+    def write(name: str) -> StoredTable:
+        order = SORT_ORDERS[name]
+        if name in MONTHLY:
+            return release.write_by_month(name, db[name], MONTHLY[name], order)
+        # The journal's files hold more columns than the table shows, and later runs need them.
+        rows = release.tables[name].read_as_written(spark) if name == JOURNAL else db[name]
+        written = release.write(name, rows.repartitionByRange(*order).sortWithinPartitions(*order))
+        return StoredTable(JOB_TABLES[JOURNAL], written.paths) if name == JOURNAL else written
+
+    written = concurrently(spark, lambda name: progress.once(name, lambda: write(name)), names)
+    release.tables.update(zip(names, written))
+    published = release.publish()
+    return row_counts({name: published[name] for name in names}, "table_name")

@@ -1,40 +1,39 @@
 """Loading CSV files into typed Parquet tables. A load replaces the one before it in the same target."""
 
-from collections.abc import Mapping
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomledger.functions import lists
+from roomledger.operators.frames import lookup_table, stack
 from roomledger.quality.profile import profile_columns
 from roomledger.session import concurrently
-from roomledger.sources.csv_dump import MISFIT, dump_layout, read_csv
-from roomledger.sources.csv_export import EXPORT_TABLES, nested_tables
+from roomledger.sources.csv_dump import DIALECT, MISFIT, dump_layout, read_csv
+from roomledger.sources.csv_export import CHILD_TABLES, EXPORT_TABLES, stored_tables
 from roomledger.sources.database import Database, Folder, StoredTable
 from roomledger.sources.files import Location
 from roomledger.sources.release import Release
 
 MISFITS = "misfit_records"
-MISFITS_SCHEMA = f"misfit_table string, {MISFIT} string"
+MISFITS_SCHEMA = f"misfit_table string, {MISFIT} string, misfit_reason string"
 
 
-def _load(release: Release, files: Mapping[str, tuple[list[str], StructType]], check_header: bool) -> Database:
-    """Write one table per `name: (paths, schema)`; records that don't fit go to `misfit_records`.
+def _load(release: Release, name: str, records: DataFrame | None, schema: StructType, **faults: Column) -> None:
+    """Write a table. Records that don't fit its schema, or have one of the faults, go to `misfit_records`.
 
     Each file is parsed once: both kinds of record are written in one pass, to separate folders.
     """
-
-    def load(name: str) -> None:
-        (paths, schema), folders = files[name], {}
-        if paths:
-            fits, records = F.col(MISFIT).isNull(), read_csv(release.spark, paths, schema, check_header)
-            marked = records.withColumns({"misfit_table": F.when(~fits, name), "fits": fits})
-            folders = release.write_partitions(name, marked, "fits")
-        release.attach(name, StoredTable(schema.toDDL(), folders.get("true", [])))
-        release.attach(MISFITS, StoredTable(MISFITS_SCHEMA, folders.get("false", [])))
-
-    concurrently(release.spark, load, files)
-    return Database(release.spark, release.tables)
+    folders = {}
+    if records is not None:
+        faults = {"malformed": F.col(MISFIT).isNotNull()} | faults
+        reason = F.coalesce(*(F.when(holds, fault) for fault, holds in faults.items()))
+        text = F.coalesce(MISFIT, F.to_csv(F.struct(*schema.names), DIALECT))
+        misfit = {"misfit_table": F.lit(name), MISFIT: text, "misfit_reason": reason}
+        marks = (F.when(reason.isNotNull(), value).alias(column) for column, value in misfit.items())
+        marked = records.select(*schema.names, *marks, reason.isNull().alias("fits"))
+        folders = release.write_partitions(name, marked, "fits")
+    release.attach(name, StoredTable(schema.toDDL(), folders.get("true", [])))
+    release.attach(MISFITS, StoredTable(MISFITS_SCHEMA, folders.get("false", [])))
 
 
 def load_dump(spark: SparkSession, source: Folder, target: Folder | None = None) -> DataFrame:
@@ -42,26 +41,63 @@ def load_dump(spark: SparkSession, source: Folder, target: Folder | None = None)
 
     An empty text loads as null; every other value comes back as it was dumped.
     """
-    release, layout = Release(spark, target), dump_layout()
-    _load(release, {name: ([f"{source}/{name}"], schema) for name, schema in layout.items()}, check_header=True)
+    release, layout = Release(spark, target, job="load_dump"), dump_layout()
+
+    def load(name: str) -> None:
+        _load(release, name, read_csv(spark, [f"{source}/{name}"], layout[name], check_header=True), layout[name])
+
+    concurrently(spark, load, layout)
     loaded = release.publish()
     return profile_columns({name: loaded[name] for name in layout})
 
 
 def load_export(spark: SparkSession, source: Folder, target: Folder | None = None) -> DataFrame:
-    """Load the operational database's export, and return the loaded tables' column figures.
+    """Migrate the operational database's export into the stored `branches`, `employees` and `catalog_entries`.
 
-    A table without a file is empty. `branches` and `employees` are built too, so staff reports can run.
+    Every file is also published as a typed table, which is empty if there is no file. Records that don't fit their
+    schema, have no key or lack their parent go to `misfit_records`. `catalog_sources` maps each kind and source number
+    to its catalog number. Returns a row for each rebuilt record, with figures to check it against the source by.
     """
-    release, names = Release(spark, target), Location(spark, source).names()
-
-    def paths_of(table: str) -> list[str]:
-        return [f"{source}/{name}" for name in names if name.rpartition("_")[2] == f"{table}.csv"]
-
-    files = {table: (paths_of(table), StructType.fromDDL(schema)) for table, schema in EXPORT_TABLES.items()}
-    if not any(paths for paths, _ in files.values()):
+    release, names = Release(spark, target, job="load_export"), Location(spark, source).names()
+    files = {table: [name for name in names if name.rpartition("_")[2] == f"{table}.csv"] for table in EXPORT_TABLES}
+    if not any(files.values()):
         raise FileNotFoundError(f"{source} holds no exported table")
-    for name, rows in nested_tables(_load(release, files, check_header=False)).items():
-        release.replace(name, rows)
-    loaded = release.publish()
-    return profile_columns({name: loaded[name] for name in files})
+    parent_of = {child: parent for parent, children in CHILD_TABLES.items() for child in children}
+
+    def load(table: str) -> None:
+        schema, records, faults = StructType.fromDDL(EXPORT_TABLES[table]), None, {}
+        if files[table]:
+            records = read_csv(spark, [f"{source}/{name}" for name in files[table]], schema, check_header=False)
+        if table in CHILD_TABLES:
+            faults["no_key"] = F.isnull(schema.names[0])
+        elif files[table] and table in parent_of:
+            parents = release.tables[parent_of[table]].read(spark)
+            known = lookup_table(parents, parents.columns[:1], F.count("*").alias("parents"))
+            records, faults["no_parent"] = records.join(known, parents.columns[0], "left"), F.isnull("parents")
+        _load(release, table, records, schema, **faults)
+
+    concurrently(spark, load, CHILD_TABLES)
+    concurrently(spark, load, [table for table in EXPORT_TABLES if table not in CHILD_TABLES])
+    concurrently(spark, lambda table: release.replace(*table), stored_tables(Database(spark, release.tables)).items())
+    return _rebuilt_records(release.publish())
+
+
+def _rebuilt_records(db: Database) -> DataFrame:
+    def owners(kind: str, table: str, label: str, children: str, roles: Column) -> DataFrame:
+        return db[table].select(
+            F.lit(kind).alias("kind"),
+            db[table][0].alias("source_number"),
+            F.col(label).alias("label"),
+            lists.joined("phones").alias("phones"),
+            roles.alias("roles"),
+            lists.length(children).cast("long").alias("child_count"),
+        )
+
+    label = F.when(F.col("kind") == "object_model", F.col("category")).otherwise(F.col("entry_name"))
+    records = [
+        owners("branch", "branches", "branch_name", "rooms", F.lit(None)),
+        owners("employee", "employees", "last_name", "shifts", lists.joined("job_roles")),
+        db["catalog_entries"].join(db["catalog_sources"], ["kind", "catalog_number"]).withColumn("label", label),
+    ]
+    facts = ["label", "phones", "roles", "child_count", "unit_price", "return_minutes"]
+    return stack(records).select("kind", "source_number", "catalog_number", *facts)

@@ -25,13 +25,12 @@ from roomledger.session import concurrently
 from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.release import Release
 
-DATED_REPORTS = (staff.employee_details, guests.guest_profile, rooms.room_status)
+DATED_REPORTS = (staff.employee_details, guests.guest_profile, rooms.room_status, payments.payment_by_demographic)
 UNDATED_REPORTS = (
     payroll.employee_payroll,
     supplies.supply_summary,
     supplies.weekly_supply_usage,
     supplies.rental_supply_usage,
-    payments.payment_by_demographic,
     payments.monthly_payment_by_nationality,
     payments.top_monthly_transactions,
     rentals.monthly_rental_frequency,
@@ -63,7 +62,7 @@ def report_refresh(
     After a stop, finished reports are not built again. Returns each report's number of stored rows.
     """
     db = Database.open(spark, source)
-    release = Release(spark, target, db)
+    release = Release(spark, target, db, "report_refresh")
     progress, reports = Progress(release, db, as_of=as_of), standing_reports(db, as_of)
     written = concurrently(spark, lambda name: progress.table(name, reports[name]), reports)
     release.publish()

@@ -1,6 +1,10 @@
 """The full data repair: every repair in its order, published as one release."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import replace
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.functions import lists
@@ -10,44 +14,64 @@ from roomledger.quality import repairs
 from roomledger.session import concurrently
 from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.release import Release
+from roomledger.sources.schemas import KEYS
 
 REPORT = "repair_report"
+TALLY = "repair_tally"
+
+
+def _tallied(db: Database, table: str, repaired: DataFrame, **sections: tuple[Column | int, Column]) -> DataFrame:
+    """The table's columns, and for each section what it examined and affected in the row."""
+
+    def counts(section: str) -> Column:
+        examined, affected = (F.zeroifnull(F.lit(count).cast("int")) for count in sections[section])
+        return F.struct(examined.alias("examined"), affected.alias("affected")).alias(section)
 
+    return repaired.select(*db[table].columns, F.struct(*map(counts, sections)).alias(TALLY))
 
-def _repaired_tables(db: Database, seed: int, fill: int) -> dict[str, DataFrame]:
+
+def _repairs(db: Database, seed: int, fill: int) -> dict[str, Callable[[], DataFrame]]:
     """Repairs of one table are chained in order; none reads what another changes in a second table."""
-    inspections = repairs.repair_tasks(db["inspections"])
-    entries = repairs.repair_entry_types(db["inventory_entries"], repairs.WITHDRAWAL_PERCENT, seed)
-    return {
-        "inspections": repairs.repair_inspection_rooms(inspections, db["rentals"]),
-        "guests": repairs.repair_phones(db["guests"]),
-        "employees": repairs.repair_phones(db["employees"]),
-        "inventory_entries": repairs.repair_quantities(entries, fill),
-        "money_transactions": repairs.repair_transaction_times(db),
-        "rentals": repairs.repair_rental_ends(db),
-    }
-
-
-def _report(db: Database, repaired: dict[str, DataFrame]) -> DataFrame:
-    tasks, one = repairs.task_changes(db["inspections"]), F.lit(1)
-    kept, dropped = lists.length("phones"), lists.length("dropped_phones")
-    sections = {
-        "task_requestor": (tasks, one, ~F.col("lacks_requestor")),
-        "task_category": (tasks, one, F.col("relabelled")),
-        "guest_phones": (repaired["guests"], kept + dropped, dropped),
-        "employee_phones": (repaired["employees"], kept + dropped, dropped),
-        "entry_type": (repaired["inventory_entries"], one, F.col("chosen")),
-        "entry_quantity": (repaired["inventory_entries"], one, F.col("supply_number").isNull()),
-        "transaction_time": (repaired["money_transactions"], one, F.col("repaired")),
-        "inspection_room": (repaired["inspections"], one, F.col("changed")),
-        "rental_end": (repaired["rentals"], one, F.col("changed")),
-    }
-    tallies = stack(
-        rows.select(F.lit(name), examined, affected.cast("int")).toDF("section", "examined", "affected")
-        for name, (rows, examined, affected) in sections.items()
-    )
+    done_up_to = dict(db[REPORT].select("section", "last_key").collect())
+
+    def inspections() -> DataFrame:
+        counted = db["inspections"].withColumns(repairs.task_counts(db["inspections"]))
+        repaired = repairs.repair_inspection_rooms(repairs.repair_tasks(counted), db["rentals"])
+        tasks = {"task_requestor": "with_requestor", "task_category": "relabelled"}
+        tasks = {section: (F.col("tasks"), F.col(affected)) for section, affected in tasks.items()}
+        return _tallied(db, "inspections", repaired, **tasks, inspection_room=(1, F.col("changed")))
+
+    def phones(owner: str, table: str) -> DataFrame:
+        kept, dropped = lists.length("phones"), lists.length("dropped_phones")
+        return _tallied(db, table, repairs.repair_phones(db[table]), **{f"{owner}_phones": (kept + dropped, dropped)})
+
+    def entries() -> DataFrame:
+        new = repairs.is_new("entry_number", done_up_to.get("entry_type"))
+        relabelled = repairs.repair_entry_types(db["inventory_entries"], repairs.WITHDRAWAL_PERCENT, seed, new)
+        sections = {"entry_type": (new, F.col("chosen")), "entry_quantity": (new, new & F.isnull("supply_number"))}
+        return _tallied(db, "inventory_entries", repairs.repair_quantities(relabelled, fill, new), **sections)
+
+    def transactions() -> DataFrame:
+        repaired = repairs.repair_transaction_times(db, done_up_to.get("transaction_time"))
+        return _tallied(db, "money_transactions", repaired, transaction_time=(1, F.col("repaired")))
+
+    def rentals() -> DataFrame:
+        return _tallied(db, "rentals", repairs.repair_rental_ends(db), rental_end=(1, F.col("changed")))
+
+    builds = {"inventory_entries": entries, "inspections": inspections, "money_transactions": transactions}
+    owners = {table: partial(phones, owner, table) for owner, table in repairs.PHONE_OWNERS.items()}
+    return builds | owners | {"rentals": rentals}
+
+
+def _report(written: dict[str, DataFrame]) -> DataFrame:
+    def tallies(table: str, rows: DataFrame) -> DataFrame:
+        sections = rows.schema[TALLY].dataType.names
+        each = F.inline(F.array(*(F.col(TALLY)[name].withField("section", F.lit(name)) for name in sections)))
+        return with_every(rows.select(each, F.col(KEYS[table]).alias("key")), "section", sections)
+
     sums = (F.zeroifnull(F.sum(column)).alias(column) for column in ("examined", "affected"))
-    return with_every(tallies, "section", sections).groupBy("section").agg(*sums)
+    every = stack(tallies(table, rows) for table, rows in written.items())
+    return every.groupBy("section").agg(*sums, F.max("key").alias("last_key"))
 
 
 def database_repair_run(
@@ -60,25 +84,24 @@ def database_repair_run(
 ) -> DataFrame:
     """Repair tasks, phones, inventory, payment times, inspection rooms and rental ends, and publish them.
 
-    Returns `repair_report`: how many records each section examined and affected. After a stop, finished
-    tables are kept. Some repairs must not be applied twice (returns would double again), so a database
-    that has been repaired is published as it is.
+    Returns how many records each section examined and affected. After a stop, finished tables are kept. The run may
+    be repeated as the database grows: `repair_report` keeps the last key that each section saw, so that no entry is
+    relabelled or doubled twice, and a payment is dated again only if its bills changed.
     """
     db = Database.open(spark, source)
-    release = Release(spark, target, db)
-    if REPORT in db:
-        return release.publish()[REPORT]
-    progress, repaired = Progress(release, db, seed=seed, fill=fill), _repaired_tables(db, seed, fill)
-
-    def store(name: str) -> None:
-        if name == REPORT:
-            progress.table(name, lambda: _report(db, repaired))
-            return
-        written = progress.table(name, lambda: repaired[name].select(db[name].columns))
+    release = Release(spark, target, db, "database_repair_run")
+    progress, builds = Progress(release, db, seed=seed, fill=fill), _repairs(db, seed, fill)
+
+    def store(name: str) -> DataFrame:
+        # The tallies stay in the files but out of the table, so no repair has to run again to be counted.
+        written = progress.table(name, builds[name])
+        release.tables[name] = replace(release.tables[name], schema=written.drop(TALLY).schema.toDDL())
         if name in repairs.PHONE_OWNERS.values():
             repairs.require_phone_limit(written)
         if name == "inspections":
             progress.table("tasks_without_requestor", lambda: repairs.tasks_without_requestor(written))
+        return written
 
-    concurrently(spark, store, [*repaired, REPORT])
-    return release.publish()[REPORT]
+    written = dict(zip(builds, concurrently(spark, store, builds)))
+    progress.table(REPORT, lambda: _report(written))
+    return release.publish()[REPORT].drop("last_key")

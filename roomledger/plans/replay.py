@@ -7,26 +7,34 @@ same serial number are applied together.
 """
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger import tariffs
+from roomledger.desk import utilities
 from roomledger.desk.branches import BRANCHES, ROOMS
 from roomledger.desk.checks import judge, missing
 from roomledger.desk.corrections import GUEST_DETAILS, RECORD_DETAILS, TRANSFERS
 from roomledger.desk.guests import GUESTS, PAPERS, RESERVATIONS
 from roomledger.desk.inventory import RECEIPTS, WITHDRAWALS
 from roomledger.desk.numbering import SERIALS
-from roomledger.desk.posting import HEADER, Posting, Rule, open_posting
+from roomledger.desk.posting import HEADER, Posting, Rule, open_posting, pending_requests
 from roomledger.desk.rentals import rentals_with_periods
 from roomledger.desk.services import ACTIONS, ROUTINE_SERVICES
 from roomledger.desk.staff import EMPLOYEES, SHIFTS
 from roomledger.desk.upkeep import INSPECTIONS, TASKS
 from roomledger.operators.frames import stack
 from roomledger.plans.billing import CHARGES
+from roomledger.plans.resume import Progress
 from roomledger.session import concurrently
-from roomledger.sources.database import Database, Folder, Source
+from roomledger.sources.database import Database, Folder, Source, StoredTable
+from roomledger.sources.release import Release
+
+SUMMARY = "request_number bigint, kind string, reject string, record_number bigint, bill_number bigint, line_number int"
+
+Group = Sequence[Rule]
 
 
 class _AllKindsBut(Rule):
@@ -34,16 +42,43 @@ class _AllKindsBut(Rule):
         return ~super().applies()
 
 
-def _unknown_kinds(posting: Posting, known: Sequence[Rule]) -> Rule:
+def _unknown_kinds(db: Database, known: Sequence[Rule]) -> Rule:
     """Rejects the requests that no rule is for, so that none is silently passed over."""
     return _AllKindsBut(
         kinds=[kind for rule in known for kind in rule.kinds],
-        arguments=[name for name in posting.log.columns if name not in HEADER],
+        arguments=[name for name in db["desk_requests"].columns if name not in HEADER],
         check=lambda _, requests: judge(requests, unknown_kind=F.lit(True)),
         record=lambda *_: None,
     )
 
 
+def _phases(posting: Posting, first_period_months: int) -> list[list[Group]]:
+    """Groups of rules in the order in which they depend on each other. Those of one phase can run side by side."""
+    phases = [
+        [[BRANCHES], [GUESTS]],
+        [[ROOMS], [EMPLOYEES], [GUEST_DETAILS]],
+        [[TRANSFERS]],
+        [rentals_with_periods(posting, first_period_months), [RESERVATIONS], [SHIFTS], [PAPERS]],
+        [[INSPECTIONS]],
+        [[*CHARGES, ROUTINE_SERVICES, TASKS], [WITHDRAWALS, RECEIPTS]],
+        [[ACTIONS], RECORD_DETAILS],
+    ]
+    phases[-1].append([_unknown_kinds(posting.db, _rules_of(phases))])
+    return phases
+
+
+def _rules_of(phases: list[list[Group]]) -> list[Rule]:
+    return [rule for groups in phases for rules in groups for rule in rules]
+
+
+def _with_work(db: Database, rules: Sequence[Rule]) -> set[Rule]:
+    """The rules that have a pending request. Readings may also be waiting from the stream."""
+    pending = pending_requests(db, *(replace(rule, arguments=()) for rule in rules))
+    found = pending.agg(*(F.bool_or(rule.applies()) for rule in rules)).first()
+    waiting = {utilities.METER_READINGS} if utilities.CHARGES in db else set()
+    return {rule for rule, has_request in zip(rules, found) if has_request} | waiting
+
+
 def _summary(decided: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     made = {"record_number": [], "bill_number": [], "line_number": []}
     for rule in rules:
@@ -69,19 +104,23 @@ def desk_request_replay(
 
     Returns one row per request: its kind, `reject`, the `record_number` of the branch, guest, rental or
     other numbered record that it made, and the bill and line that it made or charged.
+
+    Kinds without a pending request are skipped. After a stop, the decisions of finished phases are kept, provided
+    that neither the tables nor the log have changed.
     """
-    summaries, applied = [], []
-    with open_posting(Database.open(spark, source), target) as posting:
-
-        def side_by_side(*groups: Sequence[Rule]) -> None:
-            summaries.extend(concurrently(spark, lambda rules: _summary(posting.apply(*rules), rules), groups))
-            applied.extend(rule for rules in groups for rule in rules)
-
-        side_by_side([BRANCHES], [GUESTS])
-        side_by_side([ROOMS], [EMPLOYEES], [GUEST_DETAILS])
-        side_by_side([TRANSFERS])
-        side_by_side(rentals_with_periods(posting, first_period_months), [RESERVATIONS], [SHIFTS], [PAPERS])
-        side_by_side([INSPECTIONS])
-        side_by_side([*CHARGES, ROUTINE_SERVICES, TASKS], [WITHDRAWALS, RECEIPTS])
-        side_by_side([ACTIONS], RECORD_DETAILS, [_unknown_kinds(posting, [*applied, ACTIONS, *RECORD_DETAILS])])
+    db = Database.open(spark, source)
+    release = Release(spark, target, db, "desk_request_replay")
+    progress = Progress(release, db, reads_log=True, first_period_months=first_period_months)
+    summaries = [StoredTable(SUMMARY).read(spark)]
+    with open_posting(db, release) as posting:
+
+        def apply(rules: Group) -> DataFrame:
+            decisions = progress.once(f"rules-{every.index(rules[0])}", lambda: posting.decide(*rules))
+            return _summary(posting.record(decisions, *rules), rules)
+
+        phases = _phases(posting, first_period_months)
+        busy = _with_work(db, every := _rules_of(phases))
+        for groups in phases:
+            groups = [[rule for rule in rules if rule in busy] for rules in groups]
+            summaries += concurrently(spark, apply, filter(None, groups))
     return stack(summaries)

@@ -21,23 +21,27 @@ class Progress:
     Input given as DataFrames can't be recognised again, and is always processed anew.
     """
 
-    def __init__(self, release: Release, db: Database, **parameters: object):
+    def __init__(self, release: Release, db: Database, *, reads_log: bool = False, **parameters: object):
         self._release = release
-        # The request log grows all the time, and no resumable run reads it.
-        paths = sorted(path for name, table in db.stored.items() if name != "desk_requests" for path in table.paths)
-        files = [Location(db.spark, path).stamp() for path in paths]
+        # The request log grows all the time, which needn't concern a run that doesn't read it.
+        tables = [table for name, table in db.stored.items() if reads_log or name != "desk_requests"]
+        files = sorted(Location(db.spark, path).stamp() for table in tables for path in table.paths)
         unrecognisable = [release.new_path(name) for name in db.frames]
         attempt = json.dumps([files, unrecognisable, parameters], default=str, sort_keys=True)
         self._folder = f"_progress/v{release.version}-{hashlib.sha256(attempt.encode()).hexdigest()[:16]}"
 
-    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Make what `build` returns a table of the release, unless an earlier attempt has written it."""
-        release = self._release
-        marker = release.folder / f"{self._folder}/{name}.json"
+    def once(self, step: str, write: Callable[[], StoredTable]) -> StoredTable:
+        """What `write` returns, unless an earlier attempt has already done this step."""
+        marker = self._release.folder / f"{self._folder}/{step}.json"
         if marker.exists():
-            log.info("keeping %s from an earlier attempt", name)
-            release.tables[name] = StoredTable(**marker.read_json())
-            return release.tables[name].read(release.spark)
-        written = release.replace(name, build())
-        marker.create_json(vars(release.tables[name]))
+            log.info("keeping %s from an earlier attempt", step)
+            return StoredTable(**marker.read_json())
+        written = write()
+        marker.create_json(vars(written))
         return written
+
+    def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Make what `build` returns a table of the release, and return it as written."""
+        release = self._release
+        release.tables[name] = self.once(name, lambda: release.write(name, build()))
+        return release.tables[name].read(release.spark)

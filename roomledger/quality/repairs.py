@@ -56,7 +56,7 @@ def require_phone_limit(owners: DataFrame) -> None:
 def phone_limit_repair(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Publish guests and employees with at most three phones each; return what each kept and lost."""
     db = Database.open(spark, source)
-    release = Release(spark, target, db)
+    release = Release(spark, target, db, "phone_limit_repair")
 
     def shorten(owner: str) -> DataFrame:
         table = PHONE_OWNERS[owner]
@@ -113,6 +113,20 @@ def task_changes(inspections: DataFrame) -> DataFrame:
     )
 
 
+def task_counts(inspections: DataFrame) -> dict[str, Column]:
+    """Per inspection, its `tasks`, and how many `repair_tasks` leaves `with_requestor` and has `relabelled`."""
+
+    def count(test: Callable[[Column, dict[str, Column]], Column]) -> Column:
+        tasks = F.array_compact("damages.maintenance")
+        return lists.length(F.filter(tasks, lambda task: test(task, _task_repairs(inspections, task.getField))))
+
+    return {
+        "tasks": count(lambda task, new: F.lit(True)),
+        "with_requestor": count(lambda task, new: new["requestor_num"].isNotNull()),
+        "relabelled": count(lambda task, new: ~new["category"].eqNullSafe(task.category)),
+    }
+
+
 def tasks_without_requestor(repaired_inspections: DataFrame) -> DataFrame:
     repaired = tasks(repaired_inspections, "status", "category", "requestor_num")
     return repaired.where(F.col("requestor_num").isNull()).drop("requestor_num")
@@ -121,16 +135,21 @@ def tasks_without_requestor(repaired_inspections: DataFrame) -> DataFrame:
 def maintenance_repair(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Publish the inspections with their tasks repaired, and `tasks_without_requestor` for follow-up."""
     db = Database.open(spark, source)
-    release = Release(spark, target, db)
+    release = Release(spark, target, db, "maintenance_repair")
     written = release.replace("inspections", repair_tasks(db["inspections"]))
     release.replace("tasks_without_requestor", tasks_without_requestor(written))
     release.publish()
     return task_changes(db["inspections"])
 
 
-def repair_entry_types(entries: DataFrame, percent: int, seed: int) -> DataFrame:
+def is_new(key: str, done_up_to: int | None) -> Column:
+    """Whether a row came after those that an earlier repair saw, if there was one."""
+    return F.lit(True) if done_up_to is None else F.col(key) > done_up_to
+
+
+def repair_entry_types(entries: DataFrame, percent: int, seed: int, only: Column | bool = True) -> DataFrame:
     """Relabel an exact, seeded share of the entries as withdrawals; adds `old_type` and `chosen`."""
-    chosen = exact_share(entries, "entry_number", percent, seed)
+    chosen = exact_share(entries.where(F.lit(only)), "entry_number", percent, seed) & only
     return entries.withColumns(
         {
             "entry_type": F.when(chosen, WITHDRAWN).otherwise(F.col("entry_type")),
@@ -149,7 +168,7 @@ def inventory_relabel_sample(
     )
 
 
-def repair_quantities(entries: DataFrame, fill: int) -> DataFrame:
+def repair_quantities(entries: DataFrame, fill: int, only: Column | bool = True) -> DataFrame:
     """Reset the quantity of entries without `supply_number`, and double returns; adds `old_quantity`.
 
     A reset quantity is `fill` if the entry names a returning supply, else null. Doubling widens to bigint.
@@ -162,7 +181,8 @@ def repair_quantities(entries: DataFrame, fill: int) -> DataFrame:
         .cast("long")
     )
     factor = F.when(F.col("entry_type") == RETURNED, 2).otherwise(1)
-    return entries.withColumns({"quantity": quantity * factor, "old_quantity": F.col("quantity")})
+    repaired = F.when(F.lit(only), quantity * factor).otherwise(F.col("quantity"))
+    return entries.withColumns({"quantity": repaired, "old_quantity": F.col("quantity")})
 
 
 def inventory_quantity_repair(spark: SparkSession, source: Source, *, fill: int = FILL_QUANTITY) -> DataFrame:
@@ -172,13 +192,16 @@ def inventory_quantity_repair(spark: SparkSession, source: Source, *, fill: int
     )
 
 
-def repair_transaction_times(db: Database) -> DataFrame:
+def repair_transaction_times(db: Database, done_up_to: int | None = None) -> DataFrame:
     """Date a payment half an hour after its latest bill; adds `repaired`.
 
     It then counts as created half an hour before its old date, and as modified when it used to be created.
+    Transactions that an earlier repair saw are left alone if their date is still right.
     """
     settled = db["bills"].groupBy("transaction_number").agg(F.max("created_time").alias("billed_time"))
-    repaired, delay = F.col("billed_time").isNotNull(), duration(minutes=PAYMENT_DELAY_MINUTES)
+    delay = duration(minutes=PAYMENT_DELAY_MINUTES)
+    misdated = ~F.col("transaction_time").eqNullSafe(F.col("billed_time") + delay)
+    repaired = F.col("billed_time").isNotNull() & (is_new("transaction_number", done_up_to) | misdated)
     times = {
         "transaction_time": F.col("billed_time") + delay,
         "created_time": F.col("transaction_time") - delay,

@@ -13,7 +13,7 @@ from roomledger.functions.labels import full_name, room_code
 from roomledger.functions.times import age, month_boundaries, shift_months
 from roomledger.operators.frames import list_pieces, whole_list, with_every
 from roomledger.sources.database import Database, Source
-from roomledger.sources.views import party, periods, stays
+from roomledger.sources.views import party, periods, rentals_during, stays
 
 RECENT_MONTHS = 6
 
@@ -114,7 +114,7 @@ def multi_branch_guests(
     """Guests who stayed in several branches during a window, by default six months long."""
     start = start or shift_months(end, -RECENT_MONTHS)
     db = Database.open(spark, source)
-    recent = stays(db["rentals"].where(overlaps("start_time", "end_time", start, end)))
+    recent = stays(rentals_during(db, start, end))
     return (
         list_pieces(recent, "guest_num", "branch_number", F.count("*").alias("rentals"))
         .groupBy("guest_num")

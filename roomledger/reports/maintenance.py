@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.defaults import AS_OF
+from roomledger.desk.upkeep import pending_tasks
+from roomledger.functions import lists
 from roomledger.functions.filters import equals
 from roomledger.functions.labels import room_code
 from roomledger.functions.times import elapsed_hours, instant
-from roomledger.operators.frames import lookup_table
+from roomledger.operators.frames import lookup_table, optional_key, stack
 from roomledger.sources.database import Database, Source
 from roomledger.sources.views import ROOM, catalog, tasks, withdrawals
 
@@ -98,3 +100,35 @@ def engaged_operatives(spark: SparkSession, source: Source) -> DataFrame:
     )
     operatives = catalog(db, "operative").select("catalog_number", "entry_name")
     return operatives.toDF("operative_num", "operative_name").join(engagements, "operative_num")
+
+
+def maintenance_task_register(
+    spark: SparkSession, source: Source, *, branch: int | None = None, status: str | None = None
+) -> DataFrame:
+    """Every maintenance task with its branch and status, whether an inspection led to it or it stands alone.
+
+    The first kind belongs to the branch of the inspection's rental, the second to that of its requestor. Requests for a
+    task that are still pending are listed too, under the numbers that `maintenance_task_intake` would give them.
+    """
+    db = Database.open(spark, source)
+    after_inspections = (
+        db["inspections"]
+        .select("inspection_number", "rental_number", lists.elements("damages", "object_number", "maintenance"))
+        .where(F.col("maintenance").isNotNull())
+        .join(db["rentals"].select("rental_number", "branch_number"), "rental_number", "left")
+        .select("maintenance.*", "branch_number", "inspection_number", "object_number")
+        .withColumns({"requestor_num": F.array_min("employee_nums"), "objects": F.col("object_number").cast("string")})
+    )
+    objects = db["maintenance_objects"].groupBy("maintenance_number")
+    objects = objects.agg(F.collect_set("object_number").alias("object_numbers"))
+    opened = stack([db["maintenance_tasks"].join(objects, "maintenance_number", "left"), pending_tasks(db)])
+    staff = db["employees"].select(F.col("employee_num").alias("requestor"), "branch_number")
+    placed = opened.join(staff, optional_key(opened, "requestor_num", staff.requestor, "maintenance_number"), "left")
+    standalone = placed.withColumn("objects", lists.joined(lists.distinct_values("object_numbers")))
+    origins = {"inspection": after_inspections, "standalone": standalone}
+    task = ["status", "category", "description", "requestor_num", "objects", "start_time", "finish_time"]
+    return (
+        stack(rows.withColumn("origin", F.lit(origin)) for origin, rows in origins.items())
+        .where(equals("branch_number", branch) & equals("status", status))
+        .select("maintenance_number", "origin", "branch_number", "inspection_number", *task)
+    )

@@ -11,17 +11,33 @@ from roomledger.defaults import AS_OF, SUMMARY_FIRST_DAY, SUMMARY_LAST_DAY
 from roomledger.functions import lists
 from roomledger.functions.filters import equals
 from roomledger.functions.labels import full_name
-from roomledger.functions.money import TOTAL, list_total, mean, total
-from roomledger.functions.times import age, year_and_month
-from roomledger.operators.frames import top_per_group
+from roomledger.functions.money import SUBTOTAL, TOTAL, list_total, mean, total
+from roomledger.functions.times import age, instant, year_and_month
+from roomledger.operators.frames import optional_key, top_per_group
+from roomledger.operators.running import by_time, running
 from roomledger.sources.database import Database, Source
 from roomledger.sources.views import highest_line, party, transactions
 
 HIGH_SEASON_MONTHS = (11, 12, 1, 2)
 
+# The columns of the aging report, and the ages in days that each takes.
+AGE_BANDS = {"days_0_30": (0, 30), "days_31_60": (31, 60), "days_61_90": (61, 90), "days_over_90": (91, 2**31 - 1)}
+
+
+def _with_payment(bills: DataFrame, paid: DataFrame) -> DataFrame:
+    """Add to each bill the columns of its transaction, which are null, the number too, if that isn't stored."""
+    bills = bills.withColumnRenamed("transaction_number", "settled_by")
+    return bills.join(paid, optional_key(bills, "settled_by", F.col("transaction_number"), "bill_number"), "left")
+
 
 def top_monthly_transactions(
-    spark: SparkSession, source: Source, *, top: int = 10, branch: int | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    top: int = 10,
+    branch: int | None = None,
+    year: int | None = None,
+    month: int | None = None,
 ) -> DataFrame:
     """The bills with the largest payments in each branch and month.
 
@@ -32,16 +48,14 @@ def top_monthly_transactions(
     dated = year_and_month("transaction_time")
     paid = db["money_transactions"].select("transaction_number", "amount", *dated)
     payments = (
-        db["bills"]
-        .withColumnRenamed("transaction_number", "settled_by")
-        .join(rentals, "rental_number")
-        .join(paid, F.col("settled_by") == F.col("transaction_number"), "left")
+        _with_payment(db["bills"].join(rentals, "rental_number"), paid)
+        .where(equals("year", year) & equals("month", month))
         .join(db["guests"].select("guest_num", full_name(), "nationality"), "guest_num")
     )
-    month = ["branch_number", "year", "month"]
+    group = ["branch_number", "year", "month"]
     order = [F.desc_nulls_last("amount"), F.asc_nulls_last("transaction_number"), F.asc("bill_number")]
-    return top_per_group(payments, month, order, top).select(
-        "bill_number", *month, "ranking", "transaction_number", "amount", "guest_num", "full_name", "nationality"
+    return top_per_group(payments, group, order, top).select(
+        "bill_number", *group, "ranking", "transaction_number", "amount", "guest_num", "full_name", "nationality"
     )
 
 
@@ -145,7 +159,7 @@ def rental_bill_payments(
         )
         .where(F.col("lines") > 0)
         .join(rentals, "rental_number")
-        .join(paid, "transaction_number", "left")
+        .transform(_with_payment, paid)
         .select(
             "bill_number",
             "rental_number",
@@ -237,3 +251,47 @@ def season_balance(
         .agg(*sums)
         .withColumn("balance", (F.col("income") - F.col("wages") - F.col("purchases")).cast(TOTAL))
     )
+
+
+def receivables_aging(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF) -> DataFrame:
+    """What each guest owed each branch at an instant, by the age of the bills.
+
+    A bill charges its lines less discounts, except void ones. A payment that several bills share settles the oldest
+    first. Bills, lines and payments dated after the instant don't count.
+    """
+    db = Database.open(spark, source)
+
+    def by_then(time: Column) -> Column:
+        return time.isNull() | (time <= instant(as_of))
+
+    def counts(line: Column) -> Column:
+        return by_then(line.line_time) & ~line.status.eqNullSafe(tariffs.VOID)
+
+    fields = (F.col(f"bill_lines.{name}").alias(name) for name in ("amount", "discount", "status", "line_time"))
+    lines = F.filter(F.arrays_zip(*fields), counts)
+    charge = list_total(F.transform(lines, lambda line: F.zeroifnull(line.amount) - F.zeroifnull(line.discount)))
+    bills = (
+        db["bills"]
+        .where(by_then(F.col("created_time")))
+        .withColumn("charge", F.zeroifnull(charge).cast(SUBTOTAL))
+        .withColumn("alone", F.when(F.isnull("transaction_number"), F.col("bill_number")))
+        .select("bill_number", "rental_number", "guest_num", "created_time", "transaction_number", "alone", "charge")
+    )
+    order = by_time("created_time", "bill_number")
+    queued = running(bills, ["transaction_number", "alone"], order, {"charged_before": (F.sum, F.col("charge"))})
+    paid = db["money_transactions"].where(by_then(F.col("transaction_time"))).select("transaction_number", "amount")
+    uncovered = F.zeroifnull("charged_before").cast(SUBTOTAL) + F.col("charge") - F.zeroifnull("amount")
+    days = F.datediff(instant(as_of), "created_time")
+    bands = {name: F.when(days.between(*ages), F.col("owed")).otherwise(0) for name, ages in AGE_BANDS.items()}
+    return (
+        _with_payment(queued, paid)
+        .withColumn("owed", F.least(uncovered, "charge"))
+        .where(F.col("owed") > 0)
+        .join(db["rentals"].select("rental_number", "branch_number"), "rental_number", "left")
+        .groupBy("branch_number", "guest_num")
+        .agg(
+            F.count("*").alias("open_bills"),
+            total("owed").alias("open_total"),
+            *(total(owed).alias(name) for name, owed in bands.items()),
+        )
+    )

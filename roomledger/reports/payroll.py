@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomledger.defaults import AS_OF
-from roomledger.functions.filters import equals, on_days
+from roomledger.functions.filters import equals
 from roomledger.functions.labels import MANAGER, full_name, has_role
 from roomledger.functions.money import total
 from roomledger.functions.times import day_of, week_number, week_start
@@ -31,8 +31,7 @@ def employee_payroll(
     """Wage payments with their employee, the employee's branch and the business week."""
     db = Database.open(spark, source)
     return (
-        transactions(db, "wage")
-        .where(on_days("transaction_time", first_day, last_day))
+        transactions(db, "wage", first_day, last_day)
         .join(db["employees"].select("employee_num", "branch_number", full_name(), "daily_wage"), "employee_num")
         .select(
             "transaction_number",
@@ -67,8 +66,8 @@ def payroll_totals(spark: SparkSession, source: Source) -> DataFrame:
 
 def _pay_per_employee(db: Database, first_day: date, last_day: date) -> DataFrame:
     paid = (
-        transactions(db, "wage")
-        .where(F.col("amount").isNotNull() & on_days("transaction_time", first_day, last_day))
+        transactions(db, "wage", first_day, last_day)
+        .where(F.col("amount").isNotNull())
         .groupBy("employee_num")
         .agg(F.count("*").alias("payment_count"), total("amount").alias("total_paid"))
     )

@@ -13,7 +13,7 @@ from roomledger.functions.labels import full_name, room_code
 from roomledger.functions.money import MONEY
 from roomledger.functions.times import duration, hour_boundaries, instant, year_and_month
 from roomledger.sources.database import Database, Source
-from roomledger.sources.views import ROOM, highest_line, party, periods, stays
+from roomledger.sources.views import ROOM, highest_line, party, periods, rentals_during, stays
 
 
 def expiring_rentals(
@@ -31,8 +31,8 @@ def expiring_rentals(
     end = end or start + timedelta(days=3)
     db = Database.open(spark, source)
     return (
-        periods(db)
-        .where(within("period_end", start, end))
+        db.around("bills", "period_end", start, end)
+        .where(F.col("period_start").isNotNull() & within("period_end", start, end))
         .select("rental_number", "period_end")
         .distinct()
         .join(db["rentals"].where(equals("branch_number", branch)), "rental_number")
@@ -58,7 +58,8 @@ def rental_open_bill(
     """
     last_line = F.coalesce(highest_line(), F.lit(1)).alias("last_line")
     return (
-        Database.open(spark, source)["bills"]
+        Database.open(spark, source)
+        .around("bills", "period_end", as_of)
         .where(overlaps("period_start", "period_end", as_of, as_of) & equals("rental_number", rental))
         .groupBy("rental_number")
         .agg(F.min(F.struct("period_start", "bill_number", last_line)).alias("bill"))
@@ -73,7 +74,7 @@ def open_bills_at_time(
     db = Database.open(spark, source)
     whole_day = datetime.combine(as_of, time.min), datetime.combine(as_of, time.max)
     return (
-        stays(db["rentals"].where(overlaps("start_time", "end_time", *whole_day)))
+        stays(rentals_during(db, *whole_day))
         .where(equals("guest_num", guest))
         .join(rental_open_bill(spark, db, as_of=as_of), "rental_number", "left")
         .select("guest_num", "rental_number", "bill_number", "last_line")

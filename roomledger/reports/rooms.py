@@ -7,22 +7,18 @@ from pyspark.sql import functions as F
 
 from roomledger.defaults import AS_OF, VACANCY_WINDOW_START
 from roomledger.functions import lists
-from roomledger.functions.filters import dates_overlap, equals, overlaps
+from roomledger.functions.filters import dates_overlap, equals
 from roomledger.functions.labels import room_code
 from roomledger.functions.times import day_of, midnight_of, shift_months
 from roomledger.operators.frames import lookup_table, rank_by_count, stack
 from roomledger.operators.intervals import overlapping_pairs
 from roomledger.sources.database import Database, Source
-from roomledger.sources.views import ROOM
+from roomledger.sources.views import ROOM, rentals_during
 
 
 def _taken_rooms(db: Database, start: datetime, end: datetime) -> DataFrame:
     """One row per room held at some moment of the window; `rented` and `reserved` are true or null."""
-    rented = (
-        db["rentals"]
-        .where(overlaps("start_time", "end_time", start, end))
-        .select(*ROOM, F.lit(True).alias("rented"))
-    )
+    rented = rentals_during(db, start, end).select(*ROOM, F.lit(True).alias("rented"))
     reserved = (
         db["reservations"]
         .where(dates_overlap("check_in", "check_out", start, end))
@@ -42,10 +38,13 @@ def room_status(
     as_of: datetime = AS_OF,
     branch: int | None = None,
     province: str | None = None,
+    occupancy: str | None = None,
+    reservation: str | None = None,
 ) -> DataFrame:
     """Whether each room is occupied, and whether it is reserved, at an instant.
 
-    Reservation dates stand for their midnights, so a reservation lapses as its check-out day begins.
+    Reservation dates stand for their midnights, so a reservation lapses as its check-out day begins. To list the
+    rooms that can be given out, ask for `occupancy` "Free" and `reservation` "Not Reserved".
     """
     db = Database.open(spark, source)
     return (
@@ -63,6 +62,7 @@ def room_status(
             F.when(F.col("rented"), "Occupied").otherwise("Free").alias("occupancy"),
             F.when(F.col("reserved"), "Reserved").otherwise("Not Reserved").alias("reservation"),
         )
+        .where(equals("occupancy", occupancy) & equals("reservation", reservation))
     )
 
 
@@ -120,7 +120,7 @@ def daily_occupancy(spark: SparkSession, source: Source, *, year: int = AS_OF.ye
     rooms = db.children("rooms").select(*ROOM, "room_size")
     days = range(1, 32)
 
-    occupied = rooms.join(_occupied_days(db["rentals"], year), ROOM).select(*size, "month", "days")
+    occupied = rooms.join(_occupied_days(db, year), ROOM).select(*size, "month", "days")
     offered = (
         rooms.groupBy(*size)
         .agg(F.count("*").alias("rooms"))
@@ -145,7 +145,7 @@ def daily_occupancy(spark: SparkSession, source: Source, *, year: int = AS_OF.ye
     )
 
 
-def _occupied_days(rentals: DataFrame, year: int) -> DataFrame:
+def _occupied_days(db: Database, year: int) -> DataFrame:
     """Per room and month, a mask `days` whose bit d is set if the room is rented as day d begins."""
 
     def bit(day: Column) -> Column:
@@ -155,7 +155,7 @@ def _occupied_days(rentals: DataFrame, year: int) -> DataFrame:
     first_of_month = F.when(F.month("first") == F.col("month"), F.day("first")).otherwise(1)
     last_of_month = F.when(F.month("last") == F.col("month"), F.day("last")).otherwise(31)
     return (
-        rentals.where(overlaps("start_time", "end_time", datetime(year, 1, 1), datetime(year, 12, 31)))
+        rentals_during(db, datetime(year, 1, 1), datetime(year, 12, 31))
         .select(
             *ROOM,
             F.greatest(first_midnight, F.lit(date(year, 1, 1))).alias("first"),

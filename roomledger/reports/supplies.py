@@ -1,17 +1,17 @@
 """Stock, its use and its purchase. Entries, the largest table, are aggregated before they meet the catalog."""
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roomledger.defaults import SUMMARY_FIRST_DAY, SUMMARY_LAST_DAY
+from roomledger.defaults import AS_OF, SUMMARY_FIRST_DAY, SUMMARY_LAST_DAY
 from roomledger.functions import lists
-from roomledger.functions.filters import among, equals, on_days
+from roomledger.functions.filters import among, equals
 from roomledger.functions.money import TOTAL, list_total, total
-from roomledger.functions.times import sunday_before, week_number
-from roomledger.operators.frames import top_per_group
+from roomledger.functions.times import instant, sunday_before, week_number
+from roomledger.operators.frames import lookup_table, top_per_group
 from roomledger.operators.sizing import is_small
 from roomledger.sources import views
 from roomledger.sources.database import Database, Source
@@ -24,8 +24,14 @@ def supply_summary(spark: SparkSession, source: Source, *, branch: int | None =
     Entries count by `supply_number` only. A supply appears once it was purchased, returned and withdrawn.
     """
     db = Database.open(spark, source)
-    entries, supplies = db["inventory_entries"], views.supplies(db)
-    seen = [F.bool_or(F.col("entry_type") == kind) for kind in (PURCHASED, RETURNED, WITHDRAWN)]
+    supplies, count = views.supplies(db), F.col("entry_count")
+    # Both halves of the report start from this aggregate, whose shuffle Spark reuses.
+    entries = (
+        db["inventory_entries"]
+        .groupBy("branch_number", "supply_number", "entry_type")
+        .agg(F.count("*").alias("entry_count"), F.sum("quantity").alias("quantity"))
+    )
+    seen = [F.bool_or((F.col("entry_type") == kind) & (count > 0)) for kind in (PURCHASED, RETURNED, WITHDRAWN)]
     on_hand = quantity_of(PURCHASED) + quantity_of(RETURNED) - quantity_of(WITHDRAWN)
     # No larger than the catalog, which Spark's estimate for an aggregate of the entries can't tell.
     chain = (
@@ -37,12 +43,14 @@ def supply_summary(spark: SparkSession, source: Source, *, branch: int | None =
     moved = (
         entries.where(equals("branch_number", branch))
         .groupBy("branch_number", "supply_number")
-        .agg(F.count("*").alias("entry_count"), F.sum("quantity").alias("quantity_moved"))
+        .agg(F.sum(count).alias("entry_count"), F.sum("quantity").alias("quantity_moved"))
     )
+    # A plain equality would add a filter for nulls to only one of the two scans, and so keep both.
+    is_stored = F.col("branch_number").eqNullSafe(F.col("stored_branch"))
     catalog_columns = ["supply_name", "supply_type", "unit_price", "category", "return_minutes"]
     return (
         moved.join(F.broadcast(chain) if is_small(supplies) else chain, "supply_number")
-        .join(db["branches"].select("branch_number"), "branch_number")
+        .join(db["branches"].select(F.col("branch_number").alias("stored_branch")), is_stored)
         .select(*moved.columns, "chain_on_hand", *catalog_columns)
     )
 
@@ -248,8 +256,8 @@ def purchase_item_summary(
     """
     db = Database.open(spark, source)
     return (
-        db.children("purchase_lines", "kind", "transaction_time")
-        .where((F.col("kind") == "purchase") & on_days("transaction_time", first_day, last_day))
+        views.transactions(db, "purchase", first_day, last_day)
+        .select("transaction_number", lists.elements("purchase_lines", "supply_number", "quantity"))
         .where(F.col("quantity").isNotNull())
         .groupBy("supply_number")
         .agg(F.count_distinct("transaction_number").alias("purchase_count"), F.sum("quantity").alias("total_quantity"))
@@ -264,3 +272,37 @@ def purchase_item_summary(
         )
         .withColumn("period_spend", F.zeroifnull(F.sum("spend").over(Window.partitionBy())))
     )
+
+
+def overdue_supply_returns(spark: SparkSession, source: Source, *, as_of: datetime = AS_OF) -> DataFrame:
+    """Returning supplies that a room service took out and didn't bring back in time, and what is still missing.
+
+    All of a service's withdrawals of a supply are one loan, due the supply's `return_minutes` after the last of them.
+    Entries after the instant don't count.
+    """
+    db, loan, time = Database.open(spark, source), ["service_number", "returning_supply_number"], F.col("entry_time")
+    entries = db["inventory_entries"].where(time <= instant(as_of)).dropna(subset=loan)
+    is_taken, is_returned = (F.col("entry_type") == kind for kind in (WITHDRAWN, RETURNED))
+    terms = db["catalog_entries"].withColumnRenamed("catalog_number", "returning_supply_number")
+    due = (
+        lookup_table(entries.where(is_taken), loan, F.max(time).alias("taken_at"))
+        .join(terms.select("returning_supply_number", "return_minutes", "unit_price"), "returning_supply_number")
+        .withColumn("due_time", F.col("taken_at") + F.make_dt_interval(mins="return_minutes"))
+        .where(F.col("due_time") < instant(as_of))
+    )
+    counted = {
+        "withdrawn": is_taken,
+        "returned_on_time": is_returned & (time <= F.col("due_time")),
+        "returned_late": is_returned & (time > F.col("due_time")),
+    }
+    missing = F.greatest(F.col("withdrawn") - F.col("returned_on_time") - F.col("returned_late"), F.lit(0))
+    return (
+        entries.where(is_taken | is_returned)
+        .join(due, loan)
+        .groupBy(*loan, "due_time", "unit_price")
+        .agg(*(F.zeroifnull(F.sum(F.when(rows, F.col("quantity")))).alias(name) for name, rows in counted.items()))
+        .where(F.col("withdrawn") > F.col("returned_on_time"))
+        .join(db["room_services"].select("service_number", "cleaner_num"), "service_number", "left")
+        .withColumns({"missing": missing, "missing_value": missing * F.col("unit_price")})
+        .select(*loan, "cleaner_num", "due_time", *counted, "missing", "missing_value")
+    )

@@ -1,4 +1,4 @@
-"""The operational database's own export: one CSV file per normalised table, named `[prefix_]Table.csv`."""
+"""The operational database's own export: per normalised table, a CSV file or folder `[prefix_]Table.csv`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -47,9 +47,49 @@ EXPORT_TABLES = {
     "VendorTelephone": "phone string, vendor_number bigint",
 }
 
+# The tables whose records belong to a record of another, which they name by that one's first column.
+CHILD_TABLES = {
+    "Branch": ["BranchTelephone", "Room"],
+    "Employee": ["EmployeeTelephone", "EmployeeWorkingShift", "MaintenanceEmployee", *POSITIONS],
+    "RoomServiceAction": ["Cleaning", "AddingSupply", "AddingSupplyServiceSupply", "CleaningServiceReturningSupply"],
+    "RoomObjectModel": [],
+    "Supply": ["ReturningSupply"],
+    "ExternalOperative": ["ExternalOperativePhone", "MaintenanceExternalOperative"],
+    "Vendor": ["VendorTelephone"],
+}
+
+
+def catalog_entries(export: Database) -> DataFrame:
+    """The four lookup tables in one, each entry with its `source_number`.
+
+    A catalog number is the source number followed by a digit for the kind, so a later export gives the same ones.
+    """
+
+    def words(separator: str, *columns: str) -> Column:
+        return F.nullif(F.concat_ws(separator, *columns), F.lit(""))
+
+    allowed = export["ReturningSupply"].groupBy("supply_number").agg(F.min("return_minutes").alias("return_minutes"))
+    kinds = {
+        "supply": export["Supply"]
+        .join(allowed, "supply_number", "left")
+        .withColumn("return_minutes", F.when(F.col("supply_type") == "R", F.col("return_minutes")))
+        .withColumnRenamed("supply_name", "entry_name"),
+        "action": export["RoomServiceAction"].withColumnRenamed("action_name", "entry_name"),
+        "object_model": export["RoomObjectModel"].withColumns(
+            {"entry_name": F.col("barcode"), "description": words(", ", "material", "colour")}
+        ),
+        "operative": export["ExternalOperative"].withColumn(
+            "entry_name", words(" ", "first_name", "middle_name", "last_name")
+        ),
+    }
+    return stack(
+        rows.withColumns({"kind": F.lit(kind), "source_number": rows[0], "catalog_number": rows[0] * 10 + digit})
+        for digit, (kind, rows) in enumerate(kinds.items(), 1)
+    )
+
 
-def nested_tables(export: Database) -> dict[str, DataFrame]:
-    """`branches` and `employees`, with their child tables folded into lists, as the reports read them."""
+def stored_tables(export: Database) -> dict[str, DataFrame]:
+    """`branches`, `employees` and `catalog_entries` as the reports read them, and the map `catalog_sources`."""
 
     def nest(table: str, parents: DataFrame, **lists: tuple[DataFrame, Column | str]) -> DataFrame:
         key = parents.columns[0]
@@ -60,7 +100,10 @@ def nested_tables(export: Database) -> dict[str, DataFrame]:
 
     roles = stack(export[role].withColumn("role", F.lit(role)) for role in POSITIONS)
     shift = F.struct("working_day", "start_hour", "start_minute", "length_hours")
+    catalog = catalog_entries(export)
     return {
+        "catalog_entries": catalog.to(StructType.fromDDL(STORED_TABLES["catalog_entries"])),
+        "catalog_sources": catalog.select("kind", "source_number", "catalog_number"),
         "branches": nest(
             "branches",
             export["Branch"],

@@ -1,46 +1,94 @@
 """One consistent state of the chain's tables."""
 
 import os
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import dataclass, field, replace
+from datetime import date
 from typing import Union
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomledger.operators.frames import stack, top_per_group
 from roomledger.sources.files import Location
-from roomledger.sources.schemas import CHILD_LISTS, INPUT_TABLES, JOB_TABLES, KEYS
+from roomledger.sources.schemas import CHILD_LISTS, INPUT_TABLES, JOB_TABLES, KEYS, RELEASE, UPSERTED
 
 MANIFESTS = "_releases"
+EXPORTED_SCHEMAS = "_schemas.json"
+MONTH = "year_month"
 
 Folder = str | os.PathLike
 Source = Union[Folder, "Database", Mapping[str, DataFrame]]
 
 
+def lies_in(path: str, folder: str) -> bool:
+    return f"{path}/".startswith(f"{folder}/")
+
+
 @dataclass(frozen=True)
 class StoredTable:
-    """A schema, and the Parquet files or folders that together hold the rows."""
+    """A schema, and the folders of Parquet that together hold the rows.
+
+    `roots` are the folders that may be partitioned; a path may be one of them or one of their partitions. If `by_month`
+    names a time column, the roots are partitioned by its month, which isn't a column of the table.
+    """
 
     schema: str
     paths: list[str] = field(default_factory=list)
+    roots: list[str] = field(default_factory=list)
+    by_month: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self, spark: SparkSession, *metadata: str) -> DataFrame:
+        schema = StructType.fromDDL(self.schema).toNullable()
         if not self.paths:
             # The limit lets Catalyst see that there are no rows, and drop joins and unions with them.
-            return spark.range(0).to(StructType.fromDDL(self.schema).toNullable()).limit(0)
-        return spark.read.schema(self.schema).parquet(*self.paths)
+            return spark.range(0).to(schema).limit(0)
+        by_root = defaultdict(list)
+        for path in self.paths:
+            by_root[next((root for root in self.roots if lies_in(path, root)), None)].append(path)
+
+        def scan(root: str | None, paths: list[str]) -> DataFrame:
+            options = {"basePath": root} if root and paths != [root] else {}
+            return spark.read.schema(schema).options(**options).parquet(*paths).select(*schema.names, *metadata)
+
+        return stack(scan(root, paths) for root, paths in by_root.items())
+
+    def read_as_written(self, spark: SparkSession) -> DataFrame:
+        """An unpartitioned table with every column of its files, which may be more than its schema shows."""
+        return spark.read.parquet(*self.paths, mergeSchema=True)
+
+    def widened(self, column: str) -> "StoredTable":
+        return replace(self, schema=f"{self.schema}, {column}")
+
+    def only(self, paths: Iterable[str]) -> "StoredTable":
+        paths = list(paths)
+        return replace(self, paths=paths, roots=[root for root in self.roots if any(lies_in(p, root) for p in paths)])
+
+
+def newest(name: str, rows: DataFrame) -> DataFrame:
+    """Of the rows written to an upserted table, the one that counts for each key."""
+    keys, order = UPSERTED[name]
+    return top_per_group(rows, keys, [F.desc(column) for column in order], 1).drop("ranking")
 
 
 @dataclass
 class Database:
-    """Tables by name: `db["rentals"]`. What later runs publish doesn't change an opened database."""
+    """Tables by name: `db["rentals"]`. What later runs publish doesn't change an opened database.
+
+    A published one also knows the `jobs` that changed it in this folder, the version of each folder in its `lineage`,
+    and the last `serials` that were given out.
+    """
 
     spark: SparkSession
     stored: dict[str, StoredTable] = field(default_factory=dict)
     frames: dict[str, DataFrame] = field(default_factory=dict)
     folder: str | None = None
     version: int = 0
+    jobs: list[str] = field(default_factory=list)
+    lineage: dict[str, int] = field(default_factory=dict)
+    serials: dict[str, int] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -54,11 +102,12 @@ class Database:
         names = root.names()
         if MANIFESTS in names and (latest := (root / f"{MANIFESTS}/*.json").last_match()):
             manifest = latest.read_json()
-            stored = {name: StoredTable(**table) for name, table in manifest["tables"].items()}
-            return cls(spark, stored, folder=str(root), version=manifest["version"])
+            stored = {name: StoredTable(**table) for name, table in manifest.pop("tables").items()}
+            return cls(spark, stored, folder=str(root), **manifest)
+        exported = (root / EXPORTED_SCHEMAS).read_json() if EXPORTED_SCHEMAS in names else {}
         stored = {
-            name: StoredTable(" ".join(schema.split()), [f"{root}/{name}.parquet"])
-            for name, schema in INPUT_TABLES.items()
+            name: StoredTable(" ".join(schema.split()), [f"{root}/{name}.parquet"], [f"{root}/{name}.parquet"])
+            for name, schema in (INPUT_TABLES | JOB_TABLES | exported).items()
             if f"{name}.parquet" in names
         }
         return cls(spark, stored, folder=str(root))
@@ -73,9 +122,24 @@ class Database:
             raise KeyError(f"{self.folder or 'the database'} has no table {name}")
         if name not in self._opened:
             table = self.stored.get(name) or StoredTable(JOB_TABLES[name])
-            self._opened[name] = table.read(self.spark)
+            if name in UPSERTED:
+                self._opened[name] = newest(name, table.widened(f"{RELEASE} bigint").read(self.spark)).drop(RELEASE)
+            else:
+                self._opened[name] = table.read(self.spark)
         return self._opened[name]
 
+    def around(self, name: str, column: str, first: date | None, last: date | None = None) -> DataFrame:
+        """At least the rows whose time column lies in a window. A table clustered by it is read only for those months.
+
+        Spark skips no Parquet data for a filter on a zone-less timestamp alone.
+        """
+        table = self.stored.get(name)
+        if name in self.frames or table is None or table.by_month != column:
+            return self[name]
+        months = (day.year * 100 + day.month for day in (first or date.min, last or date.max))
+        rows = table.widened(f"{MONTH} int").read(self.spark)
+        return rows.where(F.col(MONTH).isNull() | F.col(MONTH).between(*months)).drop(MONTH)
+
     def children(self, name: str, *parent_columns: str) -> DataFrame:
         """One row per element of a child list, such as "rooms", after its parent's key."""
         table = CHILD_LISTS[name]

@@ -3,6 +3,7 @@
 import json
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,11 @@ class Location:
         entries = self._fs.listStatus(self._path) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def partitions(self) -> list[str]:
+        """The paths of the `column=value` folders inside this one."""
+        found = self._fs.globStatus((self / "*=*")._path) or []
+        return [entry.getPath().toString() for entry in found if entry.isDirectory()]
+
     def last_match(self) -> "Location | None":
         """Taking this path as a glob, the match that sorts last. The others aren't fetched from the JVM."""
         matches = self._fs.globStatus(self._path)
@@ -73,8 +79,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roomledger-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return f"file:{tempfile.mkdtemp(prefix='roomledger-')}"
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:

@@ -2,23 +2,32 @@
 
 Rows go to new folders that no reader knows of. Publishing then adds one numbered manifest, which lists
 the folders of every table. Nothing is overwritten, so a run that stops leaves the previous release whole,
-and the files that a job doesn't change are listed again rather than copied.
+and the folders that a job doesn't change are listed again rather than copied.
 """
 
 import logging
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.operators.merge import upsert
-from roomledger.operators.sizing import is_small
 from roomledger.session import concurrently
-from roomledger.sources.database import MANIFESTS, Database, Folder, Source, StoredTable
+from roomledger.sources.database import (
+    EXPORTED_SCHEMAS,
+    MANIFESTS,
+    MONTH,
+    Database,
+    Folder,
+    Source,
+    StoredTable,
+    lies_in,
+)
 from roomledger.sources.files import Location, fresh_folder
+from roomledger.sources.schemas import JOURNAL, RELEASE
 
 log = logging.getLogger(__name__)
 
@@ -26,16 +35,24 @@ log = logging.getLogger(__name__)
 class Release:
     """The next version of a target folder, starting from the tables of `base`.
 
-    Without a target, a new folder under `spark.checkpoint.dir` is used.
+    Without a target, a new folder under `spark.checkpoint.dir` is used. A `job` may replace what it published there
+    before, but raises `FileExistsError` rather than discard the changes of another.
     """
 
-    def __init__(self, spark: SparkSession, target: Folder | None, base: Database | None = None):
+    def __init__(self, spark: SparkSession, target: Folder | None, base: Database | None = None, job: str = "unnamed"):
         base = base or Database(spark)
         self.spark = spark
         self.folder = Location(spark, target or fresh_folder(spark, "release"))
-        in_place = base.folder == str(self.folder)
-        self.version = 1 + (base if in_place else Database.open(spark, str(self.folder))).version
-        self.tables = dict(base.stored)
+        previous = base if base.folder == str(self.folder) else Database.open(spark, str(self.folder))
+        self.jobs = sorted({job, *previous.jobs})
+        if self.jobs != [job] and base.lineage.get(str(self.folder)) != previous.version:
+            raise FileExistsError(
+                f"{self.folder} holds changes that the source lacks ({'; '.join(previous.jobs)}). "
+                "Take it as the source, or choose another target"
+            )
+        self.version = 1 + max(base.version, previous.version)
+        self.lineage = base.lineage | {str(self.folder): self.version}
+        self.tables, self.serials = dict(base.stored), dict(base.serials)
         self._lock = threading.Lock()
         for name, rows in base.frames.items():
             self.replace(name, rows)
@@ -53,64 +70,68 @@ class Release:
         """Like `write`, with one folder per value of a column that has few; returns the paths by value."""
         path = self.new_path(name)
         rows.write.partitionBy(column).parquet(path)
-        folders = [entry for entry in Location(self.spark, path).names() if entry.startswith(f"{column}=")]
-        return {folder.partition("=")[2]: [f"{path}/{folder}"] for folder in folders}
+        return {folder.rpartition("=")[2]: [folder] for folder in Location(self.spark, path).partitions()}
+
+    def write_by_month(self, name: str, rows: DataFrame, time: str, order: Sequence[str] = ()) -> StoredTable:
+        """Like `write`, with one folder per month of a time column, and optionally sorted within each."""
+        path, dated = self.new_path(name), rows.withColumn(MONTH, F.year(time) * 100 + F.month(time))
+        spread = dated.repartitionByRange(MONTH, *order) if order else dated.hint("rebalance", MONTH)
+        spread.sortWithinPartitions(MONTH, *order).write.partitionBy(MONTH).parquet(path)
+        return StoredTable(rows.schema.toDDL(), [path], [path], time)
 
     def attach(self, name: str, written: StoredTable) -> None:
         """Add written rows to a table, which keeps its schema if it has one."""
         with self._lock:
             table = self.tables.get(name, StoredTable(written.schema))
-            self.tables[name] = StoredTable(table.schema, table.paths + written.paths)
+            self.tables[name] = replace(table, paths=table.paths + written.paths, roots=table.roots + written.roots)
 
     def append(self, name: str, rows: DataFrame) -> None:
         self.attach(name, self.write(name, rows))
 
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Replace or add rows of a table in `schemas.UPSERTED`. They are appended, and readers take the newest."""
+        stamped = self.write(name, rows.withColumn(RELEASE, F.lit(self.version).cast("long")))
+        self.attach(name, replace(stamped, schema=rows.schema.toDDL()))
+
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return it as written."""
         self.tables[name] = self.write(name, rows)
         return self.tables[name].read(self.spark)
 
-    def take_out(self, name: str, keys: DataFrame) -> DataFrame:
-        """Drop from a table the files that hold any of the keys, and return their rows, to be appended changed.
-
-        The other files stay as they are; only their names are collected. A small table is taken out whole.
-        """
+    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put `change(rows)` in place of those folders and partitions of a table that hold any of the keys."""
         table = self.tables[name]
-        rows, kept = table.read(self.spark), []
-        if table.paths and not is_small(rows):
-            wanted = keys.distinct().withColumn("hits", F.lit(1))
-            placed = rows.select(*keys.columns, "_metadata.file_path").join(wanted, keys.columns, "left")
-            files = placed.groupBy("file_path").agg(F.count("hits")).collect()
-            kept = sorted(unquote(file) for file, hits in files if not hits)
-            rows = StoredTable(table.schema, [unquote(file) for file, hits in files if hits]).read(self.spark)
-        self.tables[name] = StoredTable(table.schema, kept)
-        return rows
-
-    def upsert(self, name: str, rows: DataFrame, keys: Sequence[str], partition: Column) -> None:
-        """Replace or add rows by key, rewriting only the partitions that they fall in.
-
-        `partition`, such as the month, has few values and never changes for a key. `rows` is read repeatedly.
-        """
-        values = rows.select(partition.cast("string")).distinct().collect()
-        touched = tuple(f"/part={value}" for (value,) in values)
-        table = self.tables.get(name, StoredTable(rows.schema.toDDL()))
-        old = StoredTable(table.schema, [path for path in table.paths if path.endswith(touched)])
-        merged = upsert(old.read(self.spark), rows, keys).withColumn("part", partition)
-        written = self.write_partitions(name, merged.hint("rebalance", "part"), "part")
-        paths = set(table.paths).difference(old.paths).union(*written.values())
-        self.tables[name] = StoredTable(table.schema, sorted(paths))
+        parts = {path: Location(self.spark, path).partitions() for path in table.paths if path in table.roots}
+        folders = [folder for path in table.paths for folder in parts.get(path) or [path]]
+        touched = [] if keys.isEmpty() else folders
+        if len(touched) > 1:
+            holding = table.read(self.spark, "_metadata.file_path").join(keys.distinct(), keys.columns, "left_semi")
+            one_each = holding.groupBy(F.regexp_replace("file_path", "[^/]*$", "")).agg(F.max("file_path")).collect()
+            touched = [folder for folder in folders if any(lies_in(unquote(file), folder) for _, file in one_each)]
+        rows = change(table.only(touched).read(self.spark))
+        self.tables[name] = table.only(folder for folder in folders if folder not in touched)
+        self.attach(name, self.write_by_month(name, rows, table.by_month) if table.by_month else self.write(name, rows))
 
     def publish(self) -> Database:
         """Show all changes at once. Raises `FileExistsError` if another run published in the meantime."""
+        facts = {"version": self.version, "jobs": self.jobs, "lineage": self.lineage, "serials": self.serials}
         tables = {name: vars(table) for name, table in sorted(self.tables.items())}
-        manifest = self.folder / f"{MANIFESTS}/{self.version:010d}.json"
-        manifest.create_json({"version": self.version, "tables": tables})
+        (self.folder / f"{MANIFESTS}/{self.version:010d}.json").create_json(facts | {"tables": tables})
         log.info("published release %d of %s", self.version, self.folder)
-        return Database(self.spark, self.tables, folder=str(self.folder), version=self.version)
+        return Database(self.spark, self.tables, folder=str(self.folder), **facts)
 
 
 def export_tables(spark: SparkSession, source: Source, target: Folder) -> None:
-    """Copy every table to `<target>/<table>.parquet`, for tools that don't read manifests."""
+    """Copy every table to `<target>/<table>.parquet`, for tools that don't read manifests.
+
+    The copy needs no other folder, and jobs can go on from it as from the original.
+    """
     db = Database.open(spark, source)
     names = sorted(db.stored.keys() | db.frames.keys())
-    concurrently(spark, lambda name: db[name].write.parquet(f"{target}/{name}.parquet"), names)
+
+    def copy(name: str) -> None:
+        rows = db.stored[name].read_as_written(spark) if name == JOURNAL and name in db.stored else db[name]
+        rows.write.parquet(f"{target}/{name}.parquet")
+
+    concurrently(spark, copy, names)
+    (Location(spark, target) / EXPORTED_SCHEMAS).create_json({name: db[name].schema.toDDL() for name in names})

@@ -99,9 +99,12 @@ DESK_REQUESTS = """
 
 INPUT_TABLES = STORED_TABLES | {"desk_requests": DESK_REQUESTS}
 
+JOURNAL = "request_journal"
+READING = "recorded_time timestamp_ntz, request_number bigint, electricity_units int, water_units int"
+
 # Tables that jobs create. They read as empty until the first job writes to them.
 JOB_TABLES = {
-    "request_journal": "request_number bigint, requested_at timestamp_ntz, kind string, reject string",
+    JOURNAL: "request_number bigint, requested_at timestamp_ntz, kind string, reject string",
     "rejected_requests": f"reject string, {DESK_REQUESTS}",
     "meter_records": """
         record_number bigint, request_number bigint, branch_number bigint, room_number int,
@@ -111,11 +114,16 @@ JOB_TABLES = {
         line_number int, electricity_rate decimal(19,4), water_rate decimal(19,4),
         electricity_fee decimal(19,4), water_fee decimal(19,4)""",
     "utility_cost_records": "cost_number bigint, record_number bigint",
-    "utility_charges": """
-        request_number bigint, record_number bigint, bill_number bigint, branch_number bigint,
-        room_number int, recorded_time timestamp_ntz, electricity_units int, water_units int,
-        electricity_rate decimal(19,4), water_rate decimal(19,4), previous_request bigint,
-        amount decimal(19,4), discount decimal(19,4)""",
+    "utility_charges": f"""
+        {READING}, record_number bigint, bill_number bigint, line_number int, branch_number bigint, room_number int,
+        recorded_day date, electricity_rate decimal(19,4), water_rate decimal(19,4), previous struct<{READING}>,
+        previous_request bigint, amount decimal(19,4), discount decimal(19,4)""",
+    "latest_readings": f"branch_number bigint, room_number int, {READING}",
+    "bill_line_employees": """
+        bill_number bigint, line_number int, employee_num bigint, request_number bigint, kind string,
+        requested_at timestamp_ntz""",
+    "posting_warnings": "request_number bigint, warning string",
+    "repair_report": "section string, examined bigint, affected bigint, last_key bigint",
     "stock_balances": """
         branch_number bigint, supply_number bigint, entry_count bigint, on_hand bigint,
         last_entry_time timestamp_ntz""",
@@ -132,7 +140,16 @@ JOB_TABLES = {
 }
 
 # The key of each table whose rows may be changed: its first column.
-KEYS = {name: schema.split()[0] for name, schema in STORED_TABLES.items()} | {"maintenance_tasks": "maintenance_number"}
+KEYS = {name: schema.split()[0] for name, schema in STORED_TABLES.items()}
+KEYS |= {"maintenance_tasks": "maintenance_number", "utility_costs": "cost_number"}
+
+# Tables whose rows change too often to be rewritten: their key, and the order in which the last row of a key counts.
+RELEASE = "release_number"
+UPSERTED = {
+    "stock_balances": (["branch_number", "supply_number"], [RELEASE]),
+    "utility_charges": (["recorded_day", "request_number"], [RELEASE]),
+    "latest_readings": (["branch_number", "room_number"], ["recorded_time", "request_number"]),
+}
 
 # List columns whose elements are records of their own, and the table that holds each.
 CHILD_LISTS = {

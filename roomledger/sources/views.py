@@ -1,8 +1,11 @@
 """Notions that many reports and jobs share, defined once over the stored tables."""
 
+from datetime import date, datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomledger.functions.filters import equals, on_days, overlaps
 from roomledger.functions.lists import elements
 from roomledger.sources.database import Database
 
@@ -32,8 +35,13 @@ def highest_line() -> Column:
     return F.array_max("bill_lines.line_number")
 
 
-def transactions(db: Database, kind: str) -> DataFrame:
-    return db["money_transactions"].where(F.col("kind") == kind)
+def rentals_during(db: Database, start: datetime, end: datetime) -> DataFrame:
+    return db.around("rentals", "end_time", start).where(overlaps("start_time", "end_time", start, end))
+
+
+def transactions(db: Database, kind: str, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    dated = on_days("transaction_time", first_day, last_day)
+    return db.around("money_transactions", "transaction_time", first_day, last_day).where(equals("kind", kind) & dated)
 
 
 def tasks(inspections: DataFrame, *fields: str) -> DataFrame:

@@ -1,15 +1,47 @@
 """Folders of arriving Parquet files as streams, and the micro-batch loop that all streaming jobs share."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomledger.desk.posting import HEADER, Rule, open_posting
-from roomledger.sources.database import Database, Folder, Source
+from roomledger.session import concurrently
+from roomledger.sources.database import Database, Folder, Source, newest
 from roomledger.sources.files import Scratch
 from roomledger.sources.release import Release
-from roomledger.sources.schemas import INPUT_TABLES
+from roomledger.sources.schemas import INPUT_TABLES, JOURNAL, UPSERTED
+
+FOLDERS_PER_TIER = 4
+
+
+class BatchRelease(Release):
+    """The release of one micro-batch, which also merges the small folders that batches leave behind.
+
+    Every four folders of a tier become one of the next. So after n batches a table has about log(n) folders, and each
+    row has been copied about as many times.
+    """
+
+    def new_path(self, name: str, tier: int = 0) -> str:
+        return f"{super().new_path(name)}.tier{tier}"
+
+    def publish(self) -> Database:
+        concurrently(self.spark, self._compact, list(self.tables))
+        return super().publish()
+
+    def _compact(self, name: str) -> None:
+        for tier in count():
+            table = self.tables[name]
+            small = [path for path in table.paths if path.endswith(f".tier{tier}")]
+            if len(small) < FOLDERS_PER_TIER:
+                return
+            rows, merged = table.only(small).read_as_written(self.spark), self.new_path(name, tier + 1)
+            rows, order = (newest(name, rows), UPSERTED[name][0]) if name in UPSERTED else (rows, rows.columns[:2])
+            rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(merged)
+            self.tables[name] = table.only([*(path for path in table.paths if path not in small), merged])
 
 
 def read_inbox(spark: SparkSession, inbox: Folder, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -40,17 +72,26 @@ def start_batches(
 def start_posting(
     requests: DataFrame, name: str, rule: Rule, source: Source, target: Folder, every: str | None
 ) -> StreamingQuery:
-    """Apply a desk rule to each micro-batch, starting from the source and going on from the target.
+    """Apply a desk rule to each micro-batch, going on from the target. Tables that it lacks come from the source.
 
     Repeated requests are recognised by the journal, not by stream state, so however late they come.
     """
     spark = requests.sparkSession
 
     def handle(batch: DataFrame) -> None:
-        with open_posting(Database.open(spark, target), target, batch) as posting:
+        db = Database.open(spark, target)
+        # Only the part of the journal that may hold these requests is read.
+        numbers = batch.agg(F.min("request_number"), F.max("request_number")).first()
+        frames = {"desk_requests": batch, JOURNAL: db[JOURNAL].where(F.col("request_number").between(*numbers))}
+        with open_posting(replace(db, frames=frames), BatchRelease(spark, target, db, f"{name} stream")) as posting:
             posting.apply(rule)
 
-    if not Database.open(spark, target).version:
-        Release(spark, target, Database.open(spark, source)).publish()
+    given, present = Database.open(spark, source), Database.open(spark, target)
+    if lacking := [table for table in [*given.stored, *given.frames] if table not in present]:
+        frames = {table: rows for table, rows in given.frames.items() if table in lacking}
+        version = max(given.version, present.version)
+        lineage = present.lineage | {present.folder: version}
+        both = replace(present, stored=given.stored | present.stored, frames=frames, version=version, lineage=lineage)
+        Release(spark, target, both, f"{name} stream").publish()
     wanted = requests.where(rule.applies()).select(*HEADER, *rule.arguments)
     return start_batches(wanted, name, target, handle, every)

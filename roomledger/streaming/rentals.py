@@ -12,8 +12,8 @@ from roomledger.sources.database import Database, Folder, Source
 from roomledger.streaming.inbox import start_posting
 
 FIRST_BILL = """
-    request_number bigint, bill_number bigint, guest_num bigint, period_start timestamp_ntz,
-    period_end timestamp_ntz, fee decimal(19,4), kind string, reject string"""
+    request_number bigint, rental_number bigint, bill_number bigint, guest_num bigint, period_start timestamp_ntz,
+    period_end timestamp_ntz, fee decimal(19,4), manager_num bigint, kind string, reject string"""
 
 
 def start_rental_opening(
@@ -32,5 +32,5 @@ def start_rental_opening(
 
 
 def first_bills(db: Database) -> DataFrame:
-    """The bill, payer, period and fee that each accepted rental request got."""
+    """The rental, bill, payer, period, fee and manager that each accepted rental request got."""
     return accepted(journal(db, FIRST_BILL)).where(F.col("kind") == "rental").drop("kind", "reject")

@@ -5,17 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomledger.sources.database import Database, Folder
-from roomledger.sources.release import Release
 from roomledger.sources.views import movements, stock_change
-from roomledger.streaming.inbox import start_batches
+from roomledger.streaming.inbox import BatchRelease, start_batches
 
 BALANCES = "stock_balances"
 SHELF = ["branch_number", "supply_number"]
 
-# Ranges of branches are dealt out over the table's partitions; a batch rewrites only those it touches.
-BRANCHES_PER_RANGE = 10_000
-BALANCE_PARTITIONS = 256
-
 
 def stock_balances(entries: DataFrame) -> DataFrame:
     """Entries, stock on hand and the time of the last entry per branch and supply; batch or streaming."""
@@ -40,9 +35,8 @@ def start_stock_balances(entries: DataFrame, target: Folder, *, every: str | Non
     spark = entries.sparkSession
 
     def handle(changed: DataFrame) -> None:
-        release = Release(spark, target, Database.open(spark, target))
-        branch_range = F.floor(F.col("branch_number") / BRANCHES_PER_RANGE)
-        release.upsert(BALANCES, changed, SHELF, F.pmod(branch_range, BALANCE_PARTITIONS))
+        release = BatchRelease(spark, target, Database.open(spark, target), f"{BALANCES} stream")
+        release.upsert(BALANCES, changed)
         release.publish()
 
     return start_batches(stock_balances(entries), BALANCES, target, handle, every)

@@ -1,54 +1,19 @@
 """Utility charges, made as readings arrive and corrected when an earlier reading comes late."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomledger.desk.posting import Posting
-from roomledger.desk.utilities import METER_READINGS, READING, check_readings, price_readings
-from roomledger.functions.times import day_of
-from roomledger.operators.frames import lookup_table, stack
-from roomledger.sources.database import Database, Folder, Source
-from roomledger.sources.views import ROOM
+from roomledger.desk.utilities import CHARGES, UNBILLED_READINGS
+from roomledger.sources.database import Folder, Source
 from roomledger.streaming.inbox import start_posting
 
-CHARGES = "utility_charges"
-
-
-def _neighbours(db: Database, new: DataFrame) -> DataFrame:
-    """Of each room that was read: the readings from its earliest new one on, and the last one before that.
-
-    The later ones come with their charge, unless a batch run billed them before the stream took over.
-    """
-    earliest = lookup_table(new, ROOM, F.min("recorded_time").alias("_earliest"))
-    is_before = F.col("recorded_time") < F.col("_earliest")
-    records = db["meter_records"].select(*ROOM, *READING).join(earliest, ROOM)
-    before = lookup_table(records.where(is_before), ROOM, F.max(F.struct(*READING)).alias("reading"))
-    charged = db[CHARGES].join(earliest, ROOM).where(~is_before)
-    billed = records.where(~is_before).join(charged, "request_number", "left_anti")
-    return stack([charged, billed, before.select(*ROOM, "reading.*")])
-
-
-def _record_charges(posting: Posting, readings: DataFrame) -> None:
-    schema = posting.db[CHARGES].schema
-    new = readings.to(schema).withColumn("_is_new", F.lit(True))
-    known = _neighbours(posting.db, readings).withColumnRenamed("previous_request", "_was_after")
-    priced = price_readings(posting.scratch.keep(stack([new, known])), counts=F.lit(True))
-    displaced = F.col("bill_number").isNotNull() & ~F.col("previous_request").eqNullSafe(F.col("_was_after"))
-    changed = posting.scratch.write(priced.where(F.col("_is_new") | displaced).select(schema.names))
-    posting.release.upsert(CHARGES, changed, ["request_number"], F.trunc(day_of("recorded_time"), "month"))
-    posting.add("meter_records", readings)
-
 
 def start_utility_billing(
     requests: DataFrame, source: Source, target: Folder, *, every: str | None = None
 ) -> StreamingQuery:
     """Upsert each reading's charge, with its bill and meter record, into `utility_charges`.
 
-    A late reading comes between two others, so the charge after it is priced again, and only the months
-    that changed are rewritten. As a charge may still change, it names its bill but isn't a line of it.
+    A late reading comes between two others, so the charge after it is priced again. The bills aren't rewritten for
+    each batch: the next `billing_run` or `utility_billing` on the target adds the lines and corrects earlier ones.
     """
-    rule = replace(METER_READINGS, check=check_readings, record=_record_charges, draws=["record_number"])
-    return start_posting(requests, CHARGES, rule, source, target, every)
+    return start_posting(requests, CHARGES, UNBILLED_READINGS, source, target, every)

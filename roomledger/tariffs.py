@@ -16,3 +16,4 @@ ITEM_NAME_LENGTH = 40
 
 # The status of a line that hasn't been paid yet.
 PENDING = "Pending"
+VOID = "Void"

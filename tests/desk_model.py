@@ -37,7 +37,7 @@ class Desk:
         log = {request["request_number"]: request for request in tables.pop("desk_requests")}
         self.keyed = {name: {next(iter(row.values())): row for row in rows} for name, rows in tables.items()}
         self.side_tables = defaultdict(list)
-        self.readings, self.outcomes = [], []
+        self.readings, self.outcomes = defaultdict(list), []
         for number, request in sorted(log.items()):
             if kinds is not None and request["kind"] not in kinds:
                 continue
@@ -51,11 +51,11 @@ class Desk:
                 self.side_tables["rejected_requests"].append(request | {"reject": str(reason)})
             self.side_tables["request_journal"].append(request | {"reject": outcome["reject"]})
             self.outcomes.append(outcome)
-        self._price_readings()
 
     def tables(self) -> dict[str, list[dict]]:
         """Rows may have more fields than their table, or leave out null ones."""
-        return {name: list(rows.values()) for name, rows in self.keyed.items()} | self.side_tables
+        latest = {"latest_readings": [readings[-1][0] for readings in self.readings.values()]}
+        return {name: list(rows.values()) for name, rows in self.keyed.items()} | self.side_tables | latest
 
     def _get(self, table: str, key: int | None) -> dict | None:
         return self.keyed[table].get(key)
@@ -96,14 +96,19 @@ class Desk:
         number = max((line["line_number"] for line in items(bill, "bill_lines")), default=0) + 1
         line = {"line_number": number, "item_name": name and name[:40], "amount": amount, "status": status}
         push(bill, "bill_lines", line | {"discount": q.discount, "line_time": q.requested_at})
-        return {"bill_number": bill["bill_number"], "line_number": number}
+        made = {"bill_number": bill["bill_number"], "line_number": number}
+        self.side_tables["bill_line_employees"].append(vars(q) | made)
+        return made
 
-    def _rent_bill(self, rental: dict, terms: str, start: datetime, end: datetime | None, fee) -> int:
+    def _rent_bill(self, q, rental: dict, terms: str, start: datetime, end: datetime | None, fee) -> int:
         line = {"line_number": 1, "item_name": "Rental Fee", "amount": fee, "discount": 0, "status": "Pending"}
         bill = {"period_start": start, "period_end": end, "period_type": terms, "period_fee": fee}
         bill |= {"description": "Rental Fee", "created_time": start, "bill_lines": [line | {"line_time": start}]}
         bill |= {"manager_num": self._holder("Manager", rental["branch_number"])}
-        return self._insert("bills", "bill_number", rental | bill)["record_number"]
+        number = self._insert("bills", "bill_number", rental | bill)["record_number"]
+        link = {"bill_number": number, "line_number": 1, "employee_num": bill["manager_num"]}
+        self.side_tables["bill_line_employees"].append(vars(q) | link)
+        return number
 
     def _service(self, q, **more: object) -> dict:
         times = {"start_time": q.event_time, "end_time": q.event_time and q.event_time + timedelta(hours=1)}
@@ -127,17 +132,19 @@ class Desk:
         need(record, "unknown_record")
         record.update({name: value for name, value in values.items() if value is not None})
 
-    def _price_readings(self) -> None:
-        """A room's readings follow each other in time, also if they were typed in out of order."""
-        last = {}
-        for q, line, cost in sorted(self.readings, key=lambda each: each[0].event_time):
-            meter, before = fields(q.meter), fields(last.get((q.branch_number, q.room_number)))
-            last[q.branch_number, q.room_number] = meter
+    def _price(self, readings: list[tuple[dict, dict]]) -> None:
+        """Price a room's readings so far. They follow each other in time, also if they were typed in out of order."""
+        readings.sort(key=lambda each: each[0]["event_time"])
+        before = None
+        for reading, line in readings:
+            reading |= {"previous": before, "previous_request": fields(before)["request_number"]}
             for utility in ("electricity", "water"):
-                now, then, rate = meter[f"{utility}_units"], before[f"{utility}_units"], meter[f"{utility}_rate"]
-                cost[f"{utility}_fee"] = None if None in (now, then, rate) else (now - then) * rate
-            fees = [cost["electricity_fee"], cost["water_fee"]]
-            line["amount"] = None if None in fees else sum(fees)
+                now, then = reading[f"{utility}_units"], fields(before)[f"{utility}_units"]
+                rate = reading[f"{utility}_rate"]
+                reading[f"{utility}_fee"] = None if None in (now, then, rate) else (now - then) * rate
+            fees = [reading["electricity_fee"], reading["water_fee"]]
+            line["amount"] = reading["amount"] = None if None in fees else sum(fees)
+            before = reading
 
     def branch(self, q):
         name = fields(q.place)["branch_name"]
@@ -195,6 +202,8 @@ class Desk:
             "manager_num": q.employee_num,
             "room_numbers": [q.room_number],
         }
+        if booking["proposed_price"] != q.amount:
+            self.side_tables["posting_warnings"].append(vars(q) | {"warning": "price_altered"})
         return self._insert("reservations", "reservation_number", vars(q) | fields(q.person) | booking)
 
     def rental(self, q):
@@ -209,12 +218,12 @@ class Desk:
         else:
             end, fee = q.end_time, q.end_time and 500 * (q.end_time.date() - q.event_time.date()).days
         rental = self._get("rentals", made["record_number"])
-        return made | {"bill_number": self._rent_bill(rental, q.type_code, q.event_time, end, fee)}
+        return made | {"bill_number": self._rent_bill(q, rental, q.type_code, q.event_time, end, fee)}
 
     def next_period(self, q):
         need(rental := self._get("rentals", q.rental_number), "unknown_rental")
         need(q.event_time, "no_start")
-        number = self._rent_bill(rental, "M", q.event_time, q.event_time + timedelta(days=30), q.amount)
+        number = self._rent_bill(q, rental, "M", q.event_time, q.event_time + timedelta(days=30), q.amount)
         return {"record_number": number, "bill_number": number}
 
     def bill_line(self, q):
@@ -224,13 +233,14 @@ class Desk:
     def meter_reading(self, q):
         need(None not in (q.branch_number, q.room_number, q.event_time), "incomplete")
         charged_at = fields(q.meter)["cost_time"] or q.requested_at
-        bill, number = self._open_bill(q.rental_number, charged_at), len(self.readings) + 1
+        bill, number = self._open_bill(q.rental_number, charged_at), len(self.side_tables["meter_records"]) + 1
         line = self._charge(q, bill, f"Utility Cost for Room {q.room_number}", None, "Pending")
         reading = vars(q) | fields(q.meter) | line | {"record_number": number, "cost_number": number}
-        reading |= {"recorded_time": q.event_time, "cost_time": charged_at}
-        for table in ("meter_records", "utility_costs", "utility_cost_records"):
+        reading |= {"recorded_time": q.event_time, "recorded_day": q.event_time.date(), "cost_time": charged_at}
+        for table in ("meter_records", "utility_costs", "utility_cost_records", "utility_charges"):
             self.side_tables[table].append(reading)
-        self.readings.append((q, bill["bill_lines"][-1], reading))
+        self.readings[q.branch_number, q.room_number].append((reading, bill["bill_lines"][-1]))
+        self._price(self.readings[q.branch_number, q.room_number])
         return line | {"record_number": number}
 
     def service_request(self, q):

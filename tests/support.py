@@ -2,16 +2,19 @@
 
 import inspect
 import math
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import datetime
+from itertools import takewhile
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -93,6 +96,31 @@ def request(number: int, kind: str, **arguments: object) -> dict:
     return {"request_number": number, "requested_at": datetime(2019, 6, 1), "kind": kind} | arguments
 
 
+@contextmanager
+def rows_scanned(spark: SparkSession) -> Iterator[Counter]:
+    """After the block: how many rows its Parquet scans gave, by the name of the table's folder."""
+
+    def each(sequence):
+        return (sequence.apply(at) for at in range(sequence.size()))
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return each(store.executionsList().reverse())
+
+    store, scanned = spark._jsparkSession.sharedState().statusStore(), Counter()
+    before = next((execution.executionId() for execution in executions()), -1)
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    yield scanned
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    for number in takewhile(lambda number: number > before, (execution.executionId() for execution in executions())):
+        graph = store.planGraph(number).makeDotFile(store.executionMetrics(number))
+        for node in re.findall(r"<b>Scan parquet.*", graph):
+            table = re.search(r"/(\w+\.parquet|\w+(?=/v\d+-))", node)
+            count = re.search(r"number of output rows: ([\d,]+)", node)
+            if table and count:
+                scanned[table[1]] += int(count[1].replace(",", ""))
+
+
 class Stop(Exception):
     """Stands for a run that is cut off."""
 

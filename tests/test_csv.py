@@ -54,7 +54,7 @@ def test_misfits_are_set_aside_and_a_rerun_replaces_the_load(spark, empty, tmp_p
         figures = load_dump(spark, dump, target)
     loaded = Database.open(spark, target)
     assert rows(loaded["employee_phones"]) == [(1, "01"), (6, None)]
-    assert rows(loaded["misfit_records"]) == sorted(("employee_phones", text) for text in misfits)
+    assert rows(loaded["misfit_records"]) == sorted(("employee_phones", text, "malformed") for text in misfits)
     assert ("rentals", "rental_type", 0, 0, 0, 0) in rows(figures)
 
 
@@ -87,6 +87,34 @@ def test_staff_reports_run_on_a_loaded_export(spark, tmp_path):
     assert rows(db["Employee"], "birth_date") == [(date(1990, 11, 16),)]
 
 
+def test_an_export_becomes_a_catalog_and_strays_are_set_aside(spark, tmp_path):
+    files = {
+        "Branch": "1,North,,,,,,,\n,Nameless,,,,,,,",
+        "Room": "1,101,STD,1\n2,201,STD,2\n1,x,STD,1",
+        "Supply": "1,Mop,R,30,Tools\n2,Soap,N,5,",
+        "ReturningSupply": "90,1\n15,3",
+        "RoomServiceAction": "1,Dusting,",
+        "RoomObjectModel": "1,0042,Chair,Oak,Brown",
+        "ExternalOperative": "1,Bo,,Ek",
+    }
+    for table, text in files.items():
+        (tmp_path / f"{table}.csv").write_text(f"header\n{text}\n")
+    assert rows(load_export(spark, tmp_path, tmp_path / "out").drop("phones", "roles")) == [
+        ("action", 1, 12, "Dusting", None, None, None),
+        ("branch", 1, None, "North", 1, None, None),
+        ("object_model", 1, 13, "Chair", None, None, None),
+        ("operative", 1, 14, "Bo Ek", None, None, None),
+        ("supply", 1, 11, "Mop", None, 30, 90),
+        ("supply", 2, 21, "Soap", None, 5, None),
+    ]
+    assert rows(Database.open(spark, tmp_path / "out")["misfit_records"]) == [
+        ("Branch", ",Nameless,,,,,,,", "no_key"),
+        ("ReturningSupply", "15,3", "no_parent"),
+        ("Room", "1,x,STD,1", "malformed"),
+        ("Room", "2,201,STD,2", "no_parent"),
+    ]
+
+
 def test_a_folder_without_an_export_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_export(spark, tmp_path, tmp_path / "out")

@@ -5,16 +5,20 @@ import pytest
 
 from roomledger import Database
 from roomledger.cli import commands
+from roomledger.desk.posting import Posting
 from roomledger.plans.replay import desk_request_replay
 from tests.desk_model import Desk
 from tests.odd_database import OddDatabase
 from tests.support import (
+    Stop,
     assert_matches_sql,
     assert_same_records,
     read_database,
     records,
     request,
+    rows,
     sql_file,
+    stopping_at,
     write_database,
 )
 
@@ -41,6 +45,7 @@ JOB_KINDS = {
     "guest_update_merge": "set_guest",
     "record_update_merge": "set_wage set_check_in set_maintenance set_feedback set_room set_supply set_employee",
     "billing_run": "bill_line meter_reading service_request damage",
+    "bill_line_recorders": "bill_line meter_reading service_request damage",
 }
 
 
@@ -95,3 +100,14 @@ def test_replay_builds_a_chain_from_nothing_but_the_log(spark, tmp_path):
     source = write_database(tmp_path / "in", {name: tables[name] for name in ("catalog_entries", "desk_requests")})
     model = assert_replay_as_modelled(spark, source, tmp_path / "out")
     assert all(model.tables()[name] for name in ("rentals", "meter_records", "inventory_entries", "inspections"))
+
+
+def test_a_stopped_replay_keeps_its_finished_phases_and_skips_absent_kinds(spark, tmp_path):
+    log = [request(1, "guest", phone="01"), request(2, "passport", guest_num=1, paper={"passport_number": "P"})]
+    source, target = write_database(tmp_path / "in", {"desk_requests": log}), tmp_path / "out"
+    with stopping_at(Posting, "decide", lambda _, rule: "passport" in rule.kinds), pytest.raises(Stop):
+        desk_request_replay(spark, source, target)
+    assert Database.open(spark, target).version == 0
+    assert_replay_as_modelled(spark, source, target)
+    assert rows(desk_request_replay(spark, target, target)) == []
+    assert len(list((target / "request_journal").iterdir())) == 2

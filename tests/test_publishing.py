@@ -8,18 +8,16 @@ from types import SimpleNamespace
 import pytest
 
 from roomledger import Database
-from roomledger.desk.corrections import guest_update_merge
-from roomledger.desk.guests import guest_intake
+from roomledger.desk.corrections import guest_update_merge, record_update_merge
+from roomledger.desk.guests import guest_intake, reservation_intake
 from roomledger.desk.lines import bill_line_posting
 from roomledger.desk.upkeep import damage_charging, maintenance_task_intake
-from roomledger.desk.utilities import utility_billing
 from roomledger.plans.layout import table_clustering
 from roomledger.quality.repairs import maintenance_repair
 from roomledger.sources.files import Location, Scratch, shared_folder
 from roomledger.sources.release import Release, export_tables
+from roomledger.sources.schemas import INPUT_TABLES
 from roomledger.sources.views import tasks
-from roomledger.streaming.inbox import read_inbox
-from roomledger.streaming.utilities import start_utility_billing
 from tests.support import Stop, request, rows, stopping_at, write_database, write_rows
 
 BILL = {
@@ -37,13 +35,6 @@ def line_numbers(spark, folder):
     return [number for (number,) in rows(Database.open(spark, folder).children("bill_lines"), "line_number")]
 
 
-def reading(number, units):
-    rates = {"electricity_rate": Decimal(2), "water_rate": Decimal(1)}
-    meter = {"electricity_units": units, "water_units": 0} | rates
-    room = {"branch_number": 1, "room_number": 101, "rental_number": 1}
-    return request(number, "meter_reading", event_time=datetime(2019, 5, number), meter=meter, **room)
-
-
 def extend_log(folder, requests):
     write_rows(Path(folder) / "desk_requests.parquet", "desk_requests", requests)
 
@@ -71,38 +62,85 @@ def test_a_rerun_from_the_same_source_replaces_the_first_and_leaves_the_source(s
     assert line_numbers(spark, source) == [4]
 
 
-@pytest.mark.usefixtures("as_if_large")
-def test_only_the_files_that_hold_a_changed_row_are_rewritten(spark, tmp_path):
+@pytest.fixture(params=["small", "large"])
+def any_size(request):
+    if request.param == "large":
+        request.getfixturevalue("as_if_large")
+
+
+def partitioned(spark, tmp_path, table, records, *columns):
     folder = tmp_path / "100% a+b ö"
-    for number in (1, 2, 3):
-        write_rows(folder / f"bills.parquet/part {number}.parquet", "bills", [BILL | {"bill_number": number}])
-    for log, untouched, lines in (
-        (LINES, {"part 2.parquet", "part 3.parquet"}, [4, 4, 4, 5]),
-        ([request(3, "bill_line", bill_number=9)], {"part 2.parquet", "part 3.parquet"}, [4, 4, 4, 5]),
-        ([request(n, "bill_line", bill_number=n - 3) for n in (4, 5)], {"part 3.parquet"}, [4, 4, 4, 5, 5, 6]),
-    ):
-        extend_log(folder, log)
-        bill_line_posting(spark, folder, folder)
-        paths = Database.open(spark, folder).stored["bills"].paths
-        assert {Path(path).name for path in paths if "bills.parquet" in path} == untouched
-        assert line_numbers(spark, folder) == lines
+    plain = Database.open(spark, write_database(tmp_path / "plain", {table: records}))
+    for other in INPUT_TABLES.keys() - {table}:
+        write_rows(folder / f"{other}.parquet", other, [])
+    plain[table].write.partitionBy(*columns).parquet(f"{folder}/{table}.parquet")
+    return folder
+
+
+@pytest.mark.usefixtures("any_size")
+def test_a_merge_keeps_partition_columns_and_rewrites_only_touched_partitions(spark, tmp_path):
+    columns, kinds = ["transaction_number", "kind", "manager_num", "amount"], ["wage", "wage", "bill", "a/b %41"]
+    expected = [[number, kind, number % 2 or None, None] for number, kind in enumerate(kinds)]
+    stored = [dict(zip(columns, row)) for row in expected]
+    folder = partitioned(spark, tmp_path, "money_transactions", stored, "kind", "manager_num")
+    for number, transaction in enumerate([0, 99, 1]):
+        extend_log(folder, [request(number, "set_wage", transaction_number=transaction, amount=Decimal(5))])
+        record_update_merge(spark, folder, folder)
+        expected = [[*row[:3], 5] if row[0] == transaction else row for row in expected]
+        db = Database.open(spark, folder)
+        assert rows(db["money_transactions"], *columns) == list(map(tuple, expected))
+        *untouched, _ = db.stored["money_transactions"].paths
+        assert [Path(path).name for path in untouched] == ["kind=a%2Fb %2541", "kind=bill"]
+
+
+@pytest.mark.usefixtures("any_size")
+def test_an_append_to_a_partitioned_table_keeps_every_column(spark, tmp_path):
+    folder = partitioned(spark, tmp_path, "guests", [{"guest_num": 7, "nationality": "007"}], "nationality")
+    extend_log(folder, [request(1, "guest", phone="01", person={"nationality": "Rur"})])
+    guest_intake(spark, folder, tmp_path / "out")
+    guests = Database.open(spark, tmp_path / "out")["guests"]
+    assert rows(guests, "guest_num", "nationality") == [(7, "007"), (8, "Rur")]
+    assert guests.schema == Database.open(spark, tmp_path / "plain")["guests"].schema
+
+
+def test_a_job_refuses_to_discard_the_changes_of_another(spark, tmp_path):
+    source = write_database(tmp_path / "in", {"bills": [BILL], "desk_requests": LINES})
+    bill_line_posting(spark, source, tmp_path / "a")
+    with pytest.raises(FileExistsError, match="bill_line"):
+        guest_intake(spark, source, tmp_path / "a")
+    guest_intake(spark, tmp_path / "a", tmp_path / "b")
+    guest_intake(spark, tmp_path / "b", tmp_path / "a")
+    assert line_numbers(spark, tmp_path / "a") == [4, 5]
+
+
+def test_an_export_reopens_with_its_journal_and_widened_types(spark, tmp_path):
+    folder = write_database(tmp_path / "db", {"bills": [BILL], "desk_requests": LINES})
+    bill_line_posting(spark, folder, folder)
+    release = Release(spark, folder, Database.open(spark, folder))
+    release.replace("inventory_entries", spark.range(2**40, 2**40 + 1).toDF("quantity"))
+    export_tables(spark, release.publish(), tmp_path / "copy")
+    assert rows(bill_line_posting(spark, tmp_path / "copy", tmp_path / "copy")) == []
+    assert line_numbers(spark, tmp_path / "copy") == [4, 5]
+    assert rows(Database.open(spark, tmp_path / "copy")["inventory_entries"]) == [(2**40,)]
 
 
-def test_a_later_run_goes_on_from_the_readings_and_numbers_of_the_last(spark, tmp_path):
-    folder = write_database(tmp_path, {"bills": [BILL], "desk_requests": [reading(1, 100)]})
-    utility_billing(spark, folder, folder)
-    extend_log(folder, [reading(1, 100), reading(2, 130)])
-    assert rows(utility_billing(spark, folder, folder), "request_number", "line_number", "amount") == [(2, 6, 60)]
-    assert rows(Database.open(spark, folder)["utility_cost_records"]) == [(1, 1), (2, 2)]
+def test_a_merge_reports_what_is_published_after_late_and_repeated_requests(spark, tmp_path):
+    wage = {"transaction_number": 1, "kind": "wage", "amount": Decimal(100)}
+    log = [request(number, "set_wage", transaction_number=1, amount=Decimal(100 * number)) for number in (9, 3)]
+    folder = write_database(tmp_path, {"money_transactions": [wage]})
+    for arrived in (log[:1], log, log):
+        extend_log(folder, arrived)
+        assert rows(record_update_merge(spark, folder, folder)) == [("set_wage", "1", "amount", "100.0000", "900.0000")]
+        assert rows(Database.open(spark, folder)["money_transactions"], "amount") == [(900,)]
 
 
-def test_a_stream_goes_on_from_the_readings_of_a_batch_run(spark, tmp_path):
-    folder = write_database(tmp_path / "db", {"bills": [BILL], "desk_requests": [reading(1, 100), reading(3, 130)]})
-    utility_billing(spark, folder, folder)
-    extend_log(tmp_path / "inbox", [reading(2, 110), reading(3, 130), reading(4, 131)])
-    start_utility_billing(read_inbox(spark, tmp_path / "inbox", "desk_requests"), folder, folder).awaitTermination()
-    charges = Database.open(spark, folder)["utility_charges"]
-    assert rows(charges, "request_number", "record_number", "amount") == [(2, 3, 20), (4, 4, 2)]
+def test_a_price_that_cannot_be_stored_exactly_is_noted(spark, tmp_path):
+    room = {"branch_number": 1, "room_number": 101}
+    prices = [None, Decimal(1234), Decimal("1234.56"), Decimal(2**40)]
+    log = [request(number, "reservation", amount=price, **room) for number, price in enumerate(prices)]
+    folder = write_database(tmp_path, {"branches": [room | {"rooms": [room]}], "desk_requests": log})
+    reservation_intake(spark, folder, folder)
+    assert rows(Database.open(spark, folder)["posting_warnings"]) == [(2, "price_altered"), (3, "price_altered")]
 
 
 @pytest.mark.parametrize("meanwhile", [[], [guest_intake, table_clustering]])
@@ -113,7 +151,8 @@ def test_a_late_correction_does_not_undo_a_newer_one(spark, tmp_path, meanwhile)
     for job in (guest_update_merge, *meanwhile):
         job(spark, folder, folder)
     extend_log(folder, [newer, older])
-    assert rows(guest_update_merge(spark, folder, folder), "email", "profession") == [("new", "cook")]
+    for _ in range(2):
+        assert rows(guest_update_merge(spark, folder, folder)) == [(1, "cook", "new", 2)]
 
 
 def test_clustering_merges_the_journal_into_one_folder_that_reads_the_same(spark, tmp_path):

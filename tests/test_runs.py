@@ -1,5 +1,6 @@
 """The repair run, the report refresh and the clustering: what they publish, and how they resume."""
 
+import inspect
 from datetime import datetime
 
 import pyarrow.parquet as pq
@@ -7,8 +8,10 @@ import pytest
 
 from roomledger import Database
 from roomledger.cli import commands
+from roomledger.desk.inventory import purchase_receiving
+from roomledger.desk.rentals import rental_opening
 from roomledger.plans.layout import SORT_ORDERS, table_clustering
-from roomledger.plans.refresh import create_views, report_refresh
+from roomledger.plans.refresh import create_views, report_refresh, standing_reports
 from roomledger.plans.repair import database_repair_run
 from roomledger.plans.resume import Progress
 from roomledger.quality import repairs
@@ -20,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_records,
     read_database,
+    records,
     request,
     rows,
     sql_file,
@@ -36,7 +40,7 @@ def times_written(target, name):
 
 
 def stop_before(table):
-    return stopping_at(Release, "replace", lambda _, name, rows: name == table)
+    return stopping_at(Release, "write", lambda _, name, rows: name == table)
 
 
 @pytest.fixture(scope="module")
@@ -55,7 +59,8 @@ def test_a_resumed_repair_writes_each_table_once_and_keeps_every_row(spark, odd,
     for name in REPAIRED:
         assert (times_written(repaired, name), after[name].count()) == (1, len(before[name]))
         assert after[name].columns == list(before[name][0])
-    assert assert_matches_sql(after["repair_report"], sql_file(database_repair_run).read_text(), odd) == 9
+    report = after["repair_report"].drop("last_key")
+    assert assert_matches_sql(report, sql_file(database_repair_run).read_text(), odd) == 9
 
 
 @pytest.mark.parametrize(
@@ -101,9 +106,18 @@ def test_published_tasks_and_phones(spark, odd, repaired, tmp_path, alone):
         assert {number: sorted(phones or []) for number, phones in rows(db[table], f"{owner}_num", "phones")} == kept
 
 
-def test_a_repaired_database_is_not_repaired_again(spark, repaired, tmp_path):
-    database_repair_run(spark, repaired, tmp_path)
-    assert Database.open(spark, tmp_path).stored == Database.open(spark, repaired).stored
+def test_a_second_repair_takes_in_new_rows_and_repeats_nothing(spark, repaired, tmp_path):
+    before = Database.open(spark, repaired)
+    opened = rental_opening(spark, repaired, tmp_path).where("reject IS NULL").count()
+    received = purchase_receiving(spark, tmp_path, tmp_path).where("reject IS NULL").count()
+    ends = rows(repairs.rental_end_repair(spark, tmp_path), "rental_number", "new_end_time", "changed")
+    report = {section: counts for section, *counts in rows(database_repair_run(spark, tmp_path, tmp_path))}
+    after, changed = Database.open(spark, tmp_path), sum(row[2] for row in ends)
+    assert report["rental_end"] == [before["rentals"].count() + opened, changed] and 0 < changed <= opened
+    assert rows(after["rentals"], "rental_number", "end_time") == [row[:2] for row in ends]
+    assert report["entry_type"] == [received, -(-received * 54 // 100)] and received > 0
+    assert rows(after["inventory_entries"])[:-received] == rows(before["inventory_entries"])
+    assert rows(after["money_transactions"]) == rows(before["money_transactions"])
 
 
 def test_the_phone_check_refuses_an_unrepaired_table(spark, odd):
@@ -136,20 +150,23 @@ def test_progress_is_not_reused_for_other_input_or_parameters(spark, tmp_path):
     assert attempt(4, seed=1) == 4
 
 
-def test_standing_reports_can_be_queried_as_views(spark, sample):
-    as_of = datetime(2018, 1, 1)
-    create_views(Database.open(spark, sample), as_of=as_of)
-    assert rows(spark.sql("SELECT * FROM room_status")) == rows(commands()["room_status"](spark, sample, as_of=as_of))
+def test_standing_reports_are_all_as_of_the_given_time(spark, odd):
+    as_of, db = datetime(2030, 1, 1), Database.open(spark, odd)
+    create_views(db, as_of=as_of)
+    for name in standing_reports(db, as_of):
+        report = commands()[name]
+        dated = {"as_of": as_of} if "as_of" in inspect.signature(report).parameters else {}
+        assert_same_records(records(spark.table(name)), records(report(spark, db, **dated)))
 
 
 def test_clustering_sorts_every_table_and_changes_no_row(spark, odd, tmp_path):
     counts, before = dict(rows(table_clustering(spark, odd, tmp_path))), read_database(odd)
     assert counts == {name: len(before[name]) for name in before.keys() & SORT_ORDERS.keys()}
     for name in counts:
-        written = pq.read_table(sorted((tmp_path / name).glob("*/*.parquet")))
         order = [(column, "ascending") for column in SORT_ORDERS[name]]
-        assert written == written.sort_by(order, null_placement="at_start")
-        assert_same_records(written.to_pylist(), before[name])
+        for written in (pq.ParquetFile(file).read() for file in (tmp_path / name).rglob("*.parquet")):
+            assert written == written.sort_by(order, null_placement="at_start")
+        assert_same_records(records(Database.open(spark, tmp_path)[name]), before[name])
 
 
 def test_the_key_audit_finds_repeats_and_gaps(spark, tmp_path):

@@ -71,14 +71,14 @@ def test_rentals_get_one_bill_each_whose_number_never_changes(spark, odd, tmp_pa
         spark, odd, "desk_requests", tmp_path, lambda stream, target: start_rental_opening(stream, odd, target)
     )
     opened = first_bills(db)
-    assert_like_batch(opened.drop("bill_number", "guest_num"), rental_opening, odd)
+    assert_like_batch(opened.drop("rental_number", "bill_number", "guest_num"), rental_opening, odd)
     assert_same_rejects(db, rental_opening, odd)
     assert set() < set(rows(first_bills(early))) < set(rows(opened))
 
     stored = max(bill["bill_number"] for bill in read_database(odd)["bills"])
     appended = db["bills"].where(f"bill_number > {stored} AND bill_lines[0].item_name = 'Rental Fee'")
-    billed = appended.selectExpr("bill_number", "guest_num", "period_start", "period_end", "bill_lines[0].amount")
-    assert rows(billed) == rows(opened.drop("request_number"))
+    billed = appended.selectExpr("*", "bill_lines[0].amount AS fee")
+    assert rows(billed, *opened.columns[1:]) == rows(opened.drop("request_number"))
     assert max(Counter(rows(db["bills"], "bill_number")).values()) == 1
 
 
@@ -94,3 +94,16 @@ def test_stock_balances_count_every_entry_once(spark, odd, tmp_path):
         for shelf, moves in shelves.items()
         if None not in shelf
     )
+
+
+def test_a_stream_starts_on_a_target_that_another_has_used(spark, odd, tmp_path):
+    def inbox(table):
+        write_rows(tmp_path / table / "0.parquet", table, read_database(odd)[table])
+        return read_inbox(spark, tmp_path / table, table)
+
+    start_stock_balances(inbox("inventory_entries"), tmp_path / "out").awaitTermination()
+    balances = rows(Database.open(spark, tmp_path / "out")["stock_balances"])
+    start_rental_opening(inbox("desk_requests"), odd, tmp_path / "out").awaitTermination()
+    db = Database.open(spark, tmp_path / "out")
+    assert rows(db["stock_balances"]) == balances != []
+    assert_same_rejects(db, rental_opening, odd)
