@@ -5,7 +5,7 @@ A weak one, such as a user name, a host or a short password, is reported only if
 complementary part close by in the same scope, which is a paragraph or a section of a configuration file.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -21,30 +21,38 @@ SPANS = "array<struct<start: bigint, end: bigint, kind: string, role: string, li
 
 @dataclass(frozen=True)
 class Kind:
-    """The leftmost non-overlapping matches of `pattern`, less those in which `accept` isn't found."""
+    """The leftmost non-overlapping matches of `pattern`, less those in which `accept` isn't found.
+
+    Every match holds one of the `hints`, if there are any. They are much cheaper to look for than the pattern.
+    """
 
     name: str
     role: str | None
     pattern: str
+    hints: tuple[str, ...] = ()
     accept: str = ""
     strong: bool = False
 
+    def occurs(self) -> Column:
+        hinted = reduce(or_, map(whole_text().contains, self.hints)) if self.hints else F.lit(True)
+        return F.when(hinted, whole_text().rlike(self.pattern)).otherwise(False)
+
 
-_IS = r"""["']?\x20*[:=]\x20*["']?"""
-_VALUE = "[A-Za-z0-9+/_.=-]"
-_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_IS, _SIGNS = r"""["']?\x20*[:=]\x20*["']?""", (":", "=")
+_SECRET_IS = f"(?i)(?:password|passwd|secret|token|api_?key){_IS}"
+_VALUE, _BASE64 = "[A-Za-z0-9+/_.=-]", "[A-Za-z0-9+/_-]"
 
 KINDS = (
-    Kind("assign", SECRET, f"(?i)(?:{_SECRET_NAMES}){_IS}{_VALUE}+", f"^[A-Za-z_]+{_IS}{_VALUE}{{8}}", strong=True),
-    Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}", strong=True),
+    Kind("assign", SECRET, f"{_SECRET_IS}{_VALUE}+", _SIGNS, accept=f"^{_SECRET_IS}{_VALUE}{{8}}", strong=True),
+    Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}", ("AKIA",), strong=True),
     Kind("hex", SECRET, "[0-9a-f]{32,}", strong=True),
-    Kind("url_login", SECRET, r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", strong=True),
-    Kind("short", SECRET, rf"(?i)(?:{_SECRET_NAMES}){_IS}{_VALUE}{{3,7}}(?!{_VALUE})|p(?:wd|ass){_IS}{_VALUE}{{3,}}"),
-    Kind("opaque", SECRET, "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}={0,2}", "^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
-    Kind("user", IDENTIFIER, rf"(?i)(?:user(?:_?name|_?id)?|login|account|client_?id){_IS}[A-Za-z0-9._@+-]{{2,}}"),
-    Kind("url", ENDPOINT, r"""(?<![a-z0-9+])[a-z0-9+]++://[^\s"'<>]+"""),
-    Kind("host", ENDPOINT, rf"(?i)(?:host(?:name)?|server|endpoint){_IS}[A-Za-z0-9.:-]{{3,}}"),
-    Kind("address", ENDPOINT, r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}:[0-9]{2,5}"),
+    Kind("url_login", SECRET, r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", ("://",), strong=True),
+    Kind("short", SECRET, f"{_SECRET_IS}{_VALUE}{{3,7}}(?!{_VALUE})|p(?:wd|ass){_IS}{_VALUE}{{3,}}", _SIGNS),
+    Kind("opaque", SECRET, f"(?<!{_BASE64}){_BASE64}{{20,}}={{0,2}}", accept="^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
+    Kind("user", IDENTIFIER, rf"(?i)(?:user(?:_?name|_?id)?|login|account|client_?id){_IS}[a-z0-9._@+-]{{2,}}", _SIGNS),
+    Kind("url", ENDPOINT, r"""(?<![a-z0-9+])[a-z0-9+]++://[^\s"'<>]+""", ("://",)),
+    Kind("host", ENDPOINT, f"(?i)(?:host(?:name)?|server|endpoint){_IS}[a-z0-9.:-]{{3,}}", _SIGNS),
+    Kind("address", ENDPOINT, r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}:[0-9]{2,5}", (":",)),
 )
 
 # The line break before a blank line, a "---" or a "[section]".
@@ -90,8 +98,14 @@ def redact_secrets(
 
 
 def _holds_candidate(kinds: Sequence[Kind]) -> Column:
-    """False for texts in which nothing can be reported, since they have neither a secret nor a strong part."""
-    return reduce(or_, [whole_text().rlike(kind.pattern) for kind in kinds if kind.strong or kind.role == SECRET])
+    """False for texts in which nothing can be reported: they have no strong part, and no two that complement."""
+
+    def any_of(test: Callable[[Kind], bool]) -> Column:
+        return reduce(or_, (kind.occurs() for kind in filter(test, kinds)), F.lit(False))
+
+    weak_secret = any_of(lambda kind: not kind.strong and kind.role == SECRET)
+    weak_other = any_of(lambda kind: not kind.strong and kind.role != SECRET)
+    return any_of(lambda kind: kind.strong) | weak_other & weak_secret
 
 
 def _parts(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
