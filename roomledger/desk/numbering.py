@@ -43,10 +43,10 @@ def draw_numbers(db: Database, checked: DataFrame, kinds: Mapping[str, Sequence[
 
 def _largest(db: Database, serial: str) -> Column:
     """The largest stored number. The last one given out is a floor, under which Parquet skips every row."""
-    numbered = SERIALS[serial](db)
-    if serial in db.serials:
-        numbered = numbered.where(F.col(serial) >= db.serials[serial])
-    return numbered.select(F.zeroifnull(F.max(serial))).scalar()
+    numbered, last = SERIALS[serial](db), db.serials.get(serial)
+    if last is not None:
+        numbered = numbered.where(F.col(serial) > last)
+    return numbered.select(F.coalesce(F.max(serial), F.lit(last or 0))).scalar()
 
 
 def _draw_serials(db: Database, checked: DataFrame, draws: Mapping[str, Column]) -> DataFrame:

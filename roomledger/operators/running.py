@@ -79,12 +79,16 @@ def block_of(rows: DataFrame, keys: Sequence[str], order: Order) -> Column | Non
     place = F.array(hot.key, *order.position(), F.xxhash64(*rows.columns))
     sampled = rows.where(hot.holds).sample(hot.cut_chance, seed=1).select(place).collect()
     cuts = F.sort_array(F.from_json(F.lit(json.dumps([cut for (cut,) in sampled])), "array<array<bigint>>"))
+    steps = F.lit([2**power for power in range(len(sampled).bit_length(), -1, -1)])
 
-    def bisect(passed: Column, step: Column) -> Column:
-        return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+    def cuts_before(place: Column) -> Column:
+        def bisect(passed: Column, step: Column) -> Column:
+            return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
 
-    steps = F.lit([2**power for power in range(len(sampled).bit_length(), -1, -1)])
-    return F.when(hot.holds, F.aggregate(steps, F.lit(0), bisect))
+        return F.aggregate(steps, F.lit(0), bisect)
+
+    # As a lambda's argument, the place is computed once for all steps of the search.
+    return F.when(hot.holds, F.transform(F.array(place), cuts_before)[0])
 
 
 def as_of(

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from roomledger.session import concurrently
 from roomledger.sources.database import Database, Folder, Source
@@ -53,10 +53,12 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(spark: SparkSession, paths: list[str], schema: StructType, check_header: bool) -> DataFrame:
     """Read columns by position. A record that doesn't fit the schema has its text in `misfit_record`.
 
-    With `check_header`, a file whose header names other columns than the schema fails the read.
+    With `check_header`, a file whose header names other columns than the schema fails the read. Text may hold line
+    breaks, so only files without any are split over tasks.
     """
     reader = spark.read.options(**DIALECT, timestampNTZFormat="yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-    reader = reader.options(multiLine=True, columnNameOfCorruptRecord=MISFIT, enforceSchema=not check_header)
+    has_text = any(isinstance(field.dataType, StringType) for field in schema)
+    reader = reader.options(multiLine=has_text, columnNameOfCorruptRecord=MISFIT, enforceSchema=not check_header)
     return reader.csv(paths, StructType(list(schema)).add(MISFIT, "string"))
 
 

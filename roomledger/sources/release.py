@@ -45,7 +45,8 @@ class Release:
         self.folder = Location(spark, target or fresh_folder(spark, "release"))
         previous = base if base.folder == str(self.folder) else Database.open(spark, str(self.folder))
         self.jobs = sorted({job, *previous.jobs})
-        if self.jobs != [job] and base.lineage.get(str(self.folder)) != previous.version:
+        builds_on_previous = base is previous or base.lineage.get(str(self.folder)) == previous.version
+        if self.jobs != [job] and not builds_on_previous:
             raise FileExistsError(
                 f"{self.folder} holds changes that the source lacks ({'; '.join(previous.jobs)}). "
                 "Take it as the source, or choose another target"
@@ -109,6 +110,8 @@ class Release:
             one_each = holding.groupBy(F.regexp_replace("file_path", "[^/]*$", "")).agg(F.max("file_path")).collect()
             touched = [folder for folder in folders if any(lies_in(unquote(file), folder) for _, file in one_each)]
         rows = change(table.only(touched).read(self.spark))
+        if not touched and rows.isEmpty():
+            return
         self.tables[name] = table.only(folder for folder in folders if folder not in touched)
         self.attach(name, self.write_by_month(name, rows, table.by_month) if table.by_month else self.write(name, rows))
 

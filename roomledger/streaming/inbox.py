@@ -90,8 +90,7 @@ def start_posting(
     if lacking := [table for table in [*given.stored, *given.frames] if table not in present]:
         frames = {table: rows for table, rows in given.frames.items() if table in lacking}
         version = max(given.version, present.version)
-        lineage = present.lineage | {present.folder: version}
-        both = replace(present, stored=given.stored | present.stored, frames=frames, version=version, lineage=lineage)
+        both = replace(present, stored=given.stored | present.stored, frames=frames, version=version)
         Release(spark, target, both, f"{name} stream").publish()
     wanted = requests.where(rule.applies()).select(*HEADER, *rule.arguments)
     return start_batches(wanted, name, target, handle, every)
