@@ -36,7 +36,7 @@ def map_texts(column: str, start_task: Callable[[], ArrayFunction], schema: str,
             yield pa.concat_arrays([function(texts[part].fill_null("")) for part in slices(texts, limit)])
 
     # Marked nondeterministic only so that a filter on the result doesn't make Spark compute it twice.
-    return F.arrow_udf(apply, schema).asNondeterministic()(F.col(column).cast("string"))
+    return F.arrow_udf(apply, schema).asNondeterministic()(F.make_valid_utf8(F.col(column).cast("string")))
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -67,7 +67,7 @@ def pack_documents(
             yield _piece_rows(sequences, first_id, doc_ids, sizes, ids)
             first_id += len(sequences)
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES)
 
 

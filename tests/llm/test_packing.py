@@ -94,6 +94,13 @@ def test_a_task_packs_in_runs_whatever_order_its_rows_come_in(spark, vocabulary)
     assert forward == backward and len({piece.sequence_id for piece in forward}) == 3
 
 
+def test_bytes_that_are_no_utf8_become_the_replacement_character(spark, vocabulary):
+    # The broken text is made up for the test.
+    docs = spark.sql("VALUES (1, CAST(X'61FF' AS string)), (2, 'a\ufffd') AS documents (doc_id, text)")
+    broken, replaced = pack_documents(docs, vocabulary).collect()
+    assert broken.ids == replaced.ids
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark, vocabulary):
     pieces = pack_documents(documents(spark, [(1, "a b"), (1, "a b"), (None, "a"), (None, None)]), vocabulary)
     lengths = Counter((piece.doc_id, piece.length) for piece in pieces.collect())
