@@ -20,7 +20,7 @@ from roomledger.llm.batches import bounds_of, owners_of, run_starts, slices, spl
 from roomledger.llm.frames import stage, whole_text
 from roomledger.sources.files import Scratch
 
-SIGHTINGS = "doc_id long, digest long, check long, salt long"
+SIGHTINGS = "doc_id long, digest long, check int, salt long"
 RESULT = "doc_id long, text string, n_words long, n_removed long"
 
 BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -36,7 +36,7 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13, period: int =
     """Remove every word in a run of `window` words that also occurs in a document with a smaller id.
 
     Returns `doc_id`, `text` (the kept words, joined by single blanks), `n_words` and `n_removed` for each row.
-    Words lie between ASCII white space, and runs are judged on the input, by 128-bit digests. A longer `period`
+    Words lie between ASCII white space, and runs are judged on the input, by 96-bit digests. A longer `period`
     gives fewer but shorter anchors, which more documents share by chance; it doesn't change the result.
 
     A null text is empty. Rows with the same id take nothing from each other, and a row with a null id neither
@@ -50,14 +50,15 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13, period: int =
     def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = _Texts(batch)
         starts = texts.starts(anchor, in_cover)
-        return texts.sightings(starts, texts.digests(starts, anchor), np.zeros(len(starts), np.int64))
+        return texts.sightings(starts, texts.digests(starts, anchor), np.zeros(len(starts), np.int32))
 
     def extended(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = _Texts(batch)
         shared = texts.marked(texts.starts(anchor, in_cover), anchor)
         starts = texts.starts(window)
         starts = starts[texts.covered(shared - period + 1, period)[starts]]
-        return texts.sightings(starts, texts.digests(starts, window), texts.digests(starts, window, half=1))
+        checks = (texts.digests(starts, window, half=1) >> 32).astype(np.int32)
+        return texts.sightings(starts, texts.digests(starts, window), checks)
 
     def shortened(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = _Texts(batch)
@@ -143,7 +144,7 @@ class _Texts:
         # Rows go out in the order of the text, in which their ids compress well.
         kept, unsalted = np.zeros((2, len(ids)), bool)
         kept[order], unsalted[order] = True, leads
-        columns = {"doc_id": ids, "digest": digests, "check": checks, "salt": pa.array(ids, mask=unsalted)}
+        columns = {"doc_id": ids, "digest": digests, "check": checks * unsalted, "salt": pa.array(ids, mask=unsalted)}
         return pa.record_batch(columns).filter(kept)
 
     def without(self, removed: np.ndarray) -> pa.RecordBatch:
