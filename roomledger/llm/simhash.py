@@ -122,8 +122,9 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
     for at in range(0, len(starts), SHINGLES_AT_ONCE):
         spans = zip(starts[at : at + SHINGLES_AT_ONCE].tolist(), ends[at : at + SHINGLES_AT_ONCE].tolist())
         hashes = np.array([xxh64_intdigest(joined[start:end], SEED) for start, end in spans], "<u8")
-        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).astype(np.int32)
-        votes += reduce_groups(np.add, bits, (shingle_bounds - at).clip(0, len(hashes)))
+        own_bounds = (shingle_bounds - at).clip(0, len(hashes))
+        for bit, is_set in enumerate(np.unpackbits(hashes.view(np.uint8).reshape(-1, 8).T.copy(), axis=0)):
+            votes[:, bit] += reduce_groups(np.add, is_set.astype(np.int64), own_bounds)
     return pa.array(np.packbits(2 * votes > counts[:, None]).view("<i8"))
 
 
