@@ -2,6 +2,7 @@
 
 import uuid
 from collections import Counter
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Bind a value to a lambda variable. Otherwise Spark computes it again for each element of an inner loop."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spare_name() -> str:
     """A column name that can't clash with the caller's."""
     return f"_{uuid.uuid4().hex}"

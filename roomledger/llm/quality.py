@@ -6,7 +6,7 @@ rows, of which only a histogram is collected.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations, groupby, pairwise
@@ -15,7 +15,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from roomledger.llm.frames import spare_name, whole_text, with_fields
+from roomledger.llm.frames import once, spare_name, whole_text, with_fields
 from roomledger.sources.files import Scratch
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -91,7 +91,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
     words = F.regexp_extract_all(text, F.lit(WORD), 0)
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counted = _once(words, lambda words: _once(lines, lambda lines: counts(words, lines)))
+    counted = once(words, lambda words: once(lines, lambda lines: counts(words, lines)))
     # Passing the counts through a generator keeps Spark from copying their expression into later filters.
     name = spare_name()
     rows = with_fields(docs.withColumn(name, F.explode_outer(F.array(counted))), F.col(name)).drop(name)
@@ -135,11 +135,6 @@ def apply_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return statistics.withColumns({"base_failed": failed, "kept": ~failed & rule.isNull(), "rule": rule})
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Bind a value to a lambda variable. Otherwise Spark computes it again for each element of an inner loop."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _repeated_words(words: Column) -> Column:
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(run: Column, at: Column) -> Column:
@@ -154,10 +149,10 @@ def _repeated_words(words: Column) -> Column:
     def count(runs: Column) -> Column:
         ordered = F.sort_array(F.transform(runs, lambda run, at: F.struct(run.alias("words"), at.alias("start"))))
         repeats = F.size(F.array_distinct(runs)) < F.size(runs)
-        return F.when(repeats, _once(_once(ordered, starts_of_repeats), covered)).otherwise(0)
+        return F.when(repeats, once(once(ordered, starts_of_repeats), covered)).otherwise(0)
 
     starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    return _once(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW))), count)
+    return once(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW))), count)
 
 
 def _tally(where: Column) -> Column:

@@ -13,9 +13,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomledger.llm.frames import row_key, spare_name, stage, whole_text
+from roomledger.llm.frames import once, row_key, spare_name, stage, whole_text
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
+CHUNK_CHARS = 512
 SPANS = "array<struct<start: bigint, end: bigint, kind: string, role: string, linked: boolean>>"
 
 
@@ -80,21 +81,35 @@ def redact_secrets(
 
     All rows and other columns stay, and a null text stays null. Only texts that hold a candidate are shuffled.
     """
-    row, kept = spare_name(), spare_name()
-    # A closing span at the end of the text makes the stretch after the last real span one more gap.
-    closing = F.struct(F.lit(2**31 - 1).cast("long").alias("start"), F.lit(2**31 - 1).cast("long").alias("end"))
-    ends = F.transform("spans", lambda span: F.struct(span.start.alias("start"), span.end.alias("end")))
-    spans = _spans(docs, kinds, reach).select("row", F.inline(F.array_append(ends, closing)))
+    row, gaps, suspect = spare_name(), spare_name(), _holds_candidate(kinds)
+    found = _gaps(_spans(docs, kinds, reach)).toDF(row, gaps)
+    joined = docs.where(suspect).withColumn(row, row_key()).join(found, row, "left")
+    masked = joined.withColumn("text", F.coalesce(F.array_join(_stretches(gaps), mask), "text"))
+    return masked.drop(row, gaps).union(docs.where(~suspect))
+
+
+def _gaps(found: DataFrame) -> DataFrame:
+    """Per row, the start and end of each stretch before, between and after its spans."""
+    # A closing span beyond any text makes the stretch after the last real span one more gap.
+    closing = F.struct(*(F.lit(2**31 - 1).alias(edge) for edge in ("start", "end")))
+    edges = F.arrays_zip(*(F.col("spans")[edge].cast("array<int>").alias(edge) for edge in ("start", "end")))
+    spans = found.select("row", F.inline(F.concat(edges, F.array(closing))))
     earlier = Window.partitionBy("row").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     gaps = spans.withColumn("after", F.max("end").over(earlier)).where("after is null or after < start")
-    gap = F.struct(F.coalesce("after", F.lit(0)).cast("int").alias("start"), F.col("start").cast("int").alias("end"))
-    gaps = gaps.groupBy(F.col("row").alias(row)).agg(F.sort_array(F.collect_list(gap)).alias(kept))
-
-    suspect = _holds_candidate(kinds)
-    joined = docs.where(suspect).withColumn(row, row_key()).join(gaps, row, "left")
-    stretches = F.transform(kept, lambda gap: F.substr(whole_text(), gap.start + 1, gap.end - gap.start))
-    masked = joined.withColumn("text", F.coalesce(F.array_join(stretches, mask), "text")).drop(row, kept)
-    return masked.union(docs.where(~suspect))
+    gap = F.struct(F.zeroifnull("after").alias("start"), F.col("start").alias("end"))
+    return gaps.groupBy("row").agg(F.sort_array(F.collect_list(gap)))
+
+
+def _stretches(gaps: str) -> Column:
+    """The text of each gap. `substr` counts from the start every time, so it is applied to chunks of the text."""
+
+    def stretch(chunks: Column, gap: Column) -> Column:
+        first, last = ((edge / CHUNK_CHARS).cast("int") for edge in (gap.start, gap.end))
+        around = F.array_join(F.slice(chunks, first + 1, last - first + 1), "")
+        return F.substr(around, gap.start % CHUNK_CHARS + 1, gap.end - gap.start)
+
+    chunked = F.regexp_extract_all(whole_text(), F.lit(f"(?s).{{1,{CHUNK_CHARS}}}+"), 0)
+    return once(chunked, lambda chunks: F.transform(gaps, lambda gap: stretch(chunks, gap)))
 
 
 def _holds_candidate(kinds: Sequence[Kind]) -> Column:
