@@ -97,8 +97,8 @@ def request(number: int, kind: str, **arguments: object) -> dict:
 
 
 @contextmanager
-def rows_scanned(spark: SparkSession) -> Iterator[Counter]:
-    """After the block: how many rows its Parquet scans gave, by the name of the table's folder."""
+def rows_scanned(spark: SparkSession, but_release: int | None = None) -> Iterator[Counter]:
+    """After the block: how many rows its Parquet scans gave, by table. One release's folders may be left out."""
 
     def each(sequence):
         return (sequence.apply(at) for at in range(sequence.size()))
@@ -115,9 +115,9 @@ def rows_scanned(spark: SparkSession) -> Iterator[Counter]:
     for number in takewhile(lambda number: number > before, (execution.executionId() for execution in executions())):
         graph = store.planGraph(number).makeDotFile(store.executionMetrics(number))
         for node in re.findall(r"<b>Scan parquet.*", graph):
-            table = re.search(r"/(\w+\.parquet|\w+(?=/v\d+-))", node)
+            table = re.search(r"/(\w+\.parquet|\w+(?=/v(\d+)-))", node)
             count = re.search(r"number of output rows: ([\d,]+)", node)
-            if table and count:
+            if table and count and table[2] != str(but_release):
                 scanned[table[1]] += int(count[1].replace(",", ""))
 
 

@@ -71,11 +71,12 @@ def test_large_tables_are_read_few_times(spark, sample, sizes, request, job, pas
 
 
 def feed(spark, folder, table, batches, start):
-    """Run a stream over one batch after another. Returns the rows that each read from the target's own tables."""
+    """Run a stream over one batch after another. Returns how many rows each read of what earlier ones wrote."""
     read = []
     for number, batch in enumerate(batches):
         write_rows(folder / f"inbox/{number}.parquet", table, batch)
-        with rows_scanned(spark) as scanned:
+        # Before its first batch, a posting stream publishes the source as release 1.
+        with rows_scanned(spark, but_release=max(Database.open(spark, folder / "out").version, 1) + 1) as scanned:
             start(read_inbox(spark, folder / "inbox", table), folder / "out").awaitTermination()
         read.append(sum(count for name, count in scanned.items() if not name.endswith(".parquet")))
     return read

@@ -53,8 +53,7 @@ def test_late_readings_correct_earlier_charges(spark, odd, tmp_path):
     charges = db["utility_charges"]
     assert_like_batch(charges.select("request_number", "bill_number", "amount"), utility_billing, odd)
     assert_same_rejects(db, utility_billing, odd)
-    early_amounts = set(rows(early["utility_charges"], "request_number", "amount"))
-    assert early_amounts - set(rows(charges, "request_number", "amount"))
+    assert set(rows(early["utility_charges"].drop("previous"))) - set(rows(charges.drop("previous")))
 
     last = {}
     in_order = rows(charges, "branch_number", "room_number", "recorded_time", "request_number", "previous_request")
