@@ -67,11 +67,14 @@ def drop_near_duplicates(
     """Keep exactly one row of each of the `near_duplicate_groups`, with its columns unchanged.
 
     It has the smallest id, null counting last, then the smallest hash of its text. Of rows equal in both, one stays.
+    Such repeats are looked for among the narrow keys, so that without any the texts are shuffled once at most.
     """
-    _, firsts = _group(docs, shingle_words, radius, tile_size)
+    prints, firsts = _group(docs, shingle_words, radius, tile_size)
     row = spare_name()
     winners = firsts.where("holds_first").select(F.col("first").alias(row))
-    return docs.withColumn(row, row_key()).join(winners, row, "left_semi").dropDuplicates([row]).drop(row)
+    kept = docs.withColumn(row, row_key()).join(winners, row, "left_semi")
+    unique = prints.groupBy("row").count().where("count > 1").isEmpty()
+    return (kept if unique else kept.dropDuplicates([row])).drop(row)
 
 
 def linked_fingerprints(prints: DataFrame, radius: int, tile_size: int, scratch: Scratch) -> DataFrame:

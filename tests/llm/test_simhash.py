@@ -10,7 +10,7 @@ import xxhash
 from roomledger.llm.components import connected_components
 from roomledger.llm.simhash import covering_masks, drop_near_duplicates, linked_fingerprints, near_duplicate_groups
 from roomledger.sources.files import Scratch
-from tests.llm.corpus import documents, prose, words_of
+from tests.llm.corpus import documents, plan_of, prose, words_of
 
 
 def by_definition(text):
@@ -87,5 +87,14 @@ def test_groups_follow_the_definition_and_one_row_of_each_stays(spark):
     assert sorted(min(groups[prints[row.text]]) for row in kept) == sorted(set(map(min, groups.values())))
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_texts_are_shuffled_once_if_no_row_repeats(spark):
+    kept = drop_near_duplicates(documents(spark, [(3, "same text"), (1, "Same text"), (2, "another one")]))
+    plan = plan_of(kept)
+    # One exchange for each side of the join.
+    assert plan.count("Exchange") == 2 and "Aggregate" not in plan
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+
+
 def test_no_documents(spark):
     assert near_duplicate_groups(documents(spark, [])).collect() == []
