@@ -4,6 +4,8 @@ Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder, a
 kept. All but the last return the columns of their input, whatever those are, and no rows give no rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from roomledger.llm.queries import read_table
 from roomledger.llm.secrets import redact_secrets
 from roomledger.llm.simhash import drop_near_duplicates
 from roomledger.llm.tokenizing import Vocabulary
+from roomledger.sources.files import Scratch
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,8 +63,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the corpus's `documents`. Each result is written as Parquet under `spark.checkpoint.dir`."""
+    """Apply the stages to the corpus's `documents`.
+
+    Each result is written as Parquet to a new folder under `spark.checkpoint.dir`, which is removed once the next
+    result is written or has failed. So at most two copies of the corpus lie there, and only the last one stays.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+    with ExitStack() as earlier:
+        for _, function in STAGES:
+            docs = stage(function(spark, docs, sf_dir), folder := Scratch(spark))
+            earlier.close()
+            earlier.push(folder)
+        earlier.pop_all()
     return docs
