@@ -15,8 +15,9 @@ import corpus_pipeline
 from roomledger.llm import queries
 from roomledger.llm.frames import stage
 from roomledger.llm.tokenizing import Vocabulary
+from roomledger.sources.files import Location
 from tests.llm.corpus import documents, prose
-from tests.support import assert_same_records, records, sql_file
+from tests.support import Stop, assert_same_records, records, sql_file
 
 
 def column_by_id(folder, table, column):
@@ -91,3 +92,20 @@ def test_no_rows_pass_every_stage_with_their_columns(spark, sample):
     for name, function in corpus_pipeline.STAGES:
         result = function(spark, stage(nothing), sample)
         assert result.collect() == [] and (name == "packing" or result.dtypes == nothing.dtypes)
+
+
+def test_only_the_corpus_and_the_last_result_stay_on_disk(spark, tmp_path, monkeypatch):
+    def copy(spark, docs, folder):
+        read.append(Location(spark, docs.inputFiles()[0]))
+        if len(read) == 5:
+            raise Stop
+        return docs
+
+    read = []
+    documents(spark, [(1, "one")]).write.parquet(f"{tmp_path}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", copy)] * 3)
+    finished = corpus_pipeline.run(spark, str(tmp_path))
+    with pytest.raises(Stop):
+        corpus_pipeline.run(spark, str(tmp_path))
+    assert [file.exists() for file in read] == [True, False, False, True, False]
+    assert [row.text for row in finished.collect()] == ["one"]
