@@ -95,7 +95,8 @@ def payment_by_demographic(spark: SparkSession, source: Source, *, as_of: dateti
 def monthly_payment_by_nationality(spark: SparkSession, source: Source) -> DataFrame:
     """The highest and the average payment by payer's nationality and month.
 
-    A payment is the sum of the lines that were put on one bill at one instant, before discounts.
+    A payment is the sum of the lines that were put on one bill at one instant, before discounts. A payer
+    meets the guest table with one row a month, however many bills an agency pays.
     """
     db = Database.open(spark, source)
     return (
@@ -103,9 +104,14 @@ def monthly_payment_by_nationality(spark: SparkSession, source: Source) -> DataF
         .select("bill_number", "guest_num", lists.elements("bill_lines", "line_time", "amount"))
         .groupBy("bill_number", "guest_num", "line_time")
         .agg(F.sum("amount").alias("payment"))
+        .groupBy("guest_num", *year_and_month("line_time"))
+        .agg(F.max("payment").alias("highest"), F.sum("payment").alias("paid"), F.count("payment").alias("payments"))
         .join(db["guests"], "guest_num")
-        .groupBy("nationality", *year_and_month("line_time"))
-        .agg(F.max("payment").cast(TOTAL).alias("max_payment"), mean("payment").alias("avg_payment"))
+        .groupBy("nationality", "year", "month")
+        .agg(
+            F.max("highest").cast(TOTAL).alias("max_payment"),
+            F.try_divide(F.sum("paid").cast("double"), F.sum("payments")).alias("avg_payment"),
+        )
     )
 
 
