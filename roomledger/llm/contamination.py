@@ -8,14 +8,16 @@ overlapping bands of diagonals, and only the bands that reach the bound are alig
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.llm.batches import bounds_of, code_points, hash_shape, map_texts, owners_of, ranges, run_starts
-from roomledger.llm.frames import spare_name, stage
+from roomledger.llm.frames import row_key, spare_name, stage
+from roomledger.sources.files import Scratch
 
 LEAK_FIELDS = ["item_id", "passage", "start", "end", "edits"]
 LEAKS = f"array<struct<{', '.join(f'{name}: bigint' for name in LEAK_FIELDS)}>>"
@@ -58,20 +60,30 @@ def mark_leaks(
     column: str = "leaks",
     block_chars: int = 1_000_000,
 ) -> DataFrame:
-    """Add a list of the passages of `benchmark` (`item_id`, `text`) that each whole text holds, without a shuffle.
+    """Add a list of the passages of `benchmark` (`item_id`, `text`) that each whole text holds.
 
     An entry has the `item_id`, the number of the item's `passage`, the `edits` needed, and the `start` and exclusive
     `end` of the best match in code points; of equally good ones, the first to end. Tasks receive the benchmark in
-    blocks of about `block_chars`, and the documents are read once for each block.
+    blocks of about `block_chars`, and the documents are read once for each block. One block needs no shuffle. Of
+    each further block only the leaks are written, and these are joined to the documents once.
 
     A null or empty text has no leaks. Null items are ignored and repeated ones count once. Each row stands alone, so
     ids may be null or repeated. Other columns stay, except that one of this name is replaced.
     """
-    marked = docs.withColumn(column, F.array().cast(LEAKS))
-    for number, block in enumerate(_blocks(benchmark, matching, block_chars)):
-        found = map_texts("text", lambda items=block: _Index(items, matching).search, LEAKS, limit=2**20)
-        marked = (stage(marked) if number else marked).withColumn(column, F.sort_array(F.concat(column, found)))
-    return marked
+
+    def search(items: list[Item]) -> Column:
+        return map_texts("text", lambda: _Index(items, matching).search, LEAKS, limit=2**20)
+
+    searches, nothing = map(search, _blocks(benchmark, matching, block_chars)), F.array().cast(LEAKS)
+    first, row, others = next(searches, nothing), spare_name(), spare_name()
+    with Scratch(docs.sparkSession) as scratch:
+        passes = (docs.select(row_key().alias(row), leaks.alias(others)) for leaks in searches)
+        hits = [stage(found.where(F.size(others) > 0).distinct(), scratch) for found in passes]
+        if not hits:
+            return docs.withColumn(column, F.sort_array(first))
+        gathered = stage(reduce(DataFrame.union, hits).groupBy(row).agg(F.flatten(F.collect_list(others))))
+    joined = docs.withColumn(row, row_key()).join(gathered.toDF(row, others), row, "left")
+    return joined.withColumn(column, F.sort_array(F.concat(first, F.coalesce(others, nothing)))).drop(row, others)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -81,11 +93,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
 
 
 def _blocks(benchmark: DataFrame, matching: Matching, block_chars: int) -> Iterator[list[Item]]:
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") >= matching.min_chars)
+    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
+    items = items.where(F.length("text") >= matching.min_chars)
     n_blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars)
     for block in range(n_blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        yield list(dict.fromkeys(map(tuple, chosen.collect())))
+        yield list(map(tuple, chosen.collect()))
 
 
 def _folding_table() -> np.ndarray:

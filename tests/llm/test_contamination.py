@@ -67,6 +67,19 @@ def test_partial_edited_and_reformatted_copies_go_and_the_rest_stays(spark):
     assert passages == list(range(len(passages))) and len(passages) > 3
 
 
+def test_many_blocks_find_the_same_leaks_and_copy_no_text(spark):
+    state = random.Random(2)
+    items = [prose(state, 12) for _ in range(6)]
+    texts = [None, "", prose(state, 40), " ".join(items), *items, *items]
+    docs = documents(spark, [(state.choice([1, None]), text) for text in texts])
+    at_once = mark_leaks(docs, benchmark(spark, enumerate(items)))
+    in_blocks = mark_leaks(docs, benchmark(spark, enumerate(items)), block_chars=150)
+    assert in_blocks.columns == at_once.columns == docs.columns
+    assert Counter(map(repr, in_blocks.collect())) == Counter(map(repr, at_once.collect()))
+    assert in_blocks.where("size(leaks) > 0").count() == 13
+    assert "text" not in spark.read.parquet(*in_blocks.inputFiles()).columns
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "text")])
     for items in ([], [(1, "!" * 40)]):
