@@ -75,23 +75,25 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """
     text = whole_text()
 
-    def counts(words: Column, lines: Column) -> Column:
+    def counts(words: Column, lines: Column, rest: Column) -> Column:
         found = {
             "n_words": F.size(words),
             "word_chars": F.length(F.array_join(words, "")),
-            "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+            "n_symbols": F.regexp_count(rest, F.lit("[#*$%&|<>]")),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-            "n_repeat_words": F.when(F.size(words) > REPEAT_WINDOW, _repeated_words(words)).otherwise(0),
+            "n_repeat_words": F.when(_may_repeat(words), _repeated_words(words)).otherwise(0),
             "n_lines": F.size(lines),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-            "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")),
+            "n_capitals": F.regexp_count(rest, F.lit(r"\p{Lu}")),
+            "n_non_letters": F.regexp_count(rest, F.lit(r"[^\p{L}\p{M}\s]")),
         }
         return F.struct(*(count.cast("long").alias(name) for name, count in found.items()))
 
-    words = F.regexp_extract_all(text, F.lit(WORD), 0)
+    words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    counted = once(words, lambda words: once(lines, lambda lines: counts(words, lines)))
+    # Most characters are in none of the counted classes, so the three counts scan only the others.
+    rest = F.regexp_replace(text, "[a-z ]++", "")
+    counted = once(words, lambda words: once(lines, lambda lines: once(rest, lambda rest: counts(words, lines, rest))))
     # Passing the counts through a generator keeps Spark from copying their expression into later filters.
     name = spare_name()
     rows = with_fields(docs.withColumn(name, F.explode_outer(F.array(counted))), F.col(name)).drop(name)
@@ -135,6 +137,21 @@ def apply_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return statistics.withColumns({"base_failed": failed, "kept": ~failed & rule.isNull(), "rule": rule})
 
 
+def _may_repeat(words: Column) -> Column:
+    """Whether two runs of words hash alike. That misses no repeat, and spares most texts the spelling out of runs."""
+
+    def doubled(hashes: Column, length: int) -> Column:
+        def joined(first: Column, second: Column) -> Column:
+            return F.shiftleft(first, length).bitwiseXOR(second)
+
+        return once(hashes, lambda runs: F.zip_with(runs, F.slice(runs, length + 1, F.size(runs)), joined))
+
+    lengths = (2**step for step in range(REPEAT_WINDOW.bit_length() - 1))
+    hashes = reduce(doubled, lengths, F.transform(words, lambda word: F.xxhash64(word)))
+    n_runs = F.size(words) - REPEAT_WINDOW + 1
+    return F.when(n_runs > 1, F.size(F.array_distinct(F.slice(hashes, 1, n_runs))) < n_runs)
+
+
 def _repeated_words(words: Column) -> Column:
     def starts_of_repeats(ordered: Column) -> Column:
         def has_twin(run: Column, at: Column) -> Column:
@@ -146,13 +163,11 @@ def _repeated_words(words: Column) -> Column:
         fresh = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(REPEAT_WINDOW)))
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
-    def count(runs: Column) -> Column:
-        ordered = F.sort_array(F.transform(runs, lambda run, at: F.struct(run.alias("words"), at.alias("start"))))
-        repeats = F.size(F.array_distinct(runs)) < F.size(runs)
-        return F.when(repeats, once(once(ordered, starts_of_repeats), covered)).otherwise(0)
+    def run_at(start: Column) -> Column:
+        return F.struct(F.concat_ws(" ", F.slice(words, start, REPEAT_WINDOW)).alias("words"), start.alias("start"))
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    return once(F.transform(starts, lambda at: F.concat_ws(" ", F.slice(words, at, REPEAT_WINDOW))), count)
+    ordered = F.sort_array(F.transform(F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1), run_at))
+    return once(once(ordered, starts_of_repeats), covered)
 
 
 def _tally(where: Column) -> Column:

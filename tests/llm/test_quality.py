@@ -28,6 +28,13 @@ def test_statistics_follow_their_definition(spark):
     assert not re.search("Exchange|Python|Arrow|Pandas", plan_of(statistics))
 
 
+def test_character_classes_are_counted_in_any_script(spark):
+    texts = ["Ab É ж Ж 12, #\n\t漢 e\u0301 😀", "plain words", None]
+    found = text_statistics(documents(spark, enumerate(texts))).orderBy("doc_id")
+    counts = found.select("n_words", "n_capitals", "n_non_letters", "n_symbols").collect()
+    assert list(map(tuple, counts)) == [(9, 3, 5, 1), (2, 0, 0, 0), (0, 0, 0, 0)]
+
+
 def test_base_limits_and_the_order_of_rules(spark):
     def distinct(count):
         return " ".join(f"w{at}" for at in range(count))
