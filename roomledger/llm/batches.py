@@ -1,20 +1,59 @@
 """Working through Arrow batches of text inside a task, with memory bounded by a slice or by the longest text."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator
+from functools import wraps
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 * 2**20
 MEMO_BYTES = 32 * 2**20
 LONGEST_SPELLING = 48
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
 Shape = tuple[int, ...]
+Task = Callable[[Iterator], Iterator]
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send Python about one slice at a time, unless it names a batch size of its own."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
+def releasing_memory(task: Task) -> Task:
+    """Make a task hand its freed memory back to the system after each batch and at its end.
+
+    Spark reuses Python workers, whose allocators would otherwise keep the peak of every operator that they ever ran.
+    """
+
+    def paced(batches: Iterator) -> Iterator:
+        for batch in batches:
+            yield batch
+            _release_free_pages()
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(paced(batches))
+        gc.collect()
+        _release_free_pages()
+
+    return run
+
+
+def _release_free_pages() -> None:
+    pa.default_memory_pool().release_unused()
+    # Only the GNU C library has this function.
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
@@ -30,11 +69,13 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def map_texts(column: str, start_task: Callable[[], ArrayFunction], schema: str, limit: int = SLICE_BYTES) -> Column:
     """One value per text. Each task calls `start_task` once, and what it returns on every slice; null is empty."""
 
+    @releasing_memory
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = start_task()
         for texts in batches:
             yield pa.concat_arrays([function(texts[part].fill_null("")) for part in slices(texts, limit)])
 
+    limit_batches(SparkSession.active())
     # Marked nondeterministic only so that a filter on the result doesn't make Spark compute it twice.
     return F.arrow_udf(apply, schema).asNondeterministic()(F.make_valid_utf8(F.col(column).cast("string")))
 

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.llm.batches import bounds_of, slices
+from roomledger.llm.batches import bounds_of, limit_batches, releasing_memory, slices
 from roomledger.llm.frames import whole_text
 from roomledger.llm.tokenizing import Vocabulary
 
@@ -57,8 +57,11 @@ def pack_documents(
             for part in slices(batch["text"]):
                 lists = encode(batch["text"][part])
                 bounds = lists.offsets.to_numpy()
-                yield batch["doc_id"][part], np.diff(bounds) + 1, np.insert(lists.values.to_numpy(), bounds[1:], end_id)
+                # A copy, because a view would keep the whole batch of texts alive until the run ends.
+                doc_ids = pa.concat_arrays([batch["doc_id"][part]])
+                yield doc_ids, np.diff(bounds) + 1, np.insert(lists.values.to_numpy(), bounds[1:], end_id)
 
+    @releasing_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_id = TaskContext.get().partitionId() << 32
         for doc_ids, sizes, ids in _runs(tokenized(batches), run_tokens):
@@ -66,7 +69,9 @@ def pack_documents(
             sequences = fill_gaps(sequences, capacity) if top_up else sequences
             yield _piece_rows(sequences, first_id, doc_ids, sizes, ids)
             first_id += len(sequences)
+            del ids
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(pack, PIECES)
 
@@ -131,12 +136,15 @@ def fill_gaps(sequences: list[list[Piece]], capacity: int) -> list[list[Piece]]:
 
 def _runs(parts: Iterator[tuple], run_tokens: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     """Gather parts of `(doc_ids, sizes, ids)` until they hold enough tokens."""
-    for first in parts:
+
+    def gather(first: tuple) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         run = [first]
         while sum(len(ids) for _, _, ids in run) < run_tokens and (more := next(parts, None)):
             run.append(more)
         doc_ids, sizes, ids = zip(*run)
-        yield pa.concat_arrays(doc_ids), np.concatenate(sizes), np.concatenate(ids, dtype=ID_TYPE)
+        return pa.concat_arrays(doc_ids), np.concatenate(sizes), np.concatenate(ids, dtype=ID_TYPE)
+
+    return map(gather, parts)
 
 
 def _piece_rows(
