@@ -2,7 +2,8 @@
 
 By the q-gram lemma, a passage of m characters shares at least m + 1 - q (k + 1) of its q-grams with any stretch of
 text within k edits of it, and they lie on at most k + 1 neighbouring diagonals. So shared q-grams are counted in
-overlapping bands of diagonals, and only the bands that reach the bound are aligned. The filter loses no match.
+a window that slides along overlapping bands of diagonals, and only where they reach the bound is the item aligned,
+outwards from them. The filter loses no match, wherever in the item it begins.
 """
 
 import unicodedata
@@ -22,9 +23,9 @@ from roomledger.sources.files import Scratch
 LEAK_FIELDS = ["item_id", "passage", "start", "end", "edits"]
 LEAKS = f"array<struct<{', '.join(f'{name}: bigint' for name in LEAK_FIELDS)}>>"
 HASH_BITS = 22
-DIAGONAL_BITS = 32
+OFFSET_BITS = 31
 HITS_AT_ONCE = 2**21
-BANDS_AT_ONCE = 2048
+SEEDS_AT_ONCE = 2**14
 
 Item = tuple[int | None, str]
 
@@ -33,20 +34,24 @@ Item = tuple[int | None, str]
 class Matching:
     """What counts as a leak.
 
-    Case is ignored, and each run of characters other than letters and digits counts as one blank. An item is cut into
-    passages of `passage_chars` that overlap by half, so that a partial copy is found too. A passage leaks where the
-    text is within `error_rate` edits per character of it, though never more edits than leave one q-gram whole.
+    Case is ignored, and each run of characters other than letters and digits counts as one blank. Any stretch of an
+    item with at least `passage_chars`, or all of a shorter item, leaks where the text is within `error_rate` edits per
+    character of it, though never more edits than leave one q-gram whole. A stretch of twice that length is found by its
+    parts. Any `quote_words` words of an item that are quoted without an edit leak too, however short they are.
     Items under `min_chars` would match by chance, and are ignored.
     """
 
-    passage_chars: int = 96
+    passage_chars: int = 64
     error_rate: float = 0.1
     q: int = 8
     min_chars: int = 24
+    quote_words: int = 13
 
     def __post_init__(self):
         if not (2 <= self.q <= self.min_chars <= self.passage_chars and self.error_rate >= 0):
             raise ValueError("2 <= q <= min_chars <= passage_chars must hold, and error_rate can't be negative")
+        if 2 * self.quote_words <= self.q:
+            raise ValueError("quote_words must be over half of q, so that every quote holds a q-gram")
 
     def budget(self, length: np.ndarray | int) -> np.ndarray:
         return np.minimum(np.int64(length * self.error_rate), length // self.q - 1)
@@ -62,6 +67,8 @@ def mark_leaks(
 ) -> DataFrame:
     """Add a list of the passages of `benchmark` (`item_id`, `text`) that each whole text holds.
 
+    Items are searched whole, but reported by consecutive passages of `passage_chars`: a match belongs to each passage
+    in which one of its unedited q-grams begins.
     An entry has the `item_id`, the number of the item's `passage`, the `edits` needed, and the `start` and exclusive
     `end` of the best match in code points; of equally good ones, the first to end. Tasks receive the benchmark in
     blocks of about `block_chars`, and the documents are read once for each block. One block needs no shuffle. Of
@@ -110,32 +117,31 @@ def _folding_table() -> np.ndarray:
 
 
 class _Index:
-    """The passages of a block of items, and where each q-gram occurs in them."""
+    """A block of items as one sequence of characters, and the offsets at which each q-gram occurs in it."""
 
     def __init__(self, items: list[Item], matching: Matching):
-        self.table, self.width, self.shape = _folding_table(), matching.passage_chars, tuple(range(matching.q))
+        self.table, self.matching, self.shape = _folding_table(), matching, tuple(range(matching.q))
+        folded = [self._fold([text], 0)[0].tobytes().decode("utf-32-le").strip(" ") for _, text in items]
+        self.ids = pa.array([item_id for item_id, _ in items], pa.int64())
+        self.lengths = np.array([len(text) for text in folded], np.int64)
+        self.characters = code_points("".join(f"{text} " for text in folded))
+        self.begins, self.owners = bounds_of(self.lengths + 1), owners_of(self.lengths + 1).astype(np.int32)
+        self.word_starts = np.append(0, np.flatnonzero(self.characters == ord(" ")) + 1)
+
+        self.longest = 2 * matching.passage_chars - 1
+        self.most_edits = int(matching.budget(self.longest))
         # A band is two neighbouring cells of diagonals, each wider than any budget.
-        self.cell_bits = int(matching.budget(self.width)).bit_length()
-        passages, ids, numbers = [], [], []
-        for item_id, text in items:
-            characters = self._fold([text], 0)[0].tobytes().decode("utf-32-le").strip(" ")
-            last = max(len(characters) - self.width, 0)
-            starts = [*range(0, last, self.width // 2), last] if len(characters) >= matching.min_chars else []
-            passages += [characters[start : start + self.width] for start in starts]
-            ids += [item_id] * len(starts)
-            numbers += range(len(starts))
-        self.ids, self.numbers = pa.array(ids, pa.int64()), np.array(numbers, np.int64)
-        self.lengths = np.array([len(passage) for passage in passages], np.int64)
-        self.budgets = matching.budget(self.lengths)
-        self.bounds = self.lengths + 1 - matching.q * (self.budgets + 1)
-        padded = code_points("".join(passage.ljust(self.width) for passage in passages))
-        self.passages = padded.reshape(-1, self.width)
-
-        counts = self.lengths - matching.q + 1
-        owners, offsets = owners_of(counts), ranges(np.zeros_like(counts), counts)
-        hashes = hash_shape(padded, self.shape, HASH_BITS)[owners * self.width + offsets]
-        # Adding a position in the text to an entry gives its passage and diagonal in one number.
-        self.entries = ((owners << DIAGONAL_BITS) + self.width - offsets)[hashes.argsort()]
+        self.cell_bits = self.most_edits.bit_length()
+        sizes = np.arange(self.longest + 1)
+        shared = sizes + 1 - matching.q * (matching.budget(sizes) + 1)
+        shared[matching.passage_chars] = shared[matching.passage_chars :].min()
+        self.shortest = np.minimum(self.lengths, matching.passage_chars)
+        self.bounds = np.minimum(shared[self.shortest], 2 * matching.quote_words - matching.q)
+
+        counts = np.where(self.lengths >= matching.min_chars, self.lengths - matching.q + 1, 0)
+        offsets = ranges(self.begins[:-1], counts)
+        hashes = hash_shape(self.characters, self.shape, HASH_BITS)[offsets]
+        self.offsets = offsets[hashes.argsort()]
         self.firsts = bounds_of(np.bincount(hashes, minlength=2**HASH_BITS)).astype(np.int32)
         self.occurs = np.diff(self.firsts) > 0
 
@@ -143,18 +149,19 @@ class _Index:
         """The leaks of each text. They are searched as one sequence, with gaps that no alignment can afford."""
         gap = 1 << self.cell_bits
         characters, origins, text_bounds = self._fold(texts.to_pylist(), gap)
-        hashes = hash_shape(characters, self.shape, HASH_BITS)
-        places = np.flatnonzero(self.occurs[hashes])
-        bands = np.unique(np.concatenate(list(self._promising_bands(places, hashes[places]))))
-        groups = np.split(bands, range(BANDS_AT_ONCE, len(bands), BANDS_AT_ONCE))
-        passages, starts, ends, edits = np.hstack([self._align(group, characters) for group in groups])
-
-        rows = np.searchsorted(text_bounds, origins[(starts + ends) // 2], side="right") - 1
-        best = np.lexsort((-starts, ends, edits, passages, rows))
-        best = best[run_starts(rows[best], passages[best])]
-        rows, passages, offsets = rows[best], passages[best], text_bounds[rows[best]] + gap
-        spans = origins[starts[best]] - offsets, origins[ends[best] - 1] + 1 - offsets
-        fields = [self.ids.take(passages), self.numbers[passages], *spans, edits[best]]
+        folded_bounds = np.searchsorted(origins, text_bounds)
+
+        def best_of(matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            items, passages, starts, ends, edits = matches
+            rows = np.searchsorted(folded_bounds, starts, side="right") - 1
+            best = np.lexsort((-starts, ends, edits, passages, items, rows))
+            best = best[run_starts(rows[best], items[best], passages[best])]
+            return rows[best], matches[:, best]
+
+        found = np.hstack([best_of(matches)[1] for matches in self._matches(characters)])
+        rows, (items, passages, starts, ends, edits) = best_of(found)
+        offsets = text_bounds[rows] + gap
+        fields = [self.ids.take(items), passages, origins[starts] - offsets, origins[ends - 1] + 1 - offsets, edits]
         bounds = bounds_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, LEAK_FIELDS))
 
@@ -166,38 +173,91 @@ class _Index:
         origins = np.flatnonzero((characters != ord(" ")) | run_starts(characters))
         return characters[origins], origins, bounds
 
-    def _promising_bands(self, places: np.ndarray, hashes: np.ndarray) -> Iterator[np.ndarray]:
-        """The first cell of each band that holds as many shared q-grams as its passage's bound demands."""
+    def _matches(self, characters: np.ndarray) -> Iterator[np.ndarray]:
+        """Groups of matches, each as five rows: the item, passage, start, end and edits."""
+        hashes = hash_shape(characters, self.shape, HASH_BITS)
+        places = np.flatnonzero(self.occurs[hashes])
+        for seeds in self._seeds(places, hashes[places], characters):
+            for group in np.split(seeds, range(SEEDS_AT_ONCE, seeds.shape[1], SEEDS_AT_ONCE), axis=1):
+                yield self._align(*group, characters)
+
+    def _passages(self, offsets: np.ndarray) -> np.ndarray:
+        return (offsets - self.begins[self.owners[offsets]]) // self.matching.passage_chars
+
+    def _seeds(self, places: np.ndarray, hashes: np.ndarray, characters: np.ndarray) -> Iterator[np.ndarray]:
+        """The offsets in the items and places in the text of the shared q-grams that are worth aligning from."""
         firsts = self.firsts[hashes]
         counts = self.firsts[hashes + 1] - firsts
-        if counts.sum() > HITS_AT_ONCE and len(places) > 8 * self.width:
+        if counts.sum() > HITS_AT_ONCE and len(places) > 4 * self.longest:
             # The halves overlap by more than any match is long.
-            for half in (slice(len(places) // 2 + self.width), slice(len(places) // 2 - self.width, None)):
-                yield from self._promising_bands(places[half], hashes[half])
+            for half in (slice(len(places) // 2 + self.longest), slice(len(places) // 2 - self.longest, None)):
+                yield from self._seeds(places[half], hashes[half], characters)
             return
-        hits = (self.entries[ranges(firsts, counts)] + np.repeat(places, counts)) >> self.cell_bits
-        cells, tallies = np.unique(hits, return_counts=True)
-        bounds = self.bounds[cells >> DIAGONAL_BITS - self.cell_bits]
-        yield cells[tallies >= bounds] - 1
-        tallies[:-1] += tallies[1:] * (np.diff(cells) == 1)
-        yield cells[tallies >= bounds]
-
-    def _align(self, bands: np.ndarray, characters: np.ndarray) -> np.ndarray:
-        """The passage, start, end and edits of each band's best alignment that is within budget, as four rows."""
-        passages, corners = np.divmod(bands << self.cell_bits, 1 << DIAGONAL_BITS)
-        corners -= self.width
-        # A state is its edits times `unit`, plus how far before the band's last diagonal it began.
-        unit, lengths = 2 << self.cell_bits, self.lengths[passages]
-        diagonals = np.arange(unit, dtype=np.int32)[:, None]
-        text = characters.take(corners + np.arange(self.width + unit)[:, None], mode="clip")
-        states = np.repeat(diagonals[::-1], len(bands), axis=1)
-        finals = states.copy()
-        for done, wanted in enumerate(self.passages[passages].T):
-            moved = states + np.int32(unit) * (text[done : done + unit] != wanted)
-            np.minimum(moved[:-1], states[1:] + unit, out=moved[:-1])
-            states = np.minimum.accumulate(moved - diagonals * unit) + diagonals * unit
-            finals[:, lengths == done + 1] = states[:, lengths == done + 1]
-        exits = (finals // unit).argmin(0)
-        edits, lead = np.divmod(finals[exits, np.arange(len(bands))], unit)
-        found = np.stack([passages, corners + unit - 1 - lead, corners + exits + lengths, edits])
-        return found[:, edits <= self.budgets[passages]]
+        offsets = self.offsets[ranges(firsts, counts)]
+        diagonals = np.repeat(places + len(self.characters), counts) - offsets
+        hits = np.sort(np.concatenate([self._crowded(offsets, diagonals, shift) for shift in (0, 1 << self.cell_bits)]))
+        diagonals, offsets = np.divmod(hits[run_starts(hits)], 1 << OFFSET_BITS)
+        places = diagonals + offsets - len(self.characters)
+        equal = np.logical_and.reduce([self.characters[offsets + at] == characters[places + at] for at in self.shape])
+        seeds = np.stack([offsets[equal], places[equal]])
+        # All q-grams of an unedited run lead to the same alignment, so one for each passage is enough.
+        yield seeds[:, run_starts(*(seeds - np.arange(seeds.shape[1])), self._passages(seeds[0]))]
+
+    def _crowded(self, offsets: np.ndarray, diagonals: np.ndarray, shift: int) -> np.ndarray:
+        """The diagonal and offset, in one number, of each hit in a window of a band that reaches its item's bound."""
+        bits, diagonals = self.cell_bits + 1, diagonals + shift
+        in_band, in_items = (1 << bits) - 1, (1 << OFFSET_BITS) - 1
+        hits = np.sort((diagonals >> bits << OFFSET_BITS | offsets) << bits | diagonals & in_band)
+        along = hits >> bits
+        stops = np.arange(len(hits)) + self.bounds[self.owners[along & in_items]]
+        opens = np.flatnonzero((stops <= len(hits)) & (along.take(stops - 1, mode="clip") - along < self.longest))
+        stops = np.maximum.accumulate(stops[opens])
+        opens[1:] = np.maximum(opens[1:], stops[:-1])
+        hits = hits[ranges(opens, stops - opens)]
+        diagonals = (hits >> bits + OFFSET_BITS << bits | hits & in_band) - shift
+        return diagonals << OFFSET_BITS | hits >> bits & in_items
+
+    def _align(self, offsets: np.ndarray, places: np.ndarray, characters: np.ndarray) -> np.ndarray:
+        """Through each seed, the match with the fewest edits that is long enough and within budget, if there is one."""
+        q, items = self.matching.q, self.owners[offsets]
+        lead = offsets - self.begins[items]
+        left, before = self._extend(offsets - 1, places - 1, lead, -1, characters)
+        right, after = self._extend(offsets + q, places + q, self.lengths[items] - lead - q, 1, characters)
+        found, unmatched = [], np.ones(len(items), bool)
+        for edits in range(self.most_edits + 1):
+            sizes = left[: edits + 1] + q + right[edits::-1]
+            size = sizes.max(0)
+            leaks = (size >= self.shortest[items]) & (self.matching.budget(size) >= edits)
+            if edits == 0:
+                first = np.searchsorted(self.word_starts, offsets - left[0])
+                stop = np.searchsorted(self.word_starts, offsets + q + right[0] + 1, side="right") - 1
+                leaks |= stop - first >= self.matching.quote_words
+            new = np.flatnonzero(leaks & unmatched)
+            unmatched[new], on_left = False, sizes[:, new].argmax(0)
+            span = places[new] - before[on_left, new], places[new] + q + after[edits - on_left, new]
+            found.append(np.stack([items[new], self._passages(offsets[new]), *span, np.full(len(new), edits)]))
+        return np.hstack(found)
+
+    def _extend(
+        self, offsets: np.ndarray, places: np.ndarray, room: np.ndarray, step: int, characters: np.ndarray
+    ) -> np.ndarray:
+        """By number of edits and seed, how many characters of the item and of the text align in one direction."""
+        most, alive = self.most_edits, np.arange(len(offsets))
+        reached = np.zeros((2, most + 1, len(offsets)), np.int32)
+        diagonals = np.arange(-most, most + 1, dtype=np.min_scalar_type(-4 * most - 4))[:, None]
+        states = np.repeat(np.where(diagonals < 0, most + 1, diagonals), len(offsets), axis=1)
+        text = characters.take(places + step * diagonals, mode="clip")
+        for done in range(1, self.longest - self.matching.q + 1):
+            moved = states + (text != self.characters.take(offsets[alive] + step * (done - 1), mode="clip"))
+            np.minimum(moved[:-1], states[1:] + 1, out=moved[:-1])
+            for distance in (1 << power for power in range(self.cell_bits)):
+                np.minimum(moved[distance:], moved[:-distance] + distance, out=moved[distance:])
+            states, edits = moved, moved.min(0)
+            going = (edits <= most) & (done <= room[alive])
+            if not going.all():
+                alive, edits, states, text = (each.compress(going, -1) for each in (alive, edits, states, text))
+            if not len(alive):
+                break
+            reached[0, edits, alive], reached[1, edits, alive] = done, done + states.argmin(0) - most
+            text = np.vstack([text[1:], characters.take(places[alive] + step * (done + most), mode="clip")])
+        return reached

@@ -57,8 +57,8 @@ def test_partial_edited_and_reformatted_copies_go_and_the_rest_stays(spark):
     item, long = prose(state, 60), prose(state, 200_000)
     items = benchmark(spark, [(7, item), (7, item), (8, None), (9, "kari"), (10, "-" * 50), (None, "z" * 30)])
     leaking = [f"{long} {item}", item[100:260], edited(state, item, 15, "xyz")]
-    leaking += [item.upper().replace(" ", ",\n "), "z" * 999]
-    clean = [None, "", long, item[:70], item[70:140], "kari", "-" * 50]
+    leaking += [item.upper().replace(" ", ",\n "), "z" * 999, item[:70], item[70:140]]
+    clean = [None, "", long, item[:50], item[70:120], "kari", "-" * 50]
     docs = documents(spark, [(state.choice([1, None]), text) for text in leaking + clean + clean])
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and Counter(row.text for row in kept.collect()) == Counter(clean * 2)
@@ -67,6 +67,47 @@ def test_partial_edited_and_reformatted_copies_go_and_the_rest_stays(spark):
     assert passages == list(range(len(passages))) and len(passages) > 3
 
 
+def test_a_quote_is_found_wherever_in_the_item_it_begins(spark):
+    state = random.Random(3)
+    item, around = prose(state, 40), prose(state, 20, "south")
+    words = ["".join(state.choices("abcdefgh", k=2)) for _ in range(40)]
+    quotes = [(1, item[at : at + size]) for size in (64, 100) for at in range(len(item) - size + 1)]
+    quotes += [(2, " ".join(words[at : at + 13])) for at in range(28)]
+    quotes += [(None, " ".join(words[at : at + 12])) for at in range(29)]
+    docs = documents(spark, [(item_id, f"{around} {quote} {around}") for item_id, quote in quotes])
+    found = mark_leaks(docs, benchmark(spark, [(1, item), (2, " ".join(words))])).collect()
+    assert len(found) == len(quotes)
+    assert all({leak.item_id for leak in row.leaks} == {row.doc_id} - {None} for row in found)
+
+
+@pytest.mark.parametrize("letters", ["ab", "abcdé😀"])
+def test_edited_excerpts_equal_an_alignment_of_every_stretch(spark, letters):
+    state, matching = random.Random(4), Matching(passage_chars=24, error_rate=0.125, q=4, min_chars=20)
+
+    def noise(size):
+        return "".join(state.choices(letters, k=size))
+
+    def edits_of_leaks(item, text):
+        for start in range(len(item) - 23):
+            row = [0] * (len(text) + 1)
+            for size, wanted in enumerate(item[start:], 1):
+                above, row = row, [size]
+                for at, character in enumerate(text):
+                    row.append(min(above[at] + (character != wanted), above[at + 1] + 1, row[at] + 1))
+                if size >= 24 and min(row) <= size // 8:
+                    yield min(row)
+
+    items = [noise(70), noise(55)]
+    excerpts = (state.choice(items)[state.randrange(35) :][: state.randint(18, 60)] for _ in range(80))
+    texts = [noise(state.randrange(6)) + edited(state, each, state.randrange(10), letters) for each in excerpts]
+    found = mark_leaks(documents(spark, enumerate(texts)), benchmark(spark, enumerate(items)), matching).collect()
+    assert 20 < sum(bool(row.leaks) for row in found) < len(found)
+    for row in found:
+        for item_id, item in enumerate(items):
+            fewest = min((leak.edits for leak in row.leaks if leak.item_id == item_id), default=None)
+            assert fewest == min(edits_of_leaks(item, row.text), default=None)
+
+
 def test_many_blocks_find_the_same_leaks_and_copy_no_text(spark):
     state = random.Random(2)
     items = [prose(state, 12) for _ in range(6)]
