@@ -24,6 +24,7 @@ LEAK_FIELDS = ["item_id", "passage", "start", "end", "edits"]
 LEAKS = f"array<struct<{', '.join(f'{name}: bigint' for name in LEAK_FIELDS)}>>"
 HASH_BITS = 22
 OFFSET_BITS = 31
+CODE_POINT_BITS = 21
 HITS_AT_ONCE = 2**21
 SEEDS_AT_ONCE = 2**14
 
@@ -38,7 +39,7 @@ class Matching:
     item with at least `passage_chars`, or all of a shorter item, leaks where the text is within `error_rate` edits per
     character of it, though never more edits than leave one q-gram whole. A stretch of twice that length is found by its
     parts. Any `quote_words` words of an item that are quoted without an edit leak too, however short they are.
-    Items under `min_chars` would match by chance, and are ignored.
+    An item under `min_chars` would match by chance if edited, so it leaks only unedited and as whole words.
     """
 
     passage_chars: int = 64
@@ -74,14 +75,15 @@ def mark_leaks(
     blocks of about `block_chars`, and the documents are read once for each block. One block needs no shuffle. Of
     each further block only the leaks are written, and these are joined to the documents once.
 
-    A null or empty text has no leaks. Null items are ignored and repeated ones count once. Each row stands alone, so
-    ids may be null or repeated. Other columns stay, except that one of this name is replaced.
+    A null or empty text has no leaks. Items that are null or have no letter or digit match nothing, and repeated ones
+    count once. Each row stands alone, so ids may be null or repeated. Other columns stay, except that one of this name
+    is replaced.
     """
 
     def search(items: list[Item]) -> Column:
         return map_texts("text", lambda: _Index(items, matching).search, LEAKS, limit=2**20)
 
-    searches, nothing = map(search, _blocks(benchmark, matching, block_chars)), F.array().cast(LEAKS)
+    searches, nothing = map(search, _blocks(benchmark, block_chars)), F.array().cast(LEAKS)
     first, row, others = next(searches, nothing), spare_name(), spare_name()
     with Scratch(docs.sparkSession) as scratch:
         passes = (docs.select(row_key().alias(row), leaks.alias(others)) for leaks in searches)
@@ -99,9 +101,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return mark_leaks(docs, benchmark, matching, column=leaks).where(F.size(leaks) == 0).drop(leaks)
 
 
-def _blocks(benchmark: DataFrame, matching: Matching, block_chars: int) -> Iterator[list[Item]]:
+def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
     items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
-    items = items.where(F.length("text") >= matching.min_chars)
+    items = items.where(F.length("text") > 0)
     n_blocks = -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars)
     for block in range(n_blocks):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
@@ -116,6 +118,36 @@ def _folding_table() -> np.ndarray:
     return table
 
 
+class _Phrases:
+    """A trie of folded items, each with a closing blank, that is walked from all starts of words at once."""
+
+    def __init__(self, phrases: dict[int, str]):
+        edges, leaves = {}, []
+        for phrase in phrases.values():
+            node = 0
+            for character in f"{phrase} ":
+                node = edges.setdefault(node << CODE_POINT_BITS | ord(character), len(edges) + 1)
+            leaves.append(node)
+        self.edges, self.targets = map(np.array, zip(*sorted(edges.items())))
+        self.items = np.array(list(phrases))[np.argsort(leaves)]
+        self.firsts = bounds_of(np.bincount(leaves, minlength=len(edges) + 1))
+
+    def matches(self, characters: np.ndarray) -> Iterator[np.ndarray]:
+        blank = ord(" ")
+        text = np.where(characters == 0, blank, characters)
+        starts = np.flatnonzero((text[:-1] == blank) & (text[1:] != blank)) + 1
+        nodes, depth = np.zeros_like(starts), 0
+        while len(starts):
+            wanted = nodes << CODE_POINT_BITS | text[starts + depth]
+            edges = np.searchsorted(self.edges, wanted)
+            known = self.edges.take(edges, mode="clip") == wanted
+            starts, nodes = starts[known], self.targets[edges[known]]
+            counts = self.firsts[nodes + 1] - self.firsts[nodes]
+            found, zeros = np.repeat(starts, counts), np.zeros(counts.sum(), np.int64)
+            yield np.stack([self.items[ranges(self.firsts[nodes], counts)], zeros, found, found + depth, zeros])
+            depth += 1
+
+
 class _Index:
     """A block of items as one sequence of characters, and the offsets at which each q-gram occurs in it."""
 
@@ -127,6 +159,8 @@ class _Index:
         self.characters = code_points("".join(f"{text} " for text in folded))
         self.begins, self.owners = bounds_of(self.lengths + 1), owners_of(self.lengths + 1).astype(np.int32)
         self.word_starts = np.append(0, np.flatnonzero(self.characters == ord(" ")) + 1)
+        short = {item: text for item, text in enumerate(folded) if 0 < len(text) < matching.min_chars}
+        self.phrases = _Phrases(short) if short else None
 
         self.longest = 2 * matching.passage_chars - 1
         self.most_edits = int(matching.budget(self.longest))
@@ -180,6 +214,8 @@ class _Index:
         for seeds in self._seeds(places, hashes[places], characters):
             for group in np.split(seeds, range(SEEDS_AT_ONCE, seeds.shape[1], SEEDS_AT_ONCE), axis=1):
                 yield self._align(*group, characters)
+        if self.phrases:
+            yield from self.phrases.matches(characters)
 
     def _passages(self, offsets: np.ndarray) -> np.ndarray:
         return (offsets - self.begins[self.owners[offsets]]) // self.matching.passage_chars

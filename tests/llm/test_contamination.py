@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -54,11 +55,12 @@ def test_the_filter_loses_no_match_of_a_full_alignment(spark, monkeypatch, lette
 
 def test_partial_edited_and_reformatted_copies_go_and_the_rest_stays(spark):
     state = random.Random(1)
-    item, long = prose(state, 60), prose(state, 200_000)
+    # The word "kari" is an item itself, so it must not stand in the prose by chance.
+    item, long = (re.sub(r"\bkari\b", "rika", prose(state, n_words)) for n_words in (60, 200_000))
     items = benchmark(spark, [(7, item), (7, item), (8, None), (9, "kari"), (10, "-" * 50), (None, "z" * 30)])
     leaking = [f"{long} {item}", item[100:260], edited(state, item, 15, "xyz")]
-    leaking += [item.upper().replace(" ", ",\n "), "z" * 999, item[:70], item[70:140]]
-    clean = [None, "", long, item[:50], item[70:120], "kari", "-" * 50]
+    leaking += [item.upper().replace(" ", ",\n "), "z" * 999, item[:70], item[70:140], "kari"]
+    clean = [None, "", long, item[:50], item[70:120], "karika", "-" * 50]
     docs = documents(spark, [(state.choice([1, None]), text) for text in leaking + clean + clean])
     kept = drop_contaminated(docs, items)
     assert kept.columns == docs.columns and Counter(row.text for row in kept.collect()) == Counter(clean * 2)
@@ -108,6 +110,18 @@ def test_edited_excerpts_equal_an_alignment_of_every_stretch(spark, letters):
             assert fewest == min(edits_of_leaks(item, row.text), default=None)
 
 
+def test_short_items_leak_unedited_and_as_whole_words(spark):
+    items = [(1, "Who is Ann?"), (2, "who is"), (3, "é"), (4, "WHO" + "-" * 30 + "IS"), (5, "?!"), (6, "")]
+    texts = {
+        "so: who  IS\nann, then": [(1, "who  IS\nann"), (2, "who  IS"), (4, "who  IS")],
+        "who is anna": [(2, "who is"), (4, "who is")],
+        "É": [(3, "É")],
+        **dict.fromkeys(["who", "is ann", "who isn't", "café", "who as ann", "?!", ""], []),
+    }
+    found = mark_leaks(documents(spark, enumerate(texts), partitions=1), benchmark(spark, items)).collect()
+    assert {row.text: [(leak.item_id, row.text[leak.start : leak.end]) for leak in row.leaks] for row in found} == texts
+
+
 def test_many_blocks_find_the_same_leaks_and_copy_no_text(spark):
     state = random.Random(2)
     items = [prose(state, 12) for _ in range(6)]
