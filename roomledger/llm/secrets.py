@@ -1,8 +1,9 @@
 """Finding credentials, also those whose parts look harmless alone. Only Spark's own functions are used.
 
 Patterns find parts of three roles: identifiers, secrets and endpoints. A strong part is reported wherever it stands.
-A weak one, such as a user name, a host or a short password, is reported only if an interval join finds a
-complementary part close by in the same scope, which is a paragraph or a section of a configuration file.
+A weak one, such as a user name, a host or a short password, is reported only with a complementary part in the same
+scope, which is a paragraph or a section of a configuration file: a strong one anywhere in it, or a weak one that an
+interval join finds close by.
 """
 
 from collections.abc import Callable, Sequence
@@ -65,7 +66,7 @@ def find_secrets(docs: DataFrame, *, kinds: Sequence[Kind] = KINDS, reach: int =
 
     A span has its `start` and exclusive `end` in code points from 0, its `kind` and `role`, and whether it is
     `linked`. A secret is linked with an identifier or endpoint of its scope, and they with it, if the two don't
-    overlap and at most `reach` characters lie between them.
+    overlap. If both are weak, at most `reach` characters may lie between them.
 
     A null or empty text has no spans, and a text of any length is scanned whole. Every row is answered from its own
     text, even if its id is null or shared. Other columns are ignored.
@@ -153,6 +154,21 @@ def _parts(docs: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
     return parts.withColumns({"kind": attribute("name"), "role": attribute("role"), "strong": attribute("strong")})
 
 
+def _linked_across_scope() -> Column:
+    """Whether a part has a complement anywhere before or after it in its scope, with one of the two being strong."""
+    scope, is_secret, strong = Window.partitionBy("row", "scope"), F.col("role") == SECRET, F.col("strong")
+
+    def apart_from_any(chosen: Column) -> Column:
+        first_end = F.min(F.when(chosen, F.col("end"))).over(scope)
+        last_start = F.max(F.when(chosen, F.col("start"))).over(scope)
+        return (first_end <= F.col("start")) | (last_start >= F.col("end"))
+
+    def linked_with(complement: Column) -> Column:
+        return F.when(strong, apart_from_any(complement)).otherwise(apart_from_any(complement & strong))
+
+    return F.when(is_secret, linked_with(~is_secret)).otherwise(linked_with(is_secret))
+
+
 def _spans(docs: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
     """The reported spans of those rows that have any."""
     if reach < 1:
@@ -161,7 +177,7 @@ def _spans(docs: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
     def cells(*places: Column) -> Column:
         return F.explode(F.array_distinct(F.array(*(F.floor(place / reach) for place in places))))
 
-    parts = stage(_parts(docs, kinds))
+    parts = stage(_parts(docs, kinds).withColumn("across", _linked_across_scope()))
     start, end, is_secret = F.col("start"), F.col("end"), F.col("role") == SECRET
     # An interval as long as a cell can't lie strictly inside one. So if any start or end in a cell falls into
     # it, the cell's first or last does, and a part meets at most four summaries instead of all its neighbours.
@@ -174,7 +190,7 @@ def _spans(docs: DataFrame, kinds: Sequence[Kind], reach: int) -> DataFrame:
     follows = F.exists("starts", lambda place: place.between(end, end + reach))
     precedes = F.exists("ends", lambda place: place.between(start - reach, start))
     judged = probes.join(partners, ["row", "scope", "cell", "for_secret"], "left").groupBy(*parts.columns)
-    judged = judged.agg(F.coalesce(F.bool_or(follows | precedes), F.lit(False)).alias("linked"))
+    judged = judged.agg(F.coalesce(F.bool_or(F.col("across") | follows | precedes), F.lit(False)).alias("linked"))
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", "role", "linked")))
     spans = F.transform(ordered, lambda span: span.dropFields("rank"))
     return judged.where("strong or linked").groupBy("row").agg(spans.alias("spans"))
