@@ -2,7 +2,7 @@
 
 import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import zip_longest
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from roomledger.llm.batches import map_texts
 
-DEEPEST = 128
 WIDEST_COLUMN = 60
 WIDEST_SPAN = 64
 
@@ -58,6 +57,9 @@ STYLE_RULE = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z
 ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 WHITE_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 
+# A step of the layout. It yields each step that it would call, and is sent that one's lines.
+_Step = Generator["_Step", list[str] | None, list[str] | None]
+
 
 def extract_text(pages: DataFrame, *, html: str = "html", text: str = "text") -> DataFrame:
     """Add the visible text of each page, without a shuffle.
@@ -88,13 +90,13 @@ def render(source: str) -> str:
             tree.end(tag)
         elif tag:
             tree.start(tag, {name.lower(): value.strip("\"'") for name, value in reversed(ATTRIBUTE.findall(rest))})
-            if rest.endswith("/") and any(element.tag in ("math", "svg") for element in tree.open):
+            if rest.endswith("/") and ("math" in tree.depths or "svg" in tree.depths):
                 tree.end(tag)
             elif tag in RAW_TEXT:
                 resume = re.compile(rf"(?i)</{tag}[\s/>]|\Z").search(source, done).start()
         found = MARKUP.search(source, resume)
     tree.add_text(source[done:])
-    return "\n".join(_lines(tree.open[0].children))
+    return "\n".join(_run(_lines(tree.open[0].children)))
 
 
 @dataclass(slots=True)
@@ -119,6 +121,8 @@ class _TreeBuilder:
 
     def __init__(self):
         self.open = [_Element("body")]
+        # Where each tag is open, so that no search has to walk a deep stack.
+        self.depths: dict[str, list[int]] = {}
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("head", "colgroup") or tag in TABLE_PARTS and not self._find({"table"}, TABLE_SCOPE):
@@ -129,8 +133,6 @@ class _TreeBuilder:
             pass
         if tag in CELLS and not self._find({"tr"}, TABLE_SCOPE):
             self.start("tr", {})
-        # As in a browser, elements beyond a certain depth become siblings.
-        del self.open[DEEPEST:]
         parent = self.open[-1]
         style = dict(STYLE_RULE.findall(attributes.get("style", "").lower()))
         display = style.get("display", "none" if "hidden" in attributes else "")
@@ -144,6 +146,7 @@ class _TreeBuilder:
         if parent.shows(tag) and tag not in UNSEEN and display != "none" and (tag != "dialog" or "open" in attributes):
             parent.children.append(element)
         if tag not in VOID:
+            self.depths.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
 
     def end(self, tag: str) -> None:
@@ -162,23 +165,39 @@ class _TreeBuilder:
 
     def _find(self, tags: set[str], scope: set[str]) -> int:
         """The depth of the innermost open element with one of the tags; 0 if there is none within the scope."""
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth].tag in tags:
-                return depth
-            if self.open[depth].tag in scope:
-                break
-        return 0
+        depth = max((self.depths[tag][-1] for tag in tags if tag in self.depths), default=0)
+        if 0 < depth < len(self.open) - 1 and any(self.depths[tag][-1] > depth for tag in scope if tag in self.depths):
+            return 0
+        return depth
 
     def _close(self, tags: set[str], scope: set[str]) -> bool:
-        if depth := self._find(tags, scope):
-            del self.open[depth:]
+        depth = self._find(tags, scope)
+        while 0 < depth < len(self.open):
+            tag = self.open.pop().tag
+            self.depths[tag].pop()
+            if not self.depths[tag]:
+                del self.depths[tag]
         return depth > 0
 
 
-def _lines(nodes: list[_Element | str]) -> list[str]:
+def _run(step: _Step) -> list[str]:
+    """Run a step on a stack of its own, as pages can be nested more deeply than Python's calls."""
+    waiting, result = [step], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as finished:
+            waiting.pop()
+            result = finished.value
+    return result
+
+
+def _lines(nodes: list[_Element | str]) -> _Step:
     """Lay out nodes. Neighbouring breaks merge into the largest, and blanks collapse unless they are verbatim."""
-    written, breaks, blank = [], 0, False
-    for piece in _flow(nodes, verbatim=False):
+    pieces, written, breaks, blank = [], [], 0, False
+    yield _flow(nodes, pieces, verbatim=False)
+    for piece in pieces:
         if piece is None:
             blank = True
         elif isinstance(piece, int):
@@ -191,47 +210,51 @@ def _lines(nodes: list[_Element | str]) -> list[str]:
     return text.split("\n") if text else []
 
 
-def _flow(nodes: list[_Element | str], verbatim: bool, number: int | None = None) -> Iterator[str | int | None]:
-    """Text, the line breaks that a block asks for, and None for a blank that may collapse."""
+def _flow(
+    nodes: list[_Element | str], pieces: list[str | int | None], verbatim: bool, number: int | None = None
+) -> _Step:
+    """Add to `pieces` the text, the line breaks that a block asks for, and None for a blank that may collapse."""
     for node in nodes:
         if isinstance(node, str):
             text = node if verbatim else WHITE_SPACE.sub(" ", node)
             edges = [None if edge == " " and not verbatim else "" for edge in (text[:1], text[-1:])]
-            yield from (edges[0], text if verbatim else text.strip(" "), edges[1])
+            pieces += (edges[0], text if verbatim else text.strip(" "), edges[1])
             continue
-        yield node.breaks
+        pieces.append(node.breaks)
         if node.tag == "br":
-            yield "\n"
+            pieces.append("\n")
         elif node.tag == "table":
-            yield "\n".join(_table(node))
+            pieces.append("\n".join((yield _table(node))))
         elif node.tag in ("li", "dd", "blockquote") and node.breaks:
             mark = "- " if node.tag == "li" else "  "
             if node.tag == "li" and number is not None:
                 number = node.number("value", number) + 1
                 mark = f"{number - 1}. "
-            lines = _content(node)
-            yield mark + f"\n{' ' * len(mark)}".join(lines) if lines else ""
+            lines = yield _content(node)
+            pieces.append(mark + f"\n{' ' * len(mark)}".join(lines) if lines else "")
         else:
-            yield from _flow(node.children, node.verbatim, node.number("start", 1) if node.tag == "ol" else None)
-        yield node.breaks
+            yield _flow(node.children, pieces, node.verbatim, node.number("start", 1) if node.tag == "ol" else None)
+        pieces.append(node.breaks)
 
 
-def _content(element: _Element) -> list[str]:
+def _content(element: _Element) -> _Step:
     return _lines([_Element("span", verbatim=element.verbatim, children=element.children)])
 
 
 def _gather(element: _Element, tags: set[str], strays: list[_Element | str]) -> Iterator[_Element]:
     """The rows of a table or cells of a row, even within wrappers such as a form. The rest is added to `strays`."""
-    for child in element.children:
+    waiting = element.children[::-1]
+    while waiting:
+        child = waiting.pop()
         if isinstance(child, str) or child.tag in SPACED or child.tag == "caption":
             strays.append(child)
         elif child.tag in tags:
             yield child
         else:
-            yield from _gather(child, tags, strays)
+            waiting += reversed(child.children)
 
 
-def _table(table: _Element) -> list[str]:
+def _table(table: _Element) -> _Step:
     """The caption and misplaced content, then the rows. A cell wider than `WIDEST_COLUMN` overflows its column."""
     strays, rows, widths, taken_until = [], [], {}, {}
     for at, row in enumerate(_gather(table, {"tr"}, strays)):
@@ -239,11 +262,12 @@ def _table(table: _Element) -> list[str]:
         for cell in _gather(row, CELLS, strays):
             while taken_until.get(len(cells), 0) > at:
                 cells.append([])
-            column, lines, span = len(cells), _content(cell), min(max(cell.number("colspan", 1), 1), WIDEST_SPAN)
+            lines = yield _content(cell)
+            column, span = len(cells), min(max(cell.number("colspan", 1), 1), WIDEST_SPAN)
             widths[column] = min(max([widths.get(column, 0), *map(_width, lines)]), WIDEST_COLUMN)
             taken_until |= dict.fromkeys(range(column, column + span), at + cell.number("rowspan", 1))
             cells += [lines] + [[]] * (span - 1)
-    return _lines(strays) + [
+    return (yield _lines(strays)) + [
         "  ".join(text + " " * (widths.get(column, 0) - _width(text)) for column, text in enumerate(line))
         for cells in rows
         for line in zip_longest(*cells, fillvalue="")

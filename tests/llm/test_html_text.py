@@ -39,6 +39,18 @@ def test_layout(source, text):
     assert render(source) == text
 
 
+@pytest.mark.parametrize("depth", [126, 127, 128, 5000])
+@pytest.mark.parametrize("wrapper", ["<div>", "<font>"])
+def test_unclosed_wrappers_change_no_layout(wrapper, depth):
+    assert {source: render(wrapper * depth + source) for source in LAYOUTS} == LAYOUTS
+
+
+def test_tables_and_lists_nest_to_any_depth():
+    assert render("<table><td>" * 2000 + "a<td>b<p hidden><b>c</b></p>") == "a  b"
+    assert render("<ul><li>" * 2000 + "a") == "- " * 2000 + "a"
+    assert render("<table>" + "<font>" * 5000 + "<tr><td>a<td>b") == "a  b"
+
+
 @given(st.lists(st.sampled_from([f"<{slash}{tag}>" for tag in TAGS for slash in ("", "", "/")]), max_size=40))
 @settings(deadline=None, database=None, max_examples=500)
 def test_every_visible_word_appears_once_however_tags_are_mixed(tags):
