@@ -78,17 +78,22 @@ def block_of(rows: DataFrame, keys: Sequence[str], order: Order) -> Column | Non
         return None
     place = F.array(hot.key, *order.position(), F.xxhash64(*rows.columns))
     sampled = rows.where(hot.holds).sample(hot.cut_chance, seed=1).select(place).collect()
-    cuts = F.sort_array(F.from_json(F.lit(json.dumps([cut for (cut,) in sampled])), "array<array<bigint>>"))
-    steps = F.lit([2**power for power in range(len(sampled).bit_length(), -1, -1)])
+    return F.when(hot.holds, cuts_up_to(place, [cut for (cut,) in sampled], "array<bigint>"))
 
-    def cuts_before(place: Column) -> Column:
+
+def cuts_up_to(value: Column, cuts: Sequence, kind: str) -> Column:
+    """How many of the cuts, which are constants of the type `kind`, are at most the value; by binary search."""
+    in_order = F.sort_array(F.from_json(F.lit(json.dumps(cuts)), f"array<{kind}>"))
+    steps = F.lit([2**power for power in range(len(cuts).bit_length(), -1, -1)])
+
+    def search(value: Column) -> Column:
         def bisect(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) <= place, passed + step).otherwise(passed)
+            return F.when(F.get(in_order, passed + step - 1) <= value, passed + step).otherwise(passed)
 
         return F.aggregate(steps, F.lit(0), bisect)
 
-    # As a lambda's argument, the place is computed once for all steps of the search.
-    return F.when(hot.holds, F.transform(F.array(place), cuts_before)[0])
+    # As a lambda's argument, the value is computed once for all steps of the search.
+    return F.transform(F.array(value), search)[0]
 
 
 def as_of(
