@@ -12,6 +12,7 @@ from roomledger.llm.html_text import extract_text
 from roomledger.llm.language import fit_languages, identify_languages
 from roomledger.llm.packing import pack_documents
 from roomledger.llm.quality import apply_rules, learn_rules, text_statistics
+from roomledger.llm.resampling import draw_by_weight, fit_importance, weigh_documents
 from roomledger.llm.secrets import find_secrets
 from roomledger.llm.simhash import near_duplicate_groups
 from roomledger.llm.substrings import remove_repeated_passages
@@ -105,3 +106,10 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     pieces = pack_documents(read_table(spark, folder, "documents"), Vocabulary.load())
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+
+
+def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much its words resemble the benchmark's, and its rank if it is among the tenth drawn."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    weighted = weigh_documents(docs, fit_importance(docs, read_table(spark, folder, "benchmark")))
+    return draw_by_weight(weighted).select("doc_id", "n_features", "weight", "score", "rank")
