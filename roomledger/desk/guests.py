@@ -45,7 +45,7 @@ def _check_papers(posting: Posting, requests: DataFrame) -> DataFrame:
         unknown_guest=missing("_guest"),
         no_number=missing("passport_number"),
     ).drop("visa_number")
-    passports = posting.scratch.keep(reject_repeats(passports, stored, ["passport_number"], "exists"))
+    passports = posting.scratch.write(reject_repeats(passports, stored, ["passport_number"], "exists"))
 
     held = stack([stored, accepted(passports).withColumnRenamed("request_number", "since")])
     visas = look_up(papers.where(~is_passport), "_held", held, ["passport_number"], ["guest_num"])

@@ -33,7 +33,7 @@ def _check_withdrawals(posting: Posting, requests: DataFrame) -> DataFrame:
     opening = returning_stock_on_hand(posting.db.spark, posting.db).select(
         "branch_number", F.col("returning_supply_number").alias("catalog_number"), "on_hand"
     )
-    ledger, shelf = stack([posting.scratch.keep(checked), opening]), ["branch_number", "catalog_number"]
+    ledger, shelf = stack([posting.scratch.write(checked), opening]), ["branch_number", "catalog_number"]
     change = F.coalesce("on_hand", F.when(missing("reject"), -F.col("quantity").cast("long")))
     recorders = lists.distinct_values(lists.extended(F.array("employee_num"), F.col("helper_nums")))
     return (

@@ -14,7 +14,6 @@ from roomledger.operators.frames import lookup_table, stack
 from roomledger.operators.history import share_eras
 from roomledger.operators.intervals import earliest_covering, highest_covering
 from roomledger.operators.running import Fold, as_of, by_number, running
-from roomledger.operators.sizing import is_small, narrowed
 from roomledger.sources.views import highest_line, stays
 
 # Adds `match` to probes, from the records that have the same keys.
@@ -60,10 +59,9 @@ def with_open_bill(posting: Posting, requests: DataFrame) -> DataFrame:
     search = partial(earliest_covering, value="bill")
     if posting.has_added("bills"):
         search = _among_earlier(posting, search, F.min)
-    probes = posting.scratch.keep(requests).withColumn("point", F.col("_charged_at"))
-    if not is_small(periods):
-        charged = lookup_table(probes, ["rental_number"], F.count("*").alias("charges"))
-        periods = posting.scratch.write(periods.join(charged, "rental_number", "left_semi"))
+    probes = posting.scratch.write(requests).withColumn("point", F.col("_charged_at"))
+    charged = lookup_table(probes, ["rental_number"], F.count("*").alias("charges"))
+    periods = posting.scratch.write(periods.join(charged, "rental_number", "left_semi"))
     return search(probes, periods, ["rental_number"]).select(*requests.columns, "match.bill.*")
 
 
@@ -75,7 +73,8 @@ def with_current_rental(posting: Posting, requests: DataFrame, time: Column) ->
     if posting.has_added("rentals"):
         search = _among_earlier(posting, search, F.max)
     probes = requests.withColumn("point", F.coalesce(time, "requested_at").cast("date"))
-    found = search(probes, narrowed(rentals, probes.select("guest_num")), ["guest_num"])
+    asking = lookup_table(probes, ["guest_num"], F.count("*").alias("requests"))
+    found = search(probes, rentals.join(asking, "guest_num", "left_semi"), ["guest_num"])
     return found.select(*requests.columns, F.col("match").alias("rental_number"))
 
 
@@ -99,7 +98,7 @@ def with_employee(posting: Posting, requests: DataFrame, column: str) -> DataFra
         F.col("since").alias("request_number"),
         F.struct("since", "branch_number").alias("_employee"),
     )
-    return as_of(posting.scratch.keep(requests), assignments, [column], by_number("request_number"), "_employee")
+    return as_of(posting.scratch.write(requests), assignments, [column], by_number("request_number"), "_employee")
 
 
 def with_role_holder(posting: Posting, requests: DataFrame, role: str, name: str) -> DataFrame:
@@ -116,6 +115,6 @@ def with_role_holder(posting: Posting, requests: DataFrame, role: str, name: str
         .withColumnRenamed("employee_num", "match")
     )
     lowest_remaining = partial(as_of, order=by_number("point", descending=True), value="match", pick=F.min)
-    probes = posting.scratch.keep(requests).withColumn("point", F.col("request_number"))
+    probes = posting.scratch.write(requests).withColumn("point", F.col("request_number"))
     found = _among_earlier(posting, lowest_remaining, F.min)(probes, posting.scratch.write(tenures), branch)
     return found.select(*requests.columns, F.col("match").alias(name))

@@ -23,7 +23,6 @@ from roomledger.desk.checks import BEFORE_LOG, accepted, missing
 from roomledger.desk.numbering import SERIALS, draw_numbers
 from roomledger.operators.frames import stack
 from roomledger.operators.merge import append_children
-from roomledger.operators.sizing import narrowed
 from roomledger.session import concurrently
 from roomledger.sources.database import Database, Folder, StoredTable
 from roomledger.sources.files import Scratch
@@ -133,7 +132,7 @@ class Posting:
     def edit(self, table: str, changes: DataFrame, merge: Merge) -> None:
         """Pass rows through `merge(rows, changes)`, after all rows and children have been added to the table.
 
-        `changes` has the table's key. Only the folders that hold one of its keys are rewritten.
+        `changes` has the table's key. Only the partitions that hold one of its keys are rewritten.
         """
         self._edits[table].append((changes, merge))
 
@@ -151,7 +150,7 @@ class Posting:
         return children, partial(append_children, key=key, column=name, element=F.struct(*fields), order=since)
 
     def _check(self, rules: Sequence[Rule]) -> Iterable[DataFrame]:
-        pending = self.scratch.keep(pending_requests(self.db, *rules))
+        pending = self.scratch.write(pending_requests(self.db, *rules))
 
         def check(rule: Rule) -> DataFrame:
             return rule.check(self, pending.where(rule.applies()).select(*HEADER, *rule.arguments))
@@ -160,7 +159,7 @@ class Posting:
         for search in {rule.search for rule in rules} - {None}:
             sharing = [rule for rule in rules if rule.search is search]
             asking = stack(checked[rule] for rule in sharing)
-            found = self.scratch.keep(search(self, asking))
+            found = self.scratch.write(search(self, asking))
             for rule in sharing:
                 foreign = set(asking.columns) - set(checked[rule].columns)
                 checked[rule] = rule.settle(self, found.where(rule.applies()).drop(*foreign))
@@ -190,8 +189,7 @@ def pending_requests(db: Database, *rules: Rule) -> DataFrame:
     applies = reduce(or_, (rule.applies() for rule in rules))
     requests = db["desk_requests"].where(applies).select(*HEADER, *_kinds_by(lambda rule: rule.arguments, rules))
     if JOURNAL in db:
-        handled = narrowed(db[JOURNAL].where(applies), requests.select("request_number"))
-        requests = requests.join(handled, "request_number", "left_anti")
+        requests = requests.join(db[JOURNAL].where(applies), "request_number", "left_anti")
     return requests.distinct()
 
 

@@ -124,7 +124,7 @@ def _check_actions(posting: Posting, requests: DataFrame) -> DataFrame:
         unknown_service=~F.col("_service.origin").eqNullSafe(label("kind", ACTION_ORIGINS)),
     )
     logged = services.select("service_number", F.explode("action_numbers").alias("action_number"))
-    return reject_repeats(posting.scratch.keep(checked), logged, logged.columns, "already_logged")
+    return reject_repeats(posting.scratch.write(checked), logged, logged.columns, "already_logged")
 
 
 def _record_actions(posting: Posting, requests: DataFrame) -> None:

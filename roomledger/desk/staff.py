@@ -51,7 +51,7 @@ def _check_shifts(posting: Posting, requests: DataFrame) -> DataFrame:
         unknown_employee=missing("_employee"),
         no_shift=missing("working_day"),
     )
-    checked = posting.scratch.keep(reject_repeats(checked, posting.db.children("shifts"), SHIFT, "shift_exists"))
+    checked = posting.scratch.write(reject_repeats(checked, posting.db.children("shifts"), SHIFT, "shift_exists"))
     earlier = {"shift_count": (F.sum, missing("reject").cast("int"))}
     return running(checked, ["employee_num"], by_number("request_number"), earlier).withColumn(
         "shift_count", F.col("stored_shifts") + F.zeroifnull("shift_count") + 1

@@ -56,7 +56,7 @@ def _priced(posting: Posting, readings: DataFrame) -> DataFrame:
     A first reading costs null, and a replaced meter gives a negative fee. Only the readings have a `kind`.
     """
     if CHARGES in posting.db:
-        readings = posting.scratch.keep(stack([readings, _neighbours(posting.db, accepted(readings))]))
+        readings = posting.scratch.write(stack([readings, _neighbours(posting.db, accepted(readings))]))
     reading, is_new = F.when(missing("reject"), F.struct(*READING)), ~missing("kind")
     previous = {"previous": (F.max, reading), "_previous_new": (F.max, F.when(is_new, reading))}
     return (

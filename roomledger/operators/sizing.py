@@ -1,4 +1,4 @@
-"""Checks that choose between a simple plan and one for large or skewed input. Both give the same rows."""
+"""Finding the keys that are too frequent to leave to one task."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -11,29 +11,6 @@ SAMPLE_FRACTION = 0.001
 LISTED_HOT_KEYS = 1_000
 MOST_CUTS = 20_000
 
-# Planning and starting a scan costs about as much as reading this much.
-BYTES_PER_SCAN = 2**20
-
-
-def is_small(rows: DataFrame) -> bool:
-    """Whether everything that the frame reads, taken together, is below Spark's broadcast threshold."""
-    budget = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves().iterator()
-    while budget >= 0 and inputs.hasNext():
-        budget -= max(int(str(inputs.next().stats().sizeInBytes())), BYTES_PER_SCAN)
-    return budget >= 0
-
-
-def narrowed(table: DataFrame, wanted: DataFrame) -> DataFrame:
-    """At least those rows of the table that match a row of `wanted`.
-
-    Spark can't broadcast the outer side of a join, so looking up a few keys would shuffle a whole large
-    table. In that case the other rows are dropped as the table is scanned.
-    """
-    if is_small(table) or not is_small(wanted):
-        return table
-    return table.join(F.broadcast(wanted), wanted.columns, "left_semi")
-
 
 class HotKeys(NamedTuple):
     """A hash of the `key`, whether a row `holds` a hot one, and the share of those rows at which to cut them up."""
@@ -48,8 +25,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
 
     Keys are counted in a sample. If very many are hot, all rows are treated as hot.
     """
-    if is_small(rows):
-        return None
     key = F.xxhash64(F.lit(0), *keys)
     sampled = rows.select(key.alias("key")).sample(SAMPLE_FRACTION, seed=0).groupBy("key").count()
     hot = sampled.where(F.col("count") >= HOT_KEY_ROWS * SAMPLE_FRACTION)

@@ -7,8 +7,6 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomledger.operators.sizing import is_small
-
 
 class Location:
     """A path on a Hadoop file system."""
@@ -39,6 +37,13 @@ class Location:
         found = self._fs.globStatus((self / "*=*")._path) or []
         return [entry.getPath().toString() for entry in found if entry.isDirectory()]
 
+    def partition_columns(self) -> list[str]:
+        """The columns by which this folder is partitioned, outermost first."""
+        folder = (self / "*=*").last_match()
+        if folder is None or not self._fs.getFileStatus(folder._path).isDirectory():
+            return []
+        return [folder._path.getName().partition("=")[0], *folder.partition_columns()]
+
     def last_match(self) -> "Location | None":
         """Taking this path as a glob, the match that sorts last. The others aren't fetched from the JVM."""
         matches = self._fs.globStatus(self._path)
@@ -108,10 +113,6 @@ class Scratch(Location):
     def __exit__(self, *_: object) -> None:
         self._fs.delete(self._path, True)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Prepare a frame for being read more than once: `write` it, unless it is cheap to compute again."""
-        return rows if is_small(rows) else self.write(rows)
-
     def write(self, rows: DataFrame) -> DataFrame:
         path = f"{self}/{uuid.uuid4().hex}"
         rows.write.parquet(path)

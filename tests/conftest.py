@@ -49,7 +49,7 @@ def empty(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Take the paths meant for big data: nothing is broadcast or counts as small, and ten rows are hot."""
+    """Take the paths meant for big data: nothing is broadcast, and ten rows are hot."""
     monkeypatch.setattr(sizing, "SAMPLE_FRACTION", 1.0)
     monkeypatch.setattr(sizing, "HOT_KEY_ROWS", 10)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from roomledger import reports
 from roomledger.cli import commands
-from roomledger.operators import sizing
 from roomledger.operators.frames import lookup_table
-from roomledger.operators.sizing import narrowed
 from tests.support import assert_matches_sql, read_database, sql_file, write_database
 
 REPORTS = commands(reports)
@@ -82,17 +80,10 @@ def test_a_hot_key_is_split_when_joined_to_a_lookup_table(spark, configure, plan
     assert "skew=true" in plan_of(joined)
 
 
-def test_only_few_keys_narrow_only_a_large_table(spark):
-    large, few = spark.range(5_000_000), spark.range(3)
-    assert narrowed(large, few).count() == 3
-    assert narrowed(large, large) is large and narrowed(few, few) is few
-
-
 @pytest.mark.parametrize("name", ["rental_opening", "billing_run"])
-def test_a_short_log_against_large_tables(spark, sample, tmp_path, configure, monkeypatch, name):
+def test_a_short_log_against_large_tables(spark, sample, tmp_path, configure, name):
     tables = read_database(sample)
     source = write_database(tmp_path, tables | {"desk_requests": tables["desk_requests"][2000:2100]})
-    monkeypatch.setattr(sizing, "BYTES_PER_SCAN", 0)
     configure({"autoBroadcastJoinThreshold": (tmp_path / "desk_requests.parquet").stat().st_size})
     job = commands()[name]
     assert assert_matches_sql(job(spark, source), sql_file(job).read_text(), source) > 0
