@@ -7,7 +7,7 @@ from roomledger.quality.profile import row_counts
 from roomledger.session import concurrently
 from roomledger.sources.database import Database, Folder, Source, StoredTable
 from roomledger.sources.release import Release
-from roomledger.sources.schemas import JOB_TABLES, JOURNAL
+from roomledger.sources.schemas import JOB_TABLES, JOURNAL, UPSERTED, by_month
 
 # What reports and jobs filter each table by. Each order ends in a unique key, so even a value that a third
 # of the rows share is cut into ranges.
@@ -32,6 +32,8 @@ SORT_ORDERS = {
 
 # The time that windows look at, for the tables that get a folder per month.
 MONTHLY = {"rentals": "end_time", "bills": "period_end", "money_transactions": "transaction_time"}
+PARTITIONS = {name: by_month(time) for name, time in MONTHLY.items()}
+PARTITIONS |= {name: split_by for name, (*_, split_by) in UPSERTED.items()}
 
 
 def table_clustering(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
@@ -46,12 +48,9 @@ def table_clustering(spark: SparkSession, source: Source, target: Folder | None
     progress, names = Progress(release, db, orders=SORT_ORDERS), [name for name in SORT_ORDERS if name in db]
 
     def write(name: str) -> StoredTable:
-        order = SORT_ORDERS[name]
-        if name in MONTHLY:
-            return release.write_by_month(name, db[name], MONTHLY[name], order)
         # The journal's files hold more columns than the table shows, and later runs need them.
         rows = release.tables[name].read_as_written(spark) if name == JOURNAL else db[name]
-        written = release.write(name, rows.repartitionByRange(*order).sortWithinPartitions(*order))
+        written = release.write_split(name, rows, PARTITIONS.get(name, {}), SORT_ORDERS[name])
         return StoredTable(JOB_TABLES[JOURNAL], written.paths) if name == JOURNAL else written
 
     written = concurrently(spark, lambda name: progress.once(name, lambda: write(name)), names)

@@ -23,6 +23,8 @@ SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Some years of monthly partitions are listed sooner than a job could be started to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Jobs and micro-batches repeat more kinds of stage than the default cache of compiled code holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column costs several JVM round trips each.

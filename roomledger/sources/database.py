@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomledger.operators.frames import stack, top_per_group
+from roomledger.operators.frames import stack
 from roomledger.sources.files import Location
-from roomledger.sources.schemas import CHILD_LISTS, INPUT_TABLES, JOB_TABLES, KEYS, RELEASE, UPSERTED
+from roomledger.sources.schemas import CHILD_LISTS, INPUT_TABLES, JOB_TABLES, KEYS, MONTH, by_month
 
 MANIFESTS = "_releases"
 EXPORTED_SCHEMAS = "_schemas.json"
-MONTH = "year_month"
+UNPARTITIONED = ""
 
 Folder = str | os.PathLike
 Source = Union[Folder, "Database", Mapping[str, DataFrame]]
@@ -31,14 +31,14 @@ def lies_in(path: str, folder: str) -> bool:
 class StoredTable:
     """A schema, and the folders of Parquet that together hold the rows.
 
-    `roots` are the folders that may be partitioned; a path may be one of them or one of their partitions. If `by_month`
-    names a time column, the roots are partitioned by its month, which isn't a column of the table.
+    `roots` are the folders that may be partitioned; a path may be one of them or one of their partitions. `split_by`
+    gives the SQL of each partition column, which needn't be a column of the table.
     """
 
     schema: str
     paths: list[str] = field(default_factory=list)
     roots: list[str] = field(default_factory=list)
-    by_month: str | None = None
+    split_by: dict[str, str] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, *metadata: str) -> DataFrame:
         schema = StructType.fromDDL(self.schema).toNullable()
@@ -59,6 +59,22 @@ class StoredTable:
         """An unpartitioned table with every column of its files, which may be more than its schema shows."""
         return spark.read.parquet(*self.paths, mergeSchema=True)
 
+    def partitioning(self, spark: SparkSession) -> dict[str, str]:
+        """`split_by`, or for a table that was written elsewhere, what its folders show."""
+        if self.split_by or not self.roots:
+            return self.split_by
+        return {column: column for column in Location(spark, self.roots[0]).partition_columns()}
+
+    def partitions(self, spark: SparkSession) -> dict[str, str]:
+        """The name, such as "year_month=201901", of each outermost partition, by its path."""
+        names = {}
+        for path in self.paths:
+            inside = Location(spark, path).partitions() if path in self.roots else []
+            for folder in inside or [path]:
+                root, _, name = folder.rpartition("/")
+                names[folder] = name if root in self.roots else UNPARTITIONED
+        return names
+
     def widened(self, column: str) -> "StoredTable":
         return replace(self, schema=f"{self.schema}, {column}")
 
@@ -67,12 +83,6 @@ class StoredTable:
         return replace(self, paths=paths, roots=[root for root in self.roots if any(lies_in(p, root) for p in paths)])
 
 
-def newest(name: str, rows: DataFrame) -> DataFrame:
-    """Of the rows written to an upserted table, the one that counts for each key."""
-    keys, order = UPSERTED[name]
-    return top_per_group(rows, keys, [F.desc(column) for column in order], 1).drop("ranking")
-
-
 @dataclass
 class Database:
     """Tables by name: `db["rentals"]`. What later runs publish doesn't change an opened database.
@@ -121,11 +131,7 @@ class Database:
         if name not in self.stored and name not in JOB_TABLES:
             raise KeyError(f"{self.folder or 'the database'} has no table {name}")
         if name not in self._opened:
-            table = self.stored.get(name) or StoredTable(JOB_TABLES[name])
-            if name in UPSERTED:
-                self._opened[name] = newest(name, table.widened(f"{RELEASE} bigint").read(self.spark)).drop(RELEASE)
-            else:
-                self._opened[name] = table.read(self.spark)
+            self._opened[name] = (self.stored.get(name) or StoredTable(JOB_TABLES[name])).read(self.spark)
         return self._opened[name]
 
     def around(self, name: str, column: str, first: date | None, last: date | None = None) -> DataFrame:
@@ -134,7 +140,7 @@ class Database:
         Spark skips no Parquet data for a filter on a zone-less timestamp alone.
         """
         table = self.stored.get(name)
-        if name in self.frames or table is None or table.by_month != column:
+        if name in self.frames or table is None or table.split_by != by_month(column):
             return self[name]
         months = (day.year * 100 + day.month for day in (first or date.min, last or date.max))
         rows = table.widened(f"{MONTH} int").read(self.spark)

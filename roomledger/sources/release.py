@@ -8,29 +8,30 @@ and the folders that a job doesn't change are listed again rather than copied.
 import logging
 import threading
 import uuid
-from collections.abc import Callable, Sequence
-from dataclasses import replace
+from collections.abc import Callable, Collection, Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomledger.operators.frames import stack, top_per_group
 from roomledger.session import concurrently
 from roomledger.sources.database import (
     EXPORTED_SCHEMAS,
     MANIFESTS,
-    MONTH,
+    UNPARTITIONED,
     Database,
     Folder,
     Source,
     StoredTable,
-    lies_in,
 )
 from roomledger.sources.files import Location, fresh_folder
-from roomledger.sources.schemas import JOURNAL, RELEASE
+from roomledger.sources.schemas import JOURNAL, UPSERTED
 
 log = logging.getLogger(__name__)
 
+Change = Callable[[DataFrame], DataFrame]
+
 
 class Release:
     """The next version of a target folder, starting from the tables of `base`.
@@ -62,10 +63,25 @@ class Release:
         return f"{self.folder}/{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
 
     def write(self, name: str, rows: DataFrame) -> StoredTable:
-        """Write rows to a new folder without making them part of any table."""
-        path = self.new_path(name)
-        rows.write.parquet(path)
-        return StoredTable(rows.schema.toDDL(), [path])
+        """Write rows to a new folder, partitioned as the table is, without making them part of it."""
+        if name in UPSERTED:
+            return self.write_split(name, rows, UPSERTED[name][-1])
+        split_by = self.tables[name].partitioning(self.spark) if name in self.tables else {}
+        # A folder that was written elsewhere may be named after a column that the table doesn't have.
+        usable = {column: sql for column, sql in split_by.items() if sql != column or column in rows.columns}
+        return self.write_split(name, rows, usable)
+
+    def write_split(
+        self, name: str, rows: DataFrame, split_by: Mapping[str, str], order: Sequence[str] = ()
+    ) -> StoredTable:
+        """Like `write`, with the given partition columns, and optionally sorted within each partition."""
+        path, laid_out = self.new_path(name), rows.withColumns({part: F.expr(sql) for part, sql in split_by.items()})
+        if order:
+            laid_out = laid_out.repartitionByRange(*split_by, *order).sortWithinPartitions(*split_by, *order)
+        elif split_by:
+            laid_out = laid_out.hint("rebalance", *split_by)
+        laid_out.write.partitionBy(*split_by).parquet(path)
+        return StoredTable(rows.schema.toDDL(), [path], [path] if split_by else [], dict(split_by))
 
     def write_partitions(self, name: str, rows: DataFrame, column: str) -> dict[str, list[str]]:
         """Like `write`, with one folder per value of a column that has few; returns the paths by value."""
@@ -73,47 +89,54 @@ class Release:
         rows.write.partitionBy(column).parquet(path)
         return {folder.rpartition("=")[2]: [folder] for folder in Location(self.spark, path).partitions()}
 
-    def write_by_month(self, name: str, rows: DataFrame, time: str, order: Sequence[str] = ()) -> StoredTable:
-        """Like `write`, with one folder per month of a time column, and optionally sorted within each."""
-        path, dated = self.new_path(name), rows.withColumn(MONTH, F.year(time) * 100 + F.month(time))
-        spread = dated.repartitionByRange(MONTH, *order) if order else dated.hint("rebalance", MONTH)
-        spread.sortWithinPartitions(MONTH, *order).write.partitionBy(MONTH).parquet(path)
-        return StoredTable(rows.schema.toDDL(), [path], [path], time)
-
     def attach(self, name: str, written: StoredTable) -> None:
         """Add written rows to a table, which keeps its schema if it has one."""
         with self._lock:
             table = self.tables.get(name, StoredTable(written.schema))
-            self.tables[name] = replace(table, paths=table.paths + written.paths, roots=table.roots + written.roots)
+            folders = table.paths + written.paths, table.roots + written.roots
+            self.tables[name] = StoredTable(table.schema, *folders, table.split_by or written.split_by)
 
     def append(self, name: str, rows: DataFrame) -> None:
         self.attach(name, self.write(name, rows))
 
-    def upsert(self, name: str, rows: DataFrame) -> None:
-        """Replace or add rows of a table in `schemas.UPSERTED`. They are appended, and readers take the newest."""
-        stamped = self.write(name, rows.withColumn(RELEASE, F.lit(self.version).cast("long")))
-        self.attach(name, replace(stamped, schema=rows.schema.toDDL()))
-
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return it as written."""
         self.tables[name] = self.write(name, rows)
         return self.tables[name].read(self.spark)
 
-    def rewrite(self, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Put `change(rows)` in place of those folders and partitions of a table that hold any of the keys."""
+    def rewrite(self, name: str, keys: DataFrame, change: Change) -> None:
+        """Put `change(rows)` in place of the partitions that hold any of the keys, or of a table without partitions."""
+        table = self.tables[name]
+        partitions = table.partitions(self.spark)
+        names = set(partitions.values())
+        if len(names) <= 1:
+            return self._swap(name, partitions, () if keys.isEmpty() else names, change)
+        holding = table.read(self.spark, "_metadata.file_path").join(keys.distinct(), keys.columns, "left_semi")
+        folders = holding.select(F.regexp_replace("file_path", "/[^/]*$", "")).distinct().collect()
+        touched = {step for (folder,) in folders for step in unquote(folder).split("/")}
+        return self._swap(name, partitions, touched and touched | {UNPARTITIONED}, change)
+
+    def upsert(self, name: str, rows: DataFrame) -> None:
+        """Replace or add rows, one per key, of a table in `schemas.UPSERTED`. Only their partitions are rewritten."""
+        if name not in self.tables:
+            return self.append(name, rows)
+        keys, order, split_by = UPSERTED[name]
+
+        def latest(stored: DataFrame) -> DataFrame:
+            both = stack([stored, rows.withColumn("_is_new", F.lit(True))])
+            return top_per_group(both, keys, [*map(F.desc, order), F.desc("_is_new")], 1).select(stored.columns)
+
+        ((column, sql),) = split_by.items()
+        touched = {f"{column}={value}" for (value,) in rows.selectExpr(sql).distinct().collect()}
+        return self._swap(name, self.tables[name].partitions(self.spark), touched and touched | {UNPARTITIONED}, latest)
+
+    def _swap(self, name: str, partitions: Mapping[str, str], touched: Collection[str], change: Change) -> None:
         table = self.tables[name]
-        parts = {path: Location(self.spark, path).partitions() for path in table.paths if path in table.roots}
-        folders = [folder for path in table.paths for folder in parts.get(path) or [path]]
-        touched = [] if keys.isEmpty() else folders
-        if len(touched) > 1:
-            holding = table.read(self.spark, "_metadata.file_path").join(keys.distinct(), keys.columns, "left_semi")
-            one_each = holding.groupBy(F.regexp_replace("file_path", "[^/]*$", "")).agg(F.max("file_path")).collect()
-            touched = [folder for folder in folders if any(lies_in(unquote(file), folder) for _, file in one_each)]
-        rows = change(table.only(touched).read(self.spark))
-        if not touched and rows.isEmpty():
-            return
-        self.tables[name] = table.only(folder for folder in folders if folder not in touched)
-        self.attach(name, self.write_by_month(name, rows, table.by_month) if table.by_month else self.write(name, rows))
+        rows = change(table.only(path for path in partitions if partitions[path] in touched).read(self.spark))
+        if touched or not rows.isEmpty():
+            written = self.write(name, rows)
+            self.tables[name] = table.only(path for path in partitions if partitions[path] not in touched)
+            self.attach(name, written)
 
     def publish(self) -> Database:
         """Show all changes at once. Raises `FileExistsError` if another run published in the meantime."""

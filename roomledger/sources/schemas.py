@@ -143,12 +143,21 @@ JOB_TABLES = {
 KEYS = {name: schema.split()[0] for name, schema in STORED_TABLES.items()}
 KEYS |= {"maintenance_tasks": "maintenance_number", "utility_costs": "cost_number"}
 
-# Tables whose rows change too often to be rewritten: their key, and the order in which the last row of a key counts.
-RELEASE = "release_number"
+MONTH = "year_month"
+BRANCHES_PER_PARTITION = 256
+BY_BRANCH = {"branch_range": f"branch_number div {BRANCHES_PER_PARTITION}"}
+
+
+def by_month(column: str) -> dict[str, str]:
+    return {MONTH: f"year({column}) * 100 + month({column})"}
+
+
+# Tables that streams keep current: their key, the columns that tell the latest row of a key, and their partitioning,
+# which follows from the key. Of rows that tie, the one written last wins.
 UPSERTED = {
-    "stock_balances": (["branch_number", "supply_number"], [RELEASE]),
-    "utility_charges": (["recorded_day", "request_number"], [RELEASE]),
-    "latest_readings": (["branch_number", "room_number"], ["recorded_time", "request_number"]),
+    "stock_balances": (["branch_number", "supply_number"], [], BY_BRANCH),
+    "utility_charges": (["recorded_day", "request_number"], [], by_month("recorded_day")),
+    "latest_readings": (["branch_number", "room_number"], ["recorded_time", "request_number"], BY_BRANCH),
 }
 
 # List columns whose elements are records of their own, and the table that holds each.

@@ -2,5 +2,6 @@
 
 Each `start_*` function takes a streaming DataFrame (see `inbox.read_inbox`) and a target folder, and returns
 the running query. Every micro-batch is one release, and the checkpoint lives in the target. A batch that is
-run again after a failure changes nothing a second time.
+run again after a failure changes nothing a second time. Each batch adds a folder to the tables that it appends to;
+`table_clustering` merges them.
 """

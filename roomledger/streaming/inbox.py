@@ -2,46 +2,34 @@
 
 from collections.abc import Callable
 from dataclasses import replace
-from itertools import count
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomledger.desk.posting import HEADER, Rule, open_posting
-from roomledger.session import concurrently
-from roomledger.sources.database import Database, Folder, Source, newest
+from roomledger.operators.intervals import bit_length
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.sources.files import Scratch
 from roomledger.sources.release import Release
-from roomledger.sources.schemas import INPUT_TABLES, JOURNAL, UPSERTED
+from roomledger.sources.schemas import INPUT_TABLES, JOURNAL
 
-FOLDERS_PER_TIER = 4
+# Given a batch of requests, at least those rows of some tables that their rule may look up.
+Needs = Callable[[Database, DataFrame], dict[str, DataFrame]]
 
 
-class BatchRelease(Release):
-    """The release of one micro-batch, which also merges the small folders that batches leave behind.
+def near_keys(keys: DataFrame) -> Column:
+    """A filter on the frame's one column that all its numbers pass, and by which Parquet can skip other rows.
 
-    Every four folders of a tier become one of the next. So after n batches a table has about log(n) folders, and each
-    row has been copied about as many times.
+    Numbers are grouped by the bit length of their distance from the highest, into at most 64 ranges. So one very old
+    key doesn't draw in everything since.
     """
-
-    def new_path(self, name: str, tier: int = 0) -> str:
-        return f"{super().new_path(name)}.tier{tier}"
-
-    def publish(self) -> Database:
-        concurrently(self.spark, self._compact, list(self.tables))
-        return super().publish()
-
-    def _compact(self, name: str) -> None:
-        for tier in count():
-            table = self.tables[name]
-            small = [path for path in table.paths if path.endswith(f".tier{tier}")]
-            if len(small) < FOLDERS_PER_TIER:
-                return
-            rows, merged = table.only(small).read_as_written(self.spark), self.new_path(name, tier + 1)
-            rows, order = (newest(name, rows), UPSERTED[name][0]) if name in UPSERTED else (rows, rows.columns[:2])
-            rows.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(merged)
-            self.tables[name] = table.only([*(path for path in table.paths if path not in small), merged])
+    key = F.col(*keys.columns)
+    age = bit_length(F.try_subtract(keys.select(F.max(key)).scalar(), key))
+    ranges = keys.dropna().withColumn("_age", age).groupBy("_age").agg(F.min(key), F.max(key)).collect()
+    return reduce(or_, (key.between(low, high) for _, low, high in ranges), F.lit(False))
 
 
 def read_inbox(spark: SparkSession, inbox: Folder, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -70,7 +58,7 @@ def start_batches(
 
 
 def start_posting(
-    requests: DataFrame, name: str, rule: Rule, source: Source, target: Folder, every: str | None
+    requests: DataFrame, name: str, rule: Rule, needs: Needs, source: Source, target: Folder, every: str | None
 ) -> StreamingQuery:
     """Apply a desk rule to each micro-batch, going on from the target. Tables that it lacks come from the source.
 
@@ -80,10 +68,10 @@ def start_posting(
 
     def handle(batch: DataFrame) -> None:
         db = Database.open(spark, target)
-        # Only the part of the journal that may hold these requests is read.
-        numbers = batch.agg(F.min("request_number"), F.max("request_number")).first()
-        frames = {"desk_requests": batch, JOURNAL: db[JOURNAL].where(F.col("request_number").between(*numbers))}
-        with open_posting(replace(db, frames=frames), BatchRelease(spark, target, db, f"{name} stream")) as posting:
+        frames = needs(db, batch) | {"desk_requests": batch}
+        if JOURNAL in db:
+            frames[JOURNAL] = db[JOURNAL].where(near_keys(batch.select("request_number")))
+        with open_posting(replace(db, frames=frames), Release(spark, target, db, f"{name} stream")) as posting:
             posting.apply(rule)
 
     given, present = Database.open(spark, source), Database.open(spark, target)

@@ -9,13 +9,23 @@ from roomledger.desk.checks import accepted
 from roomledger.desk.posting import journal
 from roomledger.desk.rentals import rental_rule
 from roomledger.sources.database import Database, Folder, Source
-from roomledger.streaming.inbox import start_posting
+from roomledger.sources.views import stays
+from roomledger.streaming.inbox import near_keys, start_posting
 
 FIRST_BILL = """
     request_number bigint, rental_number bigint, bill_number bigint, guest_num bigint, period_start timestamp_ntz,
     period_end timestamp_ntz, fee decimal(19,4), manager_num bigint, kind string, reject string"""
 
 
+def _named_records(db: Database, batch: DataFrame) -> dict[str, DataFrame]:
+    guests, at_branches = stays(batch).select("guest_num"), near_keys(batch.select("branch_number"))
+    return {
+        "guests": db["guests"].where(near_keys(guests)).join(guests, "guest_num", "left_semi"),
+        "branches": db["branches"].where(at_branches),
+        "employees": db["employees"].where(at_branches),
+    }
+
+
 def start_rental_opening(
     requests: DataFrame,
     source: Source,
@@ -28,7 +38,8 @@ def start_rental_opening(
 
     Numbers are given out batch by batch and never change, so a late request gets a late number.
     """
-    return start_posting(requests, "rental_opening", rental_rule(first_period_months), source, target, every)
+    rule = rental_rule(first_period_months)
+    return start_posting(requests, "rental_opening", rule, _named_records, source, target, every)
 
 
 def first_bills(db: Database) -> DataFrame:

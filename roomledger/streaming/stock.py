@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomledger.sources.database import Database, Folder
+from roomledger.sources.release import Release
 from roomledger.sources.views import movements, stock_change
-from roomledger.streaming.inbox import BatchRelease, start_batches
+from roomledger.streaming.inbox import start_batches
 
 BALANCES = "stock_balances"
 SHELF = ["branch_number", "supply_number"]
@@ -35,7 +36,7 @@ def start_stock_balances(entries: DataFrame, target: Folder, *, every: str | Non
     spark = entries.sparkSession
 
     def handle(changed: DataFrame) -> None:
-        release = BatchRelease(spark, target, Database.open(spark, target), f"{BALANCES} stream")
+        release = Release(spark, target, Database.open(spark, target), f"{BALANCES} stream")
         release.upsert(BALANCES, changed)
         release.publish()
 

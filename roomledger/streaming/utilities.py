@@ -1,13 +1,19 @@
 """Utility charges, made as readings arrive and corrected when an earlier reading comes late."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomledger.desk.utilities import CHARGES, UNBILLED_READINGS
-from roomledger.sources.database import Folder, Source
+from roomledger.sources.database import Database, Folder, Source
 from roomledger.streaming.inbox import start_posting
 
 
+def _bills_still_open(db: Database, batch: DataFrame) -> dict[str, DataFrame]:
+    (first_day,) = batch.agg(F.min(F.coalesce("meter.cost_time", "requested_at")).cast("date")).first()
+    return {"bills": db.around("bills", "period_end", first_day)}
+
+
 def start_utility_billing(
     requests: DataFrame, source: Source, target: Folder, *, every: str | None = None
 ) -> StreamingQuery:
@@ -16,4 +22,4 @@ def start_utility_billing(
     A late reading comes between two others, so the charge after it is priced again. The bills aren't rewritten for
     each batch: the next `billing_run` or `utility_billing` on the target adds the lines and corrects earlier ones.
     """
-    return start_posting(requests, CHARGES, UNBILLED_READINGS, source, target, every)
+    return start_posting(requests, CHARGES, UNBILLED_READINGS, _bills_still_open, source, target, every)

@@ -89,7 +89,8 @@ def test_a_merge_keeps_partition_columns_and_rewrites_only_touched_partitions(sp
         expected = [[*row[:3], 5] if row[0] == transaction else row for row in expected]
         db = Database.open(spark, folder)
         assert rows(db["money_transactions"], *columns) == list(map(tuple, expected))
-        *untouched, _ = db.stored["money_transactions"].paths
+        *untouched, merged = db.stored["money_transactions"].paths
+        assert Location(spark, merged).partition_columns() == ["kind", "manager_num"]
         assert [Path(path).name for path in untouched] == ["kind=a%2Fb %2541", "kind=bill"]
 
 

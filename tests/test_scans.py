@@ -1,6 +1,6 @@
 """How many rows reports, jobs and micro-batches really read, by Spark's own metrics."""
 
-from datetime import datetime, timedelta
+from datetime import datetime
 from decimal import Decimal
 
 import pytest
@@ -14,7 +14,8 @@ from roomledger.reports.payroll import period_payroll
 from roomledger.reports.rentals import expiring_rentals
 from roomledger.reports.rooms import room_status
 from roomledger.reports.supplies import supply_summary
-from roomledger.streaming.inbox import FOLDERS_PER_TIER, read_inbox
+from roomledger.sources.schemas import BRANCHES_PER_PARTITION
+from roomledger.streaming.inbox import near_keys, read_inbox
 from roomledger.streaming.rentals import start_rental_opening
 from roomledger.streaming.stock import start_stock_balances
 from roomledger.streaming.utilities import start_utility_billing
@@ -54,6 +55,27 @@ def test_a_time_window_reads_only_its_part_of_a_clustered_table(spark, sample, s
     assert 0 < scanned[table] < share * sizes[table]
 
 
+def test_a_repair_keeps_the_months(spark, sizes, clustered, tmp_path):
+    database_repair_run(spark, clustered, tmp_path)
+    with rows_scanned(spark) as scanned:
+        assert rows(room_status(spark, tmp_path))
+    assert 0 < scanned["rentals"] < 0.3 * sizes["rentals"]
+
+
+def test_a_batch_of_readings_reads_only_the_bills_that_may_be_open(spark, sizes, clustered, tmp_path):
+    late = request(10**9, "meter_reading", rental_number=1) | {"requested_at": datetime(2019, 12, 1)}
+    write_rows(tmp_path / "inbox/0.parquet", "desk_requests", [late])
+    with rows_scanned(spark) as scanned:
+        arrivals = read_inbox(spark, tmp_path / "inbox", "desk_requests")
+        start_utility_billing(arrivals, clustered, tmp_path / "out").awaitTermination()
+    assert 0 < scanned["bills"] < 0.3 * sizes["bills"]
+
+
+def test_one_old_key_does_not_widen_a_batch_to_all_keys_since(spark):
+    keys = spark.sql(f"VALUES (NULL), ({-(2**63) + 1}), (3), (99998), (99999)").toDF("id")
+    assert rows(spark.range(100_000).where(near_keys(keys))) == [(3,), (99_998,), (99_999,)]
+
+
 @pytest.mark.parametrize(
     ("job", "passes"),
     [
@@ -82,30 +104,28 @@ def feed(spark, folder, table, batches, start):
     return read
 
 
-def assert_level(spark, folder, read):
-    """Batches that don't merge folders read no more late than early, and the folders stay few."""
-    plain = [count for number, count in enumerate(read, 1) if number % FOLDERS_PER_TIER]
-    assert max(plain[FOLDERS_PER_TIER - 1 :]) <= max(plain[: FOLDERS_PER_TIER - 1])
-    assert max(len(table.paths) for table in Database.open(spark, folder / "out").stored.values()) <= FOLDERS_PER_TIER
+def assert_level(read):
+    """Batches read no more late than early."""
+    assert max(read[3:]) <= max(read[:3])
 
 
 @pytest.mark.parametrize(
     ("kind", "start"), [("rental", start_rental_opening), ("meter_reading", start_utility_billing)]
 )
-def test_a_posting_batch_does_not_pay_for_earlier_ones(spark, tmp_path, kind, start):
+def test_a_posting_batch_does_not_pay_for_earlier_months(spark, tmp_path, kind, start):
     first, rooms = datetime(2019, 1, 1), [{"branch_number": 1, "room_number": number} for number in range(10)]
     bill = {"bill_number": 1, "rental_number": 1, "period_start": first, "period_end": datetime(2020, 1, 1)}
     tables = {"branches": [{"branch_number": 1, "rooms": rooms}], "guests": [{"guest_num": 1}], "bills": [bill]}
     source = write_database(tmp_path / "source", tables)
 
-    def batch(day):
-        meter = {"electricity_units": day, "electricity_rate": Decimal(2), "water_units": 0, "water_rate": Decimal(1)}
-        facts = {"guest_num": 1, "rental_number": 1, "type_code": "M", "event_time": first + timedelta(day)}
-        return [request(10 * day + room["room_number"], kind, meter=meter, **facts, **room) for room in rooms]
+    def batch(step):
+        meter = {"electricity_units": step, "electricity_rate": Decimal(2), "water_units": 0, "water_rate": Decimal(1)}
+        facts = {"guest_num": 1, "rental_number": 1, "type_code": "M", "event_time": first.replace(month=1 + step)}
+        return [request(10 * step + room["room_number"], kind, meter=meter, **facts, **room) for room in rooms]
 
     batches = [*map(batch, range(6)), batch(0)]
     read = feed(spark, tmp_path, "desk_requests", batches, lambda stream, target: start(stream, source, target))
-    assert_level(spark, tmp_path, read[:-1])
+    assert_level(read[:-1])
     db = Database.open(spark, tmp_path / "out")
     if kind == "rental":
         assert rows(db["rentals"], "rental_number") == [(number,) for number in range(1, 61)]
@@ -113,9 +133,11 @@ def test_a_posting_batch_does_not_pay_for_earlier_ones(spark, tmp_path, kind, st
         assert rows(db["utility_charges"], "amount") == [(None,)] * 10 + [(2,)] * 50
 
 
-def test_a_stock_batch_writes_only_its_own_balances(spark, tmp_path):
+def test_a_stock_batch_rewrites_only_the_partitions_of_its_branches(spark, tmp_path):
     entry = {"entry_time": datetime(2019, 1, 1), "entry_type": "P", "supply_number": 1, "quantity": 1}
-    batches = [[entry | {"branch_number": branch} for branch in (0, number)] for number in range(1, 7)]
-    assert_level(spark, tmp_path, feed(spark, tmp_path, "inventory_entries", batches, start_stock_balances))
+    others = [number * BRANCHES_PER_PARTITION for number in range(1, 7)]
+    batches = [[entry | {"branch_number": branch} for branch in (0, other)] for other in others]
+    assert_level(feed(spark, tmp_path, "inventory_entries", batches, start_stock_balances))
     balances = Database.open(spark, tmp_path / "out")["stock_balances"]
-    assert rows(balances, "branch_number", "on_hand") == [(0, 6), *((number, 1) for number in range(1, 7))]
+    assert rows(balances, "branch_number", "on_hand") == [(0, 6), *((other, 1) for other in others)]
+    assert spark.read.parquet(*balances.inputFiles()).count() == 7
