@@ -73,7 +73,13 @@ def _record_papers(posting: Posting, requests: DataFrame) -> None:
     posting.edit("guests", papers.where(F.col("kind") == "visa"), _stamp_passports)
 
 
-PAPERS = Rule(["passport", "visa"], ["guest_num", "paper"], _check_papers, _record_papers)
+PAPERS = Rule(
+    kinds=["passport", "visa"],
+    arguments=["guest_num", "paper"],
+    ignores={"visa": ["guest_num"]},
+    check=_check_papers,
+    record=_record_papers,
+)
 
 
 def travel_paper_intake(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:

@@ -9,7 +9,7 @@
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -45,6 +45,9 @@ class Rule:
 
     A costly lookup that several rules need is named as their `search`. It runs once, on what all their checks
     return, and each rule's `settle` then gives the verdict.
+
+    `ignores` lists, by kind, arguments that only the rule's other kinds take. A rule whose requests may build on those
+    of another in the same `apply` gives a preview of their decisions as its `foresight`.
     """
 
     kinds: Sequence[str]
@@ -54,10 +57,16 @@ class Rule:
     draws: Sequence[str] = ()
     search: Step | None = None
     settle: Step | None = None
+    ignores: Mapping[str, Sequence[str]] | None = None
+    foresight: Callable[[], DataFrame] | None = None
 
     def applies(self) -> Column:
         return F.col("kind").isin(*self.kinds)
 
+    def kinds_taking(self, argument: str) -> list[str]:
+        ignored = self.ignores or {}
+        return [kind for kind in self.kinds if argument in self.arguments and argument not in ignored.get(kind, ())]
+
 
 class Posting:
     """The changes that one run makes to a database, gathered until they are published."""
@@ -84,14 +93,14 @@ class Posting:
 
     def record(self, decisions: StoredTable, *rules: Rule) -> DataFrame:
         """The second half of `apply`."""
-        decided, drawn_by = decisions.read(self.db.spark), _kinds_by(lambda rule: SERIALS.keys() & rule.draws, rules)
+        decided, drawn_by = decisions.read(self.db.spark), kinds_by(lambda rule: SERIALS.keys() & rule.draws, rules)
         last = (F.max(F.when(F.col("kind").isin(kinds), F.col(number))) for number, kinds in drawn_by.items())
         count, *last = decided.agg(F.count("*"), *last).first()
         if not count and JOURNAL in self.db:
             return decided
         self.release.serials.update({number: value for number, value in zip(drawn_by, last) if value is not None})
         self.release.attach(JOURNAL, StoredTable(JOB_TABLES[JOURNAL], decisions.paths))
-        self.add("rejected_requests", _as_submitted(decided.where(~missing("reject")), rules))
+        self.add("rejected_requests", as_submitted(decided.where(~missing("reject")), rules))
         for rule in rules:
             own = accepted(decided).where(rule.applies())
             self._accepted.update(dict.fromkeys(rule.kinds, own))
@@ -101,9 +110,14 @@ class Posting:
     def preview(self, *rules: Rule) -> DataFrame:
         """The rules' pending requests, checked and numbered, without recording anything."""
         checked = stack(self._check(rules))
-        drawn_by = _kinds_by(lambda rule: rule.draws, rules)
+        drawn_by = kinds_by(lambda rule: rule.draws, rules)
         return draw_numbers(self.db, self.scratch.write(checked), drawn_by) if drawn_by else checked
 
+    def pending(self, rules: Sequence[Rule]) -> list[DataFrame]:
+        """For each rule, the requests that it is to check, with their arguments. They are cheap to read again."""
+        requests = self.scratch.write(pending_requests(self.db, *rules))
+        return [requests.where(rule.applies()).select(*HEADER, *rule.arguments) for rule in rules]
+
     def accepted(self, kind: str) -> DataFrame | None:
         """The requests that this run accepted under a kind's rule; None if it wasn't applied."""
         return self._accepted.get(kind)
@@ -150,11 +164,10 @@ class Posting:
         return children, partial(append_children, key=key, column=name, element=F.struct(*fields), order=since)
 
     def _check(self, rules: Sequence[Rule]) -> Iterable[DataFrame]:
-        pending = self.scratch.write(pending_requests(self.db, *rules))
-
         def check(rule: Rule) -> DataFrame:
-            return rule.check(self, pending.where(rule.applies()).select(*HEADER, *rule.arguments))
+            return rule.check(self, pending[rule])
 
+        pending = dict(zip(rules, self.pending(rules)))
         checked = dict(zip(rules, concurrently(self.db.spark, check, rules)))
         for search in {rule.search for rule in rules} - {None}:
             sharing = [rule for rule in rules if rule.search is search]
@@ -187,13 +200,13 @@ class Posting:
 def pending_requests(db: Database, *rules: Rule) -> DataFrame:
     """The rules' requests that the journal lacks, each once, with the arguments of all the rules."""
     applies = reduce(or_, (rule.applies() for rule in rules))
-    requests = db["desk_requests"].where(applies).select(*HEADER, *_kinds_by(lambda rule: rule.arguments, rules))
+    requests = db["desk_requests"].where(applies).select(*HEADER, *kinds_by(lambda rule: rule.arguments, rules))
     if JOURNAL in db:
         requests = requests.join(db[JOURNAL].where(applies), "request_number", "left_anti")
     return requests.distinct()
 
 
-def _kinds_by(names_of: Callable[[Rule], Iterable[str]], rules: Sequence[Rule]) -> dict[str, list[str]]:
+def kinds_by(names_of: Callable[[Rule], Iterable[str]], rules: Sequence[Rule]) -> dict[str, list[str]]:
     kinds = defaultdict(list)
     for rule in rules:
         for name in names_of(rule):
@@ -201,13 +214,13 @@ def _kinds_by(names_of: Callable[[Rule], Iterable[str]], rules: Sequence[Rule])
     return kinds
 
 
-def _as_submitted(decided: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+def as_submitted(decided: DataFrame, rules: Sequence[Rule], *more: str) -> DataFrame:
     """Requests with their verdict and only their own arguments: one rule's argument is another's result."""
     if len(rules) == 1:
-        return decided.select(*HEADER, "reject", *rules[0].arguments)
-    given_by = _kinds_by(lambda rule: rule.arguments, rules)
+        return decided.select(*HEADER, "reject", *rules[0].arguments, *more)
+    given_by = kinds_by(lambda rule: rule.arguments, rules)
     own = [F.when(F.col("kind").isin(kinds), F.col(argument)).alias(argument) for argument, kinds in given_by.items()]
-    return decided.select(*HEADER, "reject", *own)
+    return decided.select(*HEADER, "reject", *own, *more)
 
 
 def journal(db: Database, schema: str) -> DataFrame:

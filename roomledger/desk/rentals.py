@@ -162,4 +162,4 @@ def rentals_with_periods(posting: Posting, first_period_months: int) -> tuple[Ru
         return _with_first_period(posting, previewed().drop(*rentals.draws), first_period_months)
 
     periods = replace(PERIODS, check=lambda _, requests: _check_periods(posting, requests, accepted(previewed())))
-    return replace(rentals, check=check_rentals), periods
+    return replace(rentals, check=check_rentals), replace(periods, foresight=previewed)

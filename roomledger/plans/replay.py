@@ -1,13 +1,13 @@
-"""Replaying the whole request log, with the result of handling one request after another.
+"""Replaying whole request logs, with the result of handling one request after another.
 
-No request is handled on its own. Kinds depend on each other without cycles (a room needs a branch, a
-rental a room, a charge a bill), so whole kinds are applied in that order. Each new record carries the
-number of the request that made it, and a request sees only records with a lower one. Kinds that draw the
-same serial number are applied together.
+No request is handled on its own. Kinds depend on each other without cycles, through the records that they look up (a
+room needs a branch, a charge a bill) and through the numbers that their links name (see `desk.links`). So whole kinds
+are applied in that order, and a chain of any number of requests takes the same seven phases. Each new record carries
+the number of the request that made it, and a request sees only records with a lower one. Kinds that draw the same
+serial number are applied together.
 """
 
-from collections.abc import Sequence
-from dataclasses import replace
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,32 +15,47 @@ from pyspark.sql import functions as F
 from roomledger import tariffs
 from roomledger.desk import utilities
 from roomledger.desk.branches import BRANCHES, ROOMS
-from roomledger.desk.checks import judge, missing
+from roomledger.desk.checks import accepted, judge, missing
 from roomledger.desk.corrections import GUEST_DETAILS, RECORD_DETAILS, TRANSFERS
 from roomledger.desk.guests import GUESTS, PAPERS, RESERVATIONS
 from roomledger.desk.inventory import RECEIPTS, WITHDRAWALS
+from roomledger.desk.links import RESOLVED, link_of, numbers_made, resolve_links, without_ignored_links
 from roomledger.desk.numbering import SERIALS
-from roomledger.desk.posting import HEADER, Posting, Rule, open_posting, pending_requests
+from roomledger.desk.posting import HEADER, Posting, Rule, as_submitted, kinds_by
 from roomledger.desk.rentals import rentals_with_periods
 from roomledger.desk.services import ACTIONS, ROUTINE_SERVICES
 from roomledger.desk.staff import EMPLOYEES, SHIFTS
 from roomledger.desk.upkeep import INSPECTIONS, TASKS
-from roomledger.operators.frames import stack
+from roomledger.functions import lists
+from roomledger.operators.frames import stack, top_per_group
 from roomledger.plans.billing import CHARGES
 from roomledger.plans.resume import Progress
 from roomledger.session import concurrently
 from roomledger.sources.database import Database, Folder, Source, StoredTable
+from roomledger.sources.files import Scratch
 from roomledger.sources.release import Release
+from roomledger.sources.schemas import JOB_TABLES, JOURNAL, LINKS, LOGS
 
 SUMMARY = "request_number bigint, kind string, reject string, record_number bigint, bill_number bigint, line_number int"
+LINKED_SUMMARY = """
+    request_number bigint, kind string, reject string, new_number bigint, maintenance_number bigint,
+    bill_number bigint, line_number int, amount decimal(19,4), signer_num bigint, resolved string"""
+
+# The serials that `new_number` doesn't show: two have a column of their own, and a reading is known by its bill line.
+SIDE_SERIALS = {"bill_number", "maintenance_number", "record_number"}
 
 Group = Sequence[Rule]
+# The columns of a summary that a rule's accepted requests fill.
+Results = Callable[[Rule], dict[str, Column]]
 
 
 class _AllKindsBut(Rule):
     def applies(self) -> Column:
         return ~super().applies()
 
+    def kinds_taking(self, argument: str) -> list[str]:
+        return []
+
 
 def _unknown_kinds(db: Database, known: Sequence[Rule]) -> Rule:
     """Rejects the requests that no rule is for, so that none is silently passed over."""
@@ -52,18 +67,18 @@ def _unknown_kinds(db: Database, known: Sequence[Rule]) -> Rule:
     )
 
 
-def _phases(posting: Posting, first_period_months: int) -> list[list[Group]]:
+def phases_of(posting: Posting, first_period_months: int) -> list[list[Group]]:
     """Groups of rules in the order in which they depend on each other. Those of one phase can run side by side."""
     phases = [
         [[BRANCHES], [GUESTS]],
-        [[ROOMS], [EMPLOYEES], [GUEST_DETAILS]],
-        [[TRANSFERS]],
-        [rentals_with_periods(posting, first_period_months), [RESERVATIONS], [SHIFTS], [PAPERS]],
+        [[ROOMS], [EMPLOYEES], [GUEST_DETAILS], [PAPERS]],
+        [[TRANSFERS], [RESERVATIONS]],
+        [rentals_with_periods(posting, first_period_months), [SHIFTS]],
         [[INSPECTIONS]],
-        [[*CHARGES, ROUTINE_SERVICES, TASKS], [WITHDRAWALS, RECEIPTS]],
-        [[ACTIONS], RECORD_DETAILS],
+        [[*CHARGES, ROUTINE_SERVICES, TASKS]],
+        [[WITHDRAWALS, RECEIPTS], [ACTIONS], RECORD_DETAILS],
     ]
-    phases[-1].append([_unknown_kinds(posting.db, _rules_of(phases))])
+    phases[0].append([_unknown_kinds(posting.db, _rules_of(phases))])
     return phases
 
 
@@ -71,26 +86,145 @@ def _rules_of(phases: list[list[Group]]) -> list[Rule]:
     return [rule for groups in phases for rules in groups for rule in rules]
 
 
-def _with_work(db: Database, rules: Sequence[Rule]) -> set[Rule]:
-    """The rules that have a pending request. Readings may also be waiting from the stream."""
-    pending = pending_requests(db, *(replace(rule, arguments=()) for rule in rules))
-    found = pending.agg(*(F.bool_or(rule.applies()) for rule in rules)).first()
-    waiting = {utilities.METER_READINGS} if utilities.CHARGES in db else set()
-    return {rule for rule, has_request in zip(rules, found) if has_request} | waiting
+def _linkable(rules: Group) -> list[str]:
+    return [argument for argument in LINKS if any(rule.kinds_taking(argument) for rule in rules)]
+
+
+class Replay(Posting):
+    """A posting of every kind of request. The logs are read once, and filed in a folder for each rule."""
+
+    logs: Sequence[str] = ("desk_requests",)
+
+    def __init__(self, db: Database, release: Release, scratch: Scratch, first_period_months: int):
+        super().__init__(db, release, scratch)
+        self._progress = Progress(release, db, logs=self.logs, first_period_months=first_period_months)
+        self._phases = phases_of(self, first_period_months)
+        self._rules = _rules_of(self._phases)
+        folder, filed = scratch / "log", self._pending_log().withColumn("rule_number", self._rule_number())
+        filed.write.partitionBy("rule_number").parquet(str(folder))
+        self._log = db.spark.read.schema(filed.schema).parquet(str(folder))
+        self._busy = {self._rules[int(path.rpartition("=")[2])] for path in folder.partitions()}
+        # Readings may also be waiting from the stream.
+        self._busy |= {utilities.METER_READINGS} if utilities.CHARGES in db else set()
+
+    def run(self, schema: str, results: Results) -> DataFrame:
+        """Apply all rules that have work and publish; return a row of the schema for each request."""
+
+        def apply(rules: Group) -> DataFrame:
+            decisions = self._progress.once(f"rules-{self._number_of(rules[0])}", lambda: self.decide(*rules))
+            return _summary(self.record(decisions, *rules), rules, results)
+
+        summaries = [StoredTable(schema).read(self.db.spark)]
+        for groups in self._phases:
+            groups = [[rule for rule in rules if rule in self._busy] for rules in groups]
+            summaries += concurrently(self.db.spark, apply, filter(None, groups))
+        self.publish()
+        return stack(summaries)
+
+    def pending(self, rules: Group) -> list[DataFrame]:
+        return [self._filed([rule]).select(*HEADER, *rule.arguments) for rule in rules]
+
+    def _filed(self, rules: Group) -> DataFrame:
+        return self._log.where(F.col("rule_number").isin(list(map(self._number_of, rules))))
+
+    def _number_of(self, rule: Rule) -> int:
+        return [each.kinds for each in self._rules].index(rule.kinds)
+
+    def _rule_number(self) -> Column:
+        return F.coalesce(*(F.when(rule.applies(), number) for number, rule in enumerate(self._rules)))
+
+    def _pending_log(self) -> DataFrame:
+        """Each request that the journal lacks, once, from the first log that has its number."""
+        log = stack(self.db[name].withColumn("_log", F.lit(place)) for place, name in enumerate(self.logs))
+        if JOURNAL in self.db:
+            log = log.join(self.db[JOURNAL], "request_number", "left_anti")
+        return top_per_group(log, ["request_number"], [F.col("_log")], 1).drop("_log", "ranking")
+
+
+class LinkedReplay(Replay):
+    """A replay of both logs, which resolves a group's links from the journal before its rules see the requests."""
+
+    logs = tuple(LOGS)
+
+    def __init__(self, db: Database, release: Release, scratch: Scratch, first_period_months: int):
+        super().__init__(db, release, scratch, first_period_months)
+        self._resolved: dict[int, DataFrame] = {}
+
+    def pending(self, rules: Group) -> list[DataFrame]:
+        self._resolve(rules)
+
+        def sound(rule: Rule, unlinked: DataFrame) -> DataFrame:
+            return accepted(self._own(rule)).select(*unlinked.columns, RESOLVED) if _linkable([rule]) else unlinked
+
+        return list(map(sound, rules, super().pending(rules)))
+
+    def decide(self, *rules: Rule) -> StoredTable:
+        checked = self.preview(*rules)
+        resolved = (as_submitted(self._own(rule), [rule], RESOLVED) for rule in rules if _linkable([rule]))
+        return self.release.write(JOURNAL, stack([checked, *(rows.where(~missing("reject")) for rows in resolved)]))
 
+    def record(self, decisions: StoredTable, *rules: Rule) -> DataFrame:
+        decided = super().record(decisions, *rules)
+        if _linkable(rules):
+            self.add("request_links", decided.select("request_number", F.inline(RESOLVED)))
+        return decided
 
-def _summary(decided: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    made = {"record_number": [], "bill_number": [], "line_number": []}
+    def _pending_log(self) -> DataFrame:
+        return without_ignored_links(super()._pending_log(), self._rules)
+
+    def _own(self, rule: Rule) -> DataFrame:
+        return self._resolved[self._number_of(rule)].where(rule.applies())
+
+    def _resolve(self, rules: Group) -> None:
+        # A preview resolves its own rule's links on the way.
+        foreseen = [rule.foresight() for rule in rules if rule.foresight]
+        rules = [rule for rule in rules if _linkable([rule]) and self._number_of(rule) not in self._resolved]
+        if arguments := _linkable(rules):
+            columns = *HEADER, *kinds_by(lambda rule: rule.arguments, rules), *map(link_of, arguments)
+            resolved = resolve_links(self._filed(rules).select(*columns), arguments, self._made(arguments, foreseen))
+            self._resolved |= dict.fromkeys(map(self._number_of, rules), self.scratch.write(resolved))
+
+    def _made(self, arguments: Sequence[str], foreseen: Sequence[DataFrame]) -> DataFrame:
+        """The numbers that these arguments' links can name: those of earlier runs and phases, and those foreseen."""
+        makers = kinds_by(lambda rule: set(map(LINKS.get, arguments)) & set(rule.draws), self._rules)
+        schema = ", ".join([JOB_TABLES[JOURNAL], *(f"{serial} bigint" for serial in makers)])
+        journalled = self.release.tables[JOURNAL].paths if JOURNAL in self.release.tables else []
+        # A preview lacks the requests that were rejected for their own links.
+        undecided = [self._log.select(*HEADER)] if foreseen else []
+        return numbers_made(stack([StoredTable(schema, journalled).read(self.db.spark), *foreseen, *undecided]), makers)
+
+
+def _summary(decided: DataFrame, rules: Group, results: Results) -> DataFrame:
+    cases = {}
     for rule in rules:
-        done = rule.applies() & missing("reject")
-        if rule.draws and rule.draws[0] in SERIALS:
-            made["record_number"].append(F.when(done, F.col(rule.draws[0])))
-        if "bill_number" in rule.draws or "line_number" in rule.draws:
-            made["bill_number"].append(F.when(done, F.col("bill_number")))
-        if "line_number" in rule.draws:
-            made["line_number"].append(F.when(done, F.col("line_number")))
-    numbers = (F.coalesce(*values, F.lit(None)).alias(name) for name, values in made.items())
-    return decided.select("request_number", "kind", "reject", *numbers)
+        for name, value in results(rule).items():
+            cases.setdefault(name, []).append(F.when(rule.applies() & missing("reject"), value))
+    columns = (F.coalesce(*values).alias(name) for name, values in cases.items())
+    return decided.select("request_number", "kind", "reject", *columns)
+
+
+def _numbers(rule: Rule) -> dict[str, Column]:
+    numbers = {"record_number": F.col(serial) for serial in rule.draws[:1] if serial in SERIALS}
+    if "bill_number" in rule.draws or "line_number" in rule.draws:
+        numbers["bill_number"] = F.col("bill_number")
+    if "line_number" in rule.draws:
+        numbers["line_number"] = F.col("line_number")
+    return numbers
+
+
+def _numbers_and_links(rule: Rule) -> dict[str, Column]:
+    results = {"new_number": F.col(serial) for serial in rule.draws if serial in SERIALS.keys() - SIDE_SERIALS}
+    by_draw = {
+        "maintenance_number": {"maintenance_number": "maintenance_number"},
+        "bill_number": {"bill_number": "bill_number", "line_number": "1", "amount": "fee", "signer_num": "manager_num"},
+        "line_number": {"bill_number": "bill_number", "line_number": "line_number", "amount": "line.amount"},
+        "entry_number": {"signer_num": "accountant_num"},
+    }
+    results |= {name: F.expr(sql) for drawn in rule.draws for name, sql in by_draw.get(drawn, {}).items()}
+    if _linkable([rule]):
+        each = F.transform(RESOLVED, lambda link: F.concat_ws("=", link.argument, link.number))
+        results["resolved"] = F.when(lists.length(RESOLVED) > 0, F.array_join(each, ";"))
+    return results
 
 
 def desk_request_replay(
@@ -109,18 +243,31 @@ def desk_request_replay(
     that neither the tables nor the log have changed.
     """
     db = Database.open(spark, source)
-    release = Release(spark, target, db, "desk_request_replay")
-    progress = Progress(release, db, reads_log=True, first_period_months=first_period_months)
-    summaries = [StoredTable(SUMMARY).read(spark)]
-    with open_posting(db, release) as posting:
+    with Scratch(spark) as scratch:
+        replay = Replay(db, Release(spark, target, db, "desk_request_replay"), scratch, first_period_months)
+        return replay.run(SUMMARY, _numbers)
 
-        def apply(rules: Group) -> DataFrame:
-            decisions = progress.once(f"rules-{every.index(rules[0])}", lambda: posting.decide(*rules))
-            return _summary(posting.record(decisions, *rules), rules)
-
-        phases = _phases(posting, first_period_months)
-        busy = _with_work(db, every := _rules_of(phases))
-        for groups in phases:
-            groups = [[rule for rule in rules if rule in busy] for rules in groups]
-            summaries += concurrently(spark, apply, filter(None, groups))
-    return stack(summaries)
+
+def linked_request_replay(
+    spark: SparkSession,
+    source: Source,
+    target: Folder | None = None,
+    *,
+    first_period_months: int = tariffs.FIRST_PERIOD_MONTHS,
+) -> DataFrame:
+    """Replay `desk_requests` and `followup_requests` as one log, in which calls use numbers that earlier ones got.
+
+    This is `desk_request_replay` with links, which may also name requests that an earlier run or job applied. If both
+    logs hold a request number, `desk_requests` wins. `request_links` keeps each link with the number that it stood for.
+
+    Returns one row per request, with its kind and `reject`. An accepted one has the `new_number` of the branch,
+    employee, guest, reservation, rental, service, entry, inspection or damage that it made; the task that it opened; the
+    bill line that it added, with its `amount`; as `signer_num`, the manager of its new bill or the accountant of its
+    entry; and its links as `resolved`, like "guest_num=7;reservation_number=12".
+
+    Rejects, before each kind's own: `bad_link`, `rejected_link`.
+    """
+    db = Database.open(spark, source)
+    with Scratch(spark) as scratch:
+        replay = LinkedReplay(db, Release(spark, target, db, "linked_request_replay"), scratch, first_period_months)
+        return replay.run(LINKED_SUMMARY, _numbers_and_links)

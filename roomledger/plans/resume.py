@@ -3,13 +3,14 @@
 import hashlib
 import json
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from roomledger.sources.database import Database, StoredTable
 from roomledger.sources.files import Location
 from roomledger.sources.release import Release
+from roomledger.sources.schemas import LOGS
 
 log = logging.getLogger(__name__)
 
@@ -21,13 +22,13 @@ class Progress:
     Input given as DataFrames can't be recognised again, and is always processed anew.
     """
 
-    def __init__(self, release: Release, db: Database, *, reads_log: bool = False, **parameters: object):
+    def __init__(self, release: Release, db: Database, *, logs: Sequence[str] = (), **parameters: object):
         self._release = release
-        # The request log grows all the time, which needn't concern a run that doesn't read it.
-        tables = [table for name, table in db.stored.items() if reads_log or name != "desk_requests"]
+        # A request log grows all the time, which needn't concern a run that doesn't read it.
+        tables = [table for name, table in db.stored.items() if name in logs or name not in LOGS]
         files = sorted(Location(db.spark, path).stamp() for table in tables for path in table.paths)
         unrecognisable = [release.new_path(name) for name in db.frames]
-        attempt = json.dumps([files, unrecognisable, parameters], default=str, sort_keys=True)
+        attempt = json.dumps([files, unrecognisable, logs, parameters], default=str, sort_keys=True)
         self._folder = f"_progress/v{release.version}-{hashlib.sha256(attempt.encode()).hexdigest()[:16]}"
 
     def once(self, step: str, write: Callable[[], StoredTable]) -> StoredTable:

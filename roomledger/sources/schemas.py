@@ -97,7 +97,26 @@ DESK_REQUESTS = """
         electricity_units: int, water_units: int, electricity_rate: decimal(19,4),
         water_rate: decimal(19,4), cost_time: timestamp_ntz>"""
 
-INPUT_TABLES = STORED_TABLES | {"desk_requests": DESK_REQUESTS}
+# The arguments that a follow-up request may take from an earlier request, and the serial number that each stands for.
+LINKS = {
+    "branch_number": "branch_number",
+    "guest_num": "guest_num",
+    "guest2_num": "guest_num",
+    "employee_num": "employee_num",
+    "cleaner_num": "employee_num",
+    "reservation_number": "reservation_number",
+    "rental_number": "rental_number",
+    "bill_number": "bill_number",
+    "service_number": "service_number",
+    "inspection_number": "inspection_number",
+    "child_number": "maintenance_number",
+}
+
+LOGS = {
+    "desk_requests": DESK_REQUESTS,
+    "followup_requests": ", ".join([DESK_REQUESTS, *(f"{argument}_from bigint" for argument in LINKS)]),
+}
+INPUT_TABLES = STORED_TABLES | LOGS
 
 JOURNAL = "request_journal"
 READING = "recorded_time timestamp_ntz, request_number bigint, electricity_units int, water_units int"
@@ -106,6 +125,7 @@ READING = "recorded_time timestamp_ntz, request_number bigint, electricity_units
 JOB_TABLES = {
     JOURNAL: "request_number bigint, requested_at timestamp_ntz, kind string, reject string",
     "rejected_requests": f"reject string, {DESK_REQUESTS}",
+    "request_links": "request_number bigint, argument string, named_request bigint, number bigint",
     "meter_records": """
         record_number bigint, request_number bigint, branch_number bigint, room_number int,
         recorded_time timestamp_ntz, electricity_units int, water_units int, employee_num bigint""",

@@ -35,6 +35,7 @@ class Desk:
 
     def __init__(self, tables: dict[str, list[dict]], kinds: Collection[str] | None = None):
         log = {request["request_number"]: request for request in tables.pop("desk_requests")}
+        tables.pop("followup_requests", None)
         self.keyed = {name: {next(iter(row.values())): row for row in rows} for name, rows in tables.items()}
         self.side_tables = defaultdict(list)
         self.readings, self.outcomes = defaultdict(list), []
@@ -44,8 +45,7 @@ class Desk:
             outcome = {"request_number": number, "kind": request["kind"]}
             outcome |= dict.fromkeys(["reject", "record_number", "bill_number", "line_number"])
             try:
-                need(hasattr(self, request["kind"]), "unknown_kind")
-                outcome |= getattr(self, request["kind"])(SimpleNamespace(**request)) or {}
+                outcome |= self._handle(request)
             except Rejected as reason:
                 outcome["reject"] = str(reason)
                 self.side_tables["rejected_requests"].append(request | {"reject": str(reason)})
@@ -57,6 +57,10 @@ class Desk:
         latest = {"latest_readings": [readings[-1][0] for readings in self.readings.values()]}
         return {name: list(rows.values()) for name, rows in self.keyed.items()} | self.side_tables | latest
 
+    def _handle(self, request: dict) -> dict:
+        need(hasattr(self, request["kind"]), "unknown_kind")
+        return getattr(self, request["kind"])(SimpleNamespace(**request)) or {}
+
     def _get(self, table: str, key: int | None) -> dict | None:
         return self.keyed[table].get(key)
 

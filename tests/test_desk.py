@@ -7,6 +7,7 @@ from roomledger import Database
 from roomledger.cli import commands
 from roomledger.desk.posting import Posting
 from roomledger.plans.replay import desk_request_replay
+from roomledger.sources.schemas import LOGS
 from tests.desk_model import Desk
 from tests.odd_database import OddDatabase
 from tests.support import (
@@ -52,7 +53,7 @@ JOB_KINDS = {
 def assert_published_as_modelled(spark, source, target, model: Desk):
     published, unchanged = Database.open(spark, target), Database.open(spark, source).stored
     expected, original = model.tables(), read_database(source)
-    for name in expected.keys() | published.stored.keys() - {"desk_requests"}:
+    for name in expected.keys() | published.stored.keys() - LOGS.keys():
         if name in unchanged and published.stored[name] == unchanged[name]:
             assert expected[name] == original[name], name
             continue
