@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomledger.operators.frames import stack
+from roomledger.sources.constraints import Constraint
 from roomledger.sources.files import Location
 from roomledger.sources.schemas import CHILD_LISTS, INPUT_TABLES, JOB_TABLES, KEYS, MONTH, by_month
 
 MANIFESTS = "_releases"
 EXPORTED_SCHEMAS = "_schemas.json"
+EXPORTED_CONSTRAINTS = "_constraints.json"
 UNPARTITIONED = ""
 
 Folder = str | os.PathLike
@@ -83,12 +85,16 @@ class StoredTable:
         return replace(self, paths=paths, roots=[root for root in self.roots if any(lies_in(p, root) for p in paths)])
 
 
+def _constraints(declared: Mapping[str, dict]) -> dict[str, Constraint]:
+    return {name: Constraint.from_json(facts) for name, facts in declared.items()}
+
+
 @dataclass
 class Database:
     """Tables by name: `db["rentals"]`. What later runs publish doesn't change an opened database.
 
     A published one also knows the `jobs` that changed it in this folder, the version of each folder in its `lineage`,
-    and the last `serials` that were given out.
+    the last `serials` that were given out, and the `constraints` that its rows are known to keep.
     """
 
     spark: SparkSession
@@ -99,6 +105,7 @@ class Database:
     jobs: list[str] = field(default_factory=list)
     lineage: dict[str, int] = field(default_factory=dict)
     serials: dict[str, int] = field(default_factory=dict)
+    constraints: dict[str, Constraint] = field(default_factory=dict)
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
@@ -113,14 +120,16 @@ class Database:
         if MANIFESTS in names and (latest := (root / f"{MANIFESTS}/*.json").last_match()):
             manifest = latest.read_json()
             stored = {name: StoredTable(**table) for name, table in manifest.pop("tables").items()}
-            return cls(spark, stored, folder=str(root), **manifest)
+            constraints = _constraints(manifest.pop("constraints", {}))
+            return cls(spark, stored, folder=str(root), constraints=constraints, **manifest)
         exported = (root / EXPORTED_SCHEMAS).read_json() if EXPORTED_SCHEMAS in names else {}
         stored = {
             name: StoredTable(" ".join(schema.split()), [f"{root}/{name}.parquet"], [f"{root}/{name}.parquet"])
             for name, schema in (INPUT_TABLES | JOB_TABLES | exported).items()
             if f"{name}.parquet" in names
         }
-        return cls(spark, stored, folder=str(root))
+        declared = (root / EXPORTED_CONSTRAINTS).read_json() if EXPORTED_CONSTRAINTS in names else {}
+        return cls(spark, stored, folder=str(root), constraints=_constraints(declared))
 
     def __contains__(self, name: str) -> bool:
         return name in self.stored or name in self.frames

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from roomledger.operators.frames import stack, top_per_group
 from roomledger.session import concurrently
+from roomledger.sources.constraints import Constraint, ConstraintError
 from roomledger.sources.database import (
+    EXPORTED_CONSTRAINTS,
     EXPORTED_SCHEMAS,
     MANIFESTS,
     UNPARTITIONED,
@@ -26,6 +28,7 @@ from roomledger.sources.database import (
     StoredTable,
 )
 from roomledger.sources.files import Location, fresh_folder
+from roomledger.sources.gate import Gate
 from roomledger.sources.schemas import JOURNAL, UPSERTED
 
 log = logging.getLogger(__name__)
@@ -55,10 +58,26 @@ class Release:
         self.version = 1 + max(base.version, previous.version)
         self.lineage = base.lineage | {str(self.folder): self.version}
         self.tables, self.serials = dict(base.stored), dict(base.serials)
-        self._lock = threading.Lock()
+        self._gate, self._lock = Gate(base), threading.Lock()
         for name, rows in base.frames.items():
             self.replace(name, rows)
 
+    @property
+    def constraints(self) -> Mapping[str, Constraint]:
+        return self._gate.constraints
+
+    def enforce(self, *constraints: Constraint) -> None:
+        """Hold this release, and all that go on from it, to these rules. Best declared before the rows are written."""
+        self._gate.constraints |= {constraint.name: constraint for constraint in constraints}
+
+    def lift(self, *names: str) -> None:
+        for name in names:
+            del self._gate.constraints[name]
+
+    def violations(self) -> dict[str, int]:
+        """The constraints that would keep the tables from being published now, and how many records break each."""
+        return self._gate.violations(self.tables)
+
     def new_path(self, name: str) -> str:
         return f"{self.folder}/{name}/v{self.version}-{uuid.uuid4().hex[:12]}"
 
@@ -80,7 +99,7 @@ class Release:
             laid_out = laid_out.repartitionByRange(*split_by, *order).sortWithinPartitions(*split_by, *order)
         elif split_by:
             laid_out = laid_out.hint("rebalance", *split_by)
-        laid_out.write.partitionBy(*split_by).parquet(path)
+        self._gate.watch(name, path, laid_out, lambda watched: watched.write.partitionBy(*split_by).parquet(path))
         return StoredTable(rows.schema.toDDL(), [path], [path] if split_by else [], dict(split_by))
 
     def write_partitions(self, name: str, rows: DataFrame, column: str) -> dict[str, list[str]]:
@@ -139,12 +158,22 @@ class Release:
             self.attach(name, written)
 
     def publish(self) -> Database:
-        """Show all changes at once. Raises `FileExistsError` if another run published in the meantime."""
+        """Show all changes at once.
+
+        Raises `ConstraintError` if a rule is broken, and `FileExistsError` if another run published in the meantime.
+        """
+        if broken := self.violations():
+            raise ConstraintError(broken)
         facts = {"version": self.version, "jobs": self.jobs, "lineage": self.lineage, "serials": self.serials}
         tables = {name: vars(table) for name, table in sorted(self.tables.items())}
-        (self.folder / f"{MANIFESTS}/{self.version:010d}.json").create_json(facts | {"tables": tables})
+        manifest = facts | {"tables": tables, "constraints": _as_json(self.constraints)}
+        (self.folder / f"{MANIFESTS}/{self.version:010d}.json").create_json(manifest)
         log.info("published release %d of %s", self.version, self.folder)
-        return Database(self.spark, self.tables, folder=str(self.folder), **facts)
+        return Database(self.spark, self.tables, folder=str(self.folder), constraints=dict(self.constraints), **facts)
+
+
+def _as_json(constraints: Mapping[str, Constraint]) -> dict[str, dict]:
+    return {name: constraint.to_json() for name, constraint in constraints.items()}
 
 
 def export_tables(spark: SparkSession, source: Source, target: Folder) -> None:
@@ -161,3 +190,4 @@ def export_tables(spark: SparkSession, source: Source, target: Folder) -> None:
 
     concurrently(spark, copy, names)
     (Location(spark, target) / EXPORTED_SCHEMAS).create_json({name: db[name].schema.toDDL() for name in names})
+    (Location(spark, target) / EXPORTED_CONSTRAINTS).create_json(_as_json(db.constraints))

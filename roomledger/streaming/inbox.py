@@ -79,6 +79,8 @@ def start_posting(
         frames = {table: rows for table, rows in given.frames.items() if table in lacking}
         version = max(given.version, present.version)
         both = replace(present, stored=given.stored | present.stored, frames=frames, version=version)
-        Release(spark, target, both, f"{name} stream").publish()
+        release = Release(spark, target, both, f"{name} stream")
+        release.enforce(*(constraint for constraint in given.constraints.values() if constraint.table in lacking))
+        release.publish()
     wanted = requests.where(rule.applies()).select(*HEADER, *rule.arguments)
     return start_batches(wanted, name, target, handle, every)
