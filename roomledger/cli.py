@@ -46,6 +46,8 @@ def _option_type(annotation: object) -> dict:
         return _option_type(typing.get_args(annotation)[0])
     if typing.get_origin(annotation) is Sequence:
         return _option_type(typing.get_args(annotation)[0]) | {"nargs": "+"}
+    if annotation is bool:
+        return {"action": argparse.BooleanOptionalAction}
     return {"type": annotation.fromisoformat if annotation in (date, datetime) else annotation}
 
 
@@ -69,7 +71,10 @@ def _parser() -> argparse.ArgumentParser:
         for option in parameters.values():
             if option.kind is option.KEYWORD_ONLY:
                 flag, how = f"--{option.name.replace('_', '-')}", _option_type(option.annotation)
-                command.add_argument(flag, default=option.default, help="default: %(default)s", **how)
+                if option.default is option.empty:
+                    command.add_argument(flag, required=True, **how)
+                else:
+                    command.add_argument(flag, default=option.default, help="default: %(default)s", **how)
     return parser
 
 
