@@ -12,7 +12,7 @@ from types import ModuleType, UnionType
 
 from pyspark.sql import SparkSession
 
-from roomledger import desk, plans, quality, reports, sources
+from roomledger import analyst, desk, plans, quality, reports, sources
 from roomledger.session import build_session
 from roomledger.sources.database import Database
 from roomledger.sources.release import Release
@@ -32,7 +32,7 @@ STREAMS = {
 def commands(*packages: ModuleType) -> dict[str, Callable]:
     """The packages' public functions of `(spark, source, ...)` by name; by default, the whole library's."""
     found = {}
-    for package in packages or (reports, desk, quality, plans, sources):
+    for package in packages or (reports, desk, quality, plans, analyst, sources):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             for name, function in inspect.getmembers(importlib.import_module(listed.name), inspect.isfunction):
                 takes_source = list(inspect.signature(function).parameters)[:2] == ["spark", "source"]

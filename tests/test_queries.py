@@ -5,7 +5,7 @@ from decimal import Decimal
 
 import pytest
 
-from roomledger import quality, reports
+from roomledger import analyst, quality, reports
 from roomledger.cli import commands
 from tests.support import assert_matches_sql, read_database, sql_file, write_database
 
@@ -24,12 +24,12 @@ def test_on_realistic_rows(spark, sample, query):
     assert matching_rows(spark, query, sample) > 0
 
 
-@with_sql(reports, quality)
+@with_sql(reports, quality, analyst)
 def test_on_odd_rows(spark, odd, query):
     assert matching_rows(spark, query, odd) > 0
 
 
-@with_sql(reports, quality)
+@with_sql(reports, quality, analyst)
 def test_on_empty_tables(spark, empty, query):
     matching_rows(spark, query, empty)
 
