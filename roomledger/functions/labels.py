@@ -26,6 +26,11 @@ def room_code() -> Column:
     return F.concat(F.col("branch_number").cast("string"), F.col("room_number").cast("string")).alias("room_code")
 
 
+def as_label(text: Column | str) -> Column:
+    """A text that compares, joins and groups whatever its case and trailing blanks. Accents still matter."""
+    return F.collate(text, "UTF8_LCASE_RTRIM")
+
+
 def has_role(role: str) -> Column:
     return F.array_contains("job_roles", role)
 
