@@ -6,14 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators.frames import lookup_table, stack
-from roomledger.operators.intervals import bit_length, cell_of
+from roomledger.operators.intervals import bit_length, round_down
 from roomledger.operators.running import by_number, running
 
 
-def _round_down(number: Column, bits: Column) -> Column:
-    return F.call_function("shiftleft", cell_of(number, bits), bits)
-
-
 def share_eras(
     probes: DataFrame,
     records: DataFrame,
@@ -37,12 +33,12 @@ def share_eras(
         return F.explode(F.array_distinct(F.transform(F.sequence(F.lit(0), bit_length(largest)), era_at)))
 
     probe_eras = counted.where(F.col("_records") == 0).select(
-        *probes.columns, eras(seen, lambda bits: _round_down(seen, bits)).alias("era")
+        *probes.columns, eras(seen, lambda bits: round_down(seen, bits)).alias("era")
     )
     made = counted.where(F.col("_records") == 1)
     record_eras = (
         made.join(lookup_table(made, keys, F.count("*").alias("_size")), list(keys))
-        .withColumn("era", eras(size, lambda bits: -_round_down(-(seen + 1), bits)))
+        .withColumn("era", eras(size, lambda bits: -round_down(-(seen + 1), bits)))
         .where(F.col("era") <= size)
         .select(*records.columns, "era")
     )

@@ -5,25 +5,34 @@ null end, or whose ends are reversed, holds nothing.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomledger.functions.times import epoch_seconds
-from roomledger.operators.frames import lookup_table
-from roomledger.operators.running import as_of, by_time, running
+from roomledger.operators.frames import lookup_table, stack
+from roomledger.operators.running import Folds, as_of, by_time, running, sweep
 
 Scale = Callable[[Column], Column]
 
 # Cells of neighbouring grids differ in width by 2 ** GRID_STEP.
 GRID_STEP = 4
 
+# Every date, as days since 1970, lies between these.
+DAY_BITS = 31
+FIRST_DAY, LAST_DAY = -(2**DAY_BITS), 2**DAY_BITS - 1
+
 
 def cell_of(number: Column, level: Column) -> Column:
     """Index of the cell that holds `number` in a grid of cells 2 ** `level` wide."""
     return F.call_function("shiftright", number, level)
 
 
+def round_down(number: Column, bits: Column) -> Column:
+    return F.call_function("shiftleft", cell_of(number, bits), bits)
+
+
 def bit_length(number: Column) -> Column:
     return F.length(F.bin(number))
 
@@ -89,3 +98,44 @@ def overlapping_pairs(spans: DataFrame, keys: Sequence[str], identity: str) -> D
         .where((span < F.col("later")) & (F.col("point") <= F.col("high")))
         .select(*keys, span.alias("earlier"), "later")
     )
+
+
+def gaps(spans: DataFrame, owners: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each row of `owners`, the stretches of time that none of its spans holds, with their `gap_number` from 1.
+
+    A gap lies `after` the end of one span and `before` the start of another, or has null there. In order of their
+    starts, a span closes a gap if it starts after all earlier ones have ended, and one more row closes the last.
+    """
+    spans, owners, by_start = _proper(spans).select(*keys, "low", "high"), owners.select(*keys), by_time("low")
+    nulls_last = replace(by_start, number=F.coalesce(by_start.number, F.lit(2**63 - 1)))
+    fold_earlier, marks = sweep(spans, keys, nulls_last), stack([spans.join(owners, list(keys), "left_semi"), owners])
+    reached = fold_earlier(marks, {"after": (F.max, F.col("high"))})
+    closing = reached.where(F.coalesce(F.col("low") > F.col("after"), F.lit(True)))
+    number = (F.zeroifnull("_earlier") + 1).alias("gap_number")
+    counted = fold_earlier(closing, {"_earlier": (F.sum, F.lit(1))})
+    return counted.select(*keys, number, "after", F.col("low").alias("before"))
+
+
+def fold_enclosing(windows: DataFrame, spans: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:
+    """Each distinct key and window, with the folds (as in `running`) over the key's spans that hold all of the window.
+
+    Both have `low` and `high` as days since 1970, of type long. No window meets a span. A span's start is rounded up
+    to multiples of each power of two and a window's down, and they share one such pivot exactly if the span starts
+    first. Within a pivot, a running fold in order of falling ends does the rest. Rows are first reduced to one per
+    pivot and end, so a group has at most one row per day, however hot its key.
+    """
+    low, high, group = F.col("low"), F.col("high"), [*keys, "_pivot"]
+
+    def pivots(levels: Column, pivot_at: Callable[[Column], Column]) -> Column:
+        return F.explode(F.array_distinct(F.transform(F.sequence(F.lit(0), levels), pivot_at))).alias("_pivot")
+
+    values = (value.alias(name) for name, (_, value) in folds.items())
+    above = pivots(bit_length(high - low), lambda bits: -round_down(-low, bits))
+    offered = _proper(spans).select(*keys, high, *values, above).where(F.col("_pivot") <= high)
+    asked = windows.select(*keys, high, low, pivots(F.lit(DAY_BITS), lambda bits: round_down(low, bits)))
+
+    folded = [fold(name).alias(name) for name, (fold, _) in folds.items()]
+    ends = stack([offered, asked]).groupBy(*group, high).agg(F.collect_set(low).alias("_lows"), *folded)
+    reaching = Window.partitionBy(*group).orderBy(high.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    parts = ends.withColumns({name: fold(name).over(reaching) for name, (fold, _) in folds.items()})
+    return parts.withColumn("low", F.explode("_lows")).groupBy(*keys, low, high).agg(*folded)

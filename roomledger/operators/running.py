@@ -55,20 +55,30 @@ def running(rows: DataFrame, keys: Sequence[str], order: Order, folds: Folds) ->
     A fold is `F.sum`, `F.min` or `F.max`. The row's own value is left out, so a key's first row gets null.
     `rows` may be read more than once; write it out first if it is expensive.
     """
-
-    def within(frame: DataFrame, group: Sequence[str], *ordering: Column | str) -> DataFrame:
-        earlier = Window.partitionBy(*group).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
-        return frame.withColumns({name: fold(name).over(earlier) for name, (fold, _) in folds.items()})
-
-    values, block = {name: value for name, (_, value) in folds.items()}, block_of(rows, keys, order)
-    if block is None:
-        return within(rows.withColumns(values), keys, *order.position())
-    rows = rows.withColumns(values | {"_block": block, "_is_row": F.lit(True)})
-    totals = rows.dropna(subset="_block").groupBy(*keys, "_block")
-    totals = totals.agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
-    # What came before a block is folded in as an extra first row, which saves a join.
-    blocks = stack([rows, within(totals, keys, "_block").withColumn("_is_row", F.lit(False))])
-    return within(blocks, [*keys, "_block"], "_is_row", *order.position()).where("_is_row").drop("_is_row", "_block")
+    return sweep(rows, keys, order)(rows, folds)
+
+
+def sweep(sampled: DataFrame, keys: Sequence[str], order: Order) -> Callable[[DataFrame, Folds], DataFrame]:
+    """`running` with its blocks chosen once, for several passes over rows that have all columns of `sampled`."""
+    block = block_of(sampled, keys, order)
+
+    def fold_earlier(rows: DataFrame, folds: Folds) -> DataFrame:
+        def within(frame: DataFrame, group: Sequence[str], *ordering: Column | str) -> DataFrame:
+            earlier = Window.partitionBy(*group).orderBy(*ordering).rowsBetween(Window.unboundedPreceding, -1)
+            return frame.withColumns({name: fold(name).over(earlier) for name, (fold, _) in folds.items()})
+
+        values = {name: value for name, (_, value) in folds.items()}
+        if block is None:
+            return within(rows.withColumns(values), keys, *order.position())
+        rows = rows.withColumns(values | {"_block": block, "_is_row": F.lit(True)})
+        totals = rows.dropna(subset="_block").groupBy(*keys, "_block")
+        totals = totals.agg(*(fold(name).alias(name) for name, (fold, _) in folds.items()))
+        # What came before a block is folded in as an extra first row, which saves a join.
+        blocks = stack([rows, within(totals, keys, "_block").withColumn("_is_row", F.lit(False))])
+        folded = within(blocks, [*keys, "_block"], "_is_row", *order.position())
+        return folded.where("_is_row").drop("_is_row", "_block")
+
+    return fold_earlier
 
 
 def block_of(rows: DataFrame, keys: Sequence[str], order: Order) -> Column | None:
