@@ -1,14 +1,17 @@
 """Supplies taken from the stock and deliveries added to it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomledger.desk.checks import judge, look_up, missing, outcome
+from roomledger.desk.checks import accepted, judge, look_up, missing, outcome
 from roomledger.desk.lookups import with_employee, with_role_holder
 from roomledger.desk.posting import Posting, Rule, post
 from roomledger.functions import lists
 from roomledger.functions.labels import ACCOUNTANT
 from roomledger.operators.frames import stack
+from roomledger.operators.rationing import is_refused, ration
 from roomledger.operators.running import by_number, running
 from roomledger.reports.supplies import returning_stock_on_hand
 from roomledger.sources.database import Database, Folder, Source
@@ -16,9 +19,11 @@ from roomledger.sources.views import PURCHASED, WITHDRAWN
 
 RETURNING_SUPPLY = "R"
 RESUPPLY_PURCHASE = "R"
+SHORT_STOCK = "short_stock"
+SHELF = ["branch_number", "catalog_number"]
 
 
-def _check_withdrawals(posting: Posting, requests: DataFrame) -> DataFrame:
+def _judge_withdrawals(posting: Posting, requests: DataFrame) -> DataFrame:
     returning = posting.records("catalog_entries").where(F.col("supply_type") == RETURNING_SUPPLY)
     taken = with_employee(posting, requests, "employee_num").select("*", "_employee.branch_number")
     taken = with_role_holder(posting, taken, ACCOUNTANT, "accountant_num")
@@ -28,21 +33,34 @@ def _check_withdrawals(posting: Posting, requests: DataFrame) -> DataFrame:
         no_accountant=missing("accountant_num"),
         unknown_supply=missing("_supply"),
     )
+    recorders = lists.distinct_values(lists.extended(F.array("employee_num"), F.col("helper_nums")))
+    return posting.scratch.write(checked.withColumn("recorder_nums", recorders))
+
 
+def _opening_stock(db: Database, name: str) -> DataFrame:
+    stock = returning_stock_on_hand(db.spark, db)
+    return stock.select("branch_number", "returning_supply_number", "on_hand").toDF(*SHELF, name)
+
+
+def _check_withdrawals(posting: Posting, requests: DataFrame) -> DataFrame:
     # The stored stock enters the running balance as a row without a request number, which sorts first.
-    opening = returning_stock_on_hand(posting.db.spark, posting.db).select(
-        "branch_number", F.col("returning_supply_number").alias("catalog_number"), "on_hand"
-    )
-    ledger, shelf = stack([posting.scratch.write(checked), opening]), ["branch_number", "catalog_number"]
+    opening = posting.scratch.write(_opening_stock(posting.db, "on_hand"))
+    ledger = stack([_judge_withdrawals(posting, requests), opening])
     change = F.coalesce("on_hand", F.when(missing("reject"), -F.col("quantity").cast("long")))
-    recorders = lists.distinct_values(lists.extended(F.array("employee_num"), F.col("helper_nums")))
     return (
-        running(ledger, shelf, by_number("request_number"), {"on_hand": (F.sum, change)})
+        running(ledger, SHELF, by_number("request_number"), {"on_hand": (F.sum, change)})
         .where(~missing("request_number"))
-        .withColumns({"on_hand": F.zeroifnull("on_hand"), "recorder_nums": recorders})
+        .withColumn("on_hand", F.zeroifnull("on_hand"))
     )
 
 
+def _check_stock(posting: Posting, requests: DataFrame) -> DataFrame:
+    checked, stocks = _judge_withdrawals(posting, requests), _opening_stock(posting.db, "stock")
+    served = ration(accepted(checked), stocks, SHELF, "request_number", posting.scratch.write)
+    short = is_refused(F.col("quantity"), F.col("stock_before"))
+    return judge(checked.join(served, "request_number", "left"), **{SHORT_STOCK: short})
+
+
 def _record_withdrawals(posting: Posting, requests: DataFrame) -> None:
     posting.add(
         "inventory_entries",
@@ -60,6 +78,7 @@ WITHDRAWALS = Rule(
     record=_record_withdrawals,
     draws=["entry_number"],
 )
+STOCK_CHECKED_WITHDRAWALS = replace(WITHDRAWALS, check=_check_stock)
 
 
 def supply_withdrawal_posting(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
@@ -80,6 +99,22 @@ def supply_withdrawal_posting(spark: SparkSession, source: Source, target: Folde
     )
 
 
+def stock_checked_withdrawals(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
+    """Like `supply_withdrawal_posting`, but issue supplies only while the branch has enough.
+
+    A request for more than is left is refused whole and takes nothing, so a later, smaller one may still be served. A
+    null quantity takes nothing, and a negative one adds. Requests that reach the shelf show its stock before and after.
+
+    Rejects: `unknown_employee`, `no_accountant`, `unknown_supply`, `short_stock`.
+    """
+    decided = post(Database.open(spark, source), target, STOCK_CHECKED_WITHDRAWALS)
+    left = F.col("stock_before") - F.zeroifnull(F.when(missing("reject"), F.col("quantity")))
+    supply = F.col("catalog_number").alias("supply_number")
+    shelf = F.struct("entry_number", "branch_number", supply, "quantity", "stock_before", left.alias("stock_after"))
+    at_shelf = decided.select("request_number", "reject", F.when(~missing("stock_before"), shelf).alias("shelf"))
+    return at_shelf.select("request_number", "reject", "shelf.*")
+
+
 def _check_receipts(posting: Posting, requests: DataFrame) -> DataFrame:
     purchases = posting.records("money_transactions").where(F.col("kind") == "purchase")
     receipts = look_up(

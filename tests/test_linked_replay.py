@@ -97,7 +97,7 @@ def odd_tables_with_links():
             own = row["request_number"]
             earlier = [number for number in fitting[argument] if number < own]
             strays = [own, own - 1, state.choice(fitting[argument]), state.choice(fitting["guest_num"])]
-            row[f"{argument}_from"] = state.choice(earlier if state.random() < 0.85 else strays)
+            row[f"{argument}_from"] = state.choice(earlier if earlier and state.random() < 0.85 else strays)
     return tables | {"followup_requests": state.sample(followups + followups[:200], len(followups) + 200)}
 
 
