@@ -35,9 +35,11 @@ RETURN SELECT rental_number
 
 -- name: open_bill
 -- The bill of a rental's earliest period that holds the moment.
+-- BETWEEN would compute the moment below the filter, and so pair every call with every period.
 CREATE OR REPLACE TEMPORARY FUNCTION open_bill(rental BIGINT, moment TIMESTAMP_NTZ) RETURNS TABLE
 RETURN SELECT bill_number FROM open_periods
-       WHERE rental_number = rental AND open_month = trunc(date(moment), 'month') AND moment BETWEEN opens AND closes;
+       WHERE rental_number = rental AND open_month = trunc(date(moment), 'month')
+         AND opens <= moment AND moment <= closes;
 
 -- name: last_bill_line
 -- A bill's highest line number, 1 if it has no lines.
