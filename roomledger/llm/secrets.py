@@ -41,14 +41,27 @@ class Kind:
 
 
 _IS, _SIGNS = r"""["']?\x20*[:=]\x20*["']?""", (":", "=")
-_SECRET_IS = f"(?i)(?:password|passwd|secret|token|api_?key){_IS}"
+_SECRET_NAMES = "password|passwd|secret|token|api_?key"
+_SECRET_IS = f"(?i)(?:{_SECRET_NAMES}){_IS}"
 _VALUE, _BASE64 = "[A-Za-z0-9+/_.=-]", "[A-Za-z0-9+/_-]"
+# A value up to its closing quote, or else to white space; and the test that it has more than the usual characters.
+_IS_ANYTHING = r"""["']?\x20*+[:=]\x20*+(?:"[^"\n]{3,}+(?=")|'[^'\n]{3,}+(?=')|["']?[^\s"']\S{2,}+)"""
+_PUNCTUATED = f"(?s)^(?>[A-Za-z_]+{_IS}{_VALUE}*)."
 
 KINDS = (
     Kind("assign", SECRET, f"{_SECRET_IS}{_VALUE}+", _SIGNS, accept=f"^{_SECRET_IS}{_VALUE}{{8}}", strong=True),
     Kind("access", IDENTIFIER, "AKIA[A-Z0-9]{12,}", ("AKIA",), strong=True),
     Kind("hex", SECRET, "[0-9a-f]{32,}", strong=True),
     Kind("url_login", SECRET, r"(?<=://)[^\s:/@]++:[^\s/@]++(?=@)", ("://",), strong=True),
+    Kind(
+        "long_phrase",
+        SECRET,
+        f"(?i)(?:{_SECRET_NAMES})(?={_IS}{_VALUE}{{8}}){_IS_ANYTHING}",
+        _SIGNS,
+        accept=_PUNCTUATED,
+        strong=True,
+    ),
+    Kind("phrase", SECRET, f"(?i)(?:{_SECRET_NAMES}|pwd|pass){_IS_ANYTHING}", _SIGNS, accept=_PUNCTUATED),
     Kind("short", SECRET, f"{_SECRET_IS}{_VALUE}{{3,7}}(?!{_VALUE})|p(?:wd|ass){_IS}{_VALUE}{{3,}}", _SIGNS),
     Kind("opaque", SECRET, f"(?<!{_BASE64}){_BASE64}{{20,}}={{0,2}}", accept="^(?=.*[0-9])(?=.*[a-z])(?=.*[A-Z])"),
     Kind("user", IDENTIFIER, rf"(?i)(?:user(?:_?name|_?id)?|login|account|client_?id){_IS}[a-z0-9._@+-]{{2,}}", _SIGNS),
