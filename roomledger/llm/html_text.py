@@ -1,25 +1,29 @@
 """The visible text of web pages, laid out much as a text browser would: blocks, lists and aligned tables."""
 
+import math
 import re
-import unicodedata
+from collections import defaultdict
 from collections.abc import Generator, Iterator
 from dataclasses import dataclass, field
 from html import unescape
-from itertools import zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.llm.batches import map_texts
+from roomledger.llm.text_boxes import Box, Piece, stacked
 
-WIDEST_COLUMN = 60
-WIDEST_SPAN = 64
+COLUMN_CHARS = 60
+COLUMN_GAP = 2
+# The HTML standard's own limit.
+WIDEST_SPAN = 1000
 
 # Groups of elements, from the parsing and rendering rules of the HTML standard.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 RAW_TEXT = set("iframe noembed noframes noscript script style textarea title".split())
 UNSEEN = RAW_TEXT - {"textarea"} | set("audio canvas datalist defs desc template video".split())
+FORMATTING = set("a b big code em font i nobr s small strike strong tt u".split())
 HEADINGS = {f"h{level}" for level in range(1, 7)}
 LISTS = {"menu", "ol", "ul"}
 CELLS = {"td", "th"}
@@ -35,7 +39,6 @@ SCOPE = TABLE_SCOPE | CELLS | {"button", "caption", "object"}
 
 # The open elements that a start tag ends, and those beyond which it doesn't look for them.
 IMPLIED_ENDS = {
-    "a": ({"a"}, SCOPE | BLOCKS),
     "li": ({"li"}, SCOPE | LISTS),
     "option": ({"option"}, SCOPE | {"select"}),
     "tr": ({"caption", "tr"}, TABLE_SCOPE),
@@ -57,29 +60,32 @@ STYLE_RULE = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([a-z
 ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 WHITE_SPACE = re.compile(r"[ \t\n\r\f]{2,}|[\t\n\r\f]")
 
-# A step of the layout. It yields each step that it would call, and is sent that one's lines.
-_Step = Generator["_Step", list[str] | None, list[str] | None]
+# A step of the layout. It yields each step that it would call, and is sent that one's box.
+_Step = Generator["_Step", Box | None, Box | None]
 
 
-def extract_text(pages: DataFrame, *, html: str = "html", text: str = "text") -> DataFrame:
+def extract_text(
+    pages: DataFrame, *, html: str = "html", text: str = "text", column_chars: int = COLUMN_CHARS
+) -> DataFrame:
     """Add the visible text of each page, without a shuffle.
 
     Missing start and end tags are implied as in a browser. Scripts, comments, closed dialogs and details, and whatever
     `hidden` or an inline style hides are left out; style sheets aren't applied. Paragraphs and headings stand between
-    blank lines, list items are marked and indented, and the cells of a table are padded into columns.
+    blank lines, list items are marked and indented, and the cells of a table are padded into columns. A cell with
+    another to its right is wrapped between words at `column_chars`.
 
     A null page gives a null text and an empty page an empty one. Pages of any length or depth are rendered whole. Each
     row stands alone, so rows may repeat. Other columns stay, except that one named like the result is replaced.
     """
 
     def render_all(sources: pa.Array) -> pa.Array:
-        return pa.array(map(render, sources.to_pylist()), pa.string())
+        return pa.array((render(source, column_chars) for source in sources.to_pylist()), pa.string())
 
     rendered = map_texts(html, lambda: render_all, "string")
     return pages.withColumn(text, F.when(F.col(html).isNotNull(), rendered))
 
 
-def render(source: str) -> str:
+def render(source: str, column_chars: int = COLUMN_CHARS) -> str:
     source, tree, done = source.replace("\r\n", "\n"), _TreeBuilder(), 0
     found = MARKUP.search(source)
     while found:
@@ -96,7 +102,7 @@ def render(source: str) -> str:
                 resume = re.compile(rf"(?i)</{tag}[\s/>]|\Z").search(source, done).start()
         found = MARKUP.search(source, resume)
     tree.add_text(source[done:])
-    return "\n".join(_run(_lines(tree.open[0].children)))
+    return _run(_Layout(column_chars).content(tree.finish())).painted()
 
 
 @dataclass(slots=True)
@@ -104,8 +110,10 @@ class _Element:
     tag: str
     attributes: dict[str, str] = field(default_factory=dict)
     breaks: int = 0
-    visible: bool = True
+    displayed: bool = True
+    visible: bool | None = None
     verbatim: bool = False
+    ended: bool = False
     children: list["_Element | str"] = field(default_factory=list)
 
     def number(self, attribute: str, default: int) -> int:
@@ -117,18 +125,22 @@ class _Element:
 
 
 class _TreeBuilder:
-    """Builds the tree of what is displayed. A hidden element is opened, to take its content, but never attached."""
+    """Builds the tree of what is displayed. While a hidden element is open, nothing that begins and ends is kept."""
 
     def __init__(self):
-        self.open = [_Element("body")]
+        self.open = [_Element("body", visible=True)]
         # Where each tag is open, so that no search has to walk a deep stack.
         self.depths: dict[str, list[int]] = {}
+        self.hidden_open = 0
+        self.setting_visibility = self.open[:]
 
     def start(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in ("head", "colgroup") or tag in TABLE_PARTS and not self._find({"table"}, TABLE_SCOPE):
             return
         if tag in BLOCKS:
             self._close({"p"}, SCOPE)
+        elif tag == "a":
+            self.end(tag)
         while tag in IMPLIED_ENDS and self._close(*IMPLIED_ENDS[tag]):
             pass
         if tag in CELLS and not self._find({"tr"}, TABLE_SCOPE):
@@ -140,26 +152,33 @@ class _TreeBuilder:
         breaks = 0 if display.startswith("inline") else own_line + (tag in SPACED)
         if tag in LISTS and self._find({"li"}, SCOPE):
             breaks = min(breaks, 1)
-        visible = {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility"), parent.visible)
-        verbatim = parent.verbatim or tag in ("pre", "textarea") or style.get("white-space", "").startswith("pre")
-        element = _Element(tag, attributes, breaks, visible, verbatim)
-        if parent.shows(tag) and tag not in UNSEEN and display != "none" and (tag != "dialog" or "open" in attributes):
+        visible = {"hidden": False, "collapse": False, "visible": True}.get(style.get("visibility"))
+        spacing = style.get("white-space", "pre" if parent.verbatim or tag in ("pre", "textarea") else "")
+        folded = not parent.shows(tag) or tag == "dialog" and "open" not in attributes
+        displayed = not folded and tag not in UNSEEN and display != "none"
+        element = _Element(tag, attributes, breaks, displayed, visible, spacing.startswith("pre"))
+        if displayed and not (tag in VOID and self.hidden_open):
             parent.children.append(element)
         if tag not in VOID:
             self.depths.setdefault(tag, []).append(len(self.open))
             self.open.append(element)
+            self.hidden_open += not displayed
+            if visible is not None:
+                self.setting_visibility.append(element)
 
     def end(self, tag: str) -> None:
         if tag == "br" or tag == "p" and not self._find({"p"}, SCOPE):
             self.start(tag, {})
         if tag in TABLE_PARTS or tag in UNSEEN or tag == "table":
             self._close({tag}, TABLE_SCOPE)
-        else:
-            self._close(HEADINGS if tag in HEADINGS else {tag}, SCOPE if tag in BLOCKS else SCOPE | BLOCKS)
+        elif not self._close(HEADINGS if tag in HEADINGS else {tag}, SCOPE if tag in BLOCKS else SCOPE | BLOCKS):
+            # A block that is open inside a formatting element stays open, but is no longer hidden by it.
+            if tag in FORMATTING and (depth := self._find({tag}, SCOPE)):
+                self._retire(self.open[depth])
 
     def add_text(self, written: str) -> None:
         parent = self.open[-1]
-        if written and parent.visible and parent.shows(None):
+        if written and not self.hidden_open and self.setting_visibility[-1].visible and parent.shows(None):
             data = unescape(ENDLESS_NUMBER.sub("\ufffd", written))
             parent.children.append(data.removeprefix("\n") if parent.tag == "pre" and not parent.children else data)
 
@@ -172,15 +191,32 @@ class _TreeBuilder:
 
     def _close(self, tags: set[str], scope: set[str]) -> bool:
         depth = self._find(tags, scope)
-        while 0 < depth < len(self.open):
-            tag = self.open.pop().tag
-            self.depths[tag].pop()
-            if not self.depths[tag]:
-                del self.depths[tag]
+        while 0 < depth < len(self.open) or self.open[-1].ended:
+            element = self.open.pop()
+            if not element.ended:
+                self._retire(element)
+                if element.displayed and self.hidden_open:
+                    self.open[-1].children.pop()
+            elif not element.displayed:
+                self.open[-1].children.append(element)
         return depth > 0
 
+    def _retire(self, element: _Element) -> None:
+        element.ended = True
+        self.depths[element.tag].pop()
+        if not self.depths[element.tag]:
+            del self.depths[element.tag]
+        self.hidden_open -= not element.displayed
+        while self.setting_visibility[-1].ended:
+            self.setting_visibility.pop()
+
+    def finish(self) -> _Element:
+        while len(self.open) > 1:
+            self._close({self.open[-1].tag}, set())
+        return self.open[0]
 
-def _run(step: _Step) -> list[str]:
+
+def _run(step: _Step) -> Box:
     """Run a step on a stack of its own, as pages can be nested more deeply than Python's calls."""
     waiting, result = [step], None
     while waiting:
@@ -193,52 +229,80 @@ def _run(step: _Step) -> list[str]:
     return result
 
 
-def _lines(nodes: list[_Element | str]) -> _Step:
-    """Lay out nodes. Neighbouring breaks merge into the largest, and blanks collapse unless they are verbatim."""
-    pieces, written, breaks, blank = [], [], 0, False
-    yield _flow(nodes, pieces, verbatim=False)
-    for piece in pieces:
-        if piece is None:
-            blank = True
-        elif isinstance(piece, int):
-            breaks = max(breaks, piece)
-        elif piece:
-            after_break = not written or written[-1].endswith("\n")
-            written += ["\n" * (breaks - after_break) or " " * (blank and not after_break), piece]
-            breaks, blank = 0, False
-    text = "\n".join(line.rstrip() for line in "".join(written).replace("\xa0", " ").split("\n")).strip("\n")
-    return text.split("\n") if text else []
-
-
-def _flow(
-    nodes: list[_Element | str], pieces: list[str | int | None], verbatim: bool, number: int | None = None
-) -> _Step:
-    """Add to `pieces` the text, the line breaks that a block asks for, and None for a blank that may collapse."""
-    for node in nodes:
-        if isinstance(node, str):
-            text = node if verbatim else WHITE_SPACE.sub(" ", node)
-            edges = [None if edge == " " and not verbatim else "" for edge in (text[:1], text[-1:])]
-            pieces += (edges[0], text if verbatim else text.strip(" "), edges[1])
-            continue
-        pieces.append(node.breaks)
-        if node.tag == "br":
-            pieces.append("\n")
-        elif node.tag == "table":
-            pieces.append("\n".join((yield _table(node))))
-        elif node.tag in ("li", "dd", "blockquote") and node.breaks:
-            mark = "- " if node.tag == "li" else "  "
-            if node.tag == "li" and number is not None:
-                number = node.number("value", number) + 1
-                mark = f"{number - 1}. "
-            lines = yield _content(node)
-            pieces.append(mark + f"\n{' ' * len(mark)}".join(lines) if lines else "")
-        else:
-            yield _flow(node.children, pieces, node.verbatim, node.number("start", 1) if node.tag == "ol" else None)
-        pieces.append(node.breaks)
-
-
-def _content(element: _Element) -> _Step:
-    return _lines([_Element("span", verbatim=element.verbatim, children=element.children)])
+@dataclass(frozen=True)
+class _Layout:
+    """The steps of the layout. Each makes a box that holds its inner boxes as they are, so no line is ever copied."""
+
+    column_chars: int
+    wraps: bool = False
+
+    def content(self, element: _Element) -> _Step:
+        pieces = []
+        yield self._flow(element, pieces)
+        return stacked(pieces, self.column_chars if self.wraps else None)
+
+    def _flow(self, parent: _Element, pieces: list[Piece]) -> _Step:
+        number = step = -1 if "reversed" in parent.attributes else 1
+        if parent.tag == "ol":
+            items = sum(not isinstance(node, str) and node.tag == "li" for node in parent.children)
+            number = parent.number("start", 1 if step > 0 else items)
+        for node in parent.children:
+            if isinstance(node, str):
+                text = node if parent.verbatim else WHITE_SPACE.sub(" ", node)
+                edges = [None if edge == " " and not parent.verbatim else "" for edge in (text[:1], text[-1:])]
+                pieces += (edges[0], text if parent.verbatim else text.strip(" "), edges[1])
+                continue
+            pieces.append(node.breaks)
+            if node.tag == "br":
+                pieces.append("\n")
+            elif node.tag == "table":
+                pieces.append((yield self._table(node)))
+            elif node.tag in ("li", "dd", "blockquote") and node.breaks:
+                mark = "- " if node.tag == "li" else "  "
+                if node.tag == "li" and parent.tag == "ol":
+                    number = node.number("value", number) + step
+                    mark = f"{number - step}. "
+                pieces.append((yield self.content(node)).after(mark))
+            else:
+                yield self._flow(node, pieces)
+            pieces.append(node.breaks)
+
+    def _table(self, table: _Element) -> _Step:
+        """The caption and misplaced content, then the rows. A column starts where the widest cell before it allows."""
+        strays, rows, ending = [], [], defaultdict(list)
+        for row in _grid(table, strays):
+            rows.append(cells := [])
+            for column, stop, cell in row:
+                is_last = cell is row[-1][-1]
+                cells.append((column, (yield _Layout(self.column_chars, self.wraps or not is_last).content(cell))))
+                ending[stop].append((column, 0 if is_last and cell.number("rowspan", 1) == 1 else cells[-1][1].width))
+        starts, reached = {0: 0}, 0
+        for stop, cells in sorted(ending.items()):
+            starts[stop] = reached = max(reached, *(starts[column] + width + COLUMN_GAP for column, width in cells))
+        box = yield self.content(_Element("caption", children=strays))
+        for cells in rows:
+            top = box.height
+            for column, content in cells:
+                box.place(content, starts[column], top)
+        return box
+
+
+def _grid(table: _Element, strays: list[_Element | str]) -> Iterator[list[tuple[int, int, _Element]]]:
+    """Row by row, each cell after its first column and the one after its last. No cell spans two groups of rows."""
+    at, spanning = 0, {}
+    for part in _gather(table, ROW_GROUPS | {"tr"}, strays):
+        taken = spanning if part.tag == "tr" else {}
+        for row in [part] if part.tag == "tr" else _gather(part, {"tr"}, strays):
+            cells, column = [], 0
+            for cell in _gather(row, CELLS, strays):
+                while column in taken and taken[column][0] > at:
+                    column = taken[column][1]
+                stop = column + min(max(cell.number("colspan", 1), 1), WIDEST_SPAN)
+                taken[column] = at + (cell.number("rowspan", 1) or math.inf), stop
+                cells.append((column, stop, cell))
+                column = stop
+            yield cells
+            at += 1
 
 
 def _gather(element: _Element, tags: set[str], strays: list[_Element | str]) -> Iterator[_Element]:
@@ -252,30 +316,3 @@ def _gather(element: _Element, tags: set[str], strays: list[_Element | str]) ->
             yield child
         else:
             waiting += reversed(child.children)
-
-
-def _table(table: _Element) -> _Step:
-    """The caption and misplaced content, then the rows. A cell wider than `WIDEST_COLUMN` overflows its column."""
-    strays, rows, widths, taken_until = [], [], {}, {}
-    for at, row in enumerate(_gather(table, {"tr"}, strays)):
-        rows.append(cells := [])
-        for cell in _gather(row, CELLS, strays):
-            while taken_until.get(len(cells), 0) > at:
-                cells.append([])
-            lines = yield _content(cell)
-            column, span = len(cells), min(max(cell.number("colspan", 1), 1), WIDEST_SPAN)
-            widths[column] = min(max([widths.get(column, 0), *map(_width, lines)]), WIDEST_COLUMN)
-            taken_until |= dict.fromkeys(range(column, column + span), at + cell.number("rowspan", 1))
-            cells += [lines] + [[]] * (span - 1)
-    return (yield _lines(strays)) + [
-        "  ".join(text + " " * (widths.get(column, 0) - _width(text)) for column, text in enumerate(line))
-        for cells in rows
-        for line in zip_longest(*cells, fillvalue="")
-    ]
-
-
-def _width(text: str) -> int:
-    """Columns on a terminal: two for a wide character and none for a combining one."""
-    if text.isascii():
-        return len(text)
-    return sum(1 + (unicodedata.east_asian_width(each) in "WF") for each in text if not unicodedata.combining(each))

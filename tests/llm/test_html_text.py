@@ -1,3 +1,6 @@
+import time
+from itertools import zip_longest
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -30,6 +33,12 @@ LAYOUTS = {
         "a  b     c\n   日本  e\nf        g\n         h"
     ),
     "<table>stray<form><tr><td><table><td>a<td>b<tr><td>c</table><td>d</table><td>e": "stray\na  b  d\nc\n\ne",
+    "<a hidden href=x><div>a</a></div><p>rest of page": "rest of page",
+    "<font style='display:none'><ul><li>a<br><li>b</font>c</ul>d": "- c\n\nd",
+    "<b hidden><i style='visibility:hidden'><p>a</b>b</i>c": "c",
+    "<a hidden><div>a<a>b</a></div>c": "b\nc",
+    "<ol reversed><li>a<li>b</ol><pre>c  d<b style='white-space:normal'>  e</b></pre>": "2. a\n1. b\n\nc  d e",
+    "<table><tbody><tr><td rowspan=0>a<td>b<tr><td>c<tbody><tr><td>d<td>e</table>": "a  b\n   c\nd  e",
 }
 TAGS = "p div b a ul ol li table tr td th caption tbody pre br h1 dd blockquote select option button".split()
 
@@ -45,6 +54,48 @@ def test_unclosed_wrappers_change_no_layout(wrapper, depth):
     assert {source: render(wrapper * depth + source) for source in LAYOUTS} == LAYOUTS
 
 
+def test_wide_cells_and_spans_keep_later_columns_aligned():
+    for wide in ("x" * 80, "word " * 40):
+        lines = render(f"<table><tr><td>{wide}<td>|<tr><td>short<td>|</table>").split("\n")
+        assert len({line.index("|") for line in lines if "|" in line}) == 1
+        assert " ".join(lines).replace("|", "").split() == [*wide.split(), "short"] and max(map(len, lines)) <= 83
+    spanned, plain = render(f"<table><tr><td colspan=70>a<td>|<tr>{'<td>b' * 70}<td>|</table>").split("\n")
+    assert spanned.index("|") == plain.index("|") == 210
+
+
+def test_time_follows_the_size_of_the_output():
+    started = time.process_time()
+    assert render("<ul><li>x" * 4000).split("\n") == [f"{'  ' * depth}- x" for depth in range(4000)]
+    assert render("<table><td>x" * 20_000).split() == ["x"] * 20_000
+    assert time.process_time() - started < 20
+
+
+def written_and_laid_out(node):
+    """The markup and the lines of a word, a list of nodes, or a table as a tuple of rows of two nodes."""
+    if isinstance(node, str):
+        return node, [node]
+    if isinstance(node, list):
+        items = list(map(written_and_laid_out, node))
+        lines = [("  " if at else "- ") + line for _, item in items for at, line in enumerate(item)]
+        return f"<ul>{''.join(f'<li>{markup}' for markup, _ in items)}</ul>", lines
+    rows = [list(map(written_and_laid_out, row)) for row in node]
+    width = max(len(line) for (_, left), _ in rows for line in left) + 2
+    beside = (pair for (_, left), (_, right) in rows for pair in zip_longest(left, right, fillvalue=""))
+    lines = [(left.ljust(width) + right).rstrip() for left, right in beside]
+    return f"<table>{''.join(f'<tr><td>{left}<td>{right}' for (left, _), (right, _) in rows)}</table>", lines
+
+
+def lists_and_tables(inner):
+    return st.lists(inner, min_size=1) | st.lists(st.tuples(inner, inner), min_size=1).map(tuple)
+
+
+@given(st.recursive(st.text("abc", min_size=1, max_size=70), lists_and_tables, max_leaves=20))
+@settings(deadline=None, database=None, max_examples=200)
+def test_generated_pages_equal_a_recursive_layout(node):
+    markup, lines = written_and_laid_out(node)
+    assert render(markup).split("\n") == lines
+
+
 def test_tables_and_lists_nest_to_any_depth():
     assert render("<table><td>" * 2000 + "a<td>b<p hidden><b>c</b></p>") == "a  b"
     assert render("<ul><li>" * 2000 + "a") == "- " * 2000 + "a"
