@@ -1,9 +1,11 @@
 """From raw documents to packed training sequences.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder, and works on all that the stage before it
-kept. All but the last return the columns of their input, whatever those are, and no rows give no rows.
+kept. All but the last return the columns of their input, whatever those are, and no rows give no rows. Texts of
+any length are handled whole.
 """
 
+import warnings
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roomledger.llm.contamination import drop_contaminated
 from roomledger.llm.frames import spare_name, stage
-from roomledger.llm.language import drop_rejected, fit_languages
+from roomledger.llm.language import drop_letterless, drop_rejected, fit_languages
 from roomledger.llm.packing import pack_documents
 from roomledger.llm.queries import read_table
 from roomledger.llm.secrets import redact_secrets
@@ -23,9 +25,14 @@ from roomledger.sources.files import Scratch
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages in `lang`, and drop the texts that the model rejects, null and empty ones among them.
 
-    A row with a null id or `lang` is judged like any other. If no row has a `lang`, no text can be accepted.
+    A row with a null id or `lang` is judged like any other. If no row has a `lang`, as in a raw crawl, there is
+    nothing to judge by: every text with a letter stays, and a warning says so.
     """
-    return drop_rejected(docs, fit_languages(docs))
+    model = fit_languages(docs)
+    if model.languages:
+        return drop_rejected(docs, model)
+    warnings.warn("no document has a lang to learn from, so none is dropped for its language", stacklevel=2)
+    return drop_letterless(docs)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,7 +41,10 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the corpus's `benchmark`. Null and empty texts stay."""
+    """Drop the documents that hold a passage of the corpus's `benchmark`. Null and empty texts stay.
+
+    An item so short and common that it would take over 1 % of the documents is named in an error instead.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 

@@ -3,6 +3,7 @@
 import ctypes
 import gc
 import sys
+import unicodedata
 from collections.abc import Callable, Iterator
 from functools import wraps
 from typing import NamedTuple
@@ -15,7 +16,6 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 4 * 2**20
 MEMO_BYTES = 32 * 2**20
-LONGEST_SPELLING = 48
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 ArrayFunction = Callable[[pa.Array], pa.Array]
@@ -147,11 +147,18 @@ class WordMemo:
 
 
 def spellings(words: pa.Array) -> tuple[list[str], np.ndarray]:
-    """The lower-case letters of each word, in as many pieces as a very long word needs, and the words' bounds."""
+    """The lower-case letters of each word that has any, and the words' bounds among these."""
     letters = pc.replace_substring_regex(pc.utf8_lower(words), r"[^\p{L}\p{M}]+", "")
-    step = LONGEST_SPELLING
-    pieces = [word[at : at + step] for word in letters.to_numpy(False) for at in range(0, len(word), step)]
-    return pieces, bounds_of(-(-pc.utf8_length(letters).to_numpy() // step))
+    spelled = pc.binary_length(letters).to_numpy() > 0
+    return letters.filter(spelled).to_numpy(False).tolist(), bounds_of(spelled)
+
+
+def folding_table(categories: str) -> np.ndarray:
+    """For each code point its lower case, or a blank if it is in none of the categories. Rare planes are unchanged."""
+    table = np.arange(0x110000, dtype=np.uint32)
+    common = map(chr, range(0x10000))
+    table[:0x10000] = [ord(each.lower()[0] if unicodedata.category(each)[0] in categories else " ") for each in common]
+    return table
 
 
 def code_points(text: str) -> np.ndarray:

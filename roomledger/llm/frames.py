@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roomledger.sources.files import Scratch
 
 MOST_CLASSES = 500
+SNIPPETS_PER_LABEL = 10
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -53,11 +54,14 @@ def with_fields(rows: DataFrame, fields: Column) -> DataFrame:
     return rows.withColumns({field: rows[name][field] for field in rows.schema[name].dataType.names}).drop(name)
 
 
-def draw_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_chars: int) -> list[tuple[str, object]]:
+def draw_sample(
+    docs: DataFrame, labels: DataFrame, max_texts: int, max_chars: int, *, snippets: bool = False
+) -> list[tuple[str, object]]:
     """Collect distinct `(text, label)` pairs to learn from: at most `max_texts` whole texts and `max_chars` in all.
 
     `labels` has `doc_id` and `label`. Each label gets an equal share of both bounds, and a text that doesn't fit
     is passed over. So are rows with a null id, label or text. The choice rests on hashes, not on partitioning.
+    Where a part of a text has its label too, ask for `snippets`: a text above a tenth of a share then gives its middle.
     """
     labels = labels.select("doc_id", "label").dropna()
     counts = labels.groupBy("label").count().take(MOST_CLASSES + 1)
@@ -71,6 +75,10 @@ def draw_sample(docs: DataFrame, labels: DataFrame, max_texts: int, max_chars: i
     drawn = labels.withColumn("lot", lot).where("lot < 1").distinct().orderBy("lot", "label").limit(max_texts)
     with Scratch(docs.sparkSession) as scratch:
         found = docs.select("doc_id", "text").dropna().join(F.broadcast(drawn), "doc_id")
+        if snippets:
+            size = F.lit(max(chars_each // SNIPPETS_PER_LABEL, 1))
+            skipped = F.greatest(F.shiftright(F.length("text") - size, 1), F.lit(0))
+            found = found.withColumn("text", F.substr("text", skipped + 1, size))
         found = scratch.write(found.select("text", "label", F.xxhash64("text", "label").alias("key")))
         sizes = found.select("key", "label", F.length("text")).distinct().orderBy("key").take(max_texts)
         spent, chosen = Counter(), []

@@ -59,10 +59,11 @@ def fit_languages(
 
     Four in five texts of each language are learned from, in draws of 2,048 short snippets. The fifth calibrates the
     scores, and shows what share of a text's subwords should be familiar. Rows with a null id, text or `lang` teach
-    nothing, and repeated texts count once. Without any example the model calls every text undetermined.
+    nothing, repeated texts count once, and a very long one teaches by its middle. Without any example the model has
+    no `languages`, and calls every text undetermined.
     """
     labels = docs.select("doc_id", F.col("lang").cast("string").alias("label"))
-    sample = sorted(draw_sample(docs, labels, max_texts, max_chars), key=lambda row: row[1])
+    sample = sorted(draw_sample(docs, labels, max_texts, max_chars, snippets=True), key=lambda row: row[1])
     texts = pa.array([text for text, _ in sample], pa.string())
     usable = _has_letter(texts)
     languages, classes = np.unique(np.array([label for _, label in sample])[usable], return_inverse=True)
@@ -90,10 +91,20 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, min_score: floa
 
 
 def drop_rejected(docs: DataFrame, model: LanguageModel, *, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows that `identify_languages` doesn't reject, with their columns unchanged."""
+    """The rows that `identify_languages` doesn't reject, with their columns unchanged.
+
+    A model that has learned nothing would reject every text, so it raises `ValueError` if any has a letter.
+    """
+    if not model.languages and not drop_letterless(docs).isEmpty():
+        raise ValueError("the model knows no language and would drop every document; fit it on rows that have a lang")
     return docs.where(~_verdict(model, min_score).rejected)
 
 
+def drop_letterless(docs: DataFrame) -> DataFrame:
+    """The rows whose text has a letter. Any model rejects the others."""
+    return docs.where(F.col("text").rlike(r"\p{L}"))
+
+
 def _verdict(model: LanguageModel, min_score: float) -> Column:
     def start_task() -> ArrayFunction:
         memo, names = _word_memo(model), pa.array([UNDETERMINED, *model.languages])

@@ -4,8 +4,9 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from roomledger.llm.batches import code_points, hash_shape
 from roomledger.llm.frames import draw_sample
-from roomledger.llm.language import drop_rejected, fit_languages, identify_languages
+from roomledger.llm.language import HASH_BITS, drop_rejected, fit_languages, identify_languages
 from tests.llm.corpus import SYLLABLES, documents, plan_of, prose
 
 
@@ -65,6 +66,32 @@ def test_with_nothing_to_learn_from_all_is_undetermined(spark):
     assert identify_languages(nothing, untrained).collect() == []
     (row,) = identify_languages(documents(spark, [(1, "text")]), untrained).collect()
     assert (row.lang_pred, row.score, row.rejected) == ("und", 0.0, True)
+    assert drop_rejected(documents(spark, [(1, "123"), (2, None)]), untrained).collect() == []
+    with pytest.raises(ValueError, match="knows no language"):
+        drop_rejected(documents(spark, [(1, "text")]), untrained)
+
+
+def test_a_language_given_only_in_very_long_texts_is_learned(spark):
+    state = random.Random(4)
+    rows = [(n, prose(state, 30, "north"), "north") for n in range(40)]
+    rows += [(n, prose(state, 20_000, "south"), "south") for n in (40, 41)]
+    docs = documents(spark, rows, "lang string")
+    found = identify_languages(docs, fit_languages(docs, max_chars=40_000, draws_per_language=1)).collect()
+    assert all(row.lang_pred == row.lang and not row.rejected for row in found[-2:])
+
+
+def test_scores_equal_an_average_over_the_subwords_of_whole_words(spark, model):
+    def chances(text):
+        framed = [f"<{letters}>" for word in text.lower().split() if (letters := "".join(filter(str.isalpha, word)))]
+        parts = [word[at : at + size] for word in framed for size in (1, 2, 3, 4) for at in range(len(word) - size + 1)]
+        rows = [hash_shape(code_points(part), tuple(range(len(part))), HASH_BITS)[0] for part in parts]
+        logits = model.embeddings[rows].astype(float).mean(0) @ model.weights * model.scale * len(rows) ** model.growth
+        return np.exp(logits - logits.max()) / np.exp(logits - logits.max()).sum()
+
+    texts = ["Kari, 12 lami!", "ra", "dorfi шако", "karilami" * 20, "x" + "karilami" * 20]
+    for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
+        expected = chances(row.text)
+        assert (row.lang_pred, row.score) == (model.languages[expected.argmax()], pytest.approx(expected.max(), abs=1e-4))
 
 
 def test_a_sample_keeps_its_bounds_however_the_rows_are_partitioned(spark):
