@@ -6,17 +6,27 @@ a window that slides along overlapping bands of diagonals, and only where they r
 outwards from them. The filter loses no match, wherever in the item it begins.
 """
 
-import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import lru_cache, reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomledger.llm.batches import bounds_of, code_points, hash_shape, map_texts, owners_of, ranges, run_starts
+from roomledger.llm.batches import (
+    bounds_of,
+    code_points,
+    folding_table,
+    hash_shape,
+    map_texts,
+    owners_of,
+    ranges,
+    run_starts,
+    slices,
+)
 from roomledger.llm.frames import row_key, spare_name, stage
 from roomledger.sources.files import Scratch
 
@@ -24,9 +34,13 @@ LEAK_FIELDS = ["item_id", "passage", "start", "end", "edits"]
 LEAKS = f"array<struct<{', '.join(f'{name}: bigint' for name in LEAK_FIELDS)}>>"
 HASH_BITS = 22
 OFFSET_BITS = 31
-CODE_POINT_BITS = 21
 HITS_AT_ONCE = 2**21
 SEEDS_AT_ONCE = 2**14
+BYTES_AT_ONCE = 2**20
+INDEXES_KEPT = 3
+# One character between two blanks.
+SHORTEST_Q = 3
+NAMED_ITEMS = 20
 
 Item = tuple[int | None, str]
 
@@ -64,7 +78,8 @@ def mark_leaks(
     matching: Matching = Matching(),
     *,
     column: str = "leaks",
-    block_chars: int = 1_000_000,
+    block_chars: int = 32_000_000,
+    index_chars: int = 1_000_000,
 ) -> DataFrame:
     """Add a list of the passages of `benchmark` (`item_id`, `text`) that each whole text holds.
 
@@ -72,8 +87,9 @@ def mark_leaks(
     in which one of its unedited q-grams begins.
     An entry has the `item_id`, the number of the item's `passage`, the `edits` needed, and the `start` and exclusive
     `end` of the best match in code points; of equally good ones, the first to end. Tasks receive the benchmark in
-    blocks of about `block_chars`, and the documents are read once for each block. One block needs no shuffle. Of
-    each further block only the leaks are written, and these are joined to the documents once.
+    blocks of about `block_chars`, and index about `index_chars` of it at a time. The documents are read once for each
+    block, and one block needs no shuffle. Of each further block only the leaks are written, and these are joined to
+    the documents once. Neither size changes the result.
 
     A null or empty text has no leaks. Items that are null or have no letter or digit match nothing, and repeated ones
     count once. Each row stands alone, so ids may be null or repeated. Other columns stay, except that one of this name
@@ -81,7 +97,7 @@ def mark_leaks(
     """
 
     def search(items: list[Item]) -> Column:
-        return map_texts("text", lambda: _Index(items, matching).search, LEAKS, limit=2**20)
+        return map_texts("text", lambda: _Block(items, matching, index_chars).search, LEAKS)
 
     searches, nothing = map(search, _blocks(benchmark, block_chars)), F.array().cast(LEAKS)
     first, row, others = next(searches, nothing), spare_name(), spare_name()
@@ -95,10 +111,30 @@ def mark_leaks(
     return joined.withColumn(column, F.sort_array(F.concat(first, F.coalesce(others, nothing)))).drop(row, others)
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
-    """The rows in which `mark_leaks` finds nothing, with their columns unchanged."""
+def leaks_by_item(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), **sizes: int) -> DataFrame:
+    """Each `item_id` that `mark_leaks` finds at all, and in how many rows, as `n_docs`."""
+    marked = mark_leaks(docs.select("doc_id", "text"), benchmark, matching, **sizes)
+    found = marked.select(F.explode(F.array_distinct("leaks.item_id")).alias("item_id"))
+    return found.groupBy("item_id").agg(F.count("*").alias("n_docs"))
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching(), *, max_share: float = 0.01, **sizes: int
+) -> DataFrame:
+    """The rows in which `mark_leaks`, which takes the `sizes`, finds nothing, with their columns unchanged.
+
+    An item under `min_chars`, such as the answer "The", may be plain language rather than a leak. If one is in more
+    than one row and in over `max_share` of them, `ValueError` names it, and nothing is dropped.
+    """
+    folded = F.trim(F.regexp_replace("text", r"[^\p{L}\p{M}\p{N}\x{10000}-\x{10FFFF}]++", " "))
+    short = benchmark.where(F.length(folded).between(1, matching.min_chars - 1))
+    if not short.isEmpty():
+        hits = leaks_by_item(docs, short, matching, **sizes).where(F.col("n_docs") > max(max_share * docs.count(), 1))
+        if common := hits.orderBy(F.desc("n_docs"), "item_id").take(NAMED_ITEMS):
+            named = ", ".join(f"item {item_id} is in {count} documents" for item_id, count in common)
+            raise ValueError(f"{named}; take such short items out of the benchmark, or raise max_share")
     leaks = spare_name()
-    return mark_leaks(docs, benchmark, matching, column=leaks).where(F.size(leaks) == 0).drop(leaks)
+    return mark_leaks(docs, benchmark, matching, column=leaks, **sizes).where(F.size(leaks) == 0).drop(leaks)
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
@@ -110,57 +146,62 @@ def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[Item]]:
         yield list(map(tuple, chosen.collect()))
 
 
-def _folding_table() -> np.ndarray:
-    """For each code point its lower case, or a blank if it is no letter, mark or digit. Rare planes are unchanged."""
-    table = np.arange(0x110000, dtype=np.uint32)
-    common = map(chr, range(0x10000))
-    table[:0x10000] = [ord(each.lower()[0] if unicodedata.category(each)[0] in "LMN" else " ") for each in common]
-    return table
-
-
-class _Phrases:
-    """A trie of folded items, each with a closing blank, that is walked from all starts of words at once."""
-
-    def __init__(self, phrases: dict[int, str]):
-        edges, leaves = {}, []
-        for phrase in phrases.values():
-            node = 0
-            for character in f"{phrase} ":
-                node = edges.setdefault(node << CODE_POINT_BITS | ord(character), len(edges) + 1)
-            leaves.append(node)
-        self.edges, self.targets = map(np.array, zip(*sorted(edges.items())))
-        self.items = np.array(list(phrases))[np.argsort(leaves)]
-        self.firsts = bounds_of(np.bincount(leaves, minlength=len(edges) + 1))
-
-    def matches(self, characters: np.ndarray) -> Iterator[np.ndarray]:
-        blank = ord(" ")
-        text = np.where(characters == 0, blank, characters)
-        starts = np.flatnonzero((text[:-1] == blank) & (text[1:] != blank)) + 1
-        nodes, depth = np.zeros_like(starts), 0
-        while len(starts):
-            wanted = nodes << CODE_POINT_BITS | text[starts + depth]
-            edges = np.searchsorted(self.edges, wanted)
-            known = self.edges.take(edges, mode="clip") == wanted
-            starts, nodes = starts[known], self.targets[edges[known]]
-            counts = self.firsts[nodes + 1] - self.firsts[nodes]
-            found, zeros = np.repeat(starts, counts), np.zeros(counts.sum(), np.int64)
-            yield np.stack([self.items[ranges(self.firsts[nodes], counts)], zeros, found, found + depth, zeros])
-            depth += 1
+def _fold(table: np.ndarray, texts: list[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' folded characters, each one's original place, and where the gap before each text begins.
+
+    Every text stands between two blanks, and those between gaps of zeros.
+    """
+    characters = table[code_points("".join([*(f"{' ' * gap} {text} " for text in texts), " " * gap]))]
+    bounds = bounds_of([gap + len(text) + 2 for text in texts])
+    characters[bounds[:, None] + np.arange(gap)] = 0
+    origins = np.flatnonzero((characters != ord(" ")) | run_starts(characters))
+    return characters[origins], origins, bounds
+
+
+class _Block:
+    """A block of items, dealt to indexes of bounded size that search the same texts one after another.
+
+    A short item is searched with a blank on either side and no edits; one that is then still under q, by a shorter q.
+    """
+
+    def __init__(self, items: list[Item], matching: Matching, index_chars: int):
+        def terms(item: Item) -> tuple[bool, int]:
+            return item[1].startswith(" "), matching.q if len(item[1]) >= matching.q else SHORTEST_Q
+
+        table, self.parts = folding_table("LMN"), []
+        folded = ((item_id, _fold(table, [text], 0)[0].tobytes().decode("utf-32-le")) for item_id, text in items)
+        framed = [(item_id, text if len(text) - 2 < matching.min_chars else text[1:-1]) for item_id, text in folded]
+        for (exact, q), alike in groupby(sorted((item for item in framed if item[1] != " "), key=terms), terms):
+            alike, rule = list(alike), replace(matching, q=q, error_rate=0, passage_chars=matching.min_chars + 2)
+            shares = bounds_of([len(text) for _, text in alike])[:-1] // index_chars
+            for _, part in groupby(zip(shares, alike), lambda pair: pair[0]):
+                self.parts.append(([item for _, item in part], rule if exact else matching, table, exact))
+        self.index = lru_cache(INDEXES_KEPT)(lambda number: _Index(*self.parts[number]))
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        """The leaks of each text."""
+        rows, leaks = [np.zeros(0, np.int64)], [pa.array([], pa.struct(dict.fromkeys(LEAK_FIELDS, pa.int64())))]
+        for index in map(self.index, range(len(self.parts))):
+            for part in slices(texts, BYTES_AT_ONCE):
+                owners, found = index.search(texts[part])
+                rows.append(owners + part.start)
+                leaks.append(found)
+        rows = np.concatenate(rows)
+        bounds = bounds_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
+        return pa.ListArray.from_arrays(bounds, pa.concat_arrays(leaks).take(rows.argsort()))
 
 
 class _Index:
-    """A block of items as one sequence of characters, and the offsets at which each q-gram occurs in it."""
+    """Some folded items as one sequence of characters, and the offsets at which each q-gram occurs in it."""
 
-    def __init__(self, items: list[Item], matching: Matching):
-        self.table, self.matching, self.shape = _folding_table(), matching, tuple(range(matching.q))
-        folded = [self._fold([text], 0)[0].tobytes().decode("utf-32-le").strip(" ") for _, text in items]
+    def __init__(self, items: list[Item], matching: Matching, table: np.ndarray, framed: bool):
+        self.table, self.matching, self.shape, self.framed = table, matching, tuple(range(matching.q)), framed
+        folded = [text for _, text in items]
         self.ids = pa.array([item_id for item_id, _ in items], pa.int64())
         self.lengths = np.array([len(text) for text in folded], np.int64)
         self.characters = code_points("".join(f"{text} " for text in folded))
         self.begins, self.owners = bounds_of(self.lengths + 1), owners_of(self.lengths + 1).astype(np.int32)
         self.word_starts = np.append(0, np.flatnonzero(self.characters == ord(" ")) + 1)
-        short = {item: text for item, text in enumerate(folded) if 0 < len(text) < matching.min_chars}
-        self.phrases = _Phrases(short) if short else None
 
         self.longest = 2 * matching.passage_chars - 1
         self.most_edits = int(matching.budget(self.longest))
@@ -172,17 +213,16 @@ class _Index:
         self.shortest = np.minimum(self.lengths, matching.passage_chars)
         self.bounds = np.minimum(shared[self.shortest], 2 * matching.quote_words - matching.q)
 
-        counts = np.where(self.lengths >= matching.min_chars, self.lengths - matching.q + 1, 0)
-        offsets = ranges(self.begins[:-1], counts)
+        offsets = ranges(self.begins[:-1], self.lengths - matching.q + 1)
         hashes = hash_shape(self.characters, self.shape, HASH_BITS)[offsets]
         self.offsets = offsets[hashes.argsort()]
         self.firsts = bounds_of(np.bincount(hashes, minlength=2**HASH_BITS)).astype(np.int32)
         self.occurs = np.diff(self.firsts) > 0
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """The leaks of each text. They are searched as one sequence, with gaps that no alignment can afford."""
+    def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The row of each leak, and the leaks. Texts are searched as one sequence, with gaps that no match can afford."""
         gap = 1 << self.cell_bits
-        characters, origins, text_bounds = self._fold(texts.to_pylist(), gap)
+        characters, origins, text_bounds = _fold(self.table, texts.to_pylist(), gap)
         folded_bounds = np.searchsorted(origins, text_bounds)
 
         def best_of(matches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -194,18 +234,11 @@ class _Index:
 
         found = np.hstack([best_of(matches)[1] for matches in self._matches(characters)])
         rows, (items, passages, starts, ends, edits) = best_of(found)
-        offsets = text_bounds[rows] + gap
-        fields = [self.ids.take(items), passages, origins[starts] - offsets, origins[ends - 1] + 1 - offsets, edits]
-        bounds = bounds_of(np.bincount(rows, minlength=len(texts))).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, LEAK_FIELDS))
-
-    def _fold(self, texts: list[str], gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The texts' folded characters between gaps of zeros, each one's original place, and where the gaps begin."""
-        characters = self.table[code_points((" " * gap).join(["", *texts, ""]))]
-        bounds = bounds_of([gap + len(text) for text in texts])
-        characters[bounds[:, None] + np.arange(gap)] = 0
-        origins = np.flatnonzero((characters != ord(" ")) | run_starts(characters))
-        return characters[origins], origins, bounds
+        # The blanks that frame a short item or a text are no part of the match.
+        offsets, sizes = text_bounds[rows] + gap + 1, np.diff(text_bounds)[rows] - gap - 2
+        span = origins[starts + self.framed] - offsets, origins[ends - 1 - self.framed] + 1 - offsets
+        fields = [self.ids.take(items), passages, *(edge.clip(0, sizes) for edge in span), edits]
+        return rows, pa.StructArray.from_arrays(fields, LEAK_FIELDS)
 
     def _matches(self, characters: np.ndarray) -> Iterator[np.ndarray]:
         """Groups of matches, each as five rows: the item, passage, start, end and edits."""
@@ -214,8 +247,6 @@ class _Index:
         for seeds in self._seeds(places, hashes[places], characters):
             for group in np.split(seeds, range(SEEDS_AT_ONCE, seeds.shape[1], SEEDS_AT_ONCE), axis=1):
                 yield self._align(*group, characters)
-        if self.phrases:
-            yield from self.phrases.matches(characters)
 
     def _passages(self, offsets: np.ndarray) -> np.ndarray:
         return (offsets - self.begins[self.owners[offsets]]) // self.matching.passage_chars
@@ -264,7 +295,7 @@ class _Index:
             sizes = left[: edits + 1] + q + right[edits::-1]
             size = sizes.max(0)
             leaks = (size >= self.shortest[items]) & (self.matching.budget(size) >= edits)
-            if edits == 0:
+            if edits == 0 and not self.framed:
                 first = np.searchsorted(self.word_starts, offsets - left[0])
                 stop = np.searchsorted(self.word_starts, offsets + q + right[0] + 1, side="right") - 1
                 leaks |= stop - first >= self.matching.quote_words

@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 
 from roomledger.llm import contamination
-from roomledger.llm.contamination import Matching, drop_contaminated, mark_leaks
+from roomledger.llm.contamination import Matching, drop_contaminated, leaks_by_item, mark_leaks
 from tests.llm.corpus import documents, plan_of, prose
+from tests.support import rows_scanned
 
 
 def benchmark(spark, items):
@@ -135,6 +136,25 @@ def test_many_blocks_find_the_same_leaks_and_copy_no_text(spark):
     assert "text" not in spark.read.parquet(*in_blocks.inputFiles()).columns
 
 
+def test_a_common_short_item_is_named_instead_of_emptying_the_corpus(spark):
+    docs = documents(spark, enumerate(["Read the rest", "The end", "Other", "Zanzibar"]))
+    items = benchmark(spark, [(7, "The"), (8, "Zanzibar")])
+    assert dict(leaks_by_item(docs, items).collect()) == {7: 2, 8: 1}
+    with pytest.raises(ValueError, match="^item 7 is in 2 documents;"):
+        drop_contaminated(docs, items)
+    assert [row.text for row in drop_contaminated(docs, items, max_share=0.5).collect()] == ["Other"]
+
+
+def test_twenty_indexes_take_one_scan_of_the_documents(spark, tmp_path):
+    state = random.Random(5)
+    items = [prose(state, 30) for _ in range(20)]
+    documents(spark, enumerate([*items, prose(state, 99)])).write.parquet(f"{tmp_path}/documents.parquet")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    with rows_scanned(spark) as scanned:
+        kept = drop_contaminated(docs, benchmark(spark, enumerate(items)), index_chars=1).collect()
+    assert [row.doc_id for row in kept] == [20] and scanned == {"documents.parquet": 21}
+
+
 def test_empty_tables(spark):
     docs = documents(spark, [(1, "text")])
     for items in ([], [(1, "!" * 40)]):
