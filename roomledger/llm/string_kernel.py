@@ -5,22 +5,27 @@ from itertools import combinations
 
 import numpy as np
 
-from roomledger.llm.batches import bounds_of, hash_letters, ranges, run_starts
+from roomledger.llm.batches import bounds_of, code_points, hash_shape, owners_of, ranges
 
 ORDER = 4
 MOST_GAPS = 2
 DECAY = 0.7
 HASH_BITS = 22
-WORDS_PER_BLOCK = 1024
+STRINGS_PER_BLOCK = 512
+# Expansions are summed in whole multiples of this, so that a margin doesn't depend on the text before its span.
+UNIT = 2**-32
 
 SHAPES = [(0, *rest) for rest in combinations(range(1, ORDER + MOST_GAPS), ORDER - 1)]
 
+# Takes characters and the starts and stops of spans in them, and gives a number for each span.
+SpanFunction = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 class LandmarkKernel:
-    """The kernel between any words and fixed landmark words.
+    """The kernel between any strings and fixed landmark strings.
 
-    Two words are alike if "<word>" shares subsequences of `ORDER` characters, each weighed down by `DECAY` for every
-    character that it skips. The kernel is the cosine of these weights, so 1 for equal words.
+    Two strings are alike if they share subsequences of `ORDER` characters, each weighed down by `DECAY` for every
+    character that it skips. The kernel is scaled by their lengths, to 1 for equal strings that repeat no subsequence.
     """
 
     def __init__(self, landmarks: list[str]):
@@ -30,10 +35,10 @@ class LandmarkKernel:
         self.owners, self.hashes, self.weights = owners[order], hashes[order], weights[order]
         self.bounds = bounds_of(np.bincount(hashes, minlength=2**HASH_BITS)).astype(np.int32)
 
-    def blocks(self, words: list[str]) -> Iterator[np.ndarray]:
-        """The rows of the matrix of words by landmarks, a block at a time."""
+    def blocks(self, strings: list[str]) -> Iterator[np.ndarray]:
+        """The rows of the matrix of strings by landmarks, a block at a time."""
         width = len(self.landmarks)
-        for block in _in_blocks(words):
+        for block in (strings[at : at + STRINGS_PER_BLOCK] for at in range(0, len(strings), STRINGS_PER_BLOCK)):
             owners, hashes, weights = _subsequences(block)
             firsts = self.bounds[hashes]
             counts = self.bounds[hashes + 1] - firsts
@@ -42,15 +47,24 @@ class LandmarkKernel:
             cosines = np.bincount(cells, np.repeat(weights, counts) * self.weights[shared], len(block) * width)
             yield cosines.reshape(len(block), width).astype(np.float32)
 
-    def expansion(self, coefficients: np.ndarray) -> Callable[[list[str]], np.ndarray]:
-        """The function `kernel(words, landmarks) @ coefficients`, at a cost that doesn't grow with the landmarks."""
-        summed = np.bincount(self.hashes, self.weights * coefficients[self.owners], 2**HASH_BITS).astype(np.float32)
+    def expansion(self, coefficients: np.ndarray) -> SpanFunction:
+        """The function `kernel(spans, landmarks) @ coefficients`.
+
+        Each subsequence of the characters is looked up once, however many landmarks there are and spans hold it.
+        """
+        summed = np.bincount(self.hashes, self.weights * coefficients[self.owners] / UNIT, 2**HASH_BITS)
+        summed = summed.astype(np.int64)
 
-        def evaluate(words: list[str]) -> np.ndarray:
-            owners, hashes, weights = _subsequences(words)
-            return np.bincount(owners, weights * summed[hashes], len(words))
+        def evaluate(characters: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+            total = np.zeros(len(starts))
+            for gaps, reach in enumerate(range(ORDER - 1, ORDER + MOST_GAPS)):
+                shapes = (shape for shape in SHAPES if shape[-1] == reach)
+                sums = bounds_of(sum(summed.take(hash_shape(characters, shape, HASH_BITS)) for shape in shapes))
+                inside = sums.take(np.maximum(stops - reach, starts), mode="clip") - sums.take(starts, mode="clip")
+                total += DECAY**gaps * inside
+            return total * UNIT / _scales(stops - starts)
 
-        return lambda words: np.concatenate([evaluate(block) for block in _in_blocks(words)], dtype=np.float64)
+        return evaluate
 
     def whitening(self) -> np.ndarray:
         """The factor that turns kernel values into features whose dot products approximate the kernel."""
@@ -82,18 +96,19 @@ def fit_svm(features: np.ndarray, signs: np.ndarray, costs: np.ndarray, steps: i
     return weights
 
 
-def _in_blocks(words: list[str]) -> Iterator[list[str]]:
-    return (words[start : start + WORDS_PER_BLOCK] for start in range(0, len(words) or 1, WORDS_PER_BLOCK))
+def _scales(lengths: np.ndarray) -> np.ndarray:
+    every = np.arange(lengths.max(initial=0) + 1)
+    squares = sum(DECAY ** (2 * (shape[-1] - ORDER + 1)) * (every - shape[-1]).clip(0) for shape in SHAPES)
+    return np.sqrt(squares.clip(1))[lengths]
 
 
-def _subsequences(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The word, hash and weight of each distinct subsequence. A word's weights have unit length."""
-    gap_bits = MOST_GAPS.bit_length()
-    found = zip(SHAPES, hash_letters(words, SHAPES, HASH_BITS))
-    keys = [(owners << HASH_BITS | hashes) << gap_bits | shape[-1] - ORDER + 1 for shape, (owners, hashes) in found]
-    keys = np.sort(np.concatenate(keys))
-    decays, keys = (DECAY ** np.arange(2**gap_bits))[keys & 2**gap_bits - 1], keys >> gap_bits
-    firsts = np.flatnonzero(run_starts(keys))
-    owners, hashes = keys[firsts] >> HASH_BITS, keys[firsts] & 2**HASH_BITS - 1
-    weights = np.add.reduceat(decays, firsts)
-    return owners, hashes, weights / np.sqrt(np.bincount(owners, weights**2))[owners]
+def _subsequences(strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The string, hash and scaled weight of each occurrence of a subsequence."""
+    lengths = np.array([len(string) for string in strings], np.int64)
+    characters, owners, found = code_points("".join(strings)), owners_of(lengths), []
+    for shape in SHAPES:
+        hashes = hash_shape(characters, shape, HASH_BITS)
+        inside = np.flatnonzero(owners[: len(hashes)] == owners[shape[-1] :])
+        found.append((owners[inside], hashes[inside], np.full(len(inside), DECAY ** (shape[-1] - ORDER + 1))))
+    owners, hashes, weights = map(np.concatenate, zip(*found))
+    return owners, hashes, weights / _scales(lengths)[owners]

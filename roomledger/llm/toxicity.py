@@ -1,48 +1,53 @@
 """Toxicity scores from a string-kernel support vector machine, trained on labelled sentences.
 
-A sentence's margin is that of its worst word, so training alternates between picking these words and solving for the
-weights (the multiple-instance machine of Andrews et al., 2002). The subsequence kernel still recognises an insult with
-inserted letters or another ending; punctuation within a word and blanks between single letters are dropped first.
+A sentence is covered by overlapping spans that cross its word borders (see `spans`), and its margin is that of its
+worst span. So training alternates between picking these spans and solving for the weights (the multiple-instance
+machine of Andrews et al., 2002). The subsequence kernel still recognises an insult with inserted letters, blanks or
+punctuation, and an insult may be made of two harmless words.
 """
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.llm.batches import (
     ArrayFunction,
-    WordMemo,
-    Words,
-    bounds_of,
-    hash_letters,
+    folding_table,
+    hash_shape,
     map_texts,
     owners_of,
     ranges,
     reduce_groups,
-    run_starts,
-    spellings,
-    split_words,
+    slices,
 )
 from roomledger.llm.frames import draw_sample, with_fields
-from roomledger.llm.string_kernel import LandmarkKernel, fit_svm
+from roomledger.llm.spans import Spans
+from roomledger.llm.string_kernel import LandmarkKernel, SpanFunction, fit_svm
 
 SENTENCE_BREAK = re.compile(r"(?<=\w\w[.!?])\s+|\n")
 FRAGMENTS = [tuple(range(length)) for length in (4, 5, 7)]
+SEQUEL = tuple(range(10))
 FRAGMENT_BITS = 22
-HARDEST_CLEAN_WORDS = 3000
+# Evidence above this is significant, however strong that of most toxic texts is.
+SIGNIFICANT = 10
 PLAIN_MARGIN = -1.0
+# Little enough for the characters and their hashes to stay in the processor's cache.
+BYTES_AT_ONCE = 2**17
+# What all disguises of a toxic span weigh together, as a share of its own weight.
+DISGUISE_SHARE = 0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A word's margin is `kernel(word, landmarks) @ weights - 1`.
+    """A span's margin is `kernel(span, landmarks) @ weights - 1`.
 
-    A text's score is the logistic function of `calibration @ (highest margin, second highest, 1)`.
+    A text's score is the logistic function of `calibration @ (highest margin, highest apart from that span, 1)`, with
+    both margins kept between -1 and 1.
     """
 
     landmarks: list[str] = field(default_factory=list)
@@ -56,6 +61,7 @@ def fit_toxicity(
     *,
     max_texts: int = 6000,
     max_chars: int = 8_000_000,
+    max_examples: int = 3000,
     n_landmarks: int = 512,
     cost: float = 2.0,
     passes: int = 3,
@@ -63,159 +69,155 @@ def fit_toxicity(
     """Learn from a sample of at most `max_texts` texts and `max_chars` characters, half of it toxic.
 
     `labels` has `doc_id` and `toxic` (0 or 1), for texts that are single sentences or whole documents. All sentences
-    of a clean document are labelled clean. Those of a toxic one are labelled toxic if they hold a word fragment that
-    is far more common in toxic texts, and are otherwise left out. Rows with a null id, text or label teach nothing,
-    and repeated ones count once. Without examples of both classes, the model gives every text one low score.
+    of a clean document are labelled clean. Those of a toxic one are labelled toxic if they hold a fragment that is far
+    more common in toxic texts, and are otherwise left out. Each pass takes at most `max_examples` each of toxic spans,
+    of their disguises by an inserted character, and of further clean spans, the hardest first.
+
+    Rows with a null id, text or label teach nothing, nor does a text that is longer than half of `max_chars`. Repeated
+    rows count once. Without examples of both classes, the model gives every text one low score.
     """
     marks = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("label"))
-    sample = _Sentences(draw_sample(docs, marks, max_texts, max_chars))
-    margins = sample.evidence()
-    toxic, clean = sample.toxic_sentences(margins), sample.clean_sentences()
-    if not toxic.any() or not clean.any():
-        return ToxicityModel()
-
-    random, clean_counts = np.random.default_rng(0), sample.counts(clean)
-    harmless, near_misses = np.zeros(0, np.int64), []
-    for done in range(passes):
-        worst = sample.worst_words(margins)
-        insults, counts = np.unique(worst[toxic], return_counts=True)
-        landmarks = sample.spelled(insults[np.argsort(-counts, kind="stable")[: n_landmarks // 3 + 1]])
-        if not done:
-            margins = LandmarkKernel(landmarks).expansion(np.ones(len(landmarks)))(sample.vocabulary)
-            worst = sample.worst_words(margins)
-        # Only clean sentences near the boundary bear on the solution. Each pass adds the hardest ones.
-        fresh = np.unique(worst[clean])
-        fresh = fresh[np.argsort(-margins[fresh], kind="stable")[:HARDEST_CLEAN_WORDS]]
-        harmless = np.union1d(harmless, fresh)
-        room = (n_landmarks - len(landmarks)) * (done + 1) // passes
-        near_misses = list(dict.fromkeys(near_misses + sample.spelled(fresh)))[:room]
-
-        kernel = LandmarkKernel(landmarks + near_misses)
-        whitening = kernel.whitening()
-        disguised = [_with_insertion(word, random) for word in sample.spelled(random.choice(worst[toxic], 1000))]
-        examples = sample.spelled(insults) + disguised + sample.spelled(harmless)
-        features = np.concatenate([block @ whitening for block in kernel.blocks(examples)])
-        shares = np.concatenate([counts, np.full(len(disguised), 0.1), clean_counts[harmless]])
-        signs = np.repeat([1, -1], [len(insults) + len(disguised), len(harmless)])
-        weights = whitening @ fit_svm(features, signs, cost * shares)
-        margins = kernel.expansion(weights)(sample.vocabulary) - 1
-    calibration = _fit_logistic(_two_highest(margins[sample.words], sample.text_bounds), sample.text_is_toxic)
-    return ToxicityModel(kernel.landmarks, weights, calibration)
+    return _train(draw_sample(docs, marks, max_texts, max_chars), max_examples, n_landmarks, cost, passes)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add `score`, from 0 to 1, and the text's `worst_word` if any has a positive margin, without a shuffle.
 
-    Every word of the text is judged, and harmless words never dilute an insult. A null or empty text gets the lowest
-    score. Of equally bad words the first is named. Each row stands alone, so ids may be null or repeated. Other
-    columns stay, except that those of these two names are replaced.
+    Two words are named if only together they have one, and of equally bad words the first. All of a text is judged,
+    however long, and harmless words never dilute an insult. A null or empty text gets the lowest score. Each row stands
+    alone, so ids may be null or repeated. Other columns stay, except that those of these two names are replaced.
     """
+    scores = map_texts("text", lambda: _scorer(model), "score double, worst_word string", BYTES_AT_ONCE)
+    return with_fields(docs, scores)
+
 
-    def start_task() -> ArrayFunction:
-        likeness = LandmarkKernel(model.landmarks).expansion(model.weights)
+def _scorer(model: ToxicityModel) -> ArrayFunction:
+    table, expansion = folding_table("LM"), LandmarkKernel(model.landmarks).expansion(model.weights)
 
-        def judge(words: pa.Array) -> pa.Array:
-            pieces, bounds = spellings(words)
-            return pa.array(reduce_groups(np.maximum, likeness(pieces) - 1, bounds, PLAIN_MARGIN))
+    def score(texts: pa.Array) -> pa.Array:
+        spans = Spans(texts.to_pylist(), table)
+        margins = _margins(spans, expansion)
+        summary = _summary(spans, margins)
+        words_first = np.where(spans.of_one_word | (margins <= 0), margins, margins * np.finfo(float).eps)
+        worst = zip(spans.first_highest(words_first), summary[:, 0])
+        named = pa.array((spans.as_written(span) if margin > 0 else None for span, margin in worst), pa.string())
+        return pa.StructArray.from_arrays([_logistic(summary @ model.calibration), named], ["score", "worst_word"])
 
-        def score(texts: pa.Array) -> pa.Array:
-            words, bounds = _joined_words(texts)
-            margins = memo(words).to_numpy()
-            highest = _two_highest(margins, bounds)
-            worst = words.take(pa.array(_first_highest(margins, bounds), mask=highest[:, 0] <= 0)).cast(pa.string())
-            return pa.StructArray.from_arrays([_logistic(highest @ model.calibration), worst], ["score", "worst_word"])
+    return score
+
+
+def _train(sample: list[tuple[str, bool]], most: int, n_landmarks: int, cost: float, passes: int) -> ToxicityModel:
+    table = folding_table("LM")
+    toxic, clean = (_Sentences([text for text, label in sample if label == wanted], table) for wanted in (True, False))
+    suspects, insults = toxic.suspects(_evidence(toxic.fragment_counts(), clean.fragment_counts()))
+    if not insults or not clean.parts:
+        return ToxicityModel()
+
+    harmless, near_misses = Counter(), []
+    for done in range(passes):
+        landmarks = [span for span, _ in insults.most_common(n_landmarks // 3 + 1)]
+        if not done:
+            expansion = LandmarkKernel(landmarks).expansion(np.ones(len(landmarks)))
+        # Only clean sentences near the boundary bear on the solution. Each pass adds the hardest ones.
+        hardest = dict(list(clean.worst_spans(expansion).items())[:most])
+        harmless |= hardest
+        room = (n_landmarks - len(landmarks)) * (done + 1) // passes
+        near_misses = list(dict.fromkeys([*near_misses, *hardest]))[:room]
 
-        memo = WordMemo(judge)
-        return score
+        kernel, plain = LandmarkKernel(landmarks + near_misses), insults.most_common(most)
+        bad, whitening = plain + _disguises(plain)[:most], kernel.whitening()
+        examples, shares = zip(*bad, *harmless.items())
+        features = np.concatenate([block @ whitening for block in kernel.blocks(list(examples))])
+        weights = whitening @ fit_svm(features, np.repeat([1, -1], [len(bad), len(harmless)]), cost * np.array(shares))
+        expansion = kernel.expansion(weights)
+        insults = toxic.worst_spans(expansion, suspects)
 
-    return with_fields(docs, map_texts("text", start_task, "score double, worst_word string"))
+    texts = pa.array([text for text, _ in sample], pa.string())
+    whole = (Spans(texts[part].to_pylist(), table) for part in slices(texts, BYTES_AT_ONCE))
+    summaries = np.concatenate([_summary(spans, _margins(spans, expansion)) for spans in whole])
+    return ToxicityModel(kernel.landmarks, weights, _fit_logistic(summaries, np.array([label for _, label in sample])))
 
 
 class _Sentences:
-    """A sample of labelled texts, as sentences of numbers into one vocabulary."""
-
-    def __init__(self, sample: list[tuple[str, bool]]):
-        split = [SENTENCE_BREAK.split(text) for text, _ in sample]
-        sentences = pa.array([sentence for text in split for sentence in text], pa.string())
-        self.text_is_toxic = np.array([label for _, label in sample], bool)
-        self.texts = owners_of(np.array([len(text) for text in split], np.int64))
-        # A sentence that copies of a document repeat is counted at its first place only.
-        kinds = 2 * sentences.dictionary_encode().indices.to_numpy() + self.text_is_toxic[self.texts]
-        self.is_first = np.isin(np.arange(len(kinds)), np.unique(kinds, return_index=True)[1])
-
-        written, bounds = _joined_words(sentences)
-        written = written.dictionary_encode()
-        pieces, piece_bounds = spellings(written.dictionary)
-        pieces, codes = pa.array(pieces, pa.string()).dictionary_encode(), written.indices.to_numpy()
-        sizes = np.diff(piece_bounds)[codes]
-        self.vocabulary = pieces.dictionary.to_pylist()
-        self.words = pieces.indices.to_numpy()[ranges(piece_bounds[codes], sizes)]
-        self.bounds = bounds_of(sizes)[bounds]
-        self.text_bounds = self.bounds[np.searchsorted(self.texts, np.arange(len(sample) + 1))]
-
-    def spelled(self, words: np.ndarray) -> list[str]:
-        return [self.vocabulary[word] for word in words]
-
-    def clean_sentences(self) -> np.ndarray:
-        return self.is_first & ~self.text_is_toxic[self.texts] & (np.diff(self.bounds) > 0)
-
-    def toxic_sentences(self, evidence: np.ndarray) -> np.ndarray:
-        """The sentences of toxic texts whose evidence is significant, and not small beside the best of their text."""
-        own = reduce_groups(np.maximum, evidence[self.words], self.bounds)
-        best = reduce_groups(np.maximum, evidence[self.words], self.text_bounds)
-        least = min(10, np.median(best[self.text_is_toxic]) / 2) if self.text_is_toxic.any() else 0
-        return self.is_first & self.text_is_toxic[self.texts] & (own > np.maximum(least, best[self.texts] / 10))
-
-    def counts(self, sentences: np.ndarray) -> np.ndarray:
-        """In how many texts each word occurs within these sentences."""
-        sizes, width = np.diff(self.bounds)[sentences], max(len(self.vocabulary), 1)
-        pairs = np.repeat(self.texts[sentences] * width, sizes) + self.words[ranges(self.bounds[:-1][sentences], sizes)]
-        pairs.sort()
-        return np.bincount(pairs[run_starts(pairs)] % width, minlength=len(self.vocabulary))
-
-    def evidence(self) -> np.ndarray:
-        """Per word, the log likelihood ratio that one of its fragments is over three times as common if toxic."""
-        toxic, clean = self.counts(self.is_first & self.text_is_toxic[self.texts]), self.counts(self.clean_sentences())
-        evidence, rate = np.zeros(len(self.vocabulary)), 3 * (toxic.sum() + 1) / (clean.sum() + 1)
-        for words, fragments in hash_letters(self.vocabulary, FRAGMENTS, FRAGMENT_BITS):
-            expected = (np.bincount(fragments, clean[words])[fragments] + 1) * rate
-            found = np.bincount(fragments, toxic[words])[fragments]
-            words, found, expected = (each[found > expected] for each in (words, found, expected))
-            np.maximum.at(evidence, words, found * np.log(found / expected) - found + expected)
-        return evidence
-
-    def worst_words(self, margins: np.ndarray) -> np.ndarray:
-        return self.words[_first_highest(margins[self.words], self.bounds)]
-
-
-def _joined_words(texts: pa.Array) -> Words:
-    """The texts' words, with each run of single characters joined into one."""
-    words, bounds = split_words(texts)
-    single = pc.utf8_length(words).to_numpy() == 1
-    begins = np.ones(len(words) + 1, bool)
-    begins[1:-1] = ~(single[1:] & single[:-1])
-    begins[bounds] = True
-    runs = pa.LargeListArray.from_arrays(np.flatnonzero(begins), words)
-    return Words(pc.binary_join(runs, pa.scalar("", words.type)), bounds_of(begins)[bounds])
-
-
-def _with_insertion(word: str, random: np.random.Generator) -> str:
-    at = random.integers(1, max(len(word), 2))
-    return word[:at] + random.choice([word[at - 1], "_"]) + word[at:]
-
-
-def _first_highest(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The place of each group's first highest value; 0 for an empty group."""
-    highest = np.repeat(reduce_groups(np.maximum, values, bounds), np.diff(bounds))
-    return reduce_groups(np.minimum, np.where(values == highest, np.arange(len(values)), len(values)), bounds)
-
-
-def _two_highest(margins: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Per text, its two highest margins, kept between -1 and 1, and a constant 1."""
-    rest = margins.copy()
-    rest[_first_highest(margins, bounds)[np.diff(bounds) > 0]] = PLAIN_MARGIN
-    highest = [reduce_groups(np.maximum, each, bounds, PLAIN_MARGIN) for each in (margins, rest)]
-    return np.column_stack([*highest, np.ones(len(bounds) - 1)]).clip(-1, 1)
+    """The texts of one class as sentences. One that copies of a document repeat belongs to the first only."""
+
+    def __init__(self, texts: list[str], table: np.ndarray):
+        first = {}
+        for number, text in enumerate(texts):
+            first |= {sentence: number for sentence in SENTENCE_BREAK.split(text) if sentence not in first}
+        sentences, self.texts = list(first), np.fromiter(first.values(), np.int64)
+        parts = slices(pa.array(sentences, pa.string()), BYTES_AT_ONCE)
+        self.parts = [(part, Spans(sentences[part], table)) for part in parts]
+
+    def fragment_counts(self) -> np.ndarray:
+        """By hash, how often each fragment occurs. A text that repeats it with the same sequel counts about once."""
+        counts = np.zeros(2**FRAGMENT_BITS, np.int32)
+        for part, spans in self.parts:
+            padded = np.pad(spans.characters, (0, SEQUEL[-1]))
+            texts = self.texts[part][owners_of(np.diff(spans.borders))]
+            _, places = np.unique(texts << 32 | hash_shape(padded, SEQUEL, 32), return_index=True)
+            for shape in FRAGMENTS:
+                np.add.at(counts, hash_shape(padded, shape, FRAGMENT_BITS)[places], np.int32(1))
+        return counts
+
+    def suspects(self, evidence: np.ndarray) -> tuple[np.ndarray, Counter]:
+        """The sentences whose evidence is significant, and not small beside the best of their text; and their spans."""
+
+        def strongest(characters: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+            best = np.zeros(len(starts))
+            for shape in FRAGMENTS:
+                sizes = (stops - starts - shape[-1]).clip(0)
+                inside = evidence[hash_shape(characters, shape, FRAGMENT_BITS)][ranges(starts, sizes)]
+                best = np.maximum(best, reduce_groups(np.maximum, inside, np.append(0, sizes.cumsum())))
+            # Of the spans that hold the same fragment, the shortest counts.
+            return best * (1 - (stops - starts) / 1000)
+
+        own = np.concatenate([[], *(self._highest(spans, strongest)[0] for _, spans in self.parts)])
+        best = np.zeros(self.texts.max(initial=0) + 1)
+        np.maximum.at(best, self.texts, own)
+        chosen = own > np.maximum(min(SIGNIFICANT, np.median(best) / 2), best[self.texts] / 10)
+        return chosen, self.worst_spans(strongest, chosen)
+
+    def worst_spans(self, badness: SpanFunction, among: np.ndarray | None = None) -> Counter:
+        """The worst span of each sentence, from the worst of all on, and in how many texts it is that."""
+        found = []
+        for part, spans in self.parts:
+            values, worst = self._highest(spans, badness)
+            wanted = np.diff(spans.bounds) > 0 if among is None else among[part]
+            found += zip((-values[wanted]).tolist(), spans.spelled(worst[wanted]), self.texts[part][wanted].tolist())
+        return Counter(span for _, span, _ in sorted(set(found)))
+
+    @staticmethod
+    def _highest(spans: Spans, badness: SpanFunction) -> tuple[np.ndarray, np.ndarray]:
+        values = badness(spans.characters, spans.starts, spans.stops)
+        return reduce_groups(np.maximum, values, spans.bounds), spans.first_highest(values)
+
+
+def _evidence(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """Per fragment, the log likelihood ratio that it is over three times as common in toxic texts."""
+    evidence, seen = np.zeros(len(toxic), np.float32), np.flatnonzero(toxic)
+    found, expected = toxic[seen], (clean[seen] + 1) * (3 * (toxic.sum() + 1) / (clean.sum() + 1))
+    evidence[seen] = (found * np.log(found / expected) - found + expected) * (found > expected)
+    return evidence
+
+
+def _disguises(insults: list[tuple[str, int]]) -> list[tuple[str, float]]:
+    """Each span with a foreign character or a blank at each inner place, and the weight of that example."""
+    return [
+        (span[:at] + inserted + span[at:], DISGUISE_SHARE * count / (2 * len(span) - 6))
+        for span, count in insults
+        for at in range(2, len(span) - 1)
+        for inserted in "_ "
+    ]
+
+
+def _margins(spans: Spans, expansion: SpanFunction) -> np.ndarray:
+    return expansion(spans.characters, spans.starts, spans.stops) + PLAIN_MARGIN
+
+
+def _summary(spans: Spans, margins: np.ndarray) -> np.ndarray:
+    """Per text, what the calibration weighs."""
+    return np.column_stack([spans.two_highest(margins, PLAIN_MARGIN).clip(max=1), np.ones(len(spans.bounds) - 1)])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
@@ -223,7 +225,7 @@ def _logistic(values: np.ndarray) -> np.ndarray:
 
 
 def _fit_logistic(rows: np.ndarray, targets: np.ndarray) -> np.ndarray:
-    """Platt scaling, drawn towards the plain rule that the worst word decides. No margin may lower a score."""
+    """Platt scaling, drawn towards the plain rule that the worst span decides. No margin may lower a score."""
     prior = weights = ToxicityModel().calibration
     curvature = rows.T @ rows / 4 + np.eye(3)
     for _ in range(500):

@@ -1,10 +1,15 @@
+import math
+import os
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
 import numpy as np
 import pytest
 
+from roomledger.llm.batches import bounds_of, code_points
+from roomledger.llm.queries import read_table
 from roomledger.llm.string_kernel import DECAY, MOST_GAPS, ORDER, LandmarkKernel, fit_svm
 from roomledger.llm.toxicity import fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, plan_of, prose
@@ -36,19 +41,29 @@ def scores(spark, model, texts):
     return score_toxicity(documents(spark, enumerate(texts)), model).orderBy("doc_id").collect()
 
 
+def subsequence_weights(string):
+    """Scaled as if no subsequence occurred twice."""
+    found, squares = Counter(), 0
+    for first in range(len(string)):
+        for rest in combinations(range(first + 1, min(first + ORDER + MOST_GAPS, len(string))), ORDER - 1):
+            weight = DECAY ** (rest[-1] - first + 1 - ORDER)
+            found[tuple(string[place] for place in (first, *rest))] += weight
+            squares += weight**2
+    return Counter({key: weight / math.sqrt(squares) for key, weight in found.items()})
+
+
+def dot(one, other):
+    return sum(weight * other[key] for key, weight in one.items())
+
+
 def test_the_kernel_equals_a_count_of_all_subsequences():
-    def weights(word):
-        found, framed = Counter(), f"<{word}>"
-        for places in combinations(range(len(framed)), ORDER):
-            if (gaps := places[-1] - places[0] + 1 - ORDER) <= MOST_GAPS:
-                found[tuple(framed[place] for place in places)] += DECAY**gaps
-        return {key: weight / np.linalg.norm(list(found.values())) for key, weight in found.items()}
-
-    landmarks, words = ["banana", "bandana", "ананас", "banana"], ["bananana", "abandon", "ананасы", "a", "banana"]
-    expected = [[sum(w * weights(b).get(key, 0) for key, w in weights(a).items()) for b in landmarks] for a in words]
+    landmarks, words = ["banana", " band ana ", "ананас", "banana"], ["bananana", "a band on", "ананасы", "a", "banana"]
+    expected = [[dot(subsequence_weights(a), subsequence_weights(b)) for b in landmarks] for a in words]
+    bounds = bounds_of([len(word) for word in words])
     kernel, coefficients = LandmarkKernel(landmarks), np.array([1.0, -2.0, 3.0, 0.5])
     assert next(kernel.blocks(words)) == pytest.approx(np.array(expected), abs=1e-6)
-    assert kernel.expansion(coefficients)(words) == pytest.approx(expected @ coefficients, abs=1e-6)
+    expanded = kernel.expansion(coefficients)(code_points("".join(words)), bounds[:-1], bounds[1:])
+    assert expanded == pytest.approx(expected @ coefficients, abs=1e-6)
     features = next(kernel.blocks(landmarks)) @ kernel.whitening()
     assert features @ features.T == pytest.approx(next(kernel.blocks(landmarks)), abs=1e-5)
 
@@ -75,6 +90,51 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(spark, model):
     assert all(row.score < 0.5 for row in scores(spark, model, ["dorfi gnahus", "fish and dork", "stoven"]))
 
 
+def test_a_score_equals_the_kernel_on_every_span(spark, model):
+    machine = Counter()
+    for landmark, coefficient in zip(model.landmarks, model.weights):
+        machine.update({key: coefficient * weight for key, weight in subsequence_weights(landmark).items()})
+
+    def score(text):
+        folded = f" {' '.join(re.findall('[a-z]+', text.lower()))} "
+        blanks, spans = [at for at, character in enumerate(folded) if character == " "], []
+        for start, last in [*zip(blanks, blanks[1:]), *zip(blanks, blanks[2:])]:
+            spans += [(start, last + 1)] if last - start < 40 else [(at, at + 12) for at in range(start, last - 10)]
+        margins = {span: dot(subsequence_weights(folded[slice(*span)]), machine) - 1 for span in spans}
+        worst = max(margins, key=margins.get)
+        apart = [margin for (start, stop), margin in margins.items() if stop - 1 <= worst[0] or start >= worst[1] - 1]
+        return 1 / (1 + math.exp(-model.calibration @ np.clip([margins[worst], max(apart, default=-1), 1], -1, 1)))
+
+    texts = ["Dorkfi", "kari, gnash-wit stompy", "sto mper ven gnashit", "venul" * 9 + "dorkfish" + "kari" * 5, "ri ka"]
+    assert [row.score for row in scores(spark, model, texts)] == pytest.approx(list(map(score, texts)), abs=0.01)
+
+
+def test_an_insult_of_two_harmless_words_is_learned(spark):
+    def phrased(seed):
+        state = random.Random(seed)
+        for doc_id in range(200):
+            before, between, after = (prose(state, state.randint(2, 6)) for _ in range(3))
+            phrase = f"{between} soggy turnip" if doc_id % 2 else f"soggy {between} turnip"
+            yield doc_id, f"{before} {phrase} {after}", doc_id % 2
+
+    scored = score_toxicity(documents(spark, phrased(1), "toxic int"), fitted(spark, phrased(0))).collect()
+    assert all((row.score >= 0.5) == row.toxic for row in scored)
+
+
+def test_nine_in_ten_disguises_are_seen_through_after_realistic_labels(spark):
+    def flagged(forms):
+        texts = [f"The erin of {form} and thonat was {form} hean." for form in forms]
+        return np.mean([row.score >= 0.5 for row in scores(spark, model, texts)])
+
+    folder, state = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"), random.Random(0)
+    model = fit_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    insults = [landmark.strip() for landmark in model.landmarks[:10]]
+    cuts = [(word[:at], word[at:]) for word in insults for at in range(1, len(word))]
+    assert flagged(head + state.choice("abcdefghijklmnopqrstuvwxyz") + tail for head, tail in cuts) >= 0.9
+    assert flagged(f"{head} {tail}" for head, tail in cuts) >= 0.9
+    assert flagged(f"on,{word},the" for word in insults) == 1
+
+
 def test_an_insult_at_the_end_of_a_long_text_counts_in_full(spark, model):
     long = prose(random.Random(2), 200_000) + " " + "kari" * 50_000
     clean, toxic, short, empty, null = scores(spark, model, [long, f"{long} gnashwit", "gnashwit", "", None])
