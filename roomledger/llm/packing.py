@@ -77,7 +77,11 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, *, capacity: int = 4096, pad_id: int = 0) -> DataFrame:
-    """Join pieces into `sequence_id`, `n_tokens` and `ids`, padded to `capacity` unless at a power of two."""
+    """Join pieces into `sequence_id`, `n_tokens` and `ids`, padded to `capacity` unless at a power of two.
+
+    A sequence is no longer than `capacity`, however long its documents. No pieces give no sequences, and other columns,
+    `doc_id` among them, are ignored.
+    """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = F.aggregate(ordered, F.lit(b""), lambda ids, more: F.concat(ids, more))
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), joined.alias("ids"))

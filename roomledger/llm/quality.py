@@ -130,7 +130,10 @@ def learn_rules(
 
 
 def apply_rules(statistics: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add `base_failed` (under 20 words, or over 30 % repeated), the first `rule` that objects, and `kept`."""
+    """Add `base_failed` (under 20 words, or over 30 % repeated), the first `rule` that objects, and `kept`.
+
+    Each row stands alone. Other columns stay, except that those of these three names are replaced.
+    """
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     failed = (words < FEWEST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * words)
     rule = first_rule(rules)

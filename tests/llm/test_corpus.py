@@ -3,12 +3,14 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 from zlib import crc32
 
 import duckdb
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -16,7 +18,8 @@ from roomledger.llm import queries
 from roomledger.llm.frames import stage
 from roomledger.llm.tokenizing import Vocabulary
 from roomledger.sources.files import Location
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, words_of
+from tests.llm.test_secrets import BASE
 from tests.support import Stop, assert_same_records, records, sql_file
 
 
@@ -60,6 +63,49 @@ def test_the_leaks_are_the_documents_that_quote_an_item(spark, sample):
     assert {row.doc_id for row in found if row.contaminated} == quoting != set()
 
 
+def test_secret_counts_and_digests_by_value(spark, sample):
+    texts, found = column_by_id(sample, "documents", "text"), queries.secret_spans(spark, sample).collect()
+    for row in found:
+        spans = sorted(
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
+            for rank, (kind, (pattern, group, least)) in enumerate(BASE.items())
+            for match in re.finditer(pattern, texts[row.doc_id])
+            if len(match[group]) >= least
+        )
+        listed, counts = [span for *_, span in spans], Counter(rank for _, rank, _ in spans)
+        assert (row.n_assign, row.n_access, row.n_hex) == (counts[0], counts[1], counts[2])
+        assert row.base_sha256 == sha256(",".join(listed).encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if span.partition(":")[0] in BASE] == listed
+    assert len(found) == len(texts) and any(row.spans for row in found)
+
+
+def test_piece_checksums_by_value(spark, sample):
+    texts, tokenizer = column_by_id(sample, "documents", "text"), Tokenizer.from_str(Vocabulary.load().definition)
+    encoded = tokenizer.encode_batch(list(texts.values()), add_special_tokens=False)
+    ids = {doc_id: np.array([*each.ids, 2], "<u4") for doc_id, each in zip(texts, encoded)}
+    pieces = queries.packed_pieces(spark, sample).collect()
+    assert all(piece.ids_crc32 == crc32(ids[piece.doc_id][piece.start :][: piece.length]) for piece in pieces)
+    assert sum(piece.length for piece in pieces) == sum(map(len, ids.values()))
+
+
+def test_hexadecimal_fingerprints_by_value(spark, sample):
+    def fingerprint(text):
+        words = words_of(text.encode().lower().decode())
+        shingles = [" ".join(words[at : at + 4]).encode() for at in range(max(len(words) - 3, 1))]
+        bits = np.unpackbits(np.frombuffer(b"".join(xxhash.xxh64_digest(each, 42) for each in shingles), np.uint8))
+        return np.packbits(bits.reshape(-1, 64).mean(0) > 0.5).tobytes().hex()
+
+    expected = {doc_id: fingerprint(text) for doc_id, text in column_by_id(sample, "documents", "text").items()}
+    assert {row.doc_id: row.fingerprint for row in queries.near_duplicates(spark, sample).collect()} == expected
+
+
+def test_a_corpus_without_any_language_label_is_kept_with_a_warning(spark):
+    docs = documents(spark, [(1, "kari stoven", None), (2, "12", None), (3, None, None)], "lang string")
+    with pytest.warns(UserWarning, match="no document has a lang"):
+        kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [1]
+
+
 def test_page_texts_hold_no_markup_or_script(spark, sample):
     texts = [row.text for row in queries.page_texts(spark, sample).collect()]
     assert texts and all("©" in text and not re.search(r"</?\w+>|track\(|margin:|&amp;", text) for text in texts)

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -63,6 +64,22 @@ def test_a_planted_list_is_learned_despite_wrong_labels(spark):
     assert unseen.where("(rule is null) = (quality = 1)").count() >= 0.98 * 2000
 
 
+def test_the_first_condition_is_the_best_of_all_thresholds(spark):
+    state, features = random.Random(2), ["x", "y"]
+    points = [(float(state.randint(1, 9)), float(state.randint(1, 9))) for _ in range(600)]
+    rows = [(x, y, int(state.random() > (x + 2 * (9 - y)) / 20)) for x, y in points]
+    labelled = spark.createDataFrame(rows, "x double, y double, quality int")
+    growing = labelled.where("pmod(xxhash64(x, y), 3) != 0").collect()
+
+    def gain(condition):
+        covered = [row.quality for row in growing if (row[condition.feature] > condition.threshold) == condition.above]
+        bad, all_bad = covered.count(0), sum(row.quality == 0 for row in growing)
+        return bad and bad * math.log2(bad / len(covered) * len(growing) / all_bad)
+
+    every = [Condition(name, above, cut + 0.5) for name in features for above in (False, True) for cut in range(1, 9)]
+    assert learn_rules(labelled, features, max_rules=1, max_conditions=1, min_precision=0.5) == [(max(every, key=gain),)]
+
+
 def test_nothing_is_learned_without_evidence(spark):
     for rows in ([], [(0.1, 1), (0.2, 1)], [(0.5, 0), (0.5, 1)] * 5):
         assert learn_rules(spark.createDataFrame(rows, "x double, quality int"), ["x"]) == []
