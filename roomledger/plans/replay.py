@@ -261,9 +261,9 @@ def linked_request_replay(
     logs hold a request number, `desk_requests` wins. `request_links` keeps each link with the number that it stood for.
 
     Returns one row per request, with its kind and `reject`. An accepted one has the `new_number` of the branch,
-    employee, guest, reservation, rental, service, entry, inspection or damage that it made; the task that it opened; the
-    bill line that it added, with its `amount`; as `signer_num`, the manager of its new bill or the accountant of its
-    entry; and its links as `resolved`, like "guest_num=7;reservation_number=12".
+    employee, guest, reservation, rental, service, entry, inspection or damage that it made; the task that it opened;
+    the bill line that it added, with its `amount`; as `signer_num`, the manager of its new bill or the accountant of
+    its entry; and its links as `resolved`, like "guest_num=7;reservation_number=12".
 
     Rejects, before each kind's own: `bad_link`, `rejected_link`.
     """

@@ -39,6 +39,7 @@ MAKERS = {
     "inspection_number": ["inspection"],
     "child_number": ["damage", "maintenance"],
 }
+OWN_COLUMNS = {"bill_number": "bill_number", "child_number": "maintenance_number"}
 RESULTS = ["new_number", "maintenance_number", "bill_number", "line_number", "amount", "signer_num", "resolved"]
 
 
@@ -53,7 +54,7 @@ class LinkedDesk(Desk):
         number, kind, links = request["request_number"], request["kind"], {}
         for argument in MAKERS:
             if argument in REQUEST_KINDS[kind].split() and (named := request.get(f"{argument}_from")) is not None:
-                column = {"bill_number": "bill_number", "child_number": "maintenance_number"}.get(argument, "new_number")
+                column = OWN_COLUMNS.get(argument, "new_number")
                 links[argument] = self.handled.get(named) in MAKERS[argument]
                 request[argument] = self.made.get(named, {}).get(column) if links[argument] else None
                 link = {"argument": argument, "named_request": named, "number": request[argument]}

@@ -24,7 +24,8 @@ def test_every_widening_reads_the_extreme_values_of_old_files_unchanged(spark, t
     kinds = {name: DataType.fromDDL(name) for name in extremes}
     pairs = [(old, new) for old in kinds for new in kinds if old != new and widens(kinds[old], kinds[new])]
     assert ("decimal(6,4)", "decimal(19,4)") in pairs and len(pairs) == 20
-    written = spark.range(1).select(*(F.lit(extremes[old]).cast(old).alias(f"c{n}") for n, (old, _) in enumerate(pairs)))
+    values = (F.lit(extremes[old]).cast(old).alias(f"c{n}") for n, (old, _) in enumerate(pairs))
+    written = spark.range(1).select(*values)
     written.write.parquet(f"{tmp_path}/old")
     wide = StoredTable(", ".join(f"c{n} {new}" for n, (_, new) in enumerate(pairs)), [f"{tmp_path}/old"])
     cast = written.select(*(F.col(f"c{n}").cast(new) for n, (_, new) in enumerate(pairs)))

@@ -32,7 +32,8 @@ def test_any_order_of_rows_and_size_of_blocks_equals_one_claim_after_another(spa
 
 @pytest.mark.usefixtures("as_if_large")
 def test_odd_requests(spark, odd):
-    assert assert_matches_sql(stock_checked_withdrawals(spark, odd), sql_file(stock_checked_withdrawals).read_text(), odd)
+    sql = sql_file(stock_checked_withdrawals).read_text()
+    assert assert_matches_sql(stock_checked_withdrawals(spark, odd), sql, odd) > 0
 
 
 def test_a_refusal_leaves_the_stock_for_later_requests_and_later_runs(spark, tmp_path):

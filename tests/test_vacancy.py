@@ -47,7 +47,8 @@ def test_any_table_of_windows_is_answered(spark, small):
         (1, 1, 13, 12): ("bad_window", None, None, None),
     }
     asked = [(n, branch, room, may(a).date(), may(b).date()) for n, (branch, room, a, b) in enumerate(expected)]
-    windows = spark.createDataFrame(asked * 2, "n int, branch_number long, room_number int, check_in date, check_out date")
+    schema = "n int, branch_number long, room_number int, check_in date, check_out date"
+    windows = spark.createDataFrame(asked * 2, schema)
     answered = rows(with_availability(Database.open(spark, small), windows))
     assert answered[::2] == answered[1::2] == [(*window, *answer) for window, answer in zip(asked, expected.values())]
 
