@@ -220,7 +220,7 @@ class _Index:
         self.occurs = np.diff(self.firsts) > 0
 
     def search(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """The row of each leak, and the leaks. Texts are searched as one sequence, with gaps that no match can afford."""
+        """The leaks, after the row of each. Texts are searched as one sequence, with gaps that no match can span."""
         gap = 1 << self.cell_bits
         characters, origins, text_bounds = _fold(self.table, texts.to_pylist(), gap)
         folded_bounds = np.searchsorted(origins, text_bounds)

@@ -193,7 +193,8 @@ class _Trie:
         """Whether the first difference read from the front and the first from the back leave just one edit between."""
         sizes = self.words.lengths[residents]
         places, bounds = ranges(np.zeros_like(sizes), sizes), bounds_of(sizes)
-        own, other = ranges(words.starts[seekers], sizes), self.words.letters[ranges(self.words.starts[residents], sizes)]
+        own = ranges(words.starts[seekers], sizes)
+        other = self.words.letters[ranges(self.words.starts[residents], sizes)]
         first = reduce_groups(np.minimum, np.where(words.letters[own] != other, places, len(places)), bounds)
         last = reduce_groups(np.maximum, np.where(words.letters[own + lost] != other, places, -1), bounds)
         return last < first if lost else last == first

@@ -91,7 +91,8 @@ def test_scores_equal_an_average_over_the_subwords_of_whole_words(spark, model):
     texts = ["Kari, 12 lami!", "ra", "dorfi шако", "karilami" * 20, "x" + "karilami" * 20]
     for row in identify_languages(documents(spark, enumerate(texts)), model).collect():
         expected = chances(row.text)
-        assert (row.lang_pred, row.score) == (model.languages[expected.argmax()], pytest.approx(expected.max(), abs=1e-4))
+        assert row.lang_pred == model.languages[expected.argmax()]
+        assert row.score == pytest.approx(expected.max(), abs=1e-4)
 
 
 def test_a_sample_keeps_its_bounds_however_the_rows_are_partitioned(spark):

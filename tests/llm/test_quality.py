@@ -77,7 +77,8 @@ def test_the_first_condition_is_the_best_of_all_thresholds(spark):
         return bad and bad * math.log2(bad / len(covered) * len(growing) / all_bad)
 
     every = [Condition(name, above, cut + 0.5) for name in features for above in (False, True) for cut in range(1, 9)]
-    assert learn_rules(labelled, features, max_rules=1, max_conditions=1, min_precision=0.5) == [(max(every, key=gain),)]
+    learned = learn_rules(labelled, features, max_rules=1, max_conditions=1, min_precision=0.5)
+    assert learned == [(max(every, key=gain),)]
 
 
 def test_nothing_is_learned_without_evidence(spark):

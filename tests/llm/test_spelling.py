@@ -27,7 +27,8 @@ def grouped_by_trying_every_edit(counts, ratio=5):
 
 
 def vocabulary(spark, rows):
-    return spark.createDataFrame(list(rows), "word string, n long").coalesce(3).selectExpr("*", "1 as form", "1 as turn")
+    words = spark.createDataFrame(list(rows), "word string, n long").coalesce(3)
+    return words.selectExpr("*", "1 as form", "1 as turn")
 
 
 def grouped(spark, rows, **options):
