@@ -67,16 +67,20 @@ def _unknown_kinds(db: Database, known: Sequence[Rule]) -> Rule:
     )
 
 
-def phases_of(posting: Posting, first_period_months: int) -> list[list[Group]]:
-    """Groups of rules in the order in which they depend on each other. Those of one phase can run side by side."""
+def phases_of(posting: Posting, first_period_months: int, linked: bool) -> list[list[Group]]:
+    """Groups of rules in the order in which they depend on each other. Those of one phase can run side by side.
+
+    Only through links does a rental depend on a reservation, and an inventory entry on a service or task.
+    """
+    booking, stock = [[RESERVATIONS]], [[WITHDRAWALS, RECEIPTS]]
     phases = [
         [[BRANCHES], [GUESTS]],
-        [[ROOMS], [EMPLOYEES], [GUEST_DETAILS], [PAPERS]],
-        [[TRANSFERS], [RESERVATIONS]],
-        [rentals_with_periods(posting, first_period_months), [SHIFTS]],
+        [[ROOMS], [EMPLOYEES], [GUEST_DETAILS]],
+        [[TRANSFERS], *(booking if linked else [])],
+        [rentals_with_periods(posting, first_period_months), [SHIFTS], [PAPERS], *([] if linked else booking)],
         [[INSPECTIONS]],
-        [[*CHARGES, ROUTINE_SERVICES, TASKS]],
-        [[WITHDRAWALS, RECEIPTS], [ACTIONS], RECORD_DETAILS],
+        [[*CHARGES, ROUTINE_SERVICES, TASKS], *([] if linked else stock)],
+        [[ACTIONS], RECORD_DETAILS, *(stock if linked else [])],
     ]
     phases[0].append([_unknown_kinds(posting.db, _rules_of(phases))])
     return phases
@@ -98,7 +102,7 @@ class Replay(Posting):
     def __init__(self, db: Database, release: Release, scratch: Scratch, first_period_months: int):
         super().__init__(db, release, scratch)
         self._progress = Progress(release, db, logs=self.logs, first_period_months=first_period_months)
-        self._phases = phases_of(self, first_period_months)
+        self._phases = phases_of(self, first_period_months, linked="followup_requests" in self.logs)
         self._rules = _rules_of(self._phases)
         folder, filed = scratch / "log", self._pending_log().withColumn("rule_number", self._rule_number())
         filed.write.partitionBy("rule_number").parquet(str(folder))

@@ -153,7 +153,7 @@ def test_a_chain_goes_on_from_an_earlier_job_and_after_a_stop(spark, tmp_path):
 
 
 def test_every_number_that_a_link_can_name_is_drawn_in_an_earlier_phase_or_foreseen(spark, empty):
-    phases = phases_of(SimpleNamespace(db=Database.open(spark, empty)), first_period_months=1)
+    phases = phases_of(SimpleNamespace(db=Database.open(spark, empty)), first_period_months=1, linked=True)
     phase_of = {rule: phase for phase, groups in enumerate(phases) for rules in groups for rule in rules}
     for argument, serial in LINKS.items():
         makers = [rule for rule in phase_of if serial in rule.draws]
