@@ -4,6 +4,10 @@ Every residue modulo the period is the difference of two members of a difference
 begins in two documents, both reach a cover position after the same number of words, fewer than the period.
 Short anchors hashed at those positions alone (3 in 7 by default) therefore expose every repeated window, and only
 the windows around a shared anchor have to be compared.
+
+A passage may be in any number of documents, so its holders are never gathered. Each digest is folded to one row, on
+the map side first, and answers at most one document: an anchor tells its holder that it is the only one, and a window
+tells its first holder that it is the owner. All other holders conclude from the silence that theirs is a repeat.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,14 +17,16 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from roomledger.llm.batches import bounds_of, owners_of, run_starts, slices, split_words
+from roomledger.llm.batches import bounds_of, owners_of, slices, split_words
 from roomledger.llm.frames import stage, whole_text
 from roomledger.sources.files import Scratch
 
-SIGHTINGS = "doc_id long, digest long, check int, salt long"
+ANCHORS = "doc_id long, digest long, start int"
+WINDOWS = "doc_id long, digest long, check int"
 RESULT = "doc_id long, text string, n_words long, n_removed long"
 
 BatchFunction = Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -39,8 +45,9 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13, period: int =
     Words lie between ASCII white space, and runs are judged on the input, by 96-bit digests. A longer `period`
     gives fewer but shorter anchors, which more documents share by chance; it doesn't change the result.
 
-    A null text is empty. Rows with the same id take nothing from each other, and a row with a null id neither
-    loses words nor takes any. Texts of any length are handled whole. Other columns are ignored.
+    A null text is empty. Rows with the same id count as one document and take nothing from each other, and a row
+    with a null id neither loses words nor takes any. Texts of any length are handled whole, and shuffled at most
+    once. No rows give no rows. Other columns are ignored.
     """
     if not 1 <= period <= min(window, 32):
         raise ValueError("period must be at least 1, and at most the window and 32")
@@ -50,35 +57,51 @@ def remove_repeated_passages(docs: DataFrame, *, window: int = 13, period: int =
     def anchors(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = _Texts(batch)
         starts = texts.starts(anchor, in_cover)
-        return texts.sightings(starts, texts.digests(starts, anchor), np.zeros(len(starts), np.int32))
+        return texts.sightings(starts, anchor, start=starts - texts.bounds[texts.rows[starts]])
+
+    def around_shared_anchors(texts: _Texts) -> np.ndarray:
+        anchored, starts = texts.starts(anchor, in_cover), texts.starts(window)
+        shared = anchored[~texts.listed("lone_anchors")[anchored]]
+        return starts[texts.covered(shared - period + 1, period)[starts]]
 
     def extended(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = _Texts(batch)
-        shared = texts.marked(texts.starts(anchor, in_cover), anchor)
-        starts = texts.starts(window)
-        starts = starts[texts.covered(shared - period + 1, period)[starts]]
-        checks = (texts.digests(starts, window, half=1) >> 32).astype(np.int32)
-        return texts.sightings(starts, texts.digests(starts, window), checks)
+        starts = around_shared_anchors(texts)
+        return texts.sightings(starts, window, check=texts.digests(starts, window, half=1) >> 32)
 
     def shortened(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = _Texts(batch)
-        return texts.without(texts.covered(texts.marked(texts.starts(window), window), window))
+        repeats = texts.not_among(around_shared_anchors(texts), window, "own_windows")
+        return texts.without(texts.covered(repeats, window))
+
+    docs = docs.select("doc_id", whole_text().alias("text"))
+    # A needless cast leaves an alias in only one of the two uses below, and Spark no longer sees that they are equal.
+    if docs.schema[0].dataType != LongType():
+        docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    ordered, nameless = docs.where(F.col("doc_id").isNotNull()), docs.where(F.col("doc_id").isNull())
+    lone = stage(_lone_anchors(_map_slices(ordered, anchors, ANCHORS), ordered))
+    # Both uses of this join are in one plan, so that they read the same shuffle of the texts.
+    marked = ordered.join(lone, "doc_id", "left")
+    judged = marked.join(_own_windows(_map_slices(marked, extended, WINDOWS)), "doc_id", "left")
+    return _map_slices(judged.unionByName(nameless, allowMissingColumns=True), shortened, RESULT)
+
 
-    docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ordered = docs.where(F.col("doc_id").isNotNull())
-    with Scratch(docs.sparkSession) as scratch:
-        shared = stage(_marks(_map_slices(ordered, anchors, SIGHTINGS), first_too=True), scratch)
-        repeated = stage(_marks(_map_slices(ordered.join(shared, "doc_id"), extended, SIGHTINGS), first_too=False))
-    return _map_slices(docs.join(repeated, "doc_id", "left"), shortened, RESULT)
+def _lone_anchors(anchors: DataFrame, docs: DataFrame) -> DataFrame:
+    """Per document, where the anchors start that occur nowhere else.
+
+    An id of several rows gets none, since a position wouldn't say which text it means. All its windows are compared.
+    """
+    counted = anchors.groupBy("digest").agg(
+        F.count("*").alias("sightings"), F.min("doc_id").alias("doc_id"), F.min("start").alias("start")
+    )
+    lone = counted.where("sightings = 1").groupBy("doc_id").agg(F.collect_list("start").alias("lone_anchors"))
+    return lone.join(docs.groupBy("doc_id").count().where("count > 1"), "doc_id", "left_anti")
 
 
-def _marks(sightings: DataFrame, first_too: bool) -> DataFrame:
-    """Per document, its digests that an earlier document has as well, or with `first_too` any other document."""
-    alike = Window.partitionBy("digest", "check", "salt")
-    last = F.max("doc_id").over(alike) if first_too else F.col("doc_id")
-    repeated = F.col("salt").isNotNull() | (F.min("doc_id").over(alike) < last)
-    found = sightings.withColumn("repeated", repeated).where("repeated")
-    return found.groupBy("doc_id").agg(F.collect_list("digest").alias("marks"))
+def _own_windows(windows: DataFrame) -> DataFrame:
+    """Per document, the digests of those of its windows that no earlier document has."""
+    owners = windows.groupBy("digest", "check").agg(F.min("doc_id").alias("doc_id"))
+    return owners.groupBy("doc_id").agg(F.collect_list("digest").alias("own_windows"))
 
 
 def _map_slices(docs: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
@@ -100,9 +123,9 @@ class _Texts:
         self.halves = [half[coded.indices.to_numpy()] for half in np.frombuffer(hashes, np.uint64).reshape(-1, 2).T]
 
     def starts(self, length: int, in_cover: np.ndarray | None = None) -> np.ndarray:
-        """Where `length` words of one document begin; if a cover is given, only at its positions."""
-        places = np.arange(len(self.words))
-        fits = places + length <= self.bounds[1:][self.rows]
+        """Where `length` words of one document with an id begin; if a cover is given, only at its positions."""
+        places, has_id = np.arange(len(self.words)), self.batch["doc_id"].is_valid().to_numpy(zero_copy_only=False)
+        fits = places + length <= np.where(has_id, self.bounds[1:], 0)[self.rows]
         if in_cover is not None:
             fits &= in_cover[(places - self.bounds[self.rows]) % len(in_cover)]
         return places[fits]
@@ -115,14 +138,18 @@ class _Texts:
             digests += self.halves[half][step:][starts]
         return digests.view(np.int64)
 
-    def marked(self, starts: np.ndarray, length: int) -> np.ndarray:
-        """Those starts whose digest is among the marks of their own row."""
-        marks = self.batch["marks"]
-        counts = pc.list_value_length(marks).fill_null(0).to_numpy()
-        starts = starts[counts[self.rows[starts]] > 0]
-        wanted = marks.flatten().to_numpy() + owners_of(counts)
-        found = pc.is_in(self.digests(starts, length) + self.rows[starts], value_set=pa.array(wanted))
-        return starts[found.to_numpy(zero_copy_only=False)]
+    def listed(self, column: str) -> np.ndarray:
+        """Whether each word's position in its text is in that row's list."""
+        positions, rows = self._elements(column)
+        found = np.zeros(len(self.words), bool)
+        found[self.bounds[rows] + positions] = True
+        return found
+
+    def not_among(self, starts: np.ndarray, length: int, column: str) -> np.ndarray:
+        """Those starts whose digest is not in their own row's list."""
+        digests, rows = self._elements(column)
+        found = pc.is_in(self.digests(starts, length) + self.rows[starts], value_set=pa.array(digests + rows))
+        return starts[~found.to_numpy(zero_copy_only=False)]
 
     def covered(self, starts: np.ndarray, length: int) -> np.ndarray:
         """Whether each word lies within `length` words from one of the starts."""
@@ -130,25 +157,18 @@ class _Texts:
         steps = np.bincount(starts.clip(0), minlength=size) - np.bincount(starts + length, minlength=size)
         return np.cumsum(steps[:-1]) > 0
 
-    def sightings(self, starts: np.ndarray, digests: np.ndarray, checks: np.ndarray) -> pa.RecordBatch:
-        """One row per document and digest.
-
-        Past the two smallest ids, a digest is already known to be a repeat. Those rows are salted with their
-        id, so a slice sends at most two rows to a digest's task, however common the passage is.
-        """
-        ids = self.batch["doc_id"].to_numpy()[self.rows[starts]]
-        order = np.lexsort((ids, digests ^ checks))
-        order = order[run_starts(ids[order], digests[order], checks[order])]
-        leads = run_starts(digests[order], checks[order])
-        leads[1:] |= leads[:-1].copy()
-        # Rows go out in the order of the text, in which their ids compress well.
-        kept, unsalted = np.zeros((2, len(ids)), bool)
-        kept[order], unsalted[order] = True, leads
-        columns = {"doc_id": ids, "digest": digests, "check": checks * unsalted, "salt": pa.array(ids, mask=unsalted)}
-        return pa.record_batch(columns).filter(kept)
+    def sightings(self, starts: np.ndarray, length: int, **integers: np.ndarray) -> pa.RecordBatch:
+        """For each start its document, the digest of `length` words, and these further columns of 32 bits."""
+        columns = {"doc_id": self.batch["doc_id"].take(self.rows[starts]), "digest": self.digests(starts, length)}
+        return pa.record_batch(columns | {name: values.astype(np.int32) for name, values in integers.items()})
 
     def without(self, removed: np.ndarray) -> pa.RecordBatch:
         bounds, counts = bounds_of(~removed)[self.bounds], np.diff(self.bounds)
         kept = pa.ListArray.from_arrays(bounds.astype(np.int32), self.words.filter(~removed).cast(pa.string()))
         columns = [self.batch["doc_id"], pc.binary_join(kept, " "), counts, counts - np.diff(bounds)]
         return pa.record_batch(columns, names=["doc_id", "text", "n_words", "n_removed"])
+
+    def _elements(self, column: str) -> tuple[np.ndarray, np.ndarray]:
+        """The elements of a list column, and the row of each."""
+        lists = self.batch[column]
+        return lists.flatten().to_numpy(), owners_of(pc.list_value_length(lists).fill_null(0).to_numpy())

@@ -1,7 +1,9 @@
 import random
+import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomledger.llm.substrings import difference_cover, remove_repeated_passages
 from tests.llm.corpus import documents, prose, words_of
@@ -65,3 +67,36 @@ def test_odd_rows_and_a_passage_in_most_documents(spark):
 
 def test_no_documents(spark):
     assert assert_exact(spark, []) == []
+
+
+def test_rows_that_share_an_id_keep_their_positions_apart(spark):
+    state = random.Random(2)
+    copied, fresh = prose(state, 40), prose(state, 40, "south")
+    found = assert_exact(spark, [(1, copied), (2, copied), (2, fresh)])
+    assert sorted(row.n_removed for row in found) == [0, 0, 40]
+
+
+def test_the_first_holder_keeps_a_passage_that_it_repeats(spark):
+    passage = prose(random.Random(3), 15)
+    found = assert_exact(spark, [(1, f"{passage} then {passage}"), (2, f"again {passage}")])
+    assert {row.doc_id: row.n_removed for row in found} == {1: 0, 2: 15}
+
+
+def test_columns_named_like_the_working_ones_are_ignored(spark):
+    rows = [(doc_id, prose(random.Random(4), 20)) for doc_id in (1, 2)]
+    clashing = dict.fromkeys(["lone_anchors", "own_windows", "digest", "start", "count", "n_words"], F.lit("x"))
+    found = remove_repeated_passages(documents(spark, rows).withColumns(clashing)).collect()
+    assert Counter(map(tuple, found)) == Counter(by_definition(rows, 13))
+
+
+def test_texts_are_shuffled_once_and_no_digest_gathers_its_holders(spark, sample, as_if_large):
+    docs = spark.read.parquet(f"{sample}/documents.parquet").select("doc_id", "text")
+    shortened = remove_repeated_passages(docs)
+    assert Counter(map(tuple, shortened.collect())) == Counter(by_definition(docs.collect(), 13))
+    plan = shortened._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Window" not in plan
+    assert len(re.findall(r"ReusedExchange \[doc_id#\d+L, text#", plan)) == 1
+    # One scan feeds that shuffle, and the other finds the rows without an id.
+    assert len(re.findall(r"FileScan parquet \[doc_id#\d+L,text#", plan)) == 2
+    # Of the texts, the lone anchors, the windows and their owners.
+    assert plan.count("Exchange hashpartitioning") - plan.count("ReusedExchange") == 4
