@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+Fields = Callable[[str], Column]
+
 
 def type_at(schema: StructType, path: str) -> DataType:
     kind = schema
@@ -34,6 +36,34 @@ def count_at(schema: StructType, path: str, test: Callable[[Column], Column]) ->
     return count(F.col(column), schema[column].dataType, nesting)
 
 
+def values_at(schema: StructType, path: str) -> Column:
+    """A row's non-null values of the field, as one flat list. A field that is a list itself gives its elements."""
+
+    def gather(value: Column, kind: DataType, names: Sequence[str]) -> Column:
+        if isinstance(kind, ArrayType):
+            inside = F.flatten(F.transform(value, lambda each: gather(each, kind.elementType, names)))
+        else:
+            inside = gather(value[names[0]], kind[names[0]].dataType, names[1:]) if names else F.array(value)
+        return F.when(value.isNull(), F.array()).otherwise(inside)
+
+    column, *nesting = path.split(".")
+    return gather(F.col(column), schema[column].dataType, nesting)
+
+
+def set_at(rows: DataFrame, path: str, value: Callable[[Fields], Column]) -> DataFrame:
+    """Add or replace a field in every record. `value` is given a function that names the record's own fields."""
+    holder, _, name = path.rpartition(".")
+
+    def assign(record: Column, kind: DataType) -> Column:
+        if isinstance(kind, ArrayType):
+            return F.transform(record, lambda each: assign(each, kind.elementType))
+        return record.withField(name, value(record.getField))
+
+    if not holder:
+        return rows.withColumn(name, value(F.col))
+    return changed_at(rows, holder, lambda records: assign(records, type_at(rows.schema, holder)))
+
+
 def changed_at(rows: DataFrame, path: str, change: Callable[[Column], Column]) -> DataFrame:
     """Put `change(value)` in place of every value of the field. All else stays as it is."""
 

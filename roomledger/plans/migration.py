@@ -81,6 +81,11 @@ def change_column(db: Database, target: Folder | None, table: str, change: Colum
         release.replace(table, recast)
     elif new != old:
         release.tables[table] = replace(release.tables[table], schema=recast.schema.toDDL())
+    return publish_if_changed(release, db)
+
+
+def publish_if_changed(release: Release, db: Database) -> Database:
+    """The database after a release that goes on from it. Nothing is published if it would come out the same."""
     unchanged = (str(release.folder), release.tables, release.constraints) == (db.folder, db.stored, db.constraints)
     return db if unchanged else release.publish()
 

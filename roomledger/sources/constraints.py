@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.operators.frames import lookup_table
-from roomledger.operators.nested import count_at
+from roomledger.operators.nested import count_at, values_at
 
 BROKEN = "broken_rules"
 
@@ -115,23 +115,30 @@ class Unique(Constraint):
 
 @dataclass(frozen=True)
 class References(Constraint):
-    """Every value of `column` but null must be the `key` of a row in the table `parent`."""
+    """Every value of `column` but null must be the `key` of a row in the table `parent`.
+
+    `column` may be a list, or a path into lists such as "damages.maintenance.employee_nums". Each value counts.
+    """
 
     column: str
     parent: str
     key: str
 
     def mark(self, rows: DataFrame, tables: Tables, flag: str) -> DataFrame:
-        dangling = self._dangling(rows, tables).select(self.column, F.lit(True).alias(flag))
-        return rows.join(dangling, self.column, "left").select(*rows.columns, flag)
+        listed = rows.withColumn("_values", values_at(rows.schema, self.column))
+        members = listed.select("_values").distinct().withColumn("_value", F.explode("_values"))
+        faulty = members.join(self._dangling(rows, tables), "_value", "left_semi")
+        flags = lookup_table(faulty, ["_values"], (F.count("*") > 0).alias(flag))
+        return listed.join(flags, "_values", "left").select(*rows.columns, flag)
 
     def tallies(self, rows: DataFrame, tables: Tables) -> DataFrame:
         return self._dangling(rows, tables).select("_rows")
 
     def _dangling(self, rows: DataFrame, tables: Tables) -> DataFrame:
         """Each value is looked up once, however many rows have it."""
-        values = rows.dropna(subset=self.column).groupBy(self.column).agg(F.count("*").alias("_rows"))
-        return values.join(tables[self.parent].select(F.col(self.key).alias(self.column)), self.column, "left_anti")
+        values = rows.select(F.explode(values_at(rows.schema, self.column)).alias("_value"))
+        counted = values.groupBy("_value").agg(F.count("*").alias("_rows"))
+        return counted.join(tables[self.parent].select(F.col(self.key).alias("_value")), "_value", "left_anti")
 
 
 def required(table: str, column: str) -> Required:
