@@ -11,7 +11,7 @@ from roomledger.functions import lists
 from roomledger.functions.filters import among, equals
 from roomledger.functions.money import TOTAL, list_total, total
 from roomledger.functions.times import instant, sunday_before, week_number
-from roomledger.operators.frames import lookup_table, top_per_group
+from roomledger.operators.frames import lookup_table, optional_key, top_per_group
 from roomledger.sources import views
 from roomledger.sources.database import Database, Source
 from roomledger.sources.views import PURCHASED, RETURNED, WITHDRAWN, quantity_of
@@ -226,10 +226,10 @@ def week_end_stock(spark: SparkSession, source: Source) -> DataFrame:
 def open_purchases(spark: SparkSession, source: Source) -> DataFrame:
     """The lines of purchases still under way, priced by the catalog; one empty line for those without."""
     db = Database.open(spark, source)
+    purchases = views.transactions(db, "purchase").where(F.col("purchase_status") == "open")
+    staff = db["employees"].select(F.col("employee_num").alias("requestor"), "branch_number")
     return (
-        views.transactions(db, "purchase")
-        .where(F.col("purchase_status") == "open")
-        .join(db["employees"].select("employee_num", "branch_number"), "employee_num", "left")
+        purchases.join(staff, optional_key(purchases, "employee_num", staff.requestor, "transaction_number"), "left")
         .select("transaction_number", "transaction_time", "branch_number", F.inline_outer("purchase_lines"))
         .join(views.supplies(db), "supply_number", "left")
         .select(
