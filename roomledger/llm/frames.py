@@ -7,11 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomledger.llm.settings import freeing_shuffles
 from roomledger.sources.files import Scratch
 
 MOST_CLASSES = 500
 SNIPPETS_PER_LABEL = 10
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stage(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
@@ -19,13 +19,8 @@ def stage(rows: DataFrame, scratch: Scratch | None = None) -> DataFrame:
 
     Without a `scratch` to clear them away the files stay, since the caller's lazy result rests on them.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(SHUFFLE_CLEANUP)
-    settings.set(SHUFFLE_CLEANUP, "true")
-    try:
+    with freeing_shuffles(rows.sparkSession):
         return (scratch or Scratch(rows.sparkSession)).write(rows)
-    finally:
-        settings.set(SHUFFLE_CLEANUP, before)
 
 
 def whole_text() -> Column:
