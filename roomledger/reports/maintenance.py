@@ -111,14 +111,17 @@ def maintenance_task_register(
     task that are still pending are listed too, under the numbers that `maintenance_task_intake` would give them.
     """
     db = Database.open(spark, source)
-    after_inspections = (
+    inspected = (
         db["inspections"]
         .select("inspection_number", "rental_number", lists.elements("damages", "object_number", "maintenance"))
         .where(F.col("maintenance").isNotNull())
         .join(db["rentals"].select("rental_number", "branch_number"), "rental_number", "left")
         .select("maintenance.*", "branch_number", "inspection_number", "object_number")
-        .withColumns({"requestor_num": F.array_min("employee_nums"), "objects": F.col("object_number").cast("string")})
+        .withColumn("objects", F.col("object_number").cast("string"))
     )
+    # These tasks have a requestor on record only after a repair or migration. Their lowest employee stands in.
+    on_record = [name for name in inspected.columns if name == "requestor_num"]
+    after_inspections = inspected.withColumn("requestor_num", F.coalesce(*on_record, F.array_min("employee_nums")))
     objects = db["maintenance_objects"].groupBy("maintenance_number")
     objects = objects.agg(F.collect_set("object_number").alias("object_numbers"))
     opened = stack([db["maintenance_tasks"].join(objects, "maintenance_number", "left"), pending_tasks(db)])

@@ -11,7 +11,8 @@ from roomledger.cli import main
 from roomledger.desk.lines import bill_line_posting
 from roomledger.desk.upkeep import damage_charging
 from roomledger.plans.new_columns import add_column, fill_column, task_requestor_migration, with_new_column
-from roomledger.sources.constraints import ConstraintError, References, screen
+from roomledger.reports.maintenance import maintenance_task_register
+from roomledger.sources.constraints import References, screen
 from roomledger.sources.database import StoredTable
 from roomledger.sources.release import Release
 from roomledger.sources.schemas import by_month
@@ -43,6 +44,8 @@ def test_tasks_get_a_required_requestor_that_binds_later_jobs(spark, tmp_path):
 
     damage_charging(spark, folder, folder)
     assert requestors(spark, folder) == {11: 2, 12: 1, 13: 1, 14: 3}
+    listed = rows(maintenance_task_register(spark, folder), "maintenance_number", "requestor_num")
+    assert dict(listed) == requestors(spark, folder)
     release = Release(spark, folder, db := Database.open(spark, folder))
     release.replace("employees", db["employees"].where("employee_num > 1"))
     assert list(release.violations().values()) == [2]
