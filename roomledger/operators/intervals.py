@@ -121,8 +121,8 @@ def fold_enclosing(windows: DataFrame, spans: DataFrame, keys: Sequence[str], fo
 
     Both have `low` and `high` as days since 1970, of type long. No window meets a span. A span's start is rounded up
     to multiples of each power of two and a window's down, and they share one such pivot exactly if the span starts
-    first. Within a pivot, a running fold in order of falling ends does the rest. Rows are first reduced to one per
-    pivot and end, so a group has at most one row per day, however hot its key.
+    first. Within a pivot, a running fold in order of falling ends does the rest. Each side is first reduced to one
+    row per pivot and end, so a group has at most two rows per day, however hot its key.
     """
     low, high, group = F.col("low"), F.col("high"), [*keys, "_pivot"]
 
@@ -135,7 +135,9 @@ def fold_enclosing(windows: DataFrame, spans: DataFrame, keys: Sequence[str], fo
     asked = windows.select(*keys, high, low, pivots(F.lit(DAY_BITS), lambda bits: round_down(low, bits)))
 
     folded = [fold(name).alias(name) for name, (fold, _) in folds.items()]
-    ends = stack([offered, asked]).groupBy(*group, high).agg(F.collect_set(low).alias("_lows"), *folded)
-    reaching = Window.partitionBy(*group).orderBy(high.desc()).rowsBetween(Window.unboundedPreceding, 0)
+    # Folded apart from the windows' sets, the many spans stay in a compiled hash aggregate instead of being sorted.
+    offered = offered.groupBy(*group, high).agg(*folded)
+    ends = stack([offered, asked.groupBy(*group, high).agg(F.collect_set(low).alias("_lows"))])
+    reaching = Window.partitionBy(*group).orderBy(high.desc()).rangeBetween(Window.unboundedPreceding, 0)
     parts = ends.withColumns({name: fold(name).over(reaching) for name, (fold, _) in folds.items()})
     return parts.withColumn("low", F.explode("_lows")).groupBy(*keys, low, high).agg(*folded)
