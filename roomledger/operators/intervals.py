@@ -116,6 +116,10 @@ def gaps(spans: DataFrame, owners: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.select(*keys, number, "after", F.col("low").alias("before"))
 
 
+def _pivots(levels: Column, pivot_at: Callable[[Column], Column]) -> Column:
+    return F.explode(F.array_distinct(F.transform(F.sequence(F.lit(0), levels), pivot_at))).alias("_pivot")
+
+
 def fold_enclosing(windows: DataFrame, spans: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:
     """Each distinct key and window, with the folds (as in `running`) over the key's spans that hold all of the window.
 
@@ -125,14 +129,10 @@ def fold_enclosing(windows: DataFrame, spans: DataFrame, keys: Sequence[str], fo
     row per pivot and end, so a group has at most two rows per day, however hot its key.
     """
     low, high, group = F.col("low"), F.col("high"), [*keys, "_pivot"]
-
-    def pivots(levels: Column, pivot_at: Callable[[Column], Column]) -> Column:
-        return F.explode(F.array_distinct(F.transform(F.sequence(F.lit(0), levels), pivot_at))).alias("_pivot")
-
     values = (value.alias(name) for name, (_, value) in folds.items())
-    above = pivots(bit_length(high - low), lambda bits: -round_down(-low, bits))
+    above = _pivots(bit_length(high - low), lambda bits: -round_down(-low, bits))
     offered = _proper(spans).select(*keys, high, *values, above).where(F.col("_pivot") <= high)
-    asked = windows.select(*keys, high, low, pivots(F.lit(DAY_BITS), lambda bits: round_down(low, bits)))
+    asked = windows.select(*keys, high, low, _pivots(F.lit(DAY_BITS), lambda bits: round_down(low, bits)))
 
     folded = [fold(name).alias(name) for name, (fold, _) in folds.items()]
     # Folded apart from the windows' sets, the many spans stay in a compiled hash aggregate instead of being sorted.
@@ -141,3 +141,30 @@ def fold_enclosing(windows: DataFrame, spans: DataFrame, keys: Sequence[str], fo
     reaching = Window.partitionBy(*group).orderBy(high.desc()).rangeBetween(Window.unboundedPreceding, 0)
     parts = ends.withColumns({name: fold(name).over(reaching) for name, (fold, _) in folds.items()})
     return parts.withColumn("low", F.explode("_lows")).groupBy(*keys, low, high).agg(*folded)
+
+
+def nearest_fits(windows: DataFrame, spans: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each distinct key and window, with the nearest starts `earlier` and `later` at which one span would hold it.
+
+    Both have `low` and `high` as days since 1970, of type long. A window that is held where it lies gets its own start
+    twice, and a side without a span that is long enough gets null. No window meets a span. A window's length is rounded
+    up to multiples of each power of two and a span's down, so they share a pivot exactly if the span is long enough.
+    Within a pivot, the nearest spans are running folds over at most two rows per day, however hot the key.
+    """
+    low, high, longest, group = F.col("low"), F.col("high"), F.col("_longest"), [*keys, "_pivot"]
+    days, windows = high - low + 1, _proper(windows)
+    most_days = windows.select(F.max(days)).scalar()
+    windows, spans = (side.withColumn("_longest", most_days) for side in (windows, _proper(spans)))
+    above = _pivots(bit_length(longest), lambda bits: -round_down(-days, bits))
+    below = _pivots(bit_length(F.least(days, longest)) - 1, lambda bits: round_down(F.least(days, longest), bits))
+    asked = windows.select("*", above).where(F.col("_pivot") <= longest)
+    asked = asked.groupBy(*group, low).agg(F.collect_set(high).alias("_highs"))
+    offered = spans.select("*", below).groupBy(*group, low).agg(F.max(high).alias("_end"))
+
+    rising, falling = (Window.partitionBy(*group).orderBy(order) for order in (low, low.desc()))
+    next_start = F.min(F.when(F.col("_end").isNotNull(), low)).over(falling)
+    near = stack([offered, asked]).withColumns({"_reach": F.max("_end").over(rising), "_next": next_start})
+    short_by = high - F.max("_reach")
+    earlier = F.when(short_by <= 0, low).otherwise(low - short_by).alias("earlier")
+    later = F.when(short_by <= 0, low).otherwise(F.min("_next")).alias("later")
+    return near.withColumn("high", F.explode("_highs")).groupBy(*keys, low, high).agg(earlier, later)

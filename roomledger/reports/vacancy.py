@@ -1,4 +1,4 @@
-"""When rooms are free: each room's gaps, and the rooms on offer for any number of windows at once."""
+"""When rooms are free: each room's gaps, and the rooms and dates on offer for any number of windows at once."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from roomledger.functions.filters import equals
 from roomledger.functions.times import day_of, midnight_of
 from roomledger.operators.frames import stack
-from roomledger.operators.intervals import FIRST_DAY, LAST_DAY, fold_enclosing, gaps
+from roomledger.operators.intervals import FIRST_DAY, LAST_DAY, fold_enclosing, gaps, nearest_fits
+from roomledger.operators.salting import Salting
 from roomledger.sources.database import Database, Source
 from roomledger.sources.views import ROOM
 
@@ -106,6 +107,33 @@ def with_availability(db: Database, windows: DataFrame) -> DataFrame:
     )
 
 
+def with_other_dates(db: Database, windows: DataFrame) -> DataFrame:
+    """Add the nearest days on which the same stay could start, to rows as `with_availability` takes them.
+
+    From `earlier_check_in` and from `later_check_in`, the row's room is free for as many nights. Both are `check_in`
+    itself if the room is free then, and null for a bad window or an unknown room. Rows don't block each other.
+    """
+    days = (F.unix_date(day).cast("long").alias(edge) for day, edge in (("check_in", "low"), ("check_out", "high")))
+    fits = nearest_fits(windows.select(*ROOM, *days), _free_days(db).where(F.col("count") > 0), ROOM)
+    names = {"low": "check_in", "high": "check_out", "earlier": "earlier_check_in", "later": "later_check_in"}
+    offers = fits.select(*ROOM, *(F.date_from_unix_date(day).alias(name) for day, name in names.items()))
+    # Very many rows may ask for one room on the same dates.
+    question = [*ROOM, "check_in", "check_out"]
+    digest = F.xxhash64(*(F.col(key).cast("long") for key in ROOM), "check_in", "check_out")
+    asked, offers = (side.withColumn("_digest", digest) for side in (windows, offers))
+    salting, whole_row = Salting.sampled(asked, "_digest"), F.struct(*windows.columns)
+    answered = salting.join(asked, offers, ["_digest", *question], "left", spread_by=whole_row)
+    return answered.select(*windows.columns, "earlier_check_in", "later_check_in")
+
+
+def _wanted_stays(db: Database) -> DataFrame:
+    """Each reservation request once, with its room and dates."""
+    check_in = F.coalesce("event_time", "requested_at").cast("date")
+    check_out = F.coalesce(day_of("end_time"), F.add_months(check_in, DEFAULT_STAY_MONTHS))
+    dates = check_in.alias("check_in"), check_out.alias("check_out"), day_of("requested_at").alias("requested_on")
+    return db["desk_requests"].where(F.col("kind") == "reservation").select("request_number", *ROOM, *dates).distinct()
+
+
 def reservation_availability(spark: SparkSession, source: Source) -> DataFrame:
     """For each reservation request, whether its room is free on its dates and what the branch and chain could offer.
 
@@ -113,8 +141,15 @@ def reservation_availability(spark: SparkSession, source: Source) -> DataFrame:
     stored rentals and reservations count, whenever they were entered.
     """
     db = Database.open(spark, source)
-    check_in = F.coalesce("event_time", "requested_at").cast("date")
-    check_out = F.coalesce(day_of("end_time"), F.add_months(check_in, DEFAULT_STAY_MONTHS))
-    requests = db["desk_requests"].where(F.col("kind") == "reservation")
-    windows = requests.select("request_number", *ROOM, check_in.alias("check_in"), check_out.alias("check_out"))
-    return with_availability(db, windows.distinct()).drop(*ROOM)
+    return with_availability(db, _wanted_stays(db)).drop(*ROOM, "requested_on")
+
+
+def reservation_alternatives(spark: SparkSession, source: Source) -> DataFrame:
+    """For each reservation request whose room is taken, the nearest dates on which it is free for as many nights.
+
+    The requests are those that `reservation_availability` calls `taken`. There is always a `later_check_in`, as every
+    booking ends. `earlier_check_in` is null if it would lie before the day of the request.
+    """
+    db, earlier = Database.open(spark, source), F.col("earlier_check_in")
+    taken = with_other_dates(db, _wanted_stays(db)).where(F.col("later_check_in") > F.col("check_in"))
+    return taken.withColumn("earlier_check_in", F.when(earlier >= F.col("requested_on"), earlier)).drop("requested_on")

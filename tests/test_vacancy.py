@@ -6,7 +6,14 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from roomledger import Database
-from roomledger.reports.vacancy import reservation_availability, room_free_gaps, with_availability
+from roomledger.operators.intervals import nearest_fits
+from roomledger.reports.vacancy import (
+    reservation_alternatives,
+    reservation_availability,
+    room_free_gaps,
+    with_availability,
+    with_other_dates,
+)
 from tests.support import assert_matches_sql, request, rows, sql_file, write_database
 
 BRANCHES = [{"branch_number": branch, "rooms": [{"room_number": room} for room in (1, 2, 3)]} for branch in (0, 1)]
@@ -53,8 +60,41 @@ def test_any_table_of_windows_is_answered(spark, small):
     assert answered[::2] == answered[1::2] == [(*window, *answer) for window, answer in zip(asked, expected.values())]
 
 
+def test_a_stay_moves_past_the_gaps_that_are_too_short_for_it(spark, small):
+    expected = {
+        (1, 1, 10, 12): (date(2019, 4, 28), date(2019, 5, 12)),
+        (1, 1, 10, 18): (date(2019, 4, 22), date(2019, 5, 12)),
+        (1, 1, 10, 19): (date(2019, 4, 21), date(2019, 5, 21)),
+        (1, 1, 19, 22): (date(2019, 5, 17), date(2019, 5, 21)),
+        (1, 2, 13, 15): (date(2019, 5, 13), date(2019, 5, 13)),
+        (1, 9, 26, 27): (None, None),
+        (None, 1, 1, 1): (None, None),
+        (1, 1, 13, 12): (None, None),
+    }
+    asked = [(n, branch, room, may(a).date(), may(b).date()) for n, (branch, room, a, b) in enumerate(expected)]
+    schema = "n int, branch_number int, room_number int, check_in date, check_out date"
+    answered = rows(with_other_dates(Database.open(spark, small), spark.createDataFrame(asked * 2, schema)))
+    assert answered[::2] == answered[1::2] == [(*window, *answer) for window, answer in zip(asked, expected.values())]
+
+
+def test_nearest_fits_are_those_found_by_trying_every_day(spark):
+    state = random.Random(1)
+
+    def stretches(count, longest):
+        starts = (state.randint(-150, 150) for _ in range(count))
+        return [(state.randint(0, 2), low, low + state.randint(-2, longest)) for low in starts]
+
+    def nearest(key, low, high):
+        fits = {day for owner, a, b in spans if owner == key for day in range(a, b - (high - low) + 1)}
+        return max((d for d in fits if d <= low), default=None), min((d for d in fits if d >= low), default=None)
+
+    windows, spans = stretches(300, 33), stretches(40, 40)
+    found = nearest_fits(*(spark.createDataFrame(s, "key int, low long, high long") for s in (windows, spans)), ["key"])
+    assert rows(found) == [(*window, *nearest(*window)) for window in sorted(set(windows)) if window[1] <= window[2]]
+
+
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("report", [room_free_gaps, reservation_availability])
+@pytest.mark.parametrize("report", [room_free_gaps, reservation_availability, reservation_alternatives])
 def test_a_room_with_most_of_the_bookings_on_both_sides_of_1970(spark, tmp_path, report):
     state = random.Random(0)
 
@@ -67,4 +107,5 @@ def test_a_room_with_most_of_the_bookings_on_both_sides_of_1970(spark, tmp_path,
     rentals = [span | {"start_time": start} for span, start in (booking() for _ in range(900))]
     log = [request(n, "reservation", event_time=start, **span) for n in range(400) for span, start in [booking()]]
     folder = write_database(tmp_path, {"branches": BRANCHES, "rentals": rentals * 2, "desk_requests": log})
-    assert assert_matches_sql(report(spark, folder), sql_file(report).read_text(), folder) > 200
+    least = 100 if report is reservation_alternatives else 200
+    assert assert_matches_sql(report(spark, folder), sql_file(report).read_text(), folder) > least
