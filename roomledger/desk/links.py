@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from roomledger.desk.checks import judge, missing
 from roomledger.desk.posting import Rule
+from roomledger.operators.salting import Salting
 from roomledger.sources.schemas import LINKS
 
 # The list of a request's links, each with its `argument`, the `named_request` and the `number` that it stands for.
@@ -27,6 +28,11 @@ def link_of(argument: str) -> str:
     return f"{argument}_from"
 
 
+def named_requests() -> Column:
+    """A row for each link that a request has, with the request that it names."""
+    return F.explode(F.array_compact(F.array(*map(link_of, LINKS))))
+
+
 def without_ignored_links(log: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Set the links to null whose argument the request's kind doesn't take."""
 
@@ -48,11 +54,11 @@ def numbers_made(decided: DataFrame, makers: Mapping[str, Sequence[str]]) -> Dat
     return making.select(F.col("request_number").alias("named_request"), each)
 
 
-def resolve_links(requests: DataFrame, arguments: Sequence[str], made: DataFrame) -> DataFrame:
+def resolve_links(requests: DataFrame, arguments: Sequence[str], made: DataFrame, salting: Salting) -> DataFrame:
     """Put numbers from `numbers_made` in place of the links of these arguments; add `links` and `reject`.
 
-    All links are answered by one join of narrow rows, in which adaptive execution splits a request that very many
-    name. `made` may list a request twice, before and after its decision.
+    All links are answered by one join of narrow rows, in which the `salting` of `named_requests` splits a request that
+    very many name. `made` may list a request twice, before and after its decision.
     """
     named = {argument: F.col(link_of(argument)) for argument in arguments}
     answers = {argument: F.col(f"_{argument}") for argument in arguments}
@@ -67,10 +73,10 @@ def resolve_links(requests: DataFrame, arguments: Sequence[str], made: DataFrame
     def any_link_lacks(values: Mapping[str, Column]) -> Column:
         return reduce(or_, (named[argument].isNotNull() & values[argument].isNull() for argument in arguments))
 
+    serials = listed("serial", {name: F.lit(LINKS[name]) for name in arguments})
+    asking = requests.select("request_number", F.inline(serials)).where("named_request < request_number")
     found = (
-        requests.select("request_number", F.inline(listed("serial", {name: F.lit(LINKS[name]) for name in arguments})))
-        .where(F.col("named_request") < F.col("request_number"))
-        .join(made, ["named_request", "serial"])
+        salting.join(asking, made, ["named_request", "serial"], spread_by="request_number")
         .groupBy("request_number")
         .agg(*(F.max(F.when(F.col("argument") == name, F.col("made"))).alias(f"_{name}") for name in arguments))
     )

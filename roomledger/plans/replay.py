@@ -7,7 +7,7 @@ the number of the request that made it, and a request sees only records with a l
 serial number are applied together.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from roomledger.desk.checks import accepted, judge, missing
 from roomledger.desk.corrections import GUEST_DETAILS, RECORD_DETAILS, TRANSFERS
 from roomledger.desk.guests import GUESTS, PAPERS, RESERVATIONS
 from roomledger.desk.inventory import RECEIPTS, WITHDRAWALS
-from roomledger.desk.links import RESOLVED, link_of, numbers_made, resolve_links, without_ignored_links
+from roomledger.desk.links import RESOLVED, link_of, named_requests, numbers_made, resolve_links, without_ignored_links
 from roomledger.desk.numbering import SERIALS
 from roomledger.desk.posting import HEADER, Posting, Rule, as_submitted, kinds_by
 from roomledger.desk.rentals import rentals_with_periods
@@ -28,6 +28,7 @@ from roomledger.desk.staff import EMPLOYEES, SHIFTS
 from roomledger.desk.upkeep import INSPECTIONS, TASKS
 from roomledger.functions import lists
 from roomledger.operators.frames import stack, top_per_group
+from roomledger.operators.salting import Salting
 from roomledger.plans.billing import CHARGES
 from roomledger.plans.resume import Progress
 from roomledger.session import concurrently
@@ -94,6 +95,12 @@ def _linkable(rules: Group) -> list[str]:
     return [argument for argument in LINKS if any(rule.kinds_taking(argument) for rule in rules)]
 
 
+def merged_logs(db: Database, logs: Iterable[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each request that `choose` keeps, once, from the first of the logs that has its number."""
+    log = stack(db[name].withColumn("_log", F.lit(place)) for place, name in enumerate(logs))
+    return top_per_group(choose(log), ["request_number"], [F.col("_log")], 1).drop("_log", "ranking")
+
+
 class Replay(Posting):
     """A posting of every kind of request. The logs are read once, and filed in a folder for each rule."""
 
@@ -138,11 +145,10 @@ class Replay(Posting):
         return F.coalesce(*(F.when(rule.applies(), number) for number, rule in enumerate(self._rules)))
 
     def _pending_log(self) -> DataFrame:
-        """Each request that the journal lacks, once, from the first log that has its number."""
-        log = stack(self.db[name].withColumn("_log", F.lit(place)) for place, name in enumerate(self.logs))
-        if JOURNAL in self.db:
-            log = log.join(self.db[JOURNAL], "request_number", "left_anti")
-        return top_per_group(log, ["request_number"], [F.col("_log")], 1).drop("_log", "ranking")
+        def undecided(log: DataFrame) -> DataFrame:
+            return log.join(self.db[JOURNAL], "request_number", "left_anti") if JOURNAL in self.db else log
+
+        return merged_logs(self.db, self.logs, undecided)
 
 
 class LinkedReplay(Replay):
@@ -153,6 +159,7 @@ class LinkedReplay(Replay):
     def __init__(self, db: Database, release: Release, scratch: Scratch, first_period_months: int):
         super().__init__(db, release, scratch, first_period_months)
         self._resolved: dict[int, DataFrame] = {}
+        self._salting = Salting.sampled(self._log, named_requests())
 
     def pending(self, rules: Group) -> list[DataFrame]:
         self._resolve(rules)
@@ -185,7 +192,8 @@ class LinkedReplay(Replay):
         rules = [rule for rule in rules if _linkable([rule]) and self._number_of(rule) not in self._resolved]
         if arguments := _linkable(rules):
             columns = *HEADER, *kinds_by(lambda rule: rule.arguments, rules), *map(link_of, arguments)
-            resolved = resolve_links(self._filed(rules).select(*columns), arguments, self._made(arguments, foreseen))
+            requests, made = self._filed(rules).select(*columns), self._made(arguments, foreseen)
+            resolved = resolve_links(requests, arguments, made, self._salting)
             self._resolved |= dict.fromkeys(map(self._number_of, rules), self.scratch.write(resolved))
 
     def _made(self, arguments: Sequence[str], foreseen: Sequence[DataFrame]) -> DataFrame:

@@ -126,6 +126,7 @@ JOB_TABLES = {
     JOURNAL: "request_number bigint, requested_at timestamp_ntz, kind string, reject string",
     "rejected_requests": f"reject string, {DESK_REQUESTS}",
     "request_links": "request_number bigint, argument string, named_request bigint, number bigint",
+    "request_retries": "request_number bigint, retry_number bigint",
     "meter_records": """
         record_number bigint, request_number bigint, branch_number bigint, room_number int,
         recorded_time timestamp_ntz, electricity_units int, water_units int, employee_num bigint""",
