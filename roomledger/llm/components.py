@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roomledger.llm.frames import stage
+from roomledger.operators.salting import Salting
 from roomledger.sources.files import Scratch
 
 
@@ -12,8 +13,8 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
 
     In each step every node merges into whichever of itself and its neighbours hashes lowest. That removes a constant
     share of the nodes whatever the graph's shape, so even a long chain takes a logarithmic number of steps. A node
-    with very many links is aggregated on the map side, and adaptive execution splits its joins. The result reads
-    from `scratch`, to which every step is written.
+    with very many links is aggregated on the map side and salted in the joins. The result reads from `scratch`, to
+    which every step is written.
     """
 
     def simplified(pairs: DataFrame) -> DataFrame:
@@ -25,13 +26,15 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
         ends = F.array(F.col("a"), F.col("b"))
         near = links.select(F.explode(ends).alias("node"), F.explode(ends).alias("other"))
         lowest = F.min_by("other", F.xxhash64(F.lit(len(steps)), "other"))
-        steps.append(leaders := stage(near.groupBy("node").agg(lowest.alias("leader")), scratch))
+        leaders = stage(near.groupBy("node").agg(lowest.alias("leader")), scratch)
+        steps.append((leaders, salting := Salting.sampled(links, F.explode(ends))))
         for end in ("a", "b"):
-            links = links.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        links = simplified(links)
+            links = salting.join(links, leaders.toDF(end, f"{end}_leader"), [end], spread_by=ends)
+        links = simplified(links.select("a_leader", "b_leader").toDF("a", "b"))
 
-    components = (steps.pop() if steps else links).toDF("node", "component")
-    for leaders in reversed(steps):
-        joined = leaders.join(components.toDF("leader", "component"), "leader", "left")
+    components = (steps.pop()[0] if steps else links).toDF("node", "component")
+    # A node leads none but its neighbours, so the salting of its links also suits its followers.
+    for leaders, salting in reversed(steps):
+        joined = salting.join(leaders, components.toDF("leader", "component"), ["leader"], "left", spread_by="node")
         components = joined.select("node", F.coalesce("component", "leader").alias("component"))
     return components

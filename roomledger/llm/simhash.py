@@ -13,6 +13,7 @@ from xxhash import xxh64_intdigest
 from roomledger.llm.batches import bounds_of, map_texts, ranges, reduce_groups, split_words
 from roomledger.llm.components import connected_components
 from roomledger.llm.frames import row_key, spare_name, stage
+from roomledger.operators.salting import Salting
 from roomledger.sources.files import Scratch
 
 SEED = 42
@@ -51,13 +52,15 @@ def near_duplicate_groups(
     """Give each row's `doc_id`, `fingerprint` and `component_id`, the smallest id that it is linked to by any chain.
 
     Fingerprints are linked if they differ in at most `radius` bits, and no link is missed. Equal fingerprints are
-    merged first. A bucket of more than `tile_size` different ones is compared in tiles, spread over tasks.
+    merged first. A bucket of more than `tile_size` different ones is compared in tiles, spread over tasks, and very
+    large groups of copies or near copies are salted wherever they are joined.
 
     Null and empty texts are all one group. Rows with null or shared ids are each judged by their own text, and a
     group without any id has a null `component_id`. Texts of any length count whole. Other columns are ignored.
     """
     prints, firsts = _group(docs, shingle_words, radius, tile_size)
-    joined = prints.select("row.doc_id", "fingerprint").join(firsts, "fingerprint")
+    prints = prints.select("row.doc_id", "fingerprint")
+    joined = Salting.sampled(prints, "fingerprint").join(prints, firsts, ["fingerprint"], spread_by="doc_id")
     return joined.select("doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
@@ -105,7 +108,8 @@ def _group(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) ->
         components = connected_components(linked_fingerprints(distinct, radius, tile_size, scratch), scratch)
         linked = stage(components.toDF("fingerprint", "component").join(distinct, "fingerprint"), scratch)
         heads = stage(linked.groupBy("component").agg(F.min("own").alias("head")), scratch)
-        heads = linked.join(heads, "component").select("fingerprint", "head")
+        salting = Salting.sampled(linked, "component")
+        heads = salting.join(linked, heads, ["component"], spread_by="fingerprint").select("fingerprint", "head")
         first = F.coalesce("head.row", "own.row")
         columns = "fingerprint", first.alias("first"), (first == F.col("own.row")).alias("holds_first")
         return prints, stage(distinct.join(heads, "fingerprint", "left").select(*columns))

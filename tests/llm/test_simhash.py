@@ -13,6 +13,12 @@ from roomledger.sources.files import Scratch
 from tests.llm.corpus import documents, plan_of, prose, words_of
 
 
+@pytest.fixture(params=["plain", "salted"])
+def either_plan(request):
+    if request.param == "salted":
+        request.getfixturevalue("as_if_large")
+
+
 def by_definition(text):
     words = words_of(re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
     shingles = [" ".join(words[at : at + 4]) for at in range(max(len(words) - 3, bool(words)))]
@@ -50,6 +56,7 @@ def test_tiled_buckets_connect_what_all_pairs_do(spark):
     assert groups_of(prints, links) == groups_of(prints, all_links(prints))
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_components_of_a_chain_a_star_and_a_loop(spark):
     links = [(n, n + 1) for n in range(200)] + [(-1, -n) for n in range(2, 3000)] + [(900, 901), (901, 900), (900, 900)]
     with Scratch(spark) as scratch:
@@ -59,6 +66,7 @@ def test_components_of_a_chain_a_star_and_a_loop(spark):
     assert all(component_of[a] == component_of[b] for a, b in links)
 
 
+@pytest.mark.usefixtures("either_plan")
 def test_groups_follow_the_definition_and_one_row_of_each_stays(spark):
     state = random.Random(1)
     texts = [None, "", " \n", "One", "oNE", "É", "é", "a b c", "a\tb c d", "a b c d e", "a " * 50]
