@@ -25,7 +25,7 @@ free AS (
 )
 SELECT request_number, branch_number, room_number, check_in, check_out,
        max(arrival) FILTER (arrival < check_in AND arrival >= requested_on) AS earlier_check_in,
-       min(arrival) FILTER (arrival > check_in) AS later_check_in
+       min(arrival) FILTER (arrival > check_in AND year(arrival + nights) <= 9999) AS later_check_in
 FROM free
 GROUP BY request_number, branch_number, room_number, check_in, check_out
 HAVING count(*) FILTER (arrival = check_in) = 0

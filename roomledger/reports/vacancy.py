@@ -1,5 +1,7 @@
 """When rooms are free: each room's gaps, and the rooms and dates on offer for any number of windows at once."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from roomledger.sources.database import Database, Source
 from roomledger.sources.views import ROOM
 
 DEFAULT_STAY_MONTHS = 3
+FIRST_OFFERED, LAST_OFFERED = ((day - date(1970, 1, 1)).days for day in (date.min, date.max))
 
 # Rooms are counted for the chain, for one branch and for one room; the wider scopes leave the narrower keys at 0.
 CHAIN, BRANCH, ONE_ROOM = range(3)
@@ -108,22 +111,26 @@ def with_availability(db: Database, windows: DataFrame) -> DataFrame:
 
 
 def with_other_dates(db: Database, windows: DataFrame) -> DataFrame:
-    """Add the nearest days on which the same stay could start, to rows as `with_availability` takes them.
+    """Add whether the room `is_free` and the nearest days on which the stay could start, as in `with_availability`.
 
     From `earlier_check_in` and from `later_check_in`, the row's room is free for as many nights. Both are `check_in`
-    itself if the room is free then, and null for a bad window or an unknown room. Rows don't block each other.
+    itself if the room is free then. A stay that would leave the years 1 to 9999, as after a booking for good, is not on
+    offer. All three are null for a bad window or an unknown room. Rows don't block each other.
     """
     days = (F.unix_date(day).cast("long").alias(edge) for day, edge in (("check_in", "low"), ("check_out", "high")))
     fits = nearest_fits(windows.select(*ROOM, *days), _free_days(db).where(F.col("count") > 0), ROOM)
-    names = {"low": "check_in", "high": "check_out", "earlier": "earlier_check_in", "later": "later_check_in"}
-    offers = fits.select(*ROOM, *(F.date_from_unix_date(day).alias(name) for day, name in names.items()))
+    first, last = FIRST_OFFERED, LAST_OFFERED - (F.col("high") - F.col("low"))
+    starts = {f"{way}_check_in": F.when(F.col(way).between(first, last), F.col(way)) for way in ("earlier", "later")}
+    dates = {"check_in": "low", "check_out": "high"} | starts
+    is_free = (F.col("later") == F.col("low")).alias("is_free")
+    offers = fits.select(*ROOM, is_free, *(F.date_from_unix_date(day).alias(name) for name, day in dates.items()))
     # Very many rows may ask for one room on the same dates.
     question = [*ROOM, "check_in", "check_out"]
     digest = F.xxhash64(*(F.col(key).cast("long") for key in ROOM), "check_in", "check_out")
     asked, offers = (side.withColumn("_digest", digest) for side in (windows, offers))
     salting, whole_row = Salting.sampled(asked, "_digest"), F.struct(*windows.columns)
     answered = salting.join(asked, offers, ["_digest", *question], "left", spread_by=whole_row)
-    return answered.select(*windows.columns, "earlier_check_in", "later_check_in")
+    return answered.select(*windows.columns, "is_free", *starts)
 
 
 def _wanted_stays(db: Database) -> DataFrame:
@@ -147,9 +154,9 @@ def reservation_availability(spark: SparkSession, source: Source) -> DataFrame:
 def reservation_alternatives(spark: SparkSession, source: Source) -> DataFrame:
     """For each reservation request whose room is taken, the nearest dates on which it is free for as many nights.
 
-    The requests are those that `reservation_availability` calls `taken`. There is always a `later_check_in`, as every
-    booking ends. `earlier_check_in` is null if it would lie before the day of the request.
+    The requests are those that `reservation_availability` calls `taken`. `earlier_check_in` is null if it would lie
+    before the day of the request, and `later_check_in` if the room is booked until the end of the year 9999.
     """
     db, earlier = Database.open(spark, source), F.col("earlier_check_in")
-    taken = with_other_dates(db, _wanted_stays(db)).where(F.col("later_check_in") > F.col("check_in"))
+    taken = with_other_dates(db, _wanted_stays(db)).where("NOT is_free").drop("is_free")
     return taken.withColumn("earlier_check_in", F.when(earlier >= F.col("requested_on"), earlier)).drop("requested_on")

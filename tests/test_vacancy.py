@@ -62,14 +62,14 @@ def test_any_table_of_windows_is_answered(spark, small):
 
 def test_a_stay_moves_past_the_gaps_that_are_too_short_for_it(spark, small):
     expected = {
-        (1, 1, 10, 12): (date(2019, 4, 28), date(2019, 5, 12)),
-        (1, 1, 10, 18): (date(2019, 4, 22), date(2019, 5, 12)),
-        (1, 1, 10, 19): (date(2019, 4, 21), date(2019, 5, 21)),
-        (1, 1, 19, 22): (date(2019, 5, 17), date(2019, 5, 21)),
-        (1, 2, 13, 15): (date(2019, 5, 13), date(2019, 5, 13)),
-        (1, 9, 26, 27): (None, None),
-        (None, 1, 1, 1): (None, None),
-        (1, 1, 13, 12): (None, None),
+        (1, 1, 10, 12): (False, date(2019, 4, 28), date(2019, 5, 12)),
+        (1, 1, 10, 18): (False, date(2019, 4, 22), date(2019, 5, 12)),
+        (1, 1, 10, 19): (False, date(2019, 4, 21), date(2019, 5, 21)),
+        (1, 1, 19, 22): (False, date(2019, 5, 17), date(2019, 5, 21)),
+        (1, 2, 13, 15): (True, date(2019, 5, 13), date(2019, 5, 13)),
+        (1, 9, 26, 27): (None, None, None),
+        (None, 1, 1, 1): (None, None, None),
+        (1, 1, 13, 12): (None, None, None),
     }
     asked = [(n, branch, room, may(a).date(), may(b).date()) for n, (branch, room, a, b) in enumerate(expected)]
     schema = "n int, branch_number int, room_number int, check_in date, check_out date"
@@ -77,6 +77,14 @@ def test_a_stay_moves_past_the_gaps_that_are_too_short_for_it(spark, small):
     assert answered[::2] == answered[1::2] == [(*window, *answer) for window, answer in zip(asked, expected.values())]
 
 
+def test_a_room_that_is_booked_for_good_has_no_other_dates(spark, tmp_path):
+    room = {"branch_number": 1, "room_number": 1}
+    rental = room | {"start_time": datetime(1, 1, 2), "end_time": datetime(9999, 12, 30)}
+    log = [request(1, "reservation", event_time=may(1), end_time=may(2), **room)]
+    folder = write_database(tmp_path, {"branches": BRANCHES, "rentals": [rental], "desk_requests": log})
+    assert rows(reservation_alternatives(spark, folder)) == [(1, 1, 1, may(1).date(), may(2).date(), None, None)]
+
+
 def test_nearest_fits_are_those_found_by_trying_every_day(spark):
     state = random.Random(1)
 
