@@ -42,16 +42,18 @@ def _opening_stock(db: Database, name: str) -> DataFrame:
     return stock.select("branch_number", "returning_supply_number", "on_hand").toDF(*SHELF, name)
 
 
-def _check_withdrawals(posting: Posting, requests: DataFrame) -> DataFrame:
+def _ledger(posting: Posting, requests: DataFrame) -> DataFrame:
+    """A row for each `opening` stock, and the judged requests with what is `on_hand` before each if all are served."""
     # The stored stock enters the running balance as a row without a request number, which sorts first.
-    opening = posting.scratch.write(_opening_stock(posting.db, "on_hand"))
+    opening = posting.scratch.write(_opening_stock(posting.db, "opening"))
     ledger = stack([_judge_withdrawals(posting, requests), opening])
-    change = F.coalesce("on_hand", F.when(missing("reject"), -F.col("quantity").cast("long")))
-    return (
-        running(ledger, SHELF, by_number("request_number"), {"on_hand": (F.sum, change)})
-        .where(~missing("request_number"))
-        .withColumn("on_hand", F.zeroifnull("on_hand"))
-    )
+    change = F.coalesce("opening", F.when(missing("reject"), -F.col("quantity").cast("long")))
+    balanced = running(ledger, SHELF, by_number("request_number"), {"on_hand": (F.sum, change)})
+    return balanced.withColumn("on_hand", F.zeroifnull("on_hand"))
+
+
+def _check_withdrawals(posting: Posting, requests: DataFrame) -> DataFrame:
+    return _ledger(posting, requests).where(~missing("request_number")).drop("opening")
 
 
 def _check_stock(posting: Posting, requests: DataFrame) -> DataFrame:
@@ -81,6 +83,13 @@ WITHDRAWALS = Rule(
 STOCK_CHECKED_WITHDRAWALS = replace(WITHDRAWALS, check=_check_stock)
 
 
+def shelf_margins(posting: Posting) -> DataFrame:
+    """Each shelf's `balance`: if negative, what it lacks for all pending withdrawals; else what it can spare now."""
+    ledger = accepted(_ledger(posting, *posting.pending([WITHDRAWALS]))).dropna(subset=SHELF)
+    lowest = F.min(F.when(F.col("quantity") > 0, F.col("on_hand") - F.col("quantity")))
+    return ledger.groupBy(SHELF).agg(F.least(lowest, F.greatest(F.max("opening"), F.lit(0))).alias("balance"))
+
+
 def supply_withdrawal_posting(spark: SparkSession, source: Source, target: Folder | None = None) -> DataFrame:
     """Withdraw returning supplies from the stock of the employee's branch, under its accountant.
 
