@@ -30,7 +30,8 @@ def test_causes_are_those_of_a_walk_from_each_request_when_one_holds_up_a_third(
     for number in range(500):
         earlier = range(number // 100 * 100)
         named = [state.choice([0, *state.sample(earlier, 2)]) for _ in range(state.randint(0, 3) if earlier else 0)]
-        failed, own = [n for n in named if n in causes], state.choice([None, None, "no_phone"]) if number else "no_phone"
+        failed = [n for n in named if n in causes]
+        own = state.choice([None, None, "no_phone"]) if number else "no_phone"
         reject = "bad_link" if named and state.random() < 0.1 else "rejected_link" if failed else own
         if reject == "rejected_link":
             ways = [(cause, steps + 1) for n in failed for cause, steps in causes[n].items()]
@@ -92,3 +93,11 @@ def test_chains_are_entered_again_once_all_their_causes_are_mended(spark, tmp_pa
         (18, None, "guest_num=2;guest2_num=3"),
         (20, None, "bill_number=2"),
     ]
+
+
+def test_every_cascade_of_the_realistic_logs_ends_in_a_request_at_fault(spark, sample, tmp_path):
+    causes = rows(rejection_causes(spark, sample, tmp_path), "request_number", "cause_request", "cause_reject")
+    verdicts = dict(rows(Database.open(spark, tmp_path)[JOURNAL], "request_number", "reject"))
+    fallen = {number for number, reject in verdicts.items() if reject == "rejected_link"}
+    assert {number for number, _, _ in causes} == fallen != set()
+    assert all(cause < number and cause not in fallen and verdicts[cause] == why for number, cause, why in causes)
