@@ -26,7 +26,8 @@ def _among_earlier(posting: Posting, search: Search, pick: Fold) -> Search:
     def restricted(probes: DataFrame, records: DataFrame, keys: Sequence[str]) -> DataFrame:
         is_stored = F.col("since") == BEFORE_LOG
         asking, made = share_eras(
-            probes.select(*keys, "point", "request_number"),
+            # Probes without a key match nothing, and would together be one hot key.
+            probes.select(*keys, "point", "request_number").dropna(subset=list(keys)),
             records.where(~is_stored).withColumnRenamed("since", "request_number"),
             keys,
             "request_number",

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from roomledger.desk.checks import missing
 from roomledger.functions.lists import elements
-from roomledger.operators.frames import stack
-from roomledger.operators.running import by_number, running
+from roomledger.operators.frames import ROW_ID, stack, with_row_id
+from roomledger.operators.running import Folds, by_number, sweep
 from roomledger.sources.database import Database
 from roomledger.sources.views import tasks
 
@@ -41,6 +41,27 @@ def draw_numbers(db: Database, checked: DataFrame, kinds: Mapping[str, Sequence[
     return numbered if draws_line is None else _draw_lines(numbered, draws_line & ~missing("bill_number"))
 
 
+def keep_and_number(
+    db: Database, checked: DataFrame, kinds: Mapping[str, Sequence[str]], keep: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """`draw_numbers` for requests that are wide and costly to check: `keep` writes them out, and they are sorted once.
+
+    Serials and lines are counted in different orders. Where both are drawn, only the columns that the numbers depend
+    on go through those two passes.
+    """
+    if "line_number" not in kinds or len(kinds) == 1:
+        return draw_numbers(db, keep(checked), kinds)
+    kept = keep(with_row_id(checked))
+    needed = {ROW_ID, "request_number", "kind", "reject", "bill_number", "last_line", *kinds}
+    numbers = draw_numbers(db, kept.select([name for name in kept.columns if name in needed]), kinds)
+    return kept.drop(*kinds).join(numbers.select(ROW_ID, *kinds), ROW_ID, "left").drop(ROW_ID)
+
+
+def _in_request_order(checked: DataFrame, keys: Sequence[str], folds: Folds) -> DataFrame:
+    """`running` by request number. That alone parts the rows, so no other column is read to cut the blocks."""
+    return sweep(checked.select(*keys, "request_number"), keys, by_number("request_number"))(checked, folds)
+
+
 def _largest(db: Database, serial: str) -> Column:
     """The largest stored number. The last one given out is a floor, under which Parquet skips every row."""
     numbered, last = SERIALS[serial](db), db.serials.get(serial)
@@ -56,11 +77,11 @@ def _draw_serials(db: Database, checked: DataFrame, draws: Mapping[str, Column])
     for serial, drawn in draws.items():
         number = F.when(drawn, _largest(db, serial) + F.zeroifnull(f"_earlier_{serial}") + 1)
         numbers[serial] = number.otherwise(F.col(serial)) if serial in checked.columns else number
-    return running(checked, [], by_number("request_number"), counts).withColumns(numbers).drop(*counts)
+    return _in_request_order(checked, [], counts).withColumns(numbers).drop(*counts)
 
 
 def _draw_lines(checked: DataFrame, drawn: Column) -> DataFrame:
     counts = {"line_number": (F.sum, drawn.cast("int"))}
     number = F.zeroifnull("last_line") + F.zeroifnull("line_number") + 1
-    counted = running(checked, ["bill_number"], by_number("request_number"), counts)
+    counted = _in_request_order(checked, ["bill_number"], counts)
     return counted.withColumn("line_number", F.when(drawn, number.cast("int")))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomledger.desk.checks import BEFORE_LOG, accepted, missing
-from roomledger.desk.numbering import SERIALS, draw_numbers
+from roomledger.desk.numbering import SERIALS, keep_and_number
 from roomledger.operators.frames import stack
 from roomledger.operators.merge import append_children
 from roomledger.session import concurrently
@@ -111,7 +111,7 @@ class Posting:
         """The rules' pending requests, checked and numbered, without recording anything."""
         checked = stack(self._check(rules))
         drawn_by = kinds_by(lambda rule: rule.draws, rules)
-        return draw_numbers(self.db, self.scratch.write(checked), drawn_by) if drawn_by else checked
+        return keep_and_number(self.db, checked, drawn_by, self.scratch.write) if drawn_by else checked
 
     def pending(self, rules: Sequence[Rule]) -> list[DataFrame]:
         """For each rule, the requests that it is to check, with their arguments. They are cheap to read again."""

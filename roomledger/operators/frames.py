@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roomledger.functions.lists import joined
 
 LIST_RUN_BITS = 16
+ROW_ID = "_row_id"
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -16,6 +17,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def with_row_id(rows: DataFrame) -> DataFrame:
+    """Add `ROW_ID`, which tells even equal rows apart. It holds only once the rows are written, so write them first."""
+    return rows.withColumn(ROW_ID, F.monotonically_increasing_id())
+
+
 def with_every(rows: DataFrame, column: str, values: Iterable) -> DataFrame:
     """Add an otherwise null row per value, so that grouping by the column also shows the empty groups."""
     blanks = rows.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))

@@ -27,7 +27,7 @@ from roomledger.desk.services import ACTIONS, ROUTINE_SERVICES
 from roomledger.desk.staff import EMPLOYEES, SHIFTS
 from roomledger.desk.upkeep import INSPECTIONS, TASKS
 from roomledger.functions import lists
-from roomledger.operators.frames import stack, top_per_group
+from roomledger.operators.frames import ROW_ID, lookup_table, stack, top_per_group, with_row_id
 from roomledger.operators.salting import Salting
 from roomledger.plans.billing import CHARGES
 from roomledger.plans.resume import Progress
@@ -95,14 +95,31 @@ def _linkable(rules: Group) -> list[str]:
     return [argument for argument in LINKS if any(rule.kinds_taking(argument) for rule in rules)]
 
 
+def _stacked_logs(db: Database, logs: Iterable[str]) -> DataFrame:
+    return stack(db[name].withColumn("_log", F.lit(place)) for place, name in enumerate(logs))
+
+
 def merged_logs(db: Database, logs: Iterable[str], choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Each request that `choose` keeps, once, from the first of the logs that has its number."""
-    log = stack(db[name].withColumn("_log", F.lit(place)) for place, name in enumerate(logs))
+    log = _stacked_logs(db, logs)
     return top_per_group(choose(log), ["request_number"], [F.col("_log")], 1).drop("_log", "ranking")
 
 
+def _surplus(filed: DataFrame, log_count: int) -> DataFrame:
+    """Where the rows are filed that repeat a request number: all but one, which is from the first log that has it."""
+    firsts = (F.min(F.when(F.col("_log") == place, F.col(ROW_ID))) for place in range(log_count))
+    counted = lookup_table(filed, ["request_number"], F.coalesce(*firsts).alias("_first"), F.count("*").alias("_rows"))
+    repeated = counted.where(F.col("_rows") > 1).withColumnRenamed("request_number", "_repeated")
+    copies = filed.join(repeated, F.col("request_number").eqNullSafe(F.col("_repeated")))
+    return copies.where(F.col(ROW_ID) != F.col("_first")).select("rule_number", ROW_ID)
+
+
 class Replay(Posting):
-    """A posting of every kind of request. The logs are read once, and filed in a folder for each rule."""
+    """A posting of every kind of request. The logs are read once, and filed in a folder for each rule.
+
+    A row of a log has room for the arguments of all kinds, and is never shuffled whole. Repeated requests are found
+    from the filed numbers alone, and left out whenever a folder is read.
+    """
 
     logs: Sequence[str] = ("desk_requests",)
 
@@ -111,10 +128,8 @@ class Replay(Posting):
         self._progress = Progress(release, db, logs=self.logs, first_period_months=first_period_months)
         self._phases = phases_of(self, first_period_months, linked="followup_requests" in self.logs)
         self._rules = _rules_of(self._phases)
-        folder, filed = scratch / "log", self._pending_log().withColumn("rule_number", self._rule_number())
-        filed.write.partitionBy("rule_number").parquet(str(folder))
-        self._log = db.spark.read.schema(filed.schema).parquet(str(folder))
-        self._busy = {self._rules[int(path.rpartition("=")[2])] for path in folder.partitions()}
+        self._log = self._file(self._pending_log())
+        self._busy = {self._rules[number] for (number,) in self._log.select("rule_number").distinct().collect()}
         # Readings may also be waiting from the stream.
         self._busy |= {utilities.METER_READINGS} if utilities.CHARGES in db else set()
 
@@ -135,6 +150,13 @@ class Replay(Posting):
     def pending(self, rules: Group) -> list[DataFrame]:
         return [self._filed([rule]).select(*HEADER, *rule.arguments) for rule in rules]
 
+    def _file(self, log: DataFrame) -> DataFrame:
+        folder, rows = str(self.scratch / "log"), with_row_id(log).withColumn("rule_number", self._rule_number())
+        rows.write.partitionBy("rule_number").parquet(folder)
+        filed = self.db.spark.read.schema(rows.schema).parquet(folder)
+        surplus = self.scratch.write(_surplus(filed, len(self.logs)))
+        return filed.join(surplus, surplus.columns, "left_anti").drop("_log", ROW_ID)
+
     def _filed(self, rules: Group) -> DataFrame:
         return self._log.where(F.col("rule_number").isin(list(map(self._number_of, rules))))
 
@@ -145,10 +167,8 @@ class Replay(Posting):
         return F.coalesce(*(F.when(rule.applies(), number) for number, rule in enumerate(self._rules)))
 
     def _pending_log(self) -> DataFrame:
-        def undecided(log: DataFrame) -> DataFrame:
-            return log.join(self.db[JOURNAL], "request_number", "left_anti") if JOURNAL in self.db else log
-
-        return merged_logs(self.db, self.logs, undecided)
+        log = _stacked_logs(self.db, self.logs)
+        return log.join(self.db[JOURNAL], "request_number", "left_anti") if JOURNAL in self.db else log
 
 
 class LinkedReplay(Replay):
